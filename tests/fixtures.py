@@ -1,0 +1,70 @@
+"""The Spark session and the data folders that all tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from tests.damage import write_damaged_copy
+from wattsettle.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('database')}",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("wattsettle-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged_dir(sample_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(Path(sample_dir), folder)
+    return str(folder)

@@ -16,6 +16,9 @@ from wattsettle.operators.joins import join_each, join_lookup
 from wattsettle.operators.lookups import client_map, settled_groups
 from wattsettle.operators.relational import extend, project
 
+_NAMES_THE_GENERATOR = "(contains(_seller, _generator) OR contains(_seller, _alias))"
+_WORKING_COLUMNS = ("_seller", "_mention", "_client", "_generator", "_alias", "_block")
+
 
 def with_group(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Keep the rows whose ``group_id`` is a settled group, and add ``group_name``."""
@@ -39,24 +42,19 @@ def with_mapped_group(rows: DataFrame, lookups: DataFrame, kind: str, text: Expr
 
 
 def _candidates(contracts: DataFrame, alias: str, block: Column) -> DataFrame:
-    names = {"_generator": F.lower("generator"), "_alias": F.lower(alias), "_block": block}
-    return project(contracts, "contract_no", "client_code", "period_start", "period_end", **names)
-
-
-def _naming_the_generator(pairs: DataFrame) -> DataFrame:
-    named = pairs.where("contains(_seller, _generator) OR contains(_seller, _alias)")
-    return named.drop("_seller", "_generator", "_alias", "_block", "_mention")
+    names = {"_client": "client_code", "_generator": "lower(generator)", "_alias": F.lower(alias), "_block": block}
+    return project(contracts, "contract_no", "period_start", "period_end", **names)
 
 
-def with_contract(rows: DataFrame, contracts: DataFrame, alias: str) -> DataFrame:
+def with_contract(rows: DataFrame, contracts: DataFrame, alias: str, how: str = "inner") -> DataFrame:
     """Add ``contract_no`` and the window of each contract that a client's own row belongs to.
 
     The row's ``source_block`` must match the block, and its ``generator_text`` must contain the
     generator or the name in the contract's ``alias`` column, literally and whatever the case.
     """
-    texts = extend(rows, _seller="lower(generator_text)", _block=fold("source_block"))
-    candidates = _candidates(contracts, alias, fold("block"))
-    return _naming_the_generator(join_lookup(texts, candidates, ["client_code", "_block"]))
+    texts = extend(rows, _seller="lower(generator_text)", _mention=fold("source_block"))
+    belongs = F.expr(f"client_code = _client AND _mention = _block AND {_NAMES_THE_GENERATOR}")
+    return join_lookup(texts, _candidates(contracts, alias, fold("block")), belongs, how).drop(*_WORKING_COLUMNS)
 
 
 def with_mentioned_contract(
@@ -71,7 +69,7 @@ def with_mentioned_contract(
     texts = extend(rows, _seller="lower(generator_text)", _mention=F.lower(block_text))
     candidates = _candidates(contracts, "alias_definitive", F.lower("block"))
     if "client_code" in rows.columns:
-        pairs = join_lookup(texts, candidates, "client_code")
+        pairs = join_lookup(texts, candidates, F.expr("client_code = _client"))
     else:
-        pairs = join_each(texts, candidates, spread_by)
-    return _naming_the_generator(pairs.where("contains(_mention, _block)"))
+        pairs = join_each(texts, candidates, spread_by).withColumnRenamed("_client", "client_code")
+    return pairs.where(f"contains(_mention, _block) AND {_NAMES_THE_GENERATOR}").drop(*_WORKING_COLUMNS)

@@ -19,6 +19,9 @@ LEGACY = "legacy"
 LEDGER = "ledger"
 BOTH_CLASSES = (ENERGY_CLASS, POWER_CLASS)
 
+DOCUMENT = ("client_code", "folio")
+INVOICE_LINE = (*DOCUMENT, "line_no")
+
 # Invoices are not booked on an account of their own.
 NO_ACCOUNT = -1
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattsettle.functions.decimals import product
 from wattsettle.functions.pricing import line_amount, prorated_withdrawal
 from wattsettle.operators.assignment import with_contract, with_named_group
-from wattsettle.operators.relational import extend, project
+from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.prices import (
     SUBSTATION_PRICE_KEY,
     counted_price_combinations,
@@ -19,6 +19,9 @@ from wattsettle.sources.tables import Sources
 ENERGY = "energy"
 POWER = "power"
 
+# What identifies one energy reading, which is repeated on the row of each contract that shares it.
+READING = ("meter_key", "month", "shift")
+
 # The grid operator's record type for consumption at low voltage.
 LOW_VOLTAGE_RECORD = "R_G"
 
@@ -44,6 +47,12 @@ def measured(metered: DataFrame, *measures: str) -> DataFrame:
     return metered.where(F.col("measure").isin(*measures))
 
 
+def withdrawn_per_reading(metered: DataFrame, *also_by: str) -> DataFrame:
+    """The ``kwh`` withdrawn per energy reading, once for all contracts. Of differing values the largest counts."""
+    key = (*also_by, *READING)
+    return summarize(where_known(measured(metered, ENERGY), *key, "reading"), *key, kwh="-min(reading)")
+
+
 def assigned_metering(src: Sources, *measures: str) -> DataFrame:
     """Metered rows, repeats included, once for each slice they belong to."""
     rows = with_named_group(measured(src.metered, *measures), src.lookups, "distributor_name")

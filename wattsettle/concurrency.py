@@ -18,3 +18,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def all_of(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of several different actions, run ``in_parallel``."""
+    return in_parallel(spark, lambda action: action(), actions)

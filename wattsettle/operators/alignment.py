@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wattsettle.functions.decimals import total, totals, zero_if_null
-from wattsettle.operators.relational import extend, stack, summarize
+from wattsettle.functions.decimals import total, zero_if_null
+from wattsettle.operators.relational import extend, project, stack, summarize
 
 
 def sum_onto(spine: DataFrame, *sources: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def sum_onto(spine: DataFrame, *sources: DataFrame) -> DataFrame:
     return summarize(rows, *key, **sums, _on_spine="max(_on_spine)").where("_on_spine").drop("_on_spine")
 
 
-def with_total_rows(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The rows plus one per ``key`` that sums the measures. ``is_total`` marks it; its other columns are null."""
-    summed = summarize(rows, *key, **totals(*measures))
+def with_total_rows(rows: DataFrame, keys: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The rows plus one per row of ``keys`` that sums the measures. ``is_total`` marks it; other columns are null."""
+    summed = sum_onto(keys, project(rows, *keys.columns, *measures))
     return stack([extend(rows, is_total="false"), extend(summed, is_total="true")])

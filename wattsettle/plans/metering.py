@@ -1,5 +1,7 @@
 """The grid operator's metering per slice, and its value at both price sets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ POWER = "power"
 # What identifies one energy reading, which is repeated on the row of each contract that shares it.
 READING = ("meter_key", "month", "shift")
 
+# How a slice's valued energy is ordered in reports.
+REPORT_ORDER = ("month", "generator_text", "owner", "point", "node_hv", "source_block")
+
 # The grid operator's record type for consumption at low voltage.
 LOW_VOLTAGE_RECORD = "R_G"
 
@@ -84,31 +89,28 @@ def metered_valued(src: Sources, measure: str) -> DataFrame:
     )
 
 
-def valuation_prices(src: Sources) -> DataFrame:
-    """The prices that ``metered_values`` needs, for callers that use them more than once."""
-    return counted_price_combinations(src, ("energy_price", "power_price"))
-
-
-def _value(prefix: str) -> Column:
-    return line_amount("allocated", f"if(measure = '{ENERGY}', {prefix}energy_price, {prefix}power_price)")
+def _value(prefix: str, measures: Sequence[str]) -> Column:
+    prices = " ".join(f"WHEN '{measure}' THEN {prefix}{measure}_price" for measure in measures)
+    return line_amount("allocated", f"CASE measure {prices} END")
 
 
-def metered_values(src: Sources, *measures: str, prices: DataFrame | None = None) -> DataFrame:
+def metered_values(src: Sources, *measures: str) -> DataFrame:
     """Narrow rows that add up to the same sums as ``metered_valued``, for several measures in one scan.
 
     Equal price rows are counted instead of being joined one by one: a row stands for ``valued_rows``
     rows of the detail, and its ``allocated``, ``v_total`` and ``r_total`` are already multiplied by that.
     """
+    prices = counted_price_combinations(src, [f"{measure}_price" for measure in measures])
     copies = F.expr("coalesce(copies, 1)")
     return project(
-        with_prices(assigned_metering(src, *measures), valuation_prices(src) if prices is None else prices),
+        with_prices(assigned_metering(src, *measures), prices),
         *SLICE_MONTH,
         "measure",
         "point_lv",
         valued_rows=copies,
         allocated=F.col("allocated") * copies,
-        v_total=_value("v_") * copies,
-        r_total=_value("r_") * copies,
+        v_total=_value("v_", measures) * copies,
+        r_total=_value("r_", measures) * copies,
     )
 
 

@@ -24,7 +24,7 @@ STATEMENT_COLUMNS = (
     "month", "billed", "definitive", "difference", "decree", "due_date", "payment_date",
     "interest_days", "interest_factor", "interest", "total",
 )
-_MONTHLY_COLUMNS = (
+MONTHLY_COLUMNS = (
     "billed_kwh", "billed_kw", "billed_energy", "billed_power", "billed",
     "definitive_kwh", "definitive_kw", "definitive_energy", "definitive_power", "definitive",
 )
@@ -74,7 +74,7 @@ def monthly_resettlement(src: Sources) -> DataFrame:
     sides = project(
         sum_onto(window_months(src), billed, definitive),
         *SLICE_MONTH,
-        *_MONTHLY_COLUMNS,
+        *MONTHLY_COLUMNS,
         billed=f"CAST(billed_energy + billed_power AS {TOTAL})",
         definitive=f"CAST(definitive_energy + definitive_power AS {TOTAL})",
     )

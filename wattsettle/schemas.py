@@ -27,6 +27,9 @@ LINK_KEY = ("billing_id", "month", "distributor_id", "generator_id", "contract_i
 # The cells of one node entry in an uploaded billing row.
 ENTRY_FIELDS = ("node", "energy", "energy_price", "power", "power_price")
 
+# The most rows that a sheet of a workbook can have.
+SHEET_ROWS = 1_048_576
+
 
 def typed(column_type: str, *names: str) -> dict[str, str]:
     """Several columns of one type."""

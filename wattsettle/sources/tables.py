@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsettle.schemas import TABLES, ddl
-from wattsettle.storage.tables import StoredTable
+from wattsettle.storage.commits import CommitLog
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where a folder holds a table: in ``<name>/`` if the loading jobs keep it, else in ``<name>.parquet``."""
-    return StoredTable(spark, f"{data_dir}/{name}", {}).folders() or [f"{data_dir}/{name}.parquet"]
+    return CommitLog(spark, f"{data_dir}/{name}").folders() or [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,10 +89,14 @@ class Sources:
         """If windows apply, the rows inside the window of the contract they were attached to."""
         return self.in_period(rows).where("month >= period_start AND month <= period_end") if self.windowed else rows
 
+    @cached_property
+    def period(self) -> tuple[date, date]:
+        """The first and the last day that any contract's window has."""
+        return tuple(self.contracts.selectExpr("min(period_start)", "max(period_end)").collect()[0])
+
     @cached_property
     def _period(self) -> Column:
-        (bounds,) = self.contracts.selectExpr("unix_date(min(period_start))", "unix_date(max(period_end))").collect()
-        return F.col("month").between(*[F.date_from_unix_date(F.lit(day)) for day in bounds])
+        return F.col("month").between(*self.period)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:

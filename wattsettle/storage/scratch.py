@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattsettle.concurrency import in_parallel
 from wattsettle.storage.folders import Folder
 
 
@@ -37,6 +39,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_location(spark, "scratch"))
+        self._spark = spark
 
     def __enter__(self) -> Self:
         return self
@@ -47,3 +50,7 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """``materialize`` the rows for the rest of the block."""
         return materialize(rows, f"{self.location}/{uuid.uuid4().hex}")
+
+    def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``keep`` several independent frames, computing them side by side."""
+        return dict(zip(frames, in_parallel(self._spark, self.keep, frames.values()), strict=True))

@@ -1,94 +1,52 @@
-"""Parquet tables whose writes take effect wholly or not at all.
+"""Parquet tables that jobs keep up to date, and that a stop or a retry cannot leave half changed."""
 
-Every write goes to a folder of its own under ``data/`` and counts only once an empty marker file in
-``commits/`` names it. A job that stops halfway therefore leaves the table as it was. Nothing is ever
-overwritten or removed, so earlier states stay available for audit. A table takes one writer at a time.
-"""
-
-import re
-import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import null
 from wattsettle.operators.joins import replace_by_key
-from wattsettle.operators.relational import stack
+from wattsettle.operators.relational import extend, project, stack
 from wattsettle.schemas import Columns, ddl
-from wattsettle.storage.folders import Folder
-
-_WHOLE = "whole"
-_ADDED = "added"
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    write_id: str
-    folder: str
+from wattsettle.storage.commits import CommitLog
 
 
 class StoredTable:
-    """A table that grows by appends and can be replaced as a whole."""
+    """A table that grows by appends and can be replaced as a whole.
+
+    Rows may have further columns, such as where they came from; ``read`` returns the declared ones.
+    """
 
     def __init__(self, spark: SparkSession, location: str, columns: Columns):
         self.spark = spark
-        self.location = location
         self.columns = columns
-        self._markers = Folder(spark, f"{location}/commits")
-
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return bool(self._commits())
-
-    def write_ids(self) -> list[str]:
-        """The ids of all writes that took effect, oldest first."""
-        return [commit.write_id for commit in self._commits()]
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, oldest first."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return [self._data(commit.folder) for commit in commits[start:]]
+        self.log = CommitLog(spark, location)
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the returned frame."""
-        return self._scan(*self.folders())
+        return self._scan(*self.log.folders())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, _WHOLE, None)
+    def read_write(self, write_id: str) -> DataFrame:
+        """The rows of one write."""
+        return self._scan(self.log.folder_of(write_id))
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. A second write under the same ``write_id`` adds nothing."""
-        return self._commit(rows, _ADDED, write_id)
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. A known ``write_id`` changes nothing."""
+        return self._write(rows, True, write_id)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in self._markers.names() if name[0].isdigit()]
+    def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. A known ``write_id`` adds nothing."""
+        return self._write(rows, False, write_id)
 
-    def _data(self, folder: str) -> str:
-        return f"{self.location}/data/{folder}"
+    def _write(self, rows: DataFrame, replaces_all: bool, write_id: str | None) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(self.log.commit(rows.write.parquet, replaces_all, write_id))
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*[null(kind).alias(name) for name, kind in self.columns.items()])
+            return project(self.spark.range(0), **{name: null(kind) for name, kind in self.columns.items()})
         return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, kind: str, write_id: str | None) -> DataFrame:
-        if write_id is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
-            raise ValueError(f"A write id holds only letters, digits, '_' and '-', not {write_id!r}.")
-        commits = self._commits()
-        commit = next((commit for commit in commits if commit.write_id == write_id), None)
-        if commit is None:
-            number = int(commits[-1].number) + 1 if commits else 1
-            folder = uuid.uuid4().hex
-            commit = _Commit(f"{number:010d}", kind, write_id or folder, folder)
-            rows.write.parquet(self._data(folder))
-            self._markers.touch(".".join(commit))
-        return self.spark.read.schema(rows.schema).parquet(self._data(commit.folder))
-
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where a later write replaces the rows of the keys it holds.
@@ -106,7 +64,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        folders = self.folders()
+        folders = self.log.folders()
         if len(folders) < 2:
             return self._scan(*folders)
         oldest, *changes = map(self._scan, folders)
@@ -115,13 +73,13 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Store ``rows``, which hold each key once, in place of their keys' old rows, and return them as stored."""
         stored = self.append(rows, write_id)
-        if len(self.folders()) > self.compact_after:
+        if len(self.log.folders()) > self.compact_after:
             self.replace(self.read())
         return stored
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
-        numbered = stack(change.withColumn("_write_no", F.lit(number)) for number, change in enumerate(changes))
+        numbered = stack(extend(change, _write_no=F.lit(number)) for number, change in enumerate(changes))
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write_no")))
-        return numbered.withColumn("_place", place).where("_place = 1").drop("_place", "_write_no")
+        return extend(numbered, _place=place).where("_place = 1").drop("_place", "_write_no")

@@ -12,7 +12,7 @@ from wattsettle.functions.decimals import add_known, minus, total, zero_if_null
 from wattsettle.operators.graphs import with_roots
 from wattsettle.operators.ordered import with_max_before, with_sum_before
 from wattsettle.operators.relational import extend, project, summarize, where_known
-from wattsettle.plans.invoices import CURRENT, DOCUMENT, LEDGER, LEGACY, feed
+from wattsettle.plans.invoices import CURRENT, DOCUMENT, LEDGER, LEGACY, numbered
 from wattsettle.schemas import ID, TOTAL
 from wattsettle.storage.scratch import materialize
 
@@ -22,10 +22,6 @@ SAMPLE_MARKS = 200
 _CORRECTS_FOLIO = r"\Acorrige folio ([0-9]{1,18})(?![0-9])"
 
 
-def _numbered(invoices: DataFrame, *feeds: str) -> DataFrame:
-    return where_known(feed(invoices, *feeds), *DOCUMENT)
-
-
 def invoice_ledger_reconciliation(invoices: DataFrame) -> DataFrame:
     """Each document's invoiced amount beside the amount booked for it in the ledger."""
     sides = {
@@ -34,7 +30,7 @@ def invoice_ledger_reconciliation(invoices: DataFrame) -> DataFrame:
     }
     statuses = {"not_booked": "booked IS NULL", "not_invoiced": "invoiced IS NULL", "agrees": "invoiced = booked"}
     return extend(
-        summarize(_numbered(invoices, CURRENT, LEDGER).distinct(), *DOCUMENT, **sides),
+        summarize(numbered(invoices, CURRENT, LEDGER).distinct(), *DOCUMENT, **sides),
         gap=minus(zero_if_null("invoiced"), zero_if_null("booked")),
         status=first_that_applies(statuses, "differs"),
     )
@@ -43,7 +39,7 @@ def invoice_ledger_reconciliation(invoices: DataFrame) -> DataFrame:
 def folio_gaps(invoices: DataFrame) -> DataFrame:
     """Runs of numbers missing from each client's current feed, and how many of them another system has."""
     is_current = F.max(F.col("feed") == CURRENT)
-    folios = summarize(_numbered(invoices, CURRENT, LEGACY, LEDGER), *DOCUMENT, is_current=is_current)
+    folios = summarize(numbered(invoices, CURRENT, LEGACY, LEDGER), *DOCUMENT, is_current=is_current)
     folios = with_max_before(folios, ["client_code"], "folio", "if(is_current, folio, NULL)", "previous")
     # What follows one current folio is a number of other systems' folios and then the next current one.
     after_a_gap = extend(folios, gap_start="previous + 1").where("folio >= gap_start + int(is_current)")
@@ -67,7 +63,7 @@ def invoice_audit_sample(invoices: DataFrame, marks: int = SAMPLE_MARKS) -> Data
     def marks_up_to(weight: str) -> Column:
         return F.expr(f"({2 * marks} * ({weight}) + client_weight) div (2 * nullif(client_weight, 0))")
 
-    documents = summarize(_numbered(invoices, CURRENT).distinct(), *DOCUMENT, weight=F.abs(total("amount")))
+    documents = summarize(numbered(invoices, CURRENT).distinct(), *DOCUMENT, weight=F.abs(total("amount")))
     clients = summarize(documents, "client_code", client_weight=total("weight"))
     running = with_sum_before(documents, ["client_code"], "folio", "weight", "before")
     running = extend(running, running_weight=add_known("before", "weight").cast(TOTAL))
@@ -82,7 +78,7 @@ def invoice_correction_chains(invoices: DataFrame) -> DataFrame:
     notes take part in the search for roots; all other documents are their own.
     """
     named = F.regexp_extract(F.lower("memo"), _CORRECTS_FOLIO, 1).try_cast(ID)
-    rows = extend(_numbered(invoices, CURRENT).distinct(), named=named)
+    rows = extend(numbered(invoices, CURRENT).distinct(), named=named)
     mentions = materialize(summarize(rows, *DOCUMENT, "named", amount="sum(amount)"))
     documents = summarize(mentions, *DOCUMENT, amount=total("amount"))
 

@@ -21,9 +21,14 @@ def groups(lookups: DataFrame) -> DataFrame:
     return summarize(_entries(lookups, "group", "group_id"), "group_id", group_name="min(label)")
 
 
+def not_excluded(rows: DataFrame) -> DataFrame:
+    """The rows with a ``group_id`` other than those that are never resettled."""
+    return rows.where(f"group_id NOT IN {EXCLUDED_GROUPS}")
+
+
 def settled_groups(lookups: DataFrame) -> DataFrame:
     """The groups that take part in the resettlement."""
-    return groups(lookups).where(f"group_id NOT IN {EXCLUDED_GROUPS}")
+    return not_excluded(groups(lookups))
 
 
 def node_names(lookups: DataFrame) -> DataFrame:

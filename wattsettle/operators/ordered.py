@@ -1,4 +1,4 @@
-"""Running totals over groups of any size."""
+"""Sorting and running totals over groups of any size."""
 
 from collections.abc import Callable, Sequence
 
@@ -13,6 +13,16 @@ from wattsettle.operators.relational import extend, project, summarize
 _BLOCK_BITS = (18, 23)
 
 
+def in_report_order(rows: DataFrame, key: Sequence[str], order: Sequence[str | int]) -> DataFrame:
+    """The rows ascending by ``key`` and ``order``, nulls first; a number in ``order`` is a column's place from 1.
+
+    Partitions hold consecutive ranges. A large key is spread over many, even if all its rows tie.
+    """
+    names = [*key, *(rows.columns[column - 1] if isinstance(column, int) else column for column in order)]
+    ranges = extend(rows, _tiebreak="xxhash64(*)").repartitionByRange(*names, "_tiebreak")
+    return ranges.drop("_tiebreak").sortWithinPartitions(*names)
+
+
 def with_sum_before(rows: DataFrame, key: Sequence[str], position: str, value: Expr, name: str) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same ``key`` with a lower ``position``; 0 for the first.
 

@@ -19,7 +19,7 @@ from wattsettle.operators.assignment import with_group, with_mapped_group, with_
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.lookups import node_names
 from wattsettle.operators.relational import extend, project, stack
-from wattsettle.plans.prices import NODE_PRICE_KEY, contract_prices
+from wattsettle.plans.prices import NODE_PRICE_KEY, node_quotes
 from wattsettle.schemas import HEADER_TEXTS, ID, LINK_KEY, MONEY, PRICE, SLICE, SLICE_MONTH, TEXT
 from wattsettle.sources.tables import Sources
 
@@ -63,6 +63,11 @@ def assigned_headers(src: Sources) -> DataFrame:
     return assign_by_tag(src, src.billing_headers, 1)
 
 
+def assigned_v1(src: Sources) -> DataFrame:
+    """Layout 1 node lines with their header, once for each slice that it belongs to."""
+    return assigned_headers(src).join(src.billing_nodes, "header_id")
+
+
 def assigned_v2(src: Sources) -> DataFrame:
     """Definitive layout 2 rows, repeats included, once for each slice they belong to."""
     return assign_by_tag(src, definitive_version(src.billing_v2), 2)
@@ -97,7 +102,8 @@ def adjusted_totals() -> dict[str, Column]:
     }
 
 
-def _with_flat_header(rows: DataFrame) -> DataFrame:
+def with_flat_header(rows: DataFrame) -> DataFrame:
+    """Layout 2 rows with the header columns that only layout 1 stores."""
     return extend(rows, header_id=null(ID), contract_text=null(TEXT), code="point", supplier_name="generator_text")
 
 
@@ -110,7 +116,7 @@ def _distinct_lines(src: Sources, rows: DataFrame, own_columns: Sequence[str], *
 
 def _lines_v1(src: Sources) -> DataFrame:
     return extend(
-        with_factors(assigned_headers(src).join(src.billing_nodes, "header_id"), src.month_terms),
+        with_factors(assigned_v1(src), src.month_terms),
         energy_price_adj=product("energy_price", "energy_factor", PRICE),
         power_price_adj=product("power_price", "power_factor", PRICE),
     )
@@ -126,7 +132,7 @@ def _lines_v2(src: Sources) -> DataFrame:
         power_price=convert_price("power_usd_kw", "fx"),
         power_price_adj=convert_price("power_usd_kw", "fx", factor="power_factor"),
     )
-    return extend(_with_flat_header(lines), node_id=null(ID))
+    return extend(with_flat_header(lines), node_id=null(ID))
 
 
 def _lines_v3(src: Sources) -> DataFrame:
@@ -182,20 +188,22 @@ def definitive_withdrawals_lv(src: Sources) -> DataFrame:
     A withdrawal is repeated on each of its node lines, so it is taken at header level here.
     """
     flat = project(assigned_v2(src), *SLICE_MONTH, "distributor_code", "zone", *_WITHDRAWAL).distinct()
-    return project(stack([assigned_headers(src), _with_flat_header(flat)]), *SLICE, *HEADER_COLUMNS, **month_parts())
+    return project(stack([assigned_headers(src), with_flat_header(flat)]), *SLICE, *HEADER_COLUMNS, **month_parts())
+
+
+def quoted_lines(src: Sources) -> DataFrame:
+    """Each slice's layout 1 lines, once per different quote at their node; once without prices if there is none."""
+    lines = extend(assigned_v1(src).drop("energy_price", "power_price"), node_key=fold("node"))
+    return lines.join(node_quotes(src), NODE_PRICE_KEY, "left")
 
 
 def estimated_billing(src: Sources) -> DataFrame:
     """Layout 1 quantities at the prices in force, which stand in for invoices that are missing.
 
-    A line comes once for each different quote at its node, and once without prices if there is none.
     Prices in force are already adjusted, so each ``_adj`` column equals its plain one.
     """
-    quoted = ("energy_price", "power_price", "energy_node_factor", "power_node_factor")
-    quotes = project(contract_prices(src), *NODE_PRICE_KEY, *quoted).distinct()
-    nodes = project(src.billing_nodes, "header_id", "node_id", "node", "energy", "power", node_key=fold("node"))
     valued = extend(
-        assigned_headers(src).join(nodes, "header_id").join(quotes, NODE_PRICE_KEY, "left"),
+        quoted_lines(src),
         energy_total=line_amount("energy", "energy_price"),
         power_total=line_amount("power", "power_price"),
     )

@@ -18,10 +18,14 @@ CURRENT = "current"
 LEGACY = "legacy"
 LEDGER = "ledger"
 BOTH_CLASSES = (ENERGY_CLASS, POWER_CLASS)
+SALES_ARTICLES = (ENERGY_ARTICLE, POWER_ARTICLE)
 
 DOCUMENT = ("client_code", "folio")
 INVOICE_LINE = (*DOCUMENT, "line_no")
 
+# How a slice's issued lines are ordered in reports.
+REPORT_ORDER = ("period", "contract_name", "node")
+
 # Invoices are not booked on an account of their own.
 NO_ACCOUNT = -1
 
@@ -31,6 +35,21 @@ def feed(invoices: DataFrame, *names: str) -> DataFrame:
     return invoices.where(F.col("feed").isin(*names))
 
 
+def numbered(invoices: DataFrame, *feeds: str) -> DataFrame:
+    """The rows of the named systems that have a folio."""
+    return where_known(feed(invoices, *feeds), *DOCUMENT)
+
+
+def sales(invoices: DataFrame, articles: Sequence[str] = SALES_ARTICLES) -> DataFrame:
+    """The current rows that are booked on one of the ``articles``."""
+    return feed(invoices, CURRENT).where(matches("article", *articles))
+
+
+def not_unassigned(rows: DataFrame) -> DataFrame:
+    """The rows that somebody has given a group."""
+    return rows.where(F.col("group_id") != UNASSIGNED_GROUP)
+
+
 def assign_by_group_id(src: Sources, rows: DataFrame, alias: str = "alias_invoice") -> DataFrame:
     """Invoice or ledger rows that carry a ``group_id``, once for each slice they belong to."""
     return src.in_scope(with_contract(with_group(rows, src.lookups), src.contracts, alias))
@@ -42,10 +61,14 @@ def with_concept_class(rows: DataFrame, lookups: DataFrame, classes: Sequence[st
     return join_lookup(extend(rows, label=fold("concept")), wanted, "label").drop("label")
 
 
-def with_memo_month(rows: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Legacy rows once for each accrual ``month`` their memo maps to; with a null month if there is none."""
-    labelled = extend(rows.drop("month"), label=fold("memo"))
-    return join_lookup(labelled, client_map(lookups, "memo", "month"), ["client_code", "label"], "left").drop("label")
+def mapped_legacy_rows(src: Sources) -> DataFrame:
+    """Legacy rows once for each group that their contract name maps to and each month that their memo maps to.
+
+    That system knew neither groups nor accrual months. A row with an unmapped memo stays, without a month.
+    """
+    rows = feed(src.invoices, LEGACY).drop("group_id", "month")
+    grouped = extend(with_mapped_group(rows, src.lookups, "contract_name", "contract_name"), label=fold("memo"))
+    return join_lookup(grouped, client_map(src.lookups, "memo", "month"), ["client_code", "label"], "left").drop("label")
 
 
 def split_measures() -> dict[str, Column]:
@@ -77,23 +100,18 @@ def issued_invoices(src: Sources, classes: Sequence[str] = BOTH_CLASSES) -> Data
     An exact repeat counts once, but a line that was loaded again at another time counts again.
     Pass a single class for the energy-only or the power-only list.
     """
-    numbered = where_known(feed(src.invoices, CURRENT), "folio")
-    lines = with_concept_class(assign_by_group_id(src.in_windows, numbered), src.lookups, classes)
-    return _distinct_lines(lines, "buyer_name")
+    assigned = assign_by_group_id(src.in_windows, numbered(src.invoices, CURRENT))
+    return _distinct_lines(with_concept_class(assigned, src.lookups, classes), "buyer_name")
 
 
 def issued_invoices_legacy(src: Sources, classes: Sequence[str] = BOTH_CLASSES) -> DataFrame:
-    """The energy and power lines of the legacy system, numbered or not.
-
-    That system knew neither groups nor accrual months; they are looked up by contract name and memo.
-    """
-    rows = with_concept_class(feed(src.invoices, LEGACY).drop("group_id"), src.lookups, classes)
-    rows = with_memo_month(with_mapped_group(rows, src.lookups, "contract_name", "contract_name"), src.lookups)
+    """The energy and power lines of the legacy system, numbered or not, for all months."""
+    rows = with_concept_class(mapped_legacy_rows(src), src.lookups, classes)
     return _distinct_lines(src.in_scope(with_contract(rows, src.contracts, "alias_invoice")), "distributor_key")
 
 
 def _documents(src: Sources, rows: DataFrame, alias: str, posted: str) -> DataFrame:
-    assigned = assign_by_group_id(src, rows.where(F.col("group_id") != UNASSIGNED_GROUP), alias)
+    assigned = assign_by_group_id(src, not_unassigned(rows), alias)
     document = (
         *SLICE, "group_name", "generator_text", "month", "source_block",
         "customer_name", posted, "folio_prefix", "account", "article", "folio",
@@ -102,11 +120,10 @@ def _documents(src: Sources, rows: DataFrame, alias: str, posted: str) -> DataFr
     return summarize(booked, *document, amount=F.sum("amount").cast(TOTAL))
 
 
-def booked_invoices(src: Sources, articles: Sequence[str] = (ENERGY_ARTICLE, POWER_ARTICLE)) -> DataFrame:
+def booked_invoices(src: Sources, articles: Sequence[str] = SALES_ARTICLES) -> DataFrame:
     """Current invoice lines of the sales ``articles`` in each slice's window, summed per document."""
-    sales = feed(src.invoices, CURRENT).where(matches("article", *articles))
-    sales = extend(sales, posted_at="loaded_at", account=F.lit(NO_ACCOUNT).cast(ID))
-    return _documents(src.in_windows, sales, "alias_metered", "posted_at")
+    lines = extend(sales(src.invoices, articles), posted_at="loaded_at", account=F.lit(NO_ACCOUNT).cast(ID))
+    return _documents(src.in_windows, lines, "alias_metered", "posted_at")
 
 
 def booked_ledger(src: Sources) -> DataFrame:

@@ -51,12 +51,19 @@ def contract_prices(src: Sources) -> DataFrame:
     return join_lookup(extend(prices, node_key=fold("node")), contracts, ["client_code", *names])
 
 
+def node_quotes(src: Sources) -> DataFrame:
+    """The different prices and node factors per ``NODE_PRICE_KEY``, which many substations repeat."""
+    quoted = ("energy_price", "power_price", "energy_node_factor", "power_node_factor")
+    return project(contract_prices(src), *NODE_PRICE_KEY, *quoted).distinct()
+
+
+def prefixed(prices: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """The key and the given columns of one set of substation prices, the latter under the set's prefix."""
+    return project(price_set(prices, name), *SUBSTATION_PRICE_KEY, **{PREFIXES[name] + column: column for column in columns})
+
+
 def _side_by_side(prices: DataFrame, columns: Sequence[str]) -> DataFrame:
-    in_force, resettled = (
-        project(price_set(prices, name), *SUBSTATION_PRICE_KEY, **{prefix + column: column for column in columns})
-        for name, prefix in PREFIXES.items()
-    )
-    return in_force.join(resettled, SUBSTATION_PRICE_KEY, "full")
+    return prefixed(prices, IN_FORCE, columns).join(prefixed(prices, RESETTLED, columns), SUBSTATION_PRICE_KEY, "full")
 
 
 def price_combinations(src: Sources, columns: Sequence[str]) -> DataFrame:

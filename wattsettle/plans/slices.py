@@ -23,9 +23,8 @@ def slices(src: Sources) -> DataFrame:
 
 
 def describe_slices(src: Sources, rows: DataFrame) -> DataFrame:
-    """Add the names and the window of each row's slice."""
-    contracts = project(src.contracts, "contract_no", *CONTRACT_NAMES, *WINDOW)
-    return join_lookup(with_group(rows, src.lookups), contracts, "contract_no")
+    """Add ``group_name`` and the columns of the contract to rows that have a slice."""
+    return join_lookup(with_group(rows, src.lookups), src.contracts, "contract_no")
 
 
 def window_months(src: Sources) -> DataFrame:

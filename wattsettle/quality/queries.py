@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsettle.plans.settlement import monthly_resettlement
 from wattsettle.quality import statements, tables, uploads
+from wattsettle.schemas import TABLES
 from wattsettle.sources.tables import read_sources, read_table
 from wattsettle.storage.scratch import new_location
 
@@ -54,3 +55,13 @@ def check_source_tables(
 def check_zero_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices with window months whose definitive amount is zero."""
     return statements.zero_months(monthly_resettlement(read_sources(spark, data_dir)))
+
+
+def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the twelve source tables is there and has rows."""
+    return tables.check_not_empty(tables.read_as_stored(spark, data_dir, TABLES))
+
+
+def check_required_columns(spark: SparkSession, data_dir: str, table: str = "invoices") -> DataFrame:
+    """Whether one source table has every column that is declared for it, and how many nulls each holds."""
+    return check_source_tables(spark, data_dir, {table: list(TABLES[table])})

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking results outside Spark.
 
 Each ``sql/<name>.sql`` beside a package's code states one result in DuckDB's dialect, as directly as
-it can be said and with no regard for scale. A line ``-- uses: a, b`` names other statements it reads.
+it can be said and with no regard for scale. A line ``-- uses: a, b`` names other statements that it
+reads, and ``-- replaces: table by name`` lets another statement stand in for a source table.
 """
 
 import re
@@ -10,24 +11,31 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _uses(text: str) -> list[str]:
-    return [name.strip() for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE) for name in line.split(",")]
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
 
 
-def _collect(text: str, parts: dict[str, str]) -> dict[str, str]:
-    for name in _uses(text):
-        if name not in parts:
-            part = _FILES[name].read_text(encoding="utf-8")
-            _collect(part, parts)[name] = part
-    return parts
+def _add_used(text: str, parts: dict[str, str]) -> None:
+    for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+        for name in line.split(", "):
+            if name not in parts:
+                _add_used(_text(name), parts)
+                parts[name] = _text(name)
 
 
 def standalone(text: str) -> str:
     """The statement with all that it uses put in front, so that it needs nothing but the source tables."""
-    parts = ",\n".join(f"{name} AS (\n{part})" for name, part in _collect(text, {}).items())
-    return f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text
+    parts = {table: _text(name) for table, name in re.findall(r"^-- replaces: (\w+) by (\w+)$", text, re.MULTILINE)}
+    _add_used(text, parts)
+    definitions = ",\n".join(f"{name} AS (\n{part})" for name, part in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if parts else text
+
+
+def has_specification(name: str) -> bool:
+    """Whether SQL states the named result."""
+    return name in _FILES
 
 
 def specification(name: str) -> str:
     """The standalone SQL of one result."""
-    return standalone(_FILES[name].read_text(encoding="utf-8"))
+    return standalone(_text(name))

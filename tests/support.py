@@ -3,8 +3,6 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from inspect import getmembers, isfunction
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -15,12 +13,6 @@ from pyspark.sql.types import StructType
 from wattsettle.schemas import TABLES, ddl
 
 
-def functions_of(module: ModuleType) -> list:
-    """The public functions that a module defines."""
-    members = getmembers(module, isfunction)
-    return [member for name, member in members if member.__module__ == module.__name__ and not name.startswith("_")]
-
-
 def _typed(value, kind: pa.DataType):
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))

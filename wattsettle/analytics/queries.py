@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsettle.analytics import activity, prices, resettlement
-from wattsettle.plans.settlement import monthly_resettlement
+from wattsettle.plans.settlement import monthly_differences, monthly_resettlement
 from wattsettle.sources.tables import read_sources, read_table
 
 
@@ -12,6 +12,11 @@ def resettlement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return resettlement.resettlement_rollup(read_sources(spark, data_dir))
 
 
+def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net payment between each client and distributor group on each payment date."""
+    return resettlement.payment_schedule(read_sources(spark, data_dir))
+
+
 def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly difference as a change of quantity and a change of price."""
     return resettlement.price_volume_variance(monthly_resettlement(read_sources(spark, data_dir)))
@@ -20,7 +25,7 @@ def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def carried_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slice's unpaid differences carried forward with compound interest."""
     src = read_sources(spark, data_dir)
-    return resettlement.carried_balance(monthly_resettlement(src), src.month_terms)
+    return resettlement.carried_balance(monthly_differences(src), src.month_terms)
 
 
 def late_invoice_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,21 @@ def resettlement_rollup(src: Sources) -> DataFrame:
     return project(levels, "depth", *CONTRACT_NAMES, *sums)
 
 
+def payment_schedule(src: Sources) -> DataFrame:
+    """What each distributor group pays to each client, or gets back from it, on each payment date."""
+    due = describe_slices(src, settlement.contract_statement(src).where("total != 0"))
+    return summarize(
+        due,
+        "client_code",
+        "group_id",
+        "group_name",
+        "payment_date",
+        first_month="min(month)",
+        last_month="max(month)",
+        **totals("difference", "interest", "total"),
+    )
+
+
 def price_volume_variance(monthly: DataFrame) -> DataFrame:
     """Each monthly difference as the effects of quantity and of price, for energy and for power.
 

@@ -51,6 +51,22 @@ def invoice_exclusions(src: Sources) -> DataFrame:
     return summarize(judged, "client_code", "month", "reason", row_count="sum(row_count)", amount=total("amount"))
 
 
+def unmapped_invoice_texts(src: Sources) -> DataFrame:
+    """The concepts, and the legacy contract names and memos, that the lookups have no entry for.
+
+    This is the work list for whoever keeps those dictionaries, with the amount that waits on each entry.
+    """
+    looked_up = f"""stack(3, 'concept', concept, true, 'contract_name', contract_name, feed = '{LEGACY}',
+        'memo', memo, feed = '{LEGACY}') AS (kind, text, is_used)"""
+    texts = feed(src.invoices, CURRENT, LEGACY).selectExpr("client_code", "amount", looked_up).where("is_used")
+    spellings = summarize(texts, "client_code", "kind", "text", row_count="count(*)", amount="sum(amount)")
+    # Concepts are the same for all clients.
+    scope = "if(kind = 'concept', '', client_code)"
+    known = project(src.lookups, "kind", scope=scope, label=fold("label"))
+    unknown = join_lookup(extend(spellings, scope=scope, label=fold("text")), known, known.columns, "left_anti")
+    return summarize(unknown, "client_code", "kind", "label", row_count="sum(row_count)", amount=total("amount"))
+
+
 def _price_ranges(src: Sources, key: list[str]) -> DataFrame:
     """Each different price in force with its neighbours, halfway to which it is the nearest one."""
     by_class = contract_prices(src).selectExpr(

@@ -41,6 +41,11 @@ def invoice_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_lines.invoice_exclusions(read_sources(spark, data_dir))
 
 
+def unmapped_invoice_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice concepts, contract names and memos that the lookups lack, with the amounts that wait on them."""
+    return invoice_lines.unmapped_invoice_texts(read_sources(spark, data_dir))
+
+
 def invoice_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines billed at another unit price than the one in force."""
     return invoice_lines.invoice_price_audit(read_sources(spark, data_dir))

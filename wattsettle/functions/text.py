@@ -13,6 +13,14 @@ def fold(text: Expr) -> Column:
     return F.lower(F.rtrim(as_column(text)))
 
 
+def lookup_key(text: Expr) -> Column:
+    """The folded text for looking up folded labels; a null becomes a space, which no folded label can be.
+
+    On a key that may be null, the optimizer adds a test for that and so folds every text twice.
+    """
+    return F.coalesce(fold(text), F.lit(" "))
+
+
 def folded(*names: str) -> dict[str, Column]:
     """The named columns folded, each under its own name."""
     return {name: fold(name) for name in names}

@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField
 
-from wattsettle.functions.decimals import total, zero_if_null
 from wattsettle.operators.relational import extend, project, stack, summarize
+from wattsettle.schemas import ID, TOTAL
+
+
+def _sum(field: StructField) -> str:
+    # Most values are padding from other sources; the filter spares the arithmetic on those.
+    result_type = TOTAL if isinstance(field.dataType, DecimalType) else ID
+    return f"CAST(coalesce(sum({field.name}) FILTER (WHERE {field.name} IS NOT NULL), 0) AS {result_type})"
 
 
 def sum_onto(spine: DataFrame, *sources: DataFrame) -> DataFrame:
@@ -19,11 +24,7 @@ def sum_onto(spine: DataFrame, *sources: DataFrame) -> DataFrame:
     """
     key = spine.columns
     facts = stack(sources)
-    sums = {
-        field.name: total(field.name) if isinstance(field.dataType, DecimalType) else zero_if_null(F.sum(field.name))
-        for field in facts.schema
-        if field.name not in key
-    }
+    sums = {field.name: _sum(field) for field in facts.schema if field.name not in key}
     rows = stack([facts, extend(spine, _on_spine="true")])
     return summarize(rows, *key, **sums, _on_spine="max(_on_spine)").where("_on_spine").drop("_on_spine")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import Expr
-from wattsettle.functions.text import fold
+from wattsettle.functions.text import fold, lookup_key
 from wattsettle.operators.joins import join_each, join_lookup
 from wattsettle.operators.lookups import client_map, settled_groups
 from wattsettle.operators.relational import extend, project
@@ -28,7 +28,7 @@ def with_group(rows: DataFrame, lookups: DataFrame) -> DataFrame:
 def with_named_group(rows: DataFrame, lookups: DataFrame, name: Expr) -> DataFrame:
     """Add ``group_id`` and ``group_name`` of each settled group whose name matches ``name``."""
     by_name = extend(settled_groups(lookups), label=fold("group_name"))
-    return join_lookup(extend(rows, label=fold(name)), by_name, "label").drop("label")
+    return join_lookup(extend(rows, label=lookup_key(name)), by_name, "label").drop("label")
 
 
 def with_mapped_group(rows: DataFrame, lookups: DataFrame, kind: str, text: Expr) -> DataFrame:
@@ -37,7 +37,7 @@ def with_mapped_group(rows: DataFrame, lookups: DataFrame, kind: str, text: Expr
     Market-wide rows, which have no ``client_code``, are looked up in every client's map and gain that column.
     """
     on = ["client_code", "label"] if "client_code" in rows.columns else ["label"]
-    mapped = join_lookup(extend(rows, label=fold(text)), client_map(lookups, kind, "group_id"), on)
+    mapped = join_lookup(extend(rows, label=lookup_key(text)), client_map(lookups, kind, "group_id"), on)
     return with_group(mapped.drop("label"), lookups)
 
 
@@ -52,7 +52,7 @@ def with_contract(rows: DataFrame, contracts: DataFrame, alias: str, how: str =
     The row's ``source_block`` must match the block, and its ``generator_text`` must contain the
     generator or the name in the contract's ``alias`` column, literally and whatever the case.
     """
-    texts = extend(rows, _seller="lower(generator_text)", _mention=fold("source_block"))
+    texts = extend(rows, _seller="lower(generator_text)", _mention=lookup_key("source_block"))
     belongs = F.expr(f"client_code = _client AND _mention = _block AND {_NAMES_THE_GENERATOR}")
     return join_lookup(texts, _candidates(contracts, alias, fold("block")), belongs, how).drop(*_WORKING_COLUMNS)
 
@@ -72,4 +72,5 @@ def with_mentioned_contract(
         pairs = join_lookup(texts, candidates, F.expr("client_code = _client"))
     else:
         pairs = join_each(texts, candidates, spread_by).withColumnRenamed("_client", "client_code")
-    return pairs.where(f"contains(_mention, _block) AND {_NAMES_THE_GENERATOR}").drop(*_WORKING_COLUMNS)
+    mentioned = pairs.where(f"coalesce(contains(_mention, _block), false) AND {_NAMES_THE_GENERATOR}")
+    return mentioned.drop(*_WORKING_COLUMNS)

@@ -31,7 +31,7 @@ def join_each(rows: DataFrame, catalog: DataFrame, spread_by: Sequence[str]) ->
     Rows are dealt into lanes by ``spread_by`` and the list is repeated per lane, so the rows stay
     where they are while the list can be broadcast, and are shared out evenly when it cannot.
     """
-    dealt = extend(rows, _lane=F.pmod(F.hash(*spread_by), _LANES))
+    dealt = extend(rows, _lane=f"hash({', '.join(spread_by)}) & {_LANES - 1}")
     repeated = extend(catalog, _lane=f"explode(sequence(0, {_LANES - 1}))")
     return dealt.join(repeated.hint("broadcast") if is_small(catalog, _LANES) else repeated, "_lane").drop("_lane")
 

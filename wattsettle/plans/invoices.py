@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.codes import ENERGY_ARTICLE, ENERGY_CLASS, POWER_ARTICLE, POWER_CLASS, UNASSIGNED_GROUP
-from wattsettle.functions.text import fold, matches
+from wattsettle.functions.text import lookup_key, matches
 from wattsettle.operators.assignment import with_contract, with_group, with_mapped_group
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.lookups import client_map, concept_classes
@@ -58,7 +58,7 @@ def assign_by_group_id(src: Sources, rows: DataFrame, alias: str = "alias_invoic
 def with_concept_class(rows: DataFrame, lookups: DataFrame, classes: Sequence[str] = BOTH_CLASSES) -> DataFrame:
     """The rows once for each of ``classes`` that their concept has, named in ``concept_class``."""
     wanted = concept_classes(lookups).where(F.col("concept_class").isin(*classes))
-    return join_lookup(extend(rows, label=fold("concept")), wanted, "label").drop("label")
+    return join_lookup(extend(rows, label=lookup_key("concept")), wanted, "label").drop("label")
 
 
 def mapped_legacy_rows(src: Sources) -> DataFrame:
@@ -67,7 +67,7 @@ def mapped_legacy_rows(src: Sources) -> DataFrame:
     That system knew neither groups nor accrual months. A row with an unmapped memo stays, without a month.
     """
     rows = feed(src.invoices, LEGACY).drop("group_id", "month")
-    grouped = extend(with_mapped_group(rows, src.lookups, "contract_name", "contract_name"), label=fold("memo"))
+    grouped = extend(with_mapped_group(rows, src.lookups, "contract_name", "contract_name"), label=lookup_key("memo"))
     return join_lookup(grouped, client_map(src.lookups, "memo", "month"), ["client_code", "label"], "left").drop("label")
 
 

@@ -10,7 +10,7 @@ from wattsettle.functions.pricing import line_amount, prorated_withdrawal
 from wattsettle.operators.assignment import with_contract, with_named_group
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.prices import (
-    SUBSTATION_PRICE_KEY,
+    SUBSTATION_JOIN_KEY,
     counted_price_combinations,
     price_combinations,
     with_substation_keys,
@@ -66,7 +66,7 @@ def assigned_metering(src: Sources, *measures: str) -> DataFrame:
 
 def with_prices(readings: DataFrame, combinations: DataFrame) -> DataFrame:
     """Metered rows once for each price combination of their substation; with null prices if there is none."""
-    return with_substation_keys(readings).join(combinations, SUBSTATION_PRICE_KEY, "left")
+    return with_substation_keys(readings).join(combinations, SUBSTATION_JOIN_KEY, "left")
 
 
 def metered_valued(src: Sources, measure: str) -> DataFrame:

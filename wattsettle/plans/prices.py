@@ -23,6 +23,9 @@ PREFIXES = {IN_FORCE: "v_", RESETTLED: "r_"}
 SUBSTATION_TEXTS = {"generator_text": "generator_key", "source_block": "block_key", "node_hv": "substation_key"}
 SUBSTATION_PRICE_KEY = ["client_code", "month", *SUBSTATION_TEXTS.values()]
 
+# Joins lead with a hash of that key, so that sorting seldom has to compare its texts.
+SUBSTATION_JOIN_KEY = ["key_hash", *SUBSTATION_PRICE_KEY]
+
 # Billing and invoices know no substation; they are priced at the national node.
 NODE_PRICE_KEY = ["contract_no", "month", "node_key"]
 
@@ -33,8 +36,9 @@ def price_set(prices: DataFrame, name: str) -> DataFrame:
 
 
 def with_substation_keys(rows: DataFrame) -> DataFrame:
-    """Add the folded texts of ``SUBSTATION_PRICE_KEY`` to price or metered rows."""
-    return extend(rows, **{key: fold(text) for text, key in SUBSTATION_TEXTS.items()})
+    """Add the columns of ``SUBSTATION_JOIN_KEY`` to price or metered rows."""
+    keyed = extend(rows, **{key: fold(text) for text, key in SUBSTATION_TEXTS.items()})
+    return extend(keyed, key_hash=f"hash({', '.join(SUBSTATION_PRICE_KEY)})")
 
 
 def substation_prices(src: Sources) -> DataFrame:
@@ -59,11 +63,12 @@ def node_quotes(src: Sources) -> DataFrame:
 
 def prefixed(prices: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     """The key and the given columns of one set of substation prices, the latter under the set's prefix."""
-    return project(price_set(prices, name), *SUBSTATION_PRICE_KEY, **{PREFIXES[name] + column: column for column in columns})
+    renamed = {PREFIXES[name] + column: column for column in columns}
+    return project(price_set(prices, name), *SUBSTATION_JOIN_KEY, **renamed)
 
 
 def _side_by_side(prices: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return prefixed(prices, IN_FORCE, columns).join(prefixed(prices, RESETTLED, columns), SUBSTATION_PRICE_KEY, "full")
+    return prefixed(prices, IN_FORCE, columns).join(prefixed(prices, RESETTLED, columns), SUBSTATION_JOIN_KEY, "full")
 
 
 def price_combinations(src: Sources, columns: Sequence[str]) -> DataFrame:
@@ -77,6 +82,6 @@ def price_combinations(src: Sources, columns: Sequence[str]) -> DataFrame:
 
 def counted_price_combinations(src: Sources, columns: Sequence[str]) -> DataFrame:
     """``price_combinations`` with equal rows merged beforehand, and their number in ``copies``."""
-    counted = summarize(substation_prices(src), *SUBSTATION_PRICE_KEY, "price_set", *columns, copies="count(*)")
+    counted = summarize(substation_prices(src), *SUBSTATION_JOIN_KEY, "price_set", *columns, copies="count(*)")
     combined = _side_by_side(counted, [*columns, "copies"])
     return extend(combined, copies="coalesce(v_copies, 1) * coalesce(r_copies, 1)").drop("v_copies", "r_copies")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattsettle.codes import ENERGY_CLASS, POWER_CLASS
 from wattsettle.plans import billing, interest, invoices, metering, settlement, slices, summary, withdrawals
 from wattsettle.sources.tables import read_sources
 
@@ -46,6 +47,16 @@ def issued_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.issued_invoices(read_sources(spark, data_dir))
 
 
+def issued_energy_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the energy lines of ``issued_invoices``."""
+    return invoices.issued_invoices(read_sources(spark, data_dir), [ENERGY_CLASS])
+
+
+def issued_power_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the power lines of ``issued_invoices``."""
+    return invoices.issued_invoices(read_sources(spark, data_dir), [POWER_CLASS])
+
+
 def issued_invoices_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy and power lines that the legacy system invoiced to each slice."""
     return invoices.issued_invoices_legacy(read_sources(spark, data_dir))
@@ -76,6 +87,11 @@ def metered_energy_lv(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.metered_energy_lv(read_sources(spark, data_dir))
 
 
+def metered_readings_lv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole low-voltage readings of each slice's meters, without the contract's share applied."""
+    return metering.metered_energy_lv(read_sources(spark, data_dir), prorate=False)
+
+
 def monthly_resettlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each slice was over- or under-billed in each month of its window."""
     return settlement.monthly_resettlement(read_sources(spark, data_dir))

@@ -81,6 +81,13 @@ def monthly_resettlement(src: Sources) -> DataFrame:
     return with_difference(sides)
 
 
+def monthly_differences(src: Sources) -> DataFrame:
+    """Only ``billed``, ``definitive`` and ``difference`` of ``monthly_resettlement``, which takes fewer sums."""
+    billed = measures(invoices.issued_invoices(src), billed=invoiced_amount())
+    definitive = measures(billing.definitive_billing(src), definitive=adjusted_amount())
+    return with_difference(sum_onto(window_months(src), billed, definitive))
+
+
 def statement_of(src: Sources, monthly: DataFrame, rule: InterestRule = simple_interest) -> DataFrame:
     """Monthly differences as a statement, with price decree, interest and total due."""
     return project(with_interest(monthly, src.month_terms, rule), *SLICE, *STATEMENT_COLUMNS)
@@ -88,7 +95,7 @@ def statement_of(src: Sources, monthly: DataFrame, rule: InterestRule = simple_i
 
 def contract_statement(src: Sources, rule: InterestRule = simple_interest) -> DataFrame:
     """The statement of each slice for each month of its window."""
-    return statement_of(src, monthly_resettlement(src), rule)
+    return statement_of(src, monthly_differences(src), rule)
 
 
 def _offers(rows: DataFrame, amounts: dict[str, Expr]) -> DataFrame:

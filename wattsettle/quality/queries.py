@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsettle.plans.settlement import monthly_resettlement
+from wattsettle.plans.settlement import contract_statement, monthly_differences
 from wattsettle.quality import statements, tables, uploads
 from wattsettle.schemas import TABLES
 from wattsettle.sources.tables import read_sources, read_table
@@ -54,7 +54,12 @@ def check_source_tables(
 
 def check_zero_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices with window months whose definitive amount is zero."""
-    return statements.zero_months(monthly_resettlement(read_sources(spark, data_dir)))
+    return statements.zero_months(monthly_differences(read_sources(spark, data_dir)))
+
+
+def check_interest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window months that lack dates or a rate, with the amounts that earn no interest because of that."""
+    return statements.months_without_interest(contract_statement(read_sources(spark, data_dir)))
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,16 @@ def zero_months(monthly: DataFrame) -> DataFrame:
         first_month="min(month)",
         last_month="max(month)",
     )
+
+
+def months_without_interest(statement: DataFrame) -> DataFrame:
+    """The months that earn no interest for lack of dates or a rate, and the differences that go without it."""
+    lacks = "if(max(interest_days) IS NULL, 'dates', 'rate')"
+    return summarize(
+        statement.where("interest_factor IS NULL"),
+        "month",
+        lacks=lacks,
+        slices="count_if(difference != 0)",
+        receivable=total("greatest(difference, 0)"),
+        payable=total("least(difference, 0)"),
+    )

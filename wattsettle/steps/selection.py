@@ -83,7 +83,7 @@ def pricing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefixed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices in force under their folded key and the column names that the valuation gives them."""
     rows = prices.substation_prices(read_sources(spark, data_dir))
-    return prices.prefixed(rows, prices.IN_FORCE, ["decree", "energy_price", "power_price"])
+    return prices.prefixed(rows, prices.IN_FORCE, ["decree", "energy_price", "power_price"]).drop("key_hash")
 
 
 def distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def billed_beside_booked(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's interest follows from its difference, rate and days."""
     src = read_sources(spark, data_dir)
-    monthly = with_interest(settlement.monthly_resettlement(src), src.month_terms)
+    monthly = with_interest(settlement.monthly_differences(src), src.month_terms)
     return project(monthly, *SLICE_MONTH, "difference", "daily_rate", "interest_days", "interest_factor", "interest", "total")
 
 

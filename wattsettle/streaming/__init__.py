@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep results current while source rows keep arriving.
 
+Each job takes ``Sources`` in which the arriving tables were replaced by streams, such as
+``src.replace(invoices=read_arrivals(spark, folder, "invoices"))``.
+
 Invoices and billing come up to a year late and must still count, so no job has a watermark. Each keeps
 its checkpoint beside its output; started again on the same location, it carries on where it stopped.
 """

@@ -12,6 +12,7 @@ from wattsettle.operators.relational import project, stack, summarize, where_kno
 from wattsettle.plans.billing import adjusted_totals, with_factors
 from wattsettle.quality.uploads import accepted_rows, rejected_rows, with_failures
 from wattsettle.schemas import DATE, ID, MONEY, QUANTITY, TABLES, TEXT, ddl, typed
+from wattsettle.sources.tables import Sources
 from wattsettle.storage.folders import Folder
 from wattsettle.storage.tables import StoredTable
 from wattsettle.streaming.runner import batch_write_id, start
@@ -35,9 +36,9 @@ def gate_tables(spark: SparkSession, location: str) -> tuple[StoredTable, Stored
     )
 
 
-def start_upload_gate(uploads: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_upload_gate(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
     """Send each arriving upload row, exactly once, to the accepted table or to the quarantine with its failures."""
-    spark = uploads.sparkSession
+    spark = src.spark
     accepted, quarantine = gate_tables(spark, location)
 
     def route(judged: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,7 @@ def start_upload_gate(uploads: DataFrame, location: str, interval: str | None =
             partial(quarantine.append, rejected_rows(judged), batch_write_id(batch_id)),
         )
 
-    return start(spark, with_failures(uploads).writeStream.foreachBatch(route), location, interval)
+    return start(spark, with_failures(src.billing_uploads).writeStream.foreachBatch(route), location, interval)
 
 
 def gate_report(spark: SparkSession, location: str) -> DataFrame:
@@ -68,29 +69,22 @@ def paired_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(ddl(_PAIRED_LINE)).parquet(f"{location}/lines")
 
 
-def start_line_pairing(
-    headers: DataFrame,
-    nodes: DataFrame,
-    month_terms: DataFrame,
-    location: str,
-    interval: str | None = None,
-    salts: int = 4,
-) -> StreamingQuery:
+def start_line_pairing(src: Sources, location: str, interval: str | None = None, salts: int = 4) -> StreamingQuery:
     """Append each node line with its header and adjusted totals, as soon as both have arrived.
 
     Either may wait for the other for any length of time. Streams have no adaptive skew handling, so each
     header is kept under ``salts`` keys, which share its lines out; that number is fixed for a location.
     """
     waiting_headers = project(
-        headers, "header_id", "month", "contract_code", "point", salt=f"explode(sequence(0, {salts - 1}))"
+        src.billing_headers, "header_id", "month", "contract_code", "point", salt=f"explode(sequence(0, {salts - 1}))"
     )
     waiting_lines = project(
-        where_known(nodes, "header_id"),
+        where_known(src.billing_nodes, "header_id"),
         "header_id", "node_id", "node", "energy", "power", "energy_total", "power_total",
         salt=F.pmod(F.hash("node_id"), salts),
     )
-    paired = with_factors(waiting_lines.join(waiting_headers, ["header_id", "salt"]), month_terms)
-    output = Folder(headers.sparkSession, f"{location}/lines")
+    paired = with_factors(waiting_lines.join(waiting_headers, ["header_id", "salt"]), src.month_terms)
+    output = Folder(src.spark, f"{location}/lines")
     output.create()
     writer = project(paired, *_PAIRED_LINE, **adjusted_totals()).writeStream.format("parquet")
-    return start(headers.sparkSession, writer.option("path", output.location), location, interval)
+    return start(src.spark, writer.option("path", output.location), location, interval)

@@ -32,10 +32,10 @@ def billed_totals(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/totals", _MONTH_KEY | figures, SLICE_MONTH)
 
 
-def start_billed_totals(src: Sources, invoices: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_billed_totals(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep the issued lines, quantities and amount of each slice and month current from a stream of invoices."""
     running = summarize(
-        issued_invoices(src.replace(invoices=invoices)),
+        issued_invoices(src),
         *SLICE_MONTH,
         line_count="count(*)",
         billed_kwh=total("energy"),
@@ -56,17 +56,15 @@ def resettlement_results(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/results", typed(ID, *SLICE) | typed(TOTAL, *_RESULT_AMOUNTS), SLICE)
 
 
-def start_resettlement(
-    src: Sources, invoices: DataFrame, billing_v3: DataFrame, location: str, interval: str | None = None
-) -> StreamingQuery:
+def start_resettlement(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep every slice's resettlement current from streams of invoices and of layout 3 billing.
 
     The older layouts no longer change and are summed once, which also gives every slice its first row.
     The streams keep running sums per month. After each batch the slices it touched are settled again
     from those sums, so interest is always rounded on a month's full difference.
     """
-    spark, arriving = src.spark, src.replace(invoices=invoices, billing_v3=billing_v3).in_windows
-    older = summarize(billing_lines(arriving, OLDER_LAYOUTS), *SLICE_MONTH, definitive=total(adjusted_amount()))
+    spark, src = src.spark, src.in_windows
+    older = summarize(billing_lines(src, OLDER_LAYOUTS), *SLICE_MONTH, definitive=total(adjusted_amount()))
     older = StoredTable(spark, f"{location}/older_layouts", dict(older.dtypes)).replace(older, _OPENING)
     months = KeyedTable(spark, f"{location}/months", _MONTH_KEY | typed(TOTAL, "billed", "definitive"), SLICE_MONTH)
     results = resettlement_results(spark, location)
@@ -81,8 +79,8 @@ def start_resettlement(
 
     results.replace(settled(), _OPENING)
     amounts = [
-        measures(issued_invoices(arriving), billed=invoiced_amount()),
-        measures(billing_lines(arriving, [3]), definitive=adjusted_amount()),
+        measures(issued_invoices(src), billed=invoiced_amount()),
+        measures(billing_lines(src, [3]), definitive=adjusted_amount()),
     ]
     running = summarize(stack(amounts), *SLICE_MONTH, **totals("billed", "definitive"))
     return start(spark, running.writeStream.outputMode("update").foreachBatch(store), location, interval)

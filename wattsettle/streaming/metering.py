@@ -21,7 +21,7 @@ def valuation_totals(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/totals", columns)
 
 
-def start_valuation(src: Sources, metered: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_valuation(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep totals at both price sets per slice, month and measure from a stream of metered rows.
 
     Each batch is valued as an ordinary query and added to the stored totals. Unlike a stateful stream,
@@ -38,7 +38,7 @@ def start_valuation(src: Sources, metered: DataFrame, location: str, interval: s
 
     # A batch is handed over with all the columns selected here, whatever is read from it afterwards.
     needed = ("client_code", "measure", "month", "generator_text", "distributor_name", "source_block", "node_hv")
-    readings = project(metered, *needed, "point_lv", "allocated")
+    readings = project(src.metered, *needed, "point_lv", "allocated")
     return start(src.spark, readings.writeStream.foreachBatch(add), location, interval)
 
 
@@ -48,21 +48,21 @@ def latest_readings(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/readings", columns, READING)
 
 
-def start_latest_readings(metered: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_readings(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep the reading with the highest ``line_no`` of each meter, month and shift, and whether it was corrected.
 
     The state is made of minima and maxima, so the order in which rows arrive makes no difference.
     """
     state = summarize(
-        where_known(measured(metered, ENERGY), *READING, "reading"),
+        where_known(measured(src.metered, ENERGY), *READING, "reading"),
         *READING,
         latest="max(struct(line_no, -reading AS withdrawn))",
         corrected="min(reading) != max(reading)",
     )
-    table = latest_readings(metered.sparkSession, location)
+    table = latest_readings(src.spark, location)
     current = project(state, *table.columns, line_no="latest.line_no", reading="-latest.withdrawn")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed)
 
-    return start(table.spark, current.writeStream.outputMode("update").foreachBatch(store), location, interval)
+    return start(src.spark, current.writeStream.outputMode("update").foreachBatch(store), location, interval)

@@ -92,7 +92,7 @@ def upload(**changes) -> dict:
 def sources(spark: SparkSession, **rows: list[dict]) -> Sources:
     """Sources with the given rows. Contracts, lookups and terms have defaults; other tables are empty."""
     tables = {"contracts": [contract()], "lookups": lookups(), "month_terms": [terms()]} | rows
-    return Sources(spark, lambda name: table(spark, name, tables.get(name, [])))
+    return Sources.opened_by(spark, lambda name: table(spark, name, tables.get(name, [])))
 
 
 def write_folder(src: Sources, folder: Path) -> str:

@@ -152,6 +152,12 @@ def test_all_clients_at_once_equal_one_client_at_a_time(spark, damaged_dir):
     assert_same(billing.definitive_billing(src), one_by_one)
 
 
+def test_chosen_slices_get_the_rows_that_they_have_among_all(spark, damaged_dir):
+    src, chosen = read_sources(spark, damaged_dir), spark.range(1, 4).selectExpr("id AS contract_no", "id AS group_id")
+    among_all = billing.definitive_billing(src).join(chosen, ["contract_no", "group_id"])
+    assert_same(billing.definitive_billing(src.for_slices(chosen)), among_all)
+
+
 @pytest.mark.parametrize("lines", [invoices.issued_invoices, invoices.issued_invoices_legacy])
 def test_the_energy_and_the_power_list_make_up_the_whole(spark, damaged_dir, lines):
     src = read_sources(spark, damaged_dir)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,15 @@ from wattsettle.steps import linking, selection, summing, values
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (jobs, plans, quality, audits, analytics, models, sources, selection, linking, summing, values)
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(jobs, plans, quality, audits, analytics, models, sources, selection, linking, summing, values)

@@ -30,26 +30,25 @@ def _with_features(shares: DataFrame) -> DataFrame:
     return extend(shares, features=array_to_vector(F.array(*SHIFTS)))
 
 
-def _best_model(shares: DataFrame, profiles: int) -> KMeansModel:
-    """The best of several k-means starts, trained on a grid whose size does not grow with the number of points."""
+def _with_cluster(shares: DataFrame, profiles: int) -> DataFrame:
+    """Apply the best of several k-means starts, trained on a grid whose size does not grow with the points."""
     cells = extend(shares, across=f"round(share_a * {_GRID})", down=f"round(share_b * {_GRID})")
     means = {name: F.avg(name) for name in SHIFTS}
     with Scratch(shares.sparkSession) as scratch:
         grid = _with_features(scratch.keep(summarize(cells, "across", "down", **means, points="count(*)")))
+        if len(grid.take(2)) < 2:
+            return extend(shares, cluster="0")
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=profiles, seed=seed, weightCol="points", predictionCol="cluster").fit(grid)
 
         models = in_parallel(shares.sparkSession, fit, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(_with_features(shares))
 
 
 def load_profile_clusters(metered: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Each point's shares, its ``cluster`` and its ``distance`` from the mean shares of that cluster."""
-    shares = materialize(shift_shares(metered))
-    if shares.isEmpty():
-        return extend(shares, cluster="0", distance="0D")
-    clustered = _best_model(shares, profiles).transform(_with_features(shares))
+    clustered = _with_cluster(materialize(shift_shares(metered)), profiles)
     centres = materialize(summarize(clustered, "cluster", **{f"mean_{name}": F.avg(name) for name in SHIFTS}))
     distance = F.sqrt(sum(F.expr(f"power({name} - mean_{name}, 2)") for name in SHIFTS))
     return project(join_lookup(clustered, centres, "cluster"), "point_lv", *SHIFTS, "cluster", distance=distance)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import Expr
-from wattsettle.functions.decimals import add_known
+from wattsettle.functions.decimals import add_known, zero_if_null
 from wattsettle.operators.relational import extend, project, summarize
 
 # Positions are 64-bit numbers. Blocks of 2**18 of them are grouped in blocks of 2**23, of which 2**23 exist.
@@ -60,5 +60,6 @@ def _with_preceding(
         joined = extend(level, _before=within(*key, "_block")).join(carried, [*key, "_block"])
         return extend(joined, _before=combine("_before", "_carried")).drop("_block", "_carried")
 
-    scanned = scan(extend(rows, _position=position, _value=value), _BLOCK_BITS)
+    # A position that might be null would give each level its own inferred filter, and so its own scan of the input.
+    scanned = scan(extend(rows, _position=zero_if_null(position), _value=value), _BLOCK_BITS)
     return scanned.withColumnRenamed("_before", name).drop("_position", "_value")

@@ -87,7 +87,7 @@ def assigned_v3(src: Sources) -> DataFrame:
     entries = project(contract_entries(src), *LINK_KEY, "contract_no", *_WITHDRAWAL).distinct()
     facts = with_group(definitive_version(src.in_period(src.billing_v3)), src.lookups)
     # Starting with the point, the most varied part of the key, makes the sort much cheaper.
-    return facts.join(entries, list(reversed(LINK_KEY)))
+    return src.in_chosen_slices(facts.join(entries, list(reversed(LINK_KEY))))
 
 
 def with_factors(rows: DataFrame, month_terms: DataFrame) -> DataFrame:

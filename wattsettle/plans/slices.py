@@ -19,7 +19,7 @@ WINDOW = ("period_start", "period_end")
 
 def slices(src: Sources) -> DataFrame:
     """Every contract with every settled group, whether or not there is data for the two."""
-    return join_each(settled_groups(src.lookups), src.contracts, ["group_id"])
+    return src.in_chosen_slices(join_each(settled_groups(src.lookups), src.contracts, ["group_id"]))
 
 
 def describe_slices(src: Sources, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The source tables of a run, and the clients and months it covers."""
 
+import dataclasses
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache, cached_property, partial
@@ -8,7 +9,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsettle.schemas import TABLES, ddl
+from wattsettle.operators.joins import join_lookup
+from wattsettle.operators.relational import extend, summarize
+from wattsettle.schemas import SLICE, TABLES, ddl
 from wattsettle.storage.commits import CommitLog
 
 
@@ -24,26 +27,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(*table_paths(spark, data_dir, name))
 
 
+def client_windows(contracts: DataFrame) -> dict[str, tuple[date, date]]:
+    """By client code, in order: the first and the last day of the client's settlement windows."""
+    clients = summarize(contracts, "client_code", start="min(period_start)", end="max(period_end)")
+    return {code: (start, end) for code, start, end in sorted(clients.collect())}
+
+
+@dataclasses.dataclass(frozen=True, eq=False)
 class Sources:
-    """The twelve source tables as attributes, each opened by ``read`` when it is first used."""
-
-    contracts: DataFrame
-    lookups: DataFrame
-    month_terms: DataFrame
-    billing_uploads: DataFrame
-    billing_headers: DataFrame
-    billing_nodes: DataFrame
-    billing_v2: DataFrame
-    billing_v3: DataFrame
-    billing_v3_dictionary: DataFrame
-    invoices: DataFrame
-    metered: DataFrame
-    prices: DataFrame
-
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], windowed: bool = False):
-        self.spark = spark
-        self.table = cache(read)
-        self.windowed = windowed
+    """The source tables, as attributes such as ``src.invoices``, and the part of them that a plan is to cover.
+
+    With ``windowed`` a row counts only inside the window of its contract, and with ``chosen_slices``
+    only for those slices.
+    """
+
+    spark: SparkSession
+    table: Callable[[str], DataFrame]
+    windowed: bool = False
+    chosen_slices: DataFrame | None = None
+    _windows_of: Callable[[DataFrame], dict] = dataclasses.field(default_factory=lambda: cache(client_windows))
+
+    @classmethod
+    def opened_by(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Self:
+        """Sources that call ``read`` with a table's name when it is first used."""
+        return cls(spark, cache(read))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -52,12 +59,18 @@ class Sources:
 
     def replace(self, **tables: DataFrame) -> Self:
         """These sources with some tables exchanged, for instance for a stream or a database extract."""
-        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name), self.windowed)
+        return dataclasses.replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
 
-    @cached_property
+    @property
     def client_codes(self) -> list[str]:
         """The codes of the clients that have a contract, sorted."""
-        return sorted(row.client_code for row in self.contracts.select("client_code").distinct().collect())
+        return list(self._windows_of(self.contracts))
+
+    @property
+    def period(self) -> tuple[date, date]:
+        """The first and the last day that any window has; reversed, and so empty, without contracts."""
+        windows = self._windows_of(self.contracts).values() or [(date.max, date.min)]
+        return min(start for start, _ in windows), max(end for _, end in windows)
 
     def for_clients(self, codes: Iterable[str] | None) -> Self:
         """These sources with only the given clients' contracts; all for None. Refuses an unknown client."""
@@ -69,36 +82,42 @@ class Sources:
             raise ValueError(f"Unknown clients: {unknown}." if unknown else "Name at least one client.")
         return self.replace(contracts=self.contracts.where(F.col("client_code").isin(codes)))
 
+    def for_slices(self, slices: DataFrame) -> Self:
+        """These sources for plans that compute only the slices in the given frame."""
+        return dataclasses.replace(self, chosen_slices=slices.select(*SLICE))
+
     def with_window(self, start: date, end: date) -> Self:
         """These sources with another settlement window for every contract. Refuses an invalid window."""
         if not (type(start) is date and type(end) is date and start <= end):
             raise ValueError(f"A window is two dates in order, not {start!r} to {end!r}.")
-        window = {"period_start": F.lit(start), "period_end": F.lit(end)}
-        return self.replace(contracts=self.contracts.withColumns(window))
+        return self.replace(contracts=extend(self.contracts, period_start=F.lit(start), period_end=F.lit(end)))
 
     @cached_property
     def in_windows(self) -> Self:
         """These sources for plans that count a row only inside the window of its contract."""
-        return self if self.windowed else type(self)(self.spark, self.table, windowed=True)
+        return self if self.windowed else dataclasses.replace(self, windowed=True)
 
     def in_period(self, rows: DataFrame) -> DataFrame:
         """If windows apply, the rows between the first and the last of them. The bounds reach the file scan."""
-        return rows.where(self._period) if self.windowed else rows
+        return rows.where(self._is_in_period) if self.windowed else rows
 
-    def in_scope(self, rows: DataFrame) -> DataFrame:
-        """If windows apply, the rows inside the window of the contract they were attached to."""
-        return self.in_period(rows).where("month >= period_start AND month <= period_end") if self.windowed else rows
+    def in_chosen_slices(self, rows: DataFrame) -> DataFrame:
+        """If slices were chosen, the rows that may be theirs, going by the slice columns that the rows have so far."""
+        if self.chosen_slices is None:
+            return rows
+        return join_lookup(rows, self.chosen_slices, [name for name in SLICE if name in rows.columns], "left_semi")
 
-    @cached_property
-    def period(self) -> tuple[date, date]:
-        """The first and the last day that any contract's window has."""
-        return tuple(self.contracts.selectExpr("min(period_start)", "max(period_end)").collect()[0])
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """Of rows that were attached to a contract, those that the plan is to cover."""
+        if self.windowed:
+            rows = self.in_period(rows).where("month >= period_start AND month <= period_end")
+        return self.in_chosen_slices(rows)
 
     @cached_property
-    def _period(self) -> Column:
-        return F.col("month").between(*self.period)
+    def _is_in_period(self) -> Column:
+        return F.expr("month >= DATE'{}' AND month <= DATE'{}'".format(*self.period))
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The source tables that lie in a folder."""
-    return Sources(spark, partial(read_table, spark, data_dir))
+    return Sources.opened_by(spark, partial(read_table, spark, data_dir))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattsettle.functions.decimals import total, totals
 from wattsettle.operators.alignment import sum_onto
-from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import stack, summarize
 from wattsettle.plans import settlement
 from wattsettle.plans.billing import OLDER_LAYOUTS, billing_lines
@@ -69,15 +68,15 @@ def start_resettlement(src: Sources, location: str, interval: str | None = None)
     months = KeyedTable(spark, f"{location}/months", _MONTH_KEY | typed(TOTAL, "billed", "definitive"), SLICE_MONTH)
     results = resettlement_results(spark, location)
 
-    def settled() -> DataFrame:
-        monthly = settlement.with_difference(sum_onto(window_months(src), months.read(), older))
-        return settlement.slice_totals(src, settlement.statement_of(src, monthly), *_RESULT_AMOUNTS)
+    def settled(scope: Sources) -> DataFrame:
+        monthly = settlement.with_difference(sum_onto(window_months(scope), months.read(), older))
+        return settlement.slice_totals(scope, settlement.statement_of(scope, monthly), *_RESULT_AMOUNTS)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        touched = months.upsert(changed).select(*SLICE)
-        results.upsert(join_lookup(settled(), touched, list(SLICE), "left_semi"), batch_write_id(batch_id))
+        touched = months.upsert(changed)
+        results.upsert(settled(src.for_slices(touched)), batch_write_id(batch_id))
 
-    results.replace(settled(), _OPENING)
+    results.replace(settled(src), _OPENING)
     amounts = [
         measures(issued_invoices(src), billed=invoiced_amount()),
         measures(billing_lines(src, [3]), definitive=adjusted_amount()),

@@ -8,13 +8,16 @@ import pytest
 from tests.damage import write_damaged_copy
 from wattsettle.session import build_session
 
+# Tests run many small plans once each, for which the optimizing compiler only takes time away.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('database')}",
+        "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={tmp_path_factory.mktemp('database')}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -66,7 +66,7 @@ def test_a_clients_window_reaches_every_scan_and_unused_columns_are_not_read(spa
 
 
 def test_a_choice_of_slices_is_applied_before_the_invoices_are_shuffled(spark, sample_dir):
-    chosen = spark.range(1, 3).selectExpr("id AS contract_no", "1L AS group_id")
+    chosen = spark.range(1, 3).selectExpr("id AS contract_no", "id % 2 + 1 AS group_id")
     statement = settlement.contract_statement(read_sources(spark, sample_dir).for_slices(chosen))
     down_to_the_scan = final_plan(statement).split("/invoices.parquet")[0]
     assert "LeftSemi" in down_to_the_scan.split("Exchange hashpartitioning")[-1]

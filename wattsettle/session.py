@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run generates several hundred classes and uses many of them again; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, so generated code need not be compiled again for each class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

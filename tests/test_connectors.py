@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.damage import AWKWARD_TEXTS
 from tests.market import header, invoice, sources
 from tests.support import assert_same, final_plan, frame, rows_of, table, values_of
+from wattsettle.jobs.extraction import extract_sources
 from wattsettle.schemas import TABLES
 from wattsettle.sinks.database import append_rows, replace_rows, run_transaction
 from wattsettle.sinks.delimited import export_sorted, read_export
@@ -47,6 +48,13 @@ def test_a_large_key_spans_files_that_sort_in_reading_order(spark, tmp_path, con
     assert rows_of(read_export(spark, str(tmp_path), rows.schema, ["k"])) == [(1, 1, 5)]
 
 
+def test_exact_copies_are_shared_out_among_files(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).selectExpr("1 AS k", "'same' AS text")
+    assert len(list(Path(export_sorted(rows, ["k"], ["text"], str(tmp_path))).glob("k=1/*.csv"))) == 8
+    assert values_of(read_export(spark, str(tmp_path), rows.schema, ["k"]), "row_no") == list(range(1, 901))
+
+
 def test_an_extract_loses_and_changes_nothing(spark, database):
     ids = [-(2**63), None, 2**63 - 1, *range(len(AWKWARD_TEXTS))]
     texts = [None, "é" * 40_000, "x  ", *AWKWARD_TEXTS]
@@ -68,6 +76,16 @@ def test_the_database_itself_applies_the_period(spark, database):
     assert "*GreaterThanOrEqual(month" in plan and "made-up-secret" not in plan + repr(database)
 
 
+def test_extracted_tables_serve_as_an_input_folder(spark, database, small_dir, tmp_path):
+    originals = {name: read_table(spark, small_dir, name) for name in ("billing_v2", "billing_v3", "invoices")}
+    originals["prices"] = table(spark, "prices", [])
+    for name, rows in originals.items():
+        append_rows(rows, database, name)
+    extract_sources(spark, database, str(tmp_path), originals)
+    for name, rows in originals.items():
+        assert_same(read_table(spark, str(tmp_path), name), rows)
+
+
 def test_rows_are_replaced_by_key_once_however_often_they_are_staged(spark, database):
     columns, schema = {"k": "bigint", "name": "string"}, "k long, name string"
     replace_rows(frame(spark, schema, [(1, "old"), (2, "kept")]), database, "results", ["k"])

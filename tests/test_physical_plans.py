@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from tests.market import coded, entry, header, node, price, reading, sources
 from tests.support import final_plan, values_of
 from wattsettle.catalog import QUERIES
+from wattsettle.operators.joins import join_summary
 from wattsettle.plans import settlement
 from wattsettle.sources.tables import read_sources
 
 FACT_TABLES = ("invoices", "billing_headers", "billing_v2", "billing_v3", "billing_v3_dictionary")
 
+# Spark's default handling of skew, scaled down to the size of a test.
+SMALL_SKEW = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+}
+
 
 @pytest.fixture(autouse=True)
 def as_if_large(configure):
@@ -81,13 +89,7 @@ def test_a_choice_of_slices_is_applied_before_the_invoices_are_shuffled(spark, s
     ],
 )
 def test_a_hot_join_key_is_split_over_several_tasks(spark, configure, hot_table, varying, plan, definitive):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-        }
-    )
+    configure(SMALL_SKEW)
     src = sources(
         spark,
         billing_headers=[header()],
@@ -101,3 +103,11 @@ def test_a_hot_join_key_is_split_over_several_tasks(spark, configure, hot_table,
     result = plan(src.replace(**{hot_table: copies.repartition(8)}))
     assert "skew=true" in final_plan(result)
     assert max(values_of(result, "definitive")) == definitive
+
+
+def test_a_hot_key_is_split_when_its_own_summary_is_joined_back(spark, configure):
+    configure(SMALL_SKEW)
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 100 = 0, id, -1) AS k")
+    joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
+    assert "skew=true" in final_plan(joined)
+    assert values_of(joined, "count") == [1] * 200 + [19_800] * 19_800

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.decimals import add_known, total
 from wattsettle.functions.text import folded
+from wattsettle.operators.joins import join_summary
 from wattsettle.operators.relational import extend, project, stack, summarize, where_known
 from wattsettle.plans.billing import ALL_LAYOUTS, definitive_version
 from wattsettle.schemas import LINK_KEY, TOTAL
@@ -24,7 +25,7 @@ def layout_overlaps(src: Sources) -> DataFrame:
     published = {
         1: src.billing_headers,
         2: definitive_version(src.billing_v2),
-        3: src.billing_v3_dictionary.join(billed_keys, list(LINK_KEY), "left_semi"),
+        3: join_summary(src.billing_v3_dictionary, billed_keys, LINK_KEY, "left_semi"),
     }
     withdrawals = stack(
         project(where_known(rows, *key), "month", "withdrawn_kwh", **folded(*key[1:]), layout=F.lit(layout))

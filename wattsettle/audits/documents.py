@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.decimals import add_known, minus, total, zero_if_null
 from wattsettle.operators.graphs import with_roots
+from wattsettle.operators.joins import join_summary
 from wattsettle.operators.ordered import with_max_before, with_sum_before
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.invoices import CURRENT, DOCUMENT, LEDGER, LEGACY, numbered
@@ -42,7 +43,7 @@ def folio_gaps(invoices: DataFrame) -> DataFrame:
     folios = summarize(numbered(invoices, CURRENT, LEGACY, LEDGER), *DOCUMENT, is_current=is_current)
     folios = with_max_before(folios, ["client_code"], "folio", "if(is_current, folio, NULL)", "previous")
     # What follows one current folio is a number of other systems' folios and then the next current one.
-    after_a_gap = extend(folios, gap_start="previous + 1").where("folio >= gap_start + int(is_current)")
+    after_a_gap = extend(folios, gap_start="previous + 1").where("if(is_current, folio > gap_start, folio >= gap_start)")
     gaps = summarize(
         after_a_gap,
         "client_code",
@@ -68,7 +69,8 @@ def invoice_audit_sample(invoices: DataFrame, marks: int = SAMPLE_MARKS) -> Data
     running = with_sum_before(documents, ["client_code"], "folio", "weight", "before")
     running = extend(running, running_weight=add_known("before", "weight").cast(TOTAL))
     hits = (marks_up_to("running_weight") - marks_up_to("running_weight - weight")).cast("int")
-    return project(running.join(clients, "client_code"), *DOCUMENT, "weight", "running_weight", hits=hits).where("hits > 0")
+    with_whole = join_summary(running, clients, ["client_code"])
+    return project(with_whole, *DOCUMENT, "weight", "running_weight", hits=hits).where("hits > 0")
 
 
 def invoice_correction_chains(invoices: DataFrame) -> DataFrame:
@@ -96,4 +98,4 @@ def invoice_correction_chains(invoices: DataFrame) -> DataFrame:
         amount="amount",
     )
     nets = summarize(chained, "client_code", "root_folio", net_amount=total("amount"))
-    return project(chained.join(nets, ["client_code", "root_folio"]), *chained.columns, "net_amount")
+    return project(join_summary(chained, nets, ["client_code", "root_folio"]), *chained.columns, "net_amount")

@@ -10,10 +10,10 @@ from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.decimals import minus, product, total, zero_if_null
 from wattsettle.functions.text import fold
 from wattsettle.operators.assignment import with_contract
-from wattsettle.operators.joins import join_lookup
+from wattsettle.operators.joins import join_lookup, join_summary
 from wattsettle.operators.lookups import concept_classes, groups
 from wattsettle.operators.relational import extend, project, summarize, where_known
-from wattsettle.plans.invoices import CURRENT, INVOICE_LINE, feed, issued_invoices
+from wattsettle.plans.invoices import CURRENT, INVOICE_LINE, LEGACY, feed, issued_invoices
 from wattsettle.plans.prices import NODE_PRICE_KEY, contract_prices
 from wattsettle.schemas import SLICE, TOTAL
 from wattsettle.sources.tables import Sources
@@ -89,7 +89,7 @@ def invoice_price_audit(src: Sources) -> DataFrame:
     key = [*NODE_PRICE_KEY, "concept_class"]
     lines = extend(issued_invoices(src), node_key=fold("node"), quantity="coalesce(energy, power)")
     mispriced = (
-        lines.join(_price_ranges(src, key), key)
+        join_summary(lines, _price_ranges(src, key), key)
         .where("lower_price IS NULL OR 2 * unit_price > lower_price + expected_price")
         .where("higher_price IS NULL OR 2 * unit_price <= expected_price + higher_price")
         .where(f"abs(unit_price - expected_price) > {PRICE_TOLERANCE} * abs(expected_price)")

@@ -10,6 +10,7 @@ from wattsettle.functions.dates import month_index
 from wattsettle.functions.decimals import minus, total, zero_if_null
 from wattsettle.functions.text import fold
 from wattsettle.operators.graphs import smallest_linked
+from wattsettle.operators.joins import join_summary
 from wattsettle.operators.relational import extend, project, stack, summarize, where_known
 from wattsettle.plans.billing import definitive_withdrawals_lv
 from wattsettle.plans.metering import ENERGY, POWER, READING, measured, metered_energy_lv, withdrawn_per_reading
@@ -80,7 +81,7 @@ def point_reconciliation(src: Sources) -> DataFrame:
         "differs": f"abs(definitive_kwh - metered_kwh) > {POINT_TOLERANCE} * abs(definitive_kwh)",
     }
     found = where_known(extend(points, finding=first_that_applies(findings)), "finding")
-    found = found.join(definitive.select(*SLICE_MONTH).distinct(), list(SLICE_MONTH), "left_semi")
+    found = join_summary(found, definitive.select(*SLICE_MONTH).distinct(), SLICE_MONTH, "left_semi")
     return project(found, *SLICE_MONTH, "point", "finding", *sides, gap_kwh=minus(*map(zero_if_null, sides)))
 
 
@@ -119,11 +120,11 @@ def linked_points(metered: DataFrame) -> DataFrame:
     readings = where_known(measured(metered, ENERGY), "point")
     uses = materialize(project(readings, "meter_key", point=fold("point")).distinct())
     meters = summarize(where_known(uses, "meter_key"), "meter_key", first_point="min(point)")
-    links = smallest_linked(uses.join(meters, "meter_key").select("point", "first_point"))
+    links = smallest_linked(join_summary(uses, meters, ["meter_key"]).select("point", "first_point"))
 
     # A meter lies within one site, so counting it at its first point counts it once.
     members = stack([project(uses, "point", meters="0"), project(meters, point="first_point", meters="1")])
     points = summarize(members, "point", meters="sum(meters)").join(links.toDF("point", "site"), "point", "left")
     points = extend(points, site="coalesce(site, point)")
     sites = summarize(points, "site", site_points="count(*)", site_meters="sum(meters)")
-    return project(points.join(sites, "site"), "point", *sites.columns)
+    return project(join_summary(points, sites, ["site"]), "point", *sites.columns)

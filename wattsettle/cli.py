@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsettle.catalog import QUERIES
 from wattsettle.jobs import history, loading, resettlement, results, templates
 from wattsettle.jobs.corrections import merge_corrections
+from wattsettle.jobs.extraction import extract_sources
 from wattsettle.session import build_session
 from wattsettle.sources.database import Database
 from wattsettle.sources.tables import read_sources, read_table
@@ -43,7 +44,7 @@ _ARGUMENTS = {
     "table": {"help": "name of the database table"},
     "--client": {"action": "append", "dest": "clients", "metavar": "CODE", "help": "only this client; can be repeated"},
     "--debug": {"action": "store_true", "help": "leave the stored tables untouched"},
-    "--window": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FROM", "TO"), "help": "in place of the client's"},
+    "--window": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FROM", "TO"), "help": "the days to cover"},
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "load time from which invoices are new"},
     "--run-no": {"type": int, "required": True, "help": "the number to store with the replaced rows"},
     "--interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
@@ -77,13 +78,23 @@ def _templates(spark: SparkSession, options: Options) -> DataFrame:
     return templates.run_templates(read_sources(spark, options.input).for_clients(options.clients), options.folder)
 
 
-def _publish(spark: SparkSession, options: Options) -> None:
-    """Publish totals to the database in WATTSETTLE_JDBC_URL, as WATTSETTLE_JDBC_USER with WATTSETTLE_JDBC_PASSWORD."""
+def _database() -> Database:
+    """Connection settings come from the environment, since command lines are visible to other users."""
     settings = {name: os.environ.get(f"WATTSETTLE_JDBC_{name.upper()}") for name in ("url", "user", "password")}
     if not (url := settings.pop("url")):
-        raise ValueError("Set WATTSETTLE_JDBC_URL to the database's JDBC address.")
-    database = Database(url, {name: value for name, value in settings.items() if value is not None})
-    results.publish_resettlement(read_sources(spark, options.input).for_clients(options.clients), database, options.table)
+        raise ValueError("Set WATTSETTLE_JDBC_URL, and if needed WATTSETTLE_JDBC_USER and WATTSETTLE_JDBC_PASSWORD.")
+    return Database(url, {name: value for name, value in settings.items() if value is not None})
+
+
+def _extract(spark: SparkSession, options: Options) -> None:
+    """Copy the source tables from the database in WATTSETTLE_JDBC_URL into a folder."""
+    extract_sources(spark, _database(), options.output, period=options.window)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Publish each slice's total to a table of the database in WATTSETTLE_JDBC_URL."""
+    src = read_sources(spark, options.input).for_clients(options.clients)
+    results.publish_resettlement(src, _database(), options.table)
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
@@ -110,6 +121,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
+    "extract": (_extract, ["output", "--window"]),
     "resettle": (_resettle, ["input", "output", "--client", "--debug"]),
     "history": (_history, ["input", "output", "--client"]),
     "refresh": (_refresh, ["input", "output", "--client", "--since", "--run-no"]),

@@ -39,9 +39,9 @@ def _settle(
     """
     details = scratch.keep_all(
         {
-            Sheets.ISSUED: invoices.issued_invoices(src),
-            Sheets.DEFINITIVE: billing.definitive_billing(src, run_time),
-            Sheets.DEFINITIVE_LV: billing.definitive_withdrawals_lv(src),
+            Sheets.ISSUED: partial(invoices.issued_invoices, src),
+            Sheets.DEFINITIVE: partial(billing.definitive_billing, src, run_time),
+            Sheets.DEFINITIVE_LV: partial(billing.definitive_withdrawals_lv, src),
         }
     )
     sums = sum_onto(
@@ -105,4 +105,4 @@ def export_metered_detail(src: Sources, location: str) -> DataFrame:
     order = (*metering.REPORT_ORDER, "line_no", "allocated", "v_total", "r_total")
     detail = metering.metered_valued(src, metering.ENERGY)
     export_sorted(detail, SLICE, order, location)
-    return project(read_export(src.spark, location, detail.schema, SLICE), *SLICE, "row_no", *order)
+    return read_export(src.spark, location, detail.schema, SLICE, order)

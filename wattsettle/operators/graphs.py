@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wattsettle.operators.joins import join_summary
 from wattsettle.operators.relational import extend, project, summarize
 from wattsettle.storage.scratch import Scratch, materialize
 
@@ -40,11 +41,11 @@ def with_roots(links: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     lowest = summarize(edges, "high", lowest="min(low)").withColumnRenamed("high", "low")
-    return project(edges.join(lowest, "low", "left"), "high", low="coalesce(lowest, low)")
+    return project(join_summary(edges, lowest, ["low"], "left"), "high", low="coalesce(lowest, low)")
 
 
 def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    hooked = edges.join(summarize(edges, "high", lowest="min(low)"), "high")
+    hooked = join_summary(edges, summarize(edges, "high", lowest="min(low)"), ["high"])
     return project(hooked, high="if(low = lowest, high, low)", low="lowest").distinct()
 
 

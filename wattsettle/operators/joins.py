@@ -1,9 +1,8 @@
-"""Joins against the hand-kept tables, and replacement of rows by key."""
+"""Joins against hand-kept tables and against summaries, and replacement of rows by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wattsettle.operators.relational import extend, project
 
@@ -36,10 +35,21 @@ def join_each(rows: DataFrame, catalog: DataFrame, spread_by: Sequence[str]) ->
     return dealt.join(repeated.hint("broadcast") if is_small(catalog, _LANES) else repeated, "_lane").drop("_lane")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one ``key`` may have very many, to a frame that was just grouped by that key.
+
+    Spark would reuse the summary's partitioning, and adaptive execution splits a hot key only between
+    two fresh shuffles. Joining on the key's hash as well asks for that, at the price of moving the summary.
+    """
+    left, right = (extend(frame, _key_hash=f"hash({', '.join(key)})") for frame in (rows, summary))
+    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+
+
 def replace_by_key(existing: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """``existing`` with the rows of every key that occurs in ``fresh`` exchanged for the fresh ones.
 
     Keys are compared as a whole, so a null in them equals a null.
     """
-    fresh_keys = project(fresh, _fresh_key=F.struct(*key))
-    return existing.join(fresh_keys, F.struct(*key) == F.col("_fresh_key"), "left_anti").unionByName(fresh)
+    whole_key = f"struct({', '.join(key)})"
+    kept = join_summary(extend(existing, _key=whole_key), project(fresh, _key=whole_key).distinct(), ["_key"], "left_anti")
+    return kept.drop("_key").unionByName(fresh)

@@ -15,7 +15,10 @@ def extend(rows: DataFrame, /, **computed: Expr) -> DataFrame:
 
 def project(rows: DataFrame, /, *names: str, **computed: Expr) -> DataFrame:
     """Only the named and the computed columns. A computed column that is also named stands in that place."""
-    return extend(rows, **computed).selectExpr(*[f"`{name}`" for name in dict.fromkeys([*names, *computed])])
+    if not all(isinstance(value, str) for value in computed.values()):
+        return project(extend(rows, **computed), *names, *computed)
+    columns = {name: f"`{name}`" for name in names} | {name: f"{text} AS `{name}`" for name, text in computed.items()}
+    return rows.selectExpr(*columns.values())
 
 
 def summarize(rows: DataFrame, /, *key: str, **aggregates: Expr) -> DataFrame:

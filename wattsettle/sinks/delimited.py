@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, project, summarize
 from wattsettle.storage.commits import CommitLog
+from wattsettle.storage.scratch import STORED_ROW, Scratch, materialize
 
 # Standard CSV that keeps outer spaces and line breaks. A null is an empty field and empty text is "".
 _FORMAT = {
@@ -27,26 +29,33 @@ def export_sorted(rows: DataFrame, key: Sequence[str], order: Sequence[str], loc
     """Write the rows, in ``order`` within each key's folder, and return the folder that holds those.
 
     Rows are split by ranges, so a large key spans several files whose names sort in reading order.
+    They are stored first, which spares computing them a second time to find the ranges.
     The export replaces the location's previous one at the moment it is complete.
     """
     spark, columns = rows.sparkSession, [*key, *order]
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    too_many = any(int(spark.conf.get(name, None) or 0) > _MAX_FILES for name in settings)
-    ranges = rows.repartitionByRange(_MAX_FILES, *columns) if too_many else rows.repartitionByRange(*columns)
-    writer = ranges.sortWithinPartitions(*columns).write.partitionBy(*key).options(**_FORMAT)
-    return CommitLog(spark, location).commit(writer.csv, replaces_all=True)
+    file_limit = [_MAX_FILES] if any(int(spark.conf.get(name, None) or 0) > _MAX_FILES for name in settings) else []
+    with Scratch(spark) as scratch:
+        ranges = extend(scratch.keep(rows), _copy=STORED_ROW).repartitionByRange(*file_limit, *columns, "_copy")
+        writer = ranges.drop("_copy").sortWithinPartitions(*columns).write.partitionBy(*key).options(**_FORMAT)
+        return CommitLog(spark, location).commit(writer.csv, replaces_all=True)
 
 
-def read_export(spark: SparkSession, location: str, schema: StructType, key: Sequence[str]) -> DataFrame:
+def read_export(
+    spark: SparkSession, location: str, schema: StructType, key: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """The location's current export, with each key's rows numbered from 1 in ``row_no`` as the files hold them.
 
-    Rows are numbered within their file, and files are then offset by the rows of those before them.
+    The text is parsed once, noting each row's position. A small table of the files then turns positions
+    into row numbers, so the rows need no sort.
     """
     # Under the default marker for null, which is empty text, the reader would turn "" into null as well.
     options = {**_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     texts = spark.read.schema(schema).options(**options).csv(CommitLog(spark, location).folders())
-    rows = extend(texts, _file="_metadata.file_name", _position=F.monotonically_increasing_id())
-    files = summarize(rows, *key, "_file", _rows="count(*)")
-    files = extend(files, _before=F.sum("_rows").over(Window.partitionBy(*key).orderBy("_file")) - F.col("_rows"))
-    numbered = extend(rows, _line=F.row_number().over(Window.partitionBy(*key, "_file").orderBy("_position")))
-    return project(numbered.join(files, [*key, "_file"]), *key, "row_no", *schema.names, row_no="_before + _line")
+    columns = columns or schema.names
+    rows = project(texts, *key, *columns, _file="_metadata.file_name", _position=F.monotonically_increasing_id())
+    rows = materialize(rows)
+    files = summarize(rows, *key, "_file", rows="count(*)", last_position="max(_position)")
+    last_row_no = F.sum("rows").over(Window.partitionBy(*key).orderBy("_file"))
+    shifts = materialize(project(files, *key, "_file", _shift=last_row_no - F.col("last_position")))
+    return project(join_lookup(rows, shifts, [*key, "_file"]), *key, "row_no", *columns, row_no="_position + _shift")

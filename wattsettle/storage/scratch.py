@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsettle.concurrency import in_parallel
 from wattsettle.storage.folders import Folder
 
+# A stored row's place in its file. It tells exact copies apart, and is the same whenever a task is run again.
+STORED_ROW = "_metadata.row_index"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -51,6 +54,7 @@ class Scratch(Folder):
         """``materialize`` the rows for the rest of the block."""
         return materialize(rows, f"{self.location}/{uuid.uuid4().hex}")
 
-    def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``keep`` several independent frames, computing them side by side."""
-        return dict(zip(frames, in_parallel(self._spark, self.keep, frames.values()), strict=True))
+    def keep_all(self, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and ``keep`` several independent plans side by side."""
+        stored = in_parallel(self._spark, lambda plan: self.keep(plan()), plans.values())
+        return dict(zip(plans, stored, strict=True))

@@ -25,11 +25,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, location: str, interval
     """Start a job that looks for new rows at each ``interval``; without one it ends once it has caught up."""
     writer = writer.option("checkpointLocation", f"{location}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    # Adaptive execution does not merge partitions of state, so there is one per core unless the session has chosen.
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so they can be put back at once.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
         for name in unset:

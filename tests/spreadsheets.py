@@ -33,19 +33,23 @@ def write_workbook(path: Path, sheets: dict[str, list[list]], dates_from_1904: b
                 for no, row in enumerate(rows, 1)
                 if row is not None
             )
-            book.writestr(f"xl/tabs/{number}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>'
+            book.writestr(f"xl/tabs/{number}.xml", sheet)
             listed += f'<sheet name="{name}" sheetId="{number + 1}" r:id="rId{number}"/>'
             linked += f'<Relationship Id="rId{number}" Target="/xl/tabs/{number}.xml"/>'
         settings = f'<workbookPr date1904="{int(dates_from_1904)}"/>'
         book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{"".join(texts)}</sst>')
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{linked}</Relationships>")
         book.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets></workbook>'
+            "xl/workbook.xml",
+            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets></workbook>',
         )
 
 
 def _cell_text(cell: ElementTree.Element) -> str | None:
-    return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(cell.itertext())) if len(cell) else None
+    if len(cell) == 0:
+        return None
+    return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(cell.itertext()))
 
 
 def read_workbook(path: Path) -> dict[str, list[list[str | None]]]:

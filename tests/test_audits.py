@@ -46,7 +46,8 @@ def test_a_parent_is_the_lowest_earlier_document_that_a_note_names(spark):
 
 
 def test_the_nearest_price_is_expected_and_the_lower_one_on_a_tie(spark):
-    lines = [invoice(line_no=no, node="n 220", unit_price=value) for no, value in enumerate(["40.4", "40.5", 45, 46, None])]
+    billed_prices = ["40.4", "40.5", 45, 46, None]
+    lines = [invoice(line_no=no, node="n 220", unit_price=value) for no, value in enumerate(billed_prices)]
     src = sources(spark, invoices=lines, prices=[price(), price(), price(energy_price=50), price(energy_price=None)])
     found = rows_of(invoice_lines.invoice_price_audit(src), "line_no", "expected_price", "overbilled")
     assert found == [(1, 40, 500), (2, 40, 5000), (3, 50, -4000)]
@@ -74,7 +75,8 @@ def test_meter_estimates_are_close_to_exact_counts(spark, damaged_dir):
         FROM metered WHERE measure = 'energy' AND distributor_name IS NOT NULL AND month IS NOT NULL
         GROUP BY ROLLUP (name, year)""",
     ).to_pylist()
-    estimates = {(row.distributor_name, row.year): row for row in queries.approx_active_meters(spark, damaged_dir).collect()}
+    rows = queries.approx_active_meters(spark, damaged_dir).collect()
+    estimates = {(row.distributor_name, row.year): row for row in rows}
     assert len(estimates) == len(exact)
     for true in exact:
         estimate = estimates[true["name"], true["year"]]

@@ -25,7 +25,8 @@ from wattsettle.sources.tables import read_table
 @pytest.fixture
 def database():
     """A database inside the session's own process."""
-    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"password": "made-up-secret"}, max_connections=4)
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    return Database(url, {"password": "made-up-secret"}, max_connections=4)
 
 
 def test_texts_survive_the_export_and_come_back_in_order(spark, tmp_path):
@@ -40,7 +41,8 @@ def test_a_large_key_spans_files_that_sort_in_reading_order(spark, tmp_path, con
     rows = spark.range(900).selectExpr("if(id < 800, 1, 2) AS k", "id").orderBy(F.rand(1))
     files = sorted(Path(export_sorted(rows, ["k"], ["id"], str(tmp_path)), "k=1").glob("*.csv"))
     assert len(files) > 3
-    assert [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())] == list(range(800))
+    written = [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert written == list(range(800))
     numbered = read_export(spark, str(tmp_path), rows.schema, ["k"])
     assert rows_of(numbered, "id", "row_no") == [(number, number % 800 + 1) for number in range(900)]
 
@@ -59,7 +61,8 @@ def test_an_extract_loses_and_changes_nothing(spark, database):
     ids = [-(2**63), None, 2**63 - 1, *range(len(AWKWARD_TEXTS))]
     texts = [None, "é" * 40_000, "x  ", *AWKWARD_TEXTS]
     values = {"withdrawn_kw": "-99999999999999.9999", "created_at": "2021-07-03 18:26:38.000611"}
-    headers = table(spark, "billing_headers", [header(header_id=i, zone=t, **values) for i, t in zip(ids, texts, strict=True)])
+    rows = [header(header_id=key, zone=text, **values) for key, text in zip(ids, texts, strict=True)]
+    headers = table(spark, "billing_headers", rows)
     append_rows(headers, database, "headers")
     extract = extract_table(spark, database, "headers", TABLES["billing_headers"], "header_id")
     assert extract.rdd.getNumPartitions() == 4
@@ -68,7 +71,8 @@ def test_an_extract_loses_and_changes_nothing(spark, database):
 
 def test_the_database_itself_applies_the_period(spark, database):
     months = ["2022-12-31", "2023-01-01", "2023-02-01", "2023-02-02", None]
-    append_rows(table(spark, "billing_headers", [header(header_id=i, month=m) for i, m in enumerate(months)]), database, "h")
+    rows = [header(header_id=key, month=month) for key, month in enumerate(months)]
+    append_rows(table(spark, "billing_headers", rows), database, "h")
     period = (date(2023, 1, 1), date(2023, 2, 1))
     extract = extract_table(spark, database, "h", TABLES["billing_headers"], "header_id", period)
     plan = final_plan(extract)
@@ -91,13 +95,15 @@ def test_rows_are_replaced_by_key_once_however_often_they_are_staged(spark, data
     replace_rows(frame(spark, schema, [(1, "old"), (2, "kept")]), database, "results", ["k"])
     for _ in range(2):
         replace_rows(frame(spark, schema, [(1, "D'Ñ\"; --"), (3, "new"), (3, "new")]), database, "results", ["k"])
-    assert rows_of(extract_table(spark, database, "results", columns, "k")) == [(1, "D'Ñ\"; --"), (2, "kept"), (3, "new")]
+    stored = extract_table(spark, database, "results", columns, "k")
+    assert rows_of(stored) == [(1, "D'Ñ\"; --"), (2, "kept"), (3, "new")]
     names = """SELECT tablename AS "name" FROM sys.systables WHERE tabletype = 'T'"""
     assert values_of(read_query(spark, database, names, {"name": "string"}), "name") == ["RESULTS"]
 
 
 def test_a_failed_insert_takes_the_delete_back(spark, database):
-    run_transaction(spark, database, 'CREATE TABLE t ("k" BIGINT, "v" BIGINT CHECK ("v" > 0))', "INSERT INTO t VALUES (1, 5)")
+    create = 'CREATE TABLE t ("k" BIGINT, "v" BIGINT CHECK ("v" > 0))'
+    run_transaction(spark, database, create, "INSERT INTO t VALUES (1, 5)")
     with pytest.raises(Py4JJavaError):
         replace_rows(frame(spark, "k long, v long", [(1, -1)]), database, "t", ["k"])
     assert rows_of(extract_table(spark, database, "t", {"k": "bigint", "v": "bigint"}, "k")) == [(1, 5)]
@@ -114,7 +120,7 @@ def test_names_from_outside_are_refused(spark, database, tmp_path):
 
 def test_each_client_reads_only_its_own_table(spark, tmp_path):
     tables = ClientTables(spark, str(tmp_path), "invoices")
-    rows = [invoice(amount=1), invoice(amount=2), invoice(folio=None), invoice(client_code="B"), invoice(client_code="C")]
+    rows = [invoice(amount=1), invoice(amount=2), invoice(folio=None), *(invoice(client_code=code) for code in "BC")]
     tables.write(table(spark, "invoices", rows), ["A", "B", "IDLE"])
     assert rows_of(invoice_table_summary(tables, ["A", "IDLE", "C", "../B", "A"]).drop("table_name")) == [
         ("../B", "refused", None, None, None),

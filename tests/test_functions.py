@@ -65,7 +65,8 @@ def test_window_months_are_the_first_days_inside_it(spark):
 def test_dollar_prices_in_pesos(spark):
     schema = f"usd {PRICE}, fx {PRICE}"
     assert evaluate(spark, schema, [(60, 800)], pricing.convert_price("usd", "fx", per_mwh=True)) == [48]
-    assert evaluate(spark, schema, [(8, 800), (8, None), (10**11, 800)], pricing.convert_price("usd", "fx")) == [6400, None, None]
+    rows = [(8, 800), (8, None), (10**11, 800)]
+    assert evaluate(spark, schema, rows, pricing.convert_price("usd", "fx")) == [6400, None, None]
 
 
 def test_implied_price_is_zero_without_a_positive_quantity(spark):
@@ -91,7 +92,13 @@ def test_a_wide_total_is_not_rounded_twice(spark):
     [
         ([TOTAL, PRICE], [(17, 4), (12, 6)], decimals.wide_total, lambda a, b: a * b, 4),
         ([TOTAL] * 3, [(12, 4), (11, 4), (15, 4)], decimals.wide_share, lambda a, b, c: a * b / c, 0),
-        ([MONEY, PRICE, QUANTITY], [(8, 4), (9, 6), (12, 4)], pricing.implied_price, lambda a, b, c: (c > 0) * a * b / c, 6),
+        (
+            [MONEY, PRICE, QUANTITY],
+            [(8, 4), (9, 6), (12, 4)],
+            pricing.implied_price,
+            lambda a, b, c: a * b / c if c > 0 else 0,
+            6,
+        ),
         (
             [MONEY, PRICE, FACTOR],
             [(14, 4), (10, 6), (9, 8)],

@@ -51,7 +51,8 @@ def stored_money(spark, output):
 def test_a_run_writes_results_and_workbooks_into_each_clients_folder(spark, input_dir, tmp_path):
     output = tmp_path / "output"
     stored = run_resettlement(spark, input_dir, str(output))
-    figures = rows_of(stored, "client_code", "definitive_resettlement", "invoiced_kwh", "definitive_lv_kwh", "metered_hv_kwh")
+    energy = ("invoiced_kwh", "definitive_lv_kwh", "metered_hv_kwh")
+    figures = rows_of(stored, "client_code", "definitive_resettlement", *energy)
     assert figures == [("A", 2652, 1000, 980, 0), ("B", -102, 1000, 0, 0)]
     written = sorted(str(path.relative_to(output)) for path in output.glob("*/*.*"))
     assert written == ["A/1-NORTE.xlsx", "A/T1 Alfa B1 1-NORTE.xlsx", "B/1-NORTE.xlsx", "B/T_2 Alfa B1 1-NORTE.xlsx"]
@@ -92,7 +93,8 @@ def test_a_restart_after_a_stop_doubles_nothing_and_one_client_leaves_the_other_
 
 def test_debug_mode_leaves_the_result_tables_untouched(spark, input_dir, tmp_path):
     output = tmp_path / "output"
-    assert values_of(run_resettlement(spark, input_dir, str(output), ["A"], debug=True), "definitive_resettlement") == [2652]
+    computed = run_resettlement(spark, input_dir, str(output), ["A"], debug=True)
+    assert values_of(computed, "definitive_resettlement") == [2652]
     assert {path.suffix for path in output.glob("*/*")} == {".xlsx"}
 
 
@@ -113,7 +115,7 @@ def test_the_history_job_reports_both_resettlements_and_a_rerun_changes_nothing(
     sheets = read_workbook(workbook)
     assert first == [(1, 1, "A", "T1", "Alfa", "B1", "NORTE", 612, 102, 1000, 1000, 980, 50, 200)]
     assert Decimal(sheets["ReliquidacionCEN"][-1][-1]) == 102
-    details = ("FACT_EMITIDA", "FACT_EST_EFACT", "EFACT_CNE", "CEN_Energia", "CEN_EnergiaBT", "CEN_Potencia", "FACT_REAL")
+    details = "FACT_EMITIDA FACT_EST_EFACT EFACT_CNE CEN_Energia CEN_EnergiaBT CEN_Potencia FACT_REAL".split()
     assert [len(sheets[name]) - 1 for name in details] == [1, 1, 1, 1, 1, 0, 0]
     assert rows_of(run_full_history(spark, input_dir, str(tmp_path), ["A"])) == first
     assert read_workbook(workbook) == sheets
@@ -160,7 +162,8 @@ def test_migration_sets_unnumbered_rows_aside_and_repeats(spark, tmp_path):
     assert lines == [(1, "current", "current", True, 1, 48_000), (2, "current", "legacy", False, 1, 1)]
     assert StoredTable(spark, f"{tmp_path}/unnumbered_invoices", TABLES["invoices"]).read().count() == 1
     backfilled = merged.select(*TABLES["invoices"])
-    assert rows_of(merged_invoices(src.replace(invoices=backfilled.union(src.invoices))), *backfilled.columns) == rows_of(backfilled)
+    merged_again = merged_invoices(src.replace(invoices=backfilled.union(src.invoices)))
+    assert rows_of(merged_again, *backfilled.columns) == rows_of(backfilled)
 
 
 def test_a_clients_template_replaces_the_standard_rules(two_clients, tmp_path):
@@ -175,7 +178,9 @@ def test_a_clients_template_replaces_the_standard_rules(two_clients, tmp_path):
 
 
 # These attempts to smuggle code into a template are made up for the test.
-@pytest.mark.parametrize("formula", ["=reflect('java.lang.System', 'exit', 1)", "(SELECT 1)", "=1 --billed", "`a`", "="])
+@pytest.mark.parametrize(
+    "formula", ["=reflect('java.lang.System', 'exit', 1)", "(SELECT 1)", "=1 --billed", "`a`", "="]
+)
 def test_formulas_are_only_arithmetic(spark, formula):
     with pytest.raises(ValueError, match="arithmetic"):
         templates.formula_column(formula)

@@ -30,15 +30,17 @@ def test_later_readings_change_no_forecast(spark, damaged_dir):
 
 
 def test_a_point_without_history_gets_its_last_value_but_nothing_negative(spark):
-    rows = [reading(month="2024-06-01"), reading(month="2024-06-01", point_lv="L2", reading=5), reading(point_lv="gone")]
+    june = "2024-06-01"
+    rows = [reading(month=june), reading(month=june, point_lv="L2", reading=5), reading(point_lv="gone")]
     forecast = forecasts.consumption_forecast(table(spark, "metered", rows))
     assert rows_of(forecast, "point_lv", "last_kwh", "forecast_kwh") == [("L1", 200, 200.0)] * 6 + [("L2", -5, 0.0)] * 6
 
 
-def test_the_billing_forecast_beats_taking_the_invoices_as_final(spark, large_dir):
+def test_the_billing_forecast_beats_taking_invoices_or_metering_as_final(spark, large_dir):
     rows = queries.definitive_billing_forecast(spark, large_dir).where("definitive > 0").collect()
     assert len(rows) > 300
-    assert median_error(rows, "forecast", "definitive") < 0.8 * median_error(rows, "billed", "definitive")
+    assert median_error(rows, "forecast", "definitive") < 0.5 * median_error(rows, "billed", "definitive")
+    assert median_error(rows, "forecast", "definitive") < median_error(rows, "metered", "definitive")
 
 
 def test_suggested_classes_agree_with_the_articles(spark, large_dir):
@@ -85,7 +87,8 @@ def test_load_profiles_come_close_to_the_best_possible_division(spark):
     shares, clusters = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
     assert shares == pytest.approx(energy / energy.sum(axis=1, keepdims=True))
     assert sum(row[5] ** 2 for row in found) == pytest.approx(spread(shares, clusters))
-    assert spread(shares, clusters) <= 1.2 * min(spread(shares, np.array([0, *rest])) for rest in product(range(4), repeat=7))
+    best = min(spread(shares, np.array([0, *rest])) for rest in product(range(4), repeat=7))
+    assert spread(shares, clusters) <= 1.2 * best
 
 
 @pytest.mark.parametrize("points", [0, 3])
@@ -96,7 +99,8 @@ def test_load_profiles_of_no_or_only_equal_points(spark, points):
 
 def test_planted_anomalies_come_first_with_their_reason(spark):
     def usual(folio: int) -> dict:
-        return invoice(folio=folio, quantity=900 + folio, unit_price=48 + folio % 5, loaded_at=f"2023-02-{10 + folio % 9}")
+        loaded_at = f"2023-02-{10 + folio % 9}"
+        return invoice(folio=folio, quantity=900 + folio, unit_price=48 + folio % 5, loaded_at=loaded_at)
 
     planted = {
         "price": {"unit_price": 500},
@@ -110,4 +114,5 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
     assert rows_of(scored.where("review_rank <= 4"), "folio", "reason") == list(enumerate(planted))
     scores = values_of(scored, "score")
     assert len(scores) == len(rows)
-    assert all(rank == 1 + sum(other > score for other in scores) for score, rank in rows_of(scored, "score", "review_rank"))
+    for score, rank in rows_of(scored, "score", "review_rank"):
+        assert rank == 1 + sum(other > score for other in scores)

@@ -41,7 +41,8 @@ def test_sources_are_summed_apart_and_only_on_the_spine(spark):
     first = frame(spark, "k int, a decimal(18,4)", [(1, 1), (1, 2), (1, None), (3, 9), (None, 9)])
     second = frame(spark, "k int, b long", [(1, 10), (1, 20)])
     assert rows_of(sum_onto(spine, first, second)) == [(1, 3, 30), (2, 0, 0)]
-    assert rows_of(with_total_rows(second, spine, ["b"])) == [(1, 10, False), (1, 20, False), (1, 30, True), (2, 0, True)]
+    closed = with_total_rows(second, spine, ["b"])
+    assert rows_of(closed) == [(1, 10, False), (1, 20, False), (1, 30, True), (2, 0, True)]
 
 
 def test_running_aggregates_across_near_and_far_positions(spark):
@@ -52,9 +53,12 @@ def test_running_aggregates_across_near_and_far_positions(spark):
     data = [(key, *pair) for key in "ab" for pair in zip(positions, values[key], strict=True)]
     rows = frame(spark, "k string, position long, v long", chance.sample(data, len(data)))
 
-    sums = [row[-1] for row in rows_of(ordered.with_sum_before(rows, ["k"], "position", "v", "x"), "k", "position", "x")]
+    def earlier(operator) -> list:
+        return [row[-1] for row in rows_of(operator(rows, ["k"], "position", "v", "x"), "k", "position", "x")]
+
+    sums = earlier(ordered.with_sum_before)
     assert sums == [before for key in "ab" for before in accumulate(values[key][:-1], initial=0)]
-    peaks = [row[-1] for row in rows_of(ordered.with_max_before(rows, ["k"], "position", "v", "x"), "k", "position", "x")]
+    peaks = earlier(ordered.with_max_before)
     assert peaks == [before for key in "ab" for before in [None, *accumulate(values[key][:-1], max)]]
 
 
@@ -77,7 +81,8 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
 
 
 def test_roots_of_a_long_chain_and_a_wide_tree(spark):
-    parents = {("chain", node): node - 1 for node in range(1, 150)} | {("tree", node): node // 7 for node in range(1, 150)}
+    parents = {("chain", node): node - 1 for node in range(1, 150)}
+    parents |= {("tree", node): node // 7 for node in range(1, 150)}
 
     def follow(key, node, depth=0):
         return follow(key, parents[key, node], depth + 1) if (key, node) in parents else (node, depth)
@@ -122,5 +127,6 @@ def test_nearest_texts_misses_nothing_that_comparing_all_pairs_finds(spark, max_
 
     texts, known = words(500), [(1, word, value) for word in words(60) for value in (2, 1)]
     candidates = frame(spark, "k int, known_text string, value long", [*known, *[(2, text, 0) for text in texts]])
-    found = nearest_texts(frame(spark, "k int, text string", [(1, text) for text in texts]), candidates, ["k"], max_distance)
+    probes = frame(spark, "k int, text string", [(1, text) for text in texts])
+    found = nearest_texts(probes, candidates, ["k"], max_distance)
     assert rows_of(found) == [(1, text, *nearest(text)) for text in texts]

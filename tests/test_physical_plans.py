@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.market import coded, entry, header, node, price, reading, sources
+from tests.market import coded, entry, header, invoice, node, price, reading, sources
 from tests.support import final_plan, values_of
 from wattsettle.catalog import QUERIES
 from wattsettle.operators.joins import join_summary
 from wattsettle.plans import settlement
-from wattsettle.sources.tables import read_sources
+from wattsettle.plans.invoices import issued_invoices
+from wattsettle.sources.tables import read_sources, read_table
 
 FACT_TABLES = ("invoices", "billing_headers", "billing_v2", "billing_v3", "billing_v3_dictionary")
 
@@ -69,10 +70,20 @@ def test_a_clients_window_reaches_every_scan_and_unused_columns_are_not_read(spa
     plan = final_plan(settlement.monthly_resettlement(src))
     for table in FACT_TABLES:
         (scan,) = scans(plan, table)
-        assert f"GreaterThanOrEqual(month,{src.period[0]})" in scan and f"LessThanOrEqual(month,{src.period[1]})" in scan
+        assert f"GreaterThanOrEqual(month,{src.period[0]})" in scan
+        assert f"LessThanOrEqual(month,{src.period[1]})" in scan
     assert "energy_price" not in scans(plan, "billing_nodes")[0]
 
 
+def test_a_window_prunes_a_table_that_is_partitioned_by_month(spark, tmp_path):
+    rows = [invoice(month=month) for month in ("2022-12-01", "2023-01-01", None)]
+    src = sources(spark, invoices=rows)
+    src.invoices.write.partitionBy("month").parquet(f"{tmp_path}/invoices.parquet")
+    issued = issued_invoices(src.replace(invoices=read_table(spark, str(tmp_path), "invoices")))
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2023-01-01", final_plan(issued))
+    assert values_of(issued, "energy_amount") == [48_000]
+
+
 def test_a_choice_of_slices_is_applied_before_the_invoices_are_shuffled(spark, sample_dir):
     chosen = spark.range(1, 3).selectExpr("id AS contract_no", "id % 2 + 1 AS group_id")
     statement = settlement.contract_statement(read_sources(spark, sample_dir).for_slices(chosen))

@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests import market
 from tests.market import coded, contract, entry, flat, header, invoice, lookups, node, price, reading, sources, terms
 from tests.support import assert_same, rows_of, values_of
 from wattsettle.analytics.resettlement import carried_balance
@@ -56,7 +55,8 @@ def test_months_without_terms_are_reported(spark, caplog):
 
 
 def test_unmapped_rows_drop_out_and_a_month_without_factors_stays(spark):
-    headers = [header(month=FEBRUARY), header(header_id=2, supplier_name=None), header(header_id=3, distributor_code="D9")]
+    unmapped = [header(header_id=2, supplier_name=None), header(header_id=3, distributor_code="D9")]
+    headers = [header(month=FEBRUARY), *unmapped]
     src = sources(spark, billing_headers=headers, billing_nodes=[node(node_id=key, header_id=key) for key in (1, 2, 3)])
     lines = billing.definitive_billing(src)
     assert rows_of(lines, "header_id", "energy_total", "energy_total_adj") == [(1, 50_000, None)]
@@ -112,16 +112,22 @@ def test_a_window_includes_both_its_ends(spark):
 
 def test_counted_prices_add_up_like_the_detail_that_they_multiply(spark):
     prices = [price(), price(), price(energy_price=41), *[price(price_set="resettled", energy_price=50)] * 2]
-    src = sources(spark, metered=[reading(), reading(node_hv="SE2")], prices=[*prices, price(node_hv="SE2", node="N 110")])
+    prices.append(price(node_hv="SE2", node="N 110"))
+    src = sources(spark, metered=[reading(), reading(node_hv="SE2")], prices=prices)
     detail = rows_of(metering.metered_valued(src, metering.ENERGY), "v_total", "r_total")
     assert detail == [(None, None), *[(2000, 2500)] * 4, *[(2050, 2500)] * 2]
-    assert rows_of(settlement.metered_resettlement(src), "billed", "definitive", "unpriced_rows") == [(12_100, 15_000, 1)]
+    monthly = settlement.metered_resettlement(src)
+    assert rows_of(monthly, "billed", "definitive", "unpriced_rows") == [(12_100, 15_000, 1)]
 
 
 def test_clients_see_neither_each_others_rows_nor_maps(spark):
     contracts = [contract(), contract(contract_no=2, client_code="B")]
     src = sources(
-        spark, contracts=contracts, billing_headers=[header()], billing_nodes=[node()], invoices=[invoice(client_code="B")]
+        spark,
+        contracts=contracts,
+        billing_headers=[header()],
+        billing_nodes=[node()],
+        invoices=[invoice(client_code="B")],
     )
     january = settlement.monthly_resettlement(src).where(F.col("month") == JANUARY)
     assert rows_of(january, "contract_no", "billed", "definitive") == [(1, 0, 90_600), (2, 48_000, 0)]
@@ -138,7 +144,7 @@ def test_slices_without_data_have_zeros_and_equal_labels_stay_apart(spark):
 
 def test_a_source_with_rows_wins_even_if_its_amounts_are_null(spark):
     metered = [reading(), reading(month=FEBRUARY)]
-    prices = [price(month=month, price_set=name) for month in (market.MONTH, FEBRUARY) for name in ("in_force", "resettled")]
+    prices = [price(month=month, price_set=name) for month in (JANUARY, FEBRUARY) for name in ("in_force", "resettled")]
     src = sources(spark, invoices=[invoice(amount=None)], metered=metered, prices=prices)
     assert rows_of(settlement.best_available_resettlement(src), "month", "billed_source", "billed", "definitive") == [
         (JANUARY, "FACT_EMITIDA", 0, 2000),

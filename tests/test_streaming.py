@@ -80,14 +80,16 @@ def test_billed_totals(spark, src, stream_with_a_stop):
 
 def test_resettlement_results(spark, src, stream_with_a_stop):
     location = stream_with_a_stop(invoices.start_resettlement, ["invoices", "billing_v3"], "months")
-    expected = settlement.slice_totals(src, settlement.contract_statement(src), "billed", "definitive", "interest", "total")
+    statement = settlement.contract_statement(src)
+    expected = settlement.slice_totals(src, statement, "billed", "definitive", "interest", "total")
     assert_same(invoices.resettlement_results(spark, location).read(), expected)
 
 
 def test_metered_valuation(spark, src, stream_with_a_stop):
     location = stream_with_a_stop(metering.start_valuation, ["metered"], "totals")
     detail = stack(extend(metered_valued(src, measure), measure=F.lit(measure)) for measure in (ENERGY, POWER))
-    expected = summarize(detail, *SLICE_MONTH, "measure", valued_rows="count(*)", **totals("allocated", "v_total", "r_total"))
+    sums = totals("allocated", "v_total", "r_total")
+    expected = summarize(detail, *SLICE_MONTH, "measure", valued_rows="count(*)", **sums)
     assert_same(metering.valuation_totals(spark, location).read(), expected)
 
 
@@ -101,7 +103,8 @@ def test_upload_gate(spark, src, stream_with_a_stop):
 
 
 def test_lines_wait_for_their_header_across_a_restart(spark, src, stream_with_a_stop):
-    paired = billing.paired_lines(spark, stream_with_a_stop(billing.start_line_pairing, ["billing_headers", "billing_nodes"], None))
+    location = stream_with_a_stop(billing.start_line_pairing, ["billing_headers", "billing_nodes"], None)
+    paired = billing.paired_lines(spark, location)
     joined = with_factors(src.billing_nodes.join(src.billing_headers, "header_id"), src.month_terms)
     assert_same(paired, project(joined, *paired.columns, **adjusted_totals()))
 

@@ -86,7 +86,8 @@ def late_invoice_restatement(src: Sources) -> DataFrame:
     """The difference of each slice and month as it stood after each month in which invoices for it were loaded."""
     lines = extend(invoices.issued_invoices(src).where("day(month) = 1"), load_month="trunc(date(loaded_at), 'month')")
     loads = summarize(lines, *SLICE_MONTH, "load_month", added=total(settlement.invoiced_amount()))
-    definitive = summarize(billing.definitive_billing(src), *SLICE_MONTH, definitive=total(settlement.adjusted_amount()))
+    published = billing.definitive_billing(src)
+    definitive = summarize(published, *SLICE_MONTH, definitive=total(settlement.adjusted_amount()))
     in_load_order = Window.partitionBy(*SLICE_MONTH).orderBy("load_month")
     billed = F.sum("added").over(in_load_order).cast(TOTAL)
     return project(

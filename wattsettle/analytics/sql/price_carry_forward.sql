@@ -2,7 +2,8 @@
 SELECT m.*, p.month AS price_month, p.energy_price,
     try_cast(round(kwh::DECIMAL(38,4) * p.energy_price, 4) AS DECIMAL(24,4)) AS amount
 FROM (
-    SELECT client_code, lower(rtrim(generator_text, ' ')) AS generator_text, lower(rtrim(source_block, ' ')) AS source_block,
+    SELECT client_code, lower(rtrim(generator_text, ' ')) AS generator_text,
+        lower(rtrim(source_block, ' ')) AS source_block,
         lower(rtrim(node_hv, ' ')) AS node_hv, month, coalesce(sum(allocated), 0)::DECIMAL(24,4) AS kwh
     FROM metered
     WHERE measure = 'energy' AND COLUMNS(['month', 'generator_text', 'source_block', 'node_hv']) IS NOT NULL

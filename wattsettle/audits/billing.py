@@ -9,7 +9,7 @@ from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.decimals import add_known, total
 from wattsettle.functions.text import folded
 from wattsettle.operators.joins import join_summary
-from wattsettle.operators.relational import extend, project, stack, summarize, where_known
+from wattsettle.operators.relational import project, stack, summarize, where_known
 from wattsettle.plans.billing import ALL_LAYOUTS, definitive_version
 from wattsettle.schemas import LINK_KEY, TOTAL
 from wattsettle.sources.tables import Sources
@@ -61,7 +61,8 @@ def header_node_balance(src: Sources) -> DataFrame:
 
 def dictionary_coverage(src: Sources) -> DataFrame:
     """Layout 3 keys whose billing the dictionary would drop (no entry) or multiply (several)."""
-    facts = project(src.billing_v3.distinct(), *LINK_KEY, is_fact="true", amount=add_known("energy_total", "power_total"))
+    amount = add_known("energy_total", "power_total")
+    facts = project(src.billing_v3.distinct(), *LINK_KEY, is_fact="true", amount=amount)
     entries = project(where_known(src.billing_v3_dictionary, *LINK_KEY).distinct(), *LINK_KEY, is_fact="false")
     counts = {"entries": "count_if(NOT is_fact)", "fact_rows": "count_if(is_fact)", "amount": total("amount")}
     keys = summarize(stack([facts, entries]), *LINK_KEY, **counts).where("fact_rows > 0 AND entries != 1")

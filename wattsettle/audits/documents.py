@@ -43,7 +43,7 @@ def folio_gaps(invoices: DataFrame) -> DataFrame:
     folios = summarize(numbered(invoices, CURRENT, LEGACY, LEDGER), *DOCUMENT, is_current=is_current)
     folios = with_max_before(folios, ["client_code"], "folio", "if(is_current, folio, NULL)", "previous")
     # What follows one current folio is a number of other systems' folios and then the next current one.
-    after_a_gap = extend(folios, gap_start="previous + 1").where("if(is_current, folio > gap_start, folio >= gap_start)")
+    after_a_gap = extend(folios, gap_start="previous + 1").where("folio > if(is_current, gap_start, previous)")
     gaps = summarize(
         after_a_gap,
         "client_code",

@@ -69,7 +69,10 @@ def point_reconciliation(src: Sources) -> DataFrame:
     Only months in which the regulator has withdrawals for the slice count, as layout 3 publishes none.
     """
     definitive = definitive_withdrawals_lv(src)
-    sides = {"definitive_kwh": (definitive, "withdrawn_kwh"), "metered_kwh": (metered_energy_lv(src), "consumption_kwh")}
+    sides = {
+        "definitive_kwh": (definitive, "withdrawn_kwh"),
+        "metered_kwh": (metered_energy_lv(src), "consumption_kwh"),
+    }
     energy = stack(
         project(where_known(rows, "month", "point"), *SLICE_MONTH, point=fold("point"), **{side: kwh})
         for side, (rows, kwh) in sides.items()

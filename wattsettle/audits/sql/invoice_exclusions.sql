@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT i.*, (
         SELECT list(contract_no) FROM contracts c
         WHERE c.client_code = i.client_code AND lower(rtrim(block, ' ')) = lower(rtrim(source_block, ' '))
-            AND (contains(lower(generator_text), lower(generator)) OR contains(lower(generator_text), lower(alias_invoice)))
+            AND (contains(lower(generator_text), lower(generator))
+                OR contains(lower(generator_text), lower(alias_invoice)))
     ) AS contract_nos
     FROM invoices i
     WHERE feed = 'current'

@@ -6,10 +6,12 @@ SELECT month, lower(rtrim(contract_code, ' ')) AS contract_code, lower(rtrim(poi
 FROM (
     SELECT '1' AS layout, month, contract_code, point, withdrawn_kwh FROM billing_headers
     UNION ALL
-    SELECT '2', month, contract_code, point, withdrawn_kwh FROM billing_v2 WHERE lower(rtrim(price_version, ' ')) = 'itd'
+    SELECT '2', month, contract_code, point, withdrawn_kwh FROM billing_v2
+        WHERE lower(rtrim(price_version, ' ')) = 'itd'
     UNION ALL
     SELECT '3', month, contract_code, point, withdrawn_kwh
-    FROM billing_v3_dictionary JOIN billing_v3 USING (billing_id, month, distributor_id, generator_id, contract_id, point_id)
+    FROM billing_v3_dictionary JOIN billing_v3
+        USING (billing_id, month, distributor_id, generator_id, contract_id, point_id)
     WHERE lower(rtrim(price_version, ' ')) = 'itd'
 )
 WHERE month IS NOT NULL AND contract_code IS NOT NULL AND point IS NOT NULL

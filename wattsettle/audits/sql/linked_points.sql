@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT lower(rtrim(point, ' ')) AS point, meter_key FROM metered WHERE measure = 'energy' AND point IS NOT NULL
+    SELECT DISTINCT lower(rtrim(point, ' ')) AS point, meter_key FROM metered WHERE measure = 'energy'
+        AND point IS NOT NULL
 ),
 reach AS (
     SELECT point, point AS other FROM uses

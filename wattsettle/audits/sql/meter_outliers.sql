@@ -8,8 +8,10 @@ WITH monthly AS (
     )
     GROUP BY ALL
 )
-SELECT meter_key, month, kwh, ((sorted[(months + 1) // 2] + sorted[months // 2 + 1]) * 0.5)::DECIMAL(25,5) AS median_kwh,
+SELECT meter_key, month, kwh,
+    ((sorted[(months + 1) // 2] + sorted[months // 2 + 1]) * 0.5)::DECIMAL(25,5) AS median_kwh,
     months, CASE WHEN kwh > 3 * median_kwh THEN 'high' WHEN 3 * kwh < median_kwh THEN 'low' END AS finding
 FROM monthly
-JOIN (SELECT meter_key, count(*) AS months, list(kwh ORDER BY kwh) AS sorted FROM monthly GROUP BY ALL) USING (meter_key)
+JOIN (SELECT meter_key, count(*) AS months, list(kwh ORDER BY kwh) AS sorted FROM monthly GROUP BY ALL)
+    USING (meter_key)
 WHERE months >= 6 AND median_kwh > 0 AND finding IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: slice_headers, slice_billing_v2, slice_billing_v3
 WITH claims AS (
-    SELECT 1 AS layout, contract_no, group_id, [header_id::VARCHAR] AS source_row, withdrawn_kwh AS kwh FROM slice_headers
+    SELECT 1 AS layout, contract_no, group_id, [header_id::VARCHAR] AS source_row, withdrawn_kwh AS kwh
+        FROM slice_headers
     UNION
     SELECT 2, contract_no, group_id, [unpack(COLUMNS(* EXCLUDE (contract_no, group_id, group_name))::VARCHAR)], energy
     FROM slice_billing_v2

@@ -6,6 +6,7 @@ FROM (
 ) t
 WHERE NOT EXISTS (
     FROM lookups l
-    WHERE l.kind = t.kind AND lower(rtrim(l.label, ' ')) = t.label AND (l.kind = 'concept' OR l.client_code = t.client_code)
+    WHERE l.kind = t.kind AND lower(rtrim(l.label, ' ')) = t.label AND (l.kind = 'concept'
+        OR l.client_code = t.client_code)
 )
 GROUP BY ALL

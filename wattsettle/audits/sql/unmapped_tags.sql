@@ -14,7 +14,8 @@ concerned AS (
     SELECT *, unnest((
         SELECT list(DISTINCT client_code) FROM contracts
         WHERE contains(lower(mention), lower(block))
-            AND (contains(lower(generator_text), lower(generator)) OR contains(lower(generator_text), lower(alias_definitive)))
+            AND (contains(lower(generator_text), lower(generator))
+                OR contains(lower(generator_text), lower(alias_definitive)))
     )) AS client_code
     FROM tagged
 )

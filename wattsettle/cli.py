@@ -70,7 +70,8 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
 
 def _withdrawals(spark: SparkSession, options: Options) -> DataFrame:
     """Store each slice's energy totals from all five sources."""
-    return results.store_withdrawals(read_sources(spark, options.input), options.output, options.clients, options.window)
+    src = read_sources(spark, options.input)
+    return results.store_withdrawals(src, options.output, options.clients, options.window)
 
 
 def _templates(spark: SparkSession, options: Options) -> DataFrame:

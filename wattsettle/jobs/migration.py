@@ -49,5 +49,6 @@ def migrate_legacy_invoices(src: Sources, location: str) -> DataFrame:
     merged = StoredTable(src.spark, f"{location}/merged_invoices", {**columns, "origin": TEXT, "in_both": "boolean"})
     quarantine = StoredTable(src.spark, f"{location}/unnumbered_invoices", columns)
     unnumbered = feed(src.invoices, CURRENT, LEGACY).where("folio IS NULL OR line_no IS NULL")
-    stored, _ = all_of(src.spark, partial(merged.replace, merged_invoices(src)), partial(quarantine.replace, unnumbered))
+    writes = partial(merged.replace, merged_invoices(src)), partial(quarantine.replace, unnumbered)
+    stored, _ = all_of(src.spark, *writes)
     return stored

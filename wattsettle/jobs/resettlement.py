@@ -1,5 +1,6 @@
 """The main job: resettle every slice over its client's window, store the results and write the workbooks."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -24,6 +25,8 @@ from wattsettle.sinks.delimited import export_sorted, read_export
 from wattsettle.sources.tables import Sources, read_sources
 from wattsettle.storage.scratch import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 INPUT_TABLES = (
     "contracts", "lookups", "month_terms", "invoices",
     "billing_headers", "billing_nodes", "billing_v2", "billing_v3", "billing_v3_dictionary",
@@ -72,6 +75,7 @@ def run_resettlement(
     """
     require_declared_columns(spark, input_dir, INPUT_TABLES)
     src, run_time = read_sources(spark, input_dir).for_clients(clients).in_windows, now()
+    log.info("Resettling %s from %s to %s into %s.", ", ".join(src.client_codes), *src.period, output_dir)
     report_missing_terms(src)
     with Scratch(spark) as scratch:
         monthly, tables = _settle(src, scratch, run_time, with_metering=False)
@@ -104,5 +108,6 @@ def export_metered_detail(src: Sources, location: str) -> DataFrame:
     """Deliver each slice's valued energy metering as sorted text files, and return the rows as read back."""
     order = (*metering.REPORT_ORDER, "line_no", "allocated", "v_total", "r_total")
     detail = metering.metered_valued(src, metering.ENERGY)
-    export_sorted(detail, SLICE, order, location)
+    folder = export_sorted(detail, SLICE, order, location)
+    log.info("The metering detail is in %s.", folder)
     return read_export(src.spark, location, detail.schema, SLICE, order)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsettle.concurrency import in_parallel
+from wattsettle.functions.decimals import zero_if_null
 from wattsettle.functions.text import fold
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, project, summarize, where_known
@@ -61,32 +62,44 @@ def _spelling_scores(lines: DataFrame) -> DataFrame:
     return project(uses.join(typical, ["client_code", "field"]), "spelling", rarity="greatest(typical - ln(lines), 0)")
 
 
-def invoice_anomaly_scores(invoices: DataFrame) -> DataFrame:
-    """Every current invoice row with a ``score``, its main ``reason`` and its ``review_rank`` within its client.
-
-    Quantity, price and timing are scored in robust standard deviations from the peers' median, and the
-    texts by the rarity of their spelling. ``score`` is the length of those four as a vector. Ranks are
-    read off a histogram of the scores, so the lines themselves are never sorted.
-    """
-    lines = _described(invoices)
-    quartiles, spellings = in_parallel(invoices.sparkSession, materialize, [_quartiles(lines), _spelling_scores(lines)])
+def _with_norms(lines: DataFrame) -> DataFrame:
+    """Add the peers' quartiles and the rarity of each text. Both are stored first, so that their size is known."""
+    quartiles, spellings = in_parallel(lines.sparkSession, materialize, [_quartiles(lines), _spelling_scores(lines)])
     lines = join_lookup(lines, quartiles, "peers", "left")
     for text in _TEXTS:
         rarity = spellings.withColumnRenamed("rarity", f"{text}_rarity")
         lines = join_lookup(extend(lines, spelling=_spelling(text)), rarity, "spelling", "left")
+    return lines
+
+
+def _deviation(name: str) -> Column:
+    """How many robust standard deviations a measure lies from the peers' median."""
+    _, least_spread = _MEASURES[name]
+    spread = f"greatest(({name}_q3 - {name}_q1) / {_QUARTILE_SPAN}D, {least_spread})"
+    return F.expr(f"abs({name}_value - {name}_q2) / {spread}")
+
 
-    parts = {
-        name: F.expr(f"abs({name}_value - {name}_q2) / greatest(({name}_q3 - {name}_q1) / {_QUARTILE_SPAN}D, {least})")
-        for name, (_, least) in _MEASURES.items()
-    } | {"text": F.greatest(*[f"{text}_rarity" for text in _TEXTS])}
-    scores = {f"{name}_score": F.round(F.coalesce(part, F.lit(0.0)), 2) for name, part in parts.items()}
+def _with_review_rank(scored: DataFrame) -> DataFrame:
+    """Rank stored lines within their client from a histogram of the scores, which spares sorting the lines."""
+    histogram = summarize(scored, "client_code", "score", lines="count(*)")
+    as_high = F.sum("lines").over(Window.partitionBy("client_code").orderBy(F.desc("score")))
+    ranks = materialize(project(histogram, "client_code", "score", review_rank=as_high - F.col("lines") + 1))
+    return project(join_lookup(scored, ranks, ["client_code", "score"]), *scored.columns, "review_rank")
+
+
+def invoice_anomaly_scores(invoices: DataFrame) -> DataFrame:
+    """Every current invoice row with a ``score``, its main ``reason`` and its ``review_rank`` within its client.
+
+    Quantity, price and timing are scored by their distance from the peers' median, and the texts by
+    the rarity of their spelling. ``score`` is the length of those four as a vector.
+    """
+    parts = {name: _deviation(name) for name in _MEASURES}
+    parts["text"] = F.greatest(*[f"{text}_rarity" for text in _TEXTS])
+    scores = {f"{name}_score": F.round(zero_if_null(part), 2) for name, part in parts.items()}
     shown = (*INVOICE_LINE, "month", "loaded_at", *_TEXTS, "quantity", "unit_price", "amount")
     scored = extend(
-        project(lines, *shown, **scores),
+        project(_with_norms(_described(invoices)), *shown, **scores),
         score=F.round(F.sqrt(sum(F.col(name) ** 2 for name in scores)), 2),
         reason=F.greatest(*[F.expr(f"struct({name}_score AS part, '{name}' AS name)") for name in parts])["name"],
     )
-    scored = materialize(scored)
-    ahead = F.sum("lines").over(Window.partitionBy("client_code").orderBy(F.desc("score"))) - F.col("lines")
-    ranks = project(summarize(scored, "client_code", "score", lines="count(*)"), "client_code", "score", review_rank=ahead + 1)
-    return project(join_lookup(scored, materialize(ranks), ["client_code", "score"]), *scored.columns, "review_rank")
+    return _with_review_rank(materialize(scored))

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsettle.functions.decimals import total
+from wattsettle.functions.decimals import minus, total, zero_if_null
 from wattsettle.operators.alignment import sum_onto
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans import billing, invoices, metering
 from wattsettle.plans.settlement import adjusted_amount, invoiced_amount, measures
 from wattsettle.plans.slices import window_months
-from wattsettle.schemas import SLICE, SLICE_MONTH, TOTAL
+from wattsettle.schemas import SLICE, TOTAL
 from wattsettle.sources.tables import Sources
 
 # The first month of the half-year that is forecast unless a caller names another.
@@ -21,7 +21,26 @@ FORECAST_FROM = date(2024, 7, 1)
 _MAX_GROWTH = 0.5
 
 # How far, as a logarithm, a source is taken to miss the definitive amount before it has any record.
-_UNTESTED_ERROR = 0.1
+_UNTESTED_ERROR = 0.02
+
+# A slice's points come and go, so only its last months tell how its sources behave now.
+_RECORD_MONTHS = 12
+
+
+def _monthly_series(metered: DataFrame, start: date) -> DataFrame:
+    """Each point's ``kwh`` by ``step``, the months since ``start``. ``level`` is its logarithm, for the past only."""
+    monthly = summarize(metering.withdrawn_per_reading(metered, "point_lv"), "point_lv", "month", kwh=total("kwh"))
+    series = extend(monthly.where("day(month) = 1"), step=F.months_between("month", F.lit(start)).cast("int"))
+    return extend(series, season="pmod(step, 12)", level="if(step < 0 AND kwh > 0, ln(kwh), NULL)")
+
+
+def _with_growth(series: DataFrame) -> DataFrame:
+    """Add the point's usual change of level from one year to the next; 0 if it has no months a year apart."""
+    point = Window.partitionBy("point_lv")
+    year_before = F.max("level").over(point.orderBy("step").rangeBetween(-12, -12))
+    changes = extend(series, change=F.col("level") - year_before)
+    usual = extend(changes, growth=F.median("change").over(point))
+    return extend(usual, growth=f"least(greatest(coalesce(growth, 0), -{_MAX_GROWTH}), {_MAX_GROWTH})")
 
 
 def consumption_forecast(metered: DataFrame, start: date = FORECAST_FROM, months: int = 6) -> DataFrame:
@@ -31,26 +50,19 @@ def consumption_forecast(metered: DataFrame, start: date = FORECAST_FROM, months
     earlier years, brought up to date by the point's growth. A month that it has never seen gets its last
     value. Only points that were metered in the month before ``start`` are forecast.
     """
-    monthly = summarize(metering.withdrawn_per_reading(metered, "point_lv"), "point_lv", "month", kwh=total("kwh"))
-    series = extend(monthly.where("day(month) = 1"), step=F.months_between("month", F.lit(start)).cast("int"))
-    series = extend(series, season="pmod(step, 12)", level="if(step < 0 AND kwh > 0, ln(kwh), NULL)")
-
-    point = Window.partitionBy("point_lv")
-    year_before = F.max("level").over(point.orderBy("step").rangeBetween(-12, -12))
-    series = extend(extend(series, change=F.col("level") - year_before), growth=F.median("change").over(point))
     seasons = summarize(
-        extend(series, growth=f"least(greatest(coalesce(growth, 0), -{_MAX_GROWTH}), {_MAX_GROWTH})"),
+        _with_growth(_monthly_series(metered, start)),
         "point_lv",
-        "season",
         "growth",
-        level="median(level - growth * step / 12)",
+        "season",
+        level_at_start="median(level - growth * step / 12)",
         recent=f"collect_list(struct(step, kwh)) FILTER (WHERE step BETWEEN -1 AND {months - 1})",
     )
     points = summarize(
         seasons,
         "point_lv",
         "growth",
-        levels="map_from_entries(collect_list(struct(season, level)))",
+        levels="map_from_entries(collect_list(struct(season, level_at_start)))",
         recent="map_from_entries(flatten(collect_list(recent)))",
     )
     active = where_known(extend(points, last_kwh="try_element_at(recent, -1)"), "last_kwh")
@@ -64,32 +76,46 @@ def consumption_forecast(metered: DataFrame, start: date = FORECAST_FROM, months
     )
 
 
+def _with_track_record(monthly: DataFrame, source: str) -> DataFrame:
+    """Add the slice's usual logarithmic gap from a source to the definitive amount, and the weight it deserves."""
+    own_months = Window.partitionBy(*SLICE)
+    gap = F.expr(f"if(is_recent AND definitive > 0 AND {source} > 0, ln(definitive) - ln({source}), NULL)")
+    monthly = monthly.withColumn(f"{source}_gap", zero_if_null(F.median(gap).over(own_months)))
+    error = zero_if_null(F.median(F.abs(gap - F.col(f"{source}_gap"))).over(own_months))
+    variance = error**2 + _UNTESTED_ERROR**2 / (1 + F.count(gap).over(own_months))
+    return monthly.withColumn(f"{source}_weight", F.when(F.col(source) > 0, 1 / variance).otherwise(0.0))
+
+
 def definitive_billing_forecast(src: Sources, start: date = FORECAST_FROM) -> DataFrame:
     """Each slice's definitive amount for its window months from ``start``, predicted from invoices and metering.
 
-    From the months before ``start`` a slice learns how its definitive amount usually relates to what
-    was ``billed`` and to its ``metered`` value at resettled prices, and how reliable each relation is.
-    The forecast blends the two by that reliability. ``provision`` is the resettlement to set aside, and
-    ``definitive`` what the regulator has published since, null if nothing.
+    There are two estimates: the ``metered`` quantities at resettled prices, and what was ``billed`` scaled
+    by the change from the prices in force to the resettled ones. From the year before ``start`` a slice
+    learns how far off each usually is and how reliable, and the forecast blends them by that.
+    ``provision`` is the resettlement to set aside, and ``definitive`` what the regulator has published
+    since, null if nothing.
     """
     src = src.in_windows
     monthly = sum_onto(
         window_months(src),
         measures(invoices.issued_invoices(src), billed=invoiced_amount()),
-        measures(metering.metered_values(src, metering.ENERGY, metering.POWER), metered="r_total"),
+        measures(metering.metered_values(src, metering.ENERGY, metering.POWER), metered="r_total", in_force="v_total"),
         measures(billing.definitive_billing(src), definitive=adjusted_amount()),
     )
-    rows, own, sources = extend(monthly, is_past=F.col("month") < start), Window.partitionBy(*SLICE), ("billed", "metered")
-    for source in sources:
-        gap = F.expr(f"if(is_past AND definitive > 0 AND {source} > 0, ln(definitive) - ln({source}), NULL)")
-        rows = rows.withColumn(f"{source}_gap", F.coalesce(F.median(gap).over(own), F.lit(0.0)))
-        error = F.coalesce(F.median(F.abs(gap - F.col(f"{source}_gap"))).over(own), F.lit(0.0))
-        variance = error**2 + _UNTESTED_ERROR**2 / (1 + F.count(gap).over(own))
-        rows = rows.withColumn(f"{source}_weight", F.when(F.col(source) > 0, 1 / variance).otherwise(0.0))
+    repriced = "double(billed) * if(metered > 0 AND in_force > 0, double(metered) / in_force, 1)"
+    is_recent = F.months_between(F.lit(start), "month").between(1, _RECORD_MONTHS)
+    monthly = extend(monthly, repriced=repriced, is_recent=is_recent)
+    coming = _with_track_record(_with_track_record(monthly, "repriced"), "metered").where(F.col("month") >= start)
     blended = F.try_divide(
-        sum(F.expr(f"{source}_weight * {source} * exp({source}_gap)") for source in sources),
-        sum(F.col(f"{source}_weight") for source in sources),
+        F.expr("repriced_weight * repriced * exp(repriced_gap) + metered_weight * metered * exp(metered_gap)"),
+        F.expr("repriced_weight + metered_weight"),
+    )
+    forecast = zero_if_null(F.round(blended)).cast(TOTAL)
+    return measures(
+        coming,
+        billed="billed",
+        metered="metered",
+        forecast=forecast,
+        provision=minus(forecast, "billed"),
+        definitive="nullif(definitive, 0)",
     )
-    forecast = extend(rows.where("NOT is_past"), forecast=F.coalesce(F.round(blended), F.lit(0)).cast(TOTAL))
-    provision = f"CAST(forecast - billed AS {TOTAL})"
-    return project(forecast, *SLICE_MONTH, *sources, "forecast", provision=provision, definitive="nullif(definitive, 0)")

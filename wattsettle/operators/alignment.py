@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructField
 
 from wattsettle.operators.relational import extend, project, stack, summarize
-from wattsettle.schemas import ID, TOTAL
+from wattsettle.schemas import TOTAL
 
 
 def _sum(field: StructField) -> str:
     # Most values are padding from other sources; the filter spares the arithmetic on those.
-    result_type = TOTAL if isinstance(field.dataType, DecimalType) else ID
-    return f"CAST(coalesce(sum({field.name}) FILTER (WHERE {field.name} IS NOT NULL), 0) AS {result_type})"
+    summed = f"coalesce(sum({field.name}) FILTER (WHERE {field.name} IS NOT NULL), 0)"
+    return f"CAST({summed} AS {TOTAL})" if isinstance(field.dataType, DecimalType) else summed
 
 
 def sum_onto(spine: DataFrame, *sources: DataFrame) -> DataFrame:

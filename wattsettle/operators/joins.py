@@ -51,5 +51,6 @@ def replace_by_key(existing: DataFrame, fresh: DataFrame, key: Sequence[str]) ->
     Keys are compared as a whole, so a null in them equals a null.
     """
     whole_key = f"struct({', '.join(key)})"
-    kept = join_summary(extend(existing, _key=whole_key), project(fresh, _key=whole_key).distinct(), ["_key"], "left_anti")
+    fresh_keys = project(fresh, _key=whole_key).distinct()
+    kept = join_summary(extend(existing, _key=whole_key), fresh_keys, ["_key"], "left_anti")
     return kept.drop("_key").unionByName(fresh)

@@ -68,7 +68,8 @@ def mapped_legacy_rows(src: Sources) -> DataFrame:
     """
     rows = feed(src.invoices, LEGACY).drop("group_id", "month")
     grouped = extend(with_mapped_group(rows, src.lookups, "contract_name", "contract_name"), label=lookup_key("memo"))
-    return join_lookup(grouped, client_map(src.lookups, "memo", "month"), ["client_code", "label"], "left").drop("label")
+    months = client_map(src.lookups, "memo", "month")
+    return join_lookup(grouped, months, ["client_code", "label"], "left").drop("label")
 
 
 def split_measures() -> dict[str, Column]:

@@ -5,7 +5,8 @@ FROM window_months
 LEFT JOIN (
     SELECT contract_no, group_id, month, energy AS invoiced_kwh FROM issued_invoices
     UNION ALL BY NAME SELECT contract_no, group_id, month, energy AS definitive_hv_kwh FROM definitive_billing
-    UNION ALL BY NAME SELECT contract_no, group_id, month, withdrawn_kwh AS definitive_lv_kwh FROM definitive_withdrawals_lv
+    UNION ALL BY NAME SELECT contract_no, group_id, month, withdrawn_kwh AS definitive_lv_kwh
+        FROM definitive_withdrawals_lv
     UNION ALL BY NAME SELECT contract_no, group_id, month, allocated AS metered_hv_kwh FROM metered_energy_valued
     UNION ALL BY NAME SELECT contract_no, group_id, month, consumption_kwh AS metered_lv_kwh FROM metered_energy_lv
 ) USING (contract_no, group_id, month)

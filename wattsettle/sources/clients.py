@@ -57,7 +57,7 @@ def invoice_table_summary(tables: ClientTables, client_codes: Iterable[str]) ->
         table = tables.read(code) if is_plain_name(name) else None
         if table is None:
             status = "missing" if is_plain_name(name) else "refused"
-            figures = project(tables.spark.range(0, 1, 1, 1), row_count=null(ID), documents=null(ID), amount=null(TOTAL))
+            figures = project(tables.spark.range(1), row_count=null(ID), documents=null(ID), amount=null(TOTAL))
         else:
             status = "ok"
             figures = summarize(table, row_count="count(*)", documents="count(DISTINCT folio)", amount=total("amount"))

@@ -77,7 +77,8 @@ def interest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's interest follows from its difference, rate and days."""
     src = read_sources(spark, data_dir)
     monthly = with_interest(settlement.monthly_differences(src), src.month_terms)
-    return project(monthly, *SLICE_MONTH, "difference", "daily_rate", "interest_days", "interest_factor", "interest", "total")
+    inputs = ("difference", "daily_rate", "interest_days")
+    return project(monthly, *SLICE_MONTH, *inputs, "interest_factor", "interest", "total")
 
 
 def slice_statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:

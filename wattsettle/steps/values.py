@@ -19,7 +19,8 @@ from wattsettle.sources.tables import read_sources, read_table
 
 def header_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag of each layout 1 header, as it would have to be entered in a tag map."""
-    return project(read_table(spark, data_dir, "billing_headers"), "header_id", tag=composite_tag(*billing.TAG_PARTS[1]))
+    headers = read_table(spark, data_dir, "billing_headers")
+    return project(headers, "header_id", tag=composite_tag(*billing.TAG_PARTS[1]))
 
 
 def header_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ class CommitLog:
 
     def folder_of(self, write_id: str) -> str | None:
         """The folder of the write with this id, if it took effect."""
-        return next((f"{self._data}/{commit.folder}" for commit in self._commits() if commit.write_id == write_id), None)
+        folders = (f"{self._data}/{commit.folder}" for commit in self._commits() if commit.write_id == write_id)
+        return next(folders, None)
 
     def commit(self, write: Callable[[str], None], replaces_all: bool, write_id: str | None = None) -> str:
         """Let ``write`` fill a new folder, make it count and return it. A known ``write_id`` is not written again."""
@@ -53,10 +54,10 @@ class CommitLog:
                 raise ValueError(f"A write id holds only letters, digits, '_' and '-', not {write_id!r}.")
             if earlier := self.folder_of(write_id):
                 return earlier
-        folder = uuid.uuid4().hex
+        number = f"{max((int(commit.number) for commit in self._commits()), default=0) + 1:010d}"
+        folder = f"{number}-{uuid.uuid4().hex}"
         write(f"{self._data}/{folder}")
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        marker = _Commit(f"{number:010d}", _WHOLE if replaces_all else _ADDED, write_id or folder, folder)
+        marker = _Commit(number, _WHOLE if replaces_all else _ADDED, write_id or folder, folder)
         self._markers.touch(".".join(marker))
         return f"{self._data}/{folder}"
 

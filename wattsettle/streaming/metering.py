@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattsettle.functions.decimals import totals
 from wattsettle.operators.relational import project, stack, summarize, where_known
 from wattsettle.plans.metering import ENERGY, POWER, READING, measured, metered_values
-from wattsettle.schemas import DATE, ID, QUANTITY, SLICE, SLICE_MONTH, TEXT, TOTAL, typed
+from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TABLES, TEXT, TOTAL, typed
 from wattsettle.sources.tables import Sources
 from wattsettle.storage.tables import KeyedTable, StoredTable
 from wattsettle.streaming.runner import batch_write_id, start
@@ -44,7 +44,7 @@ def start_valuation(src: Sources, location: str, interval: str | None = None) ->
 
 def latest_readings(spark: SparkSession, location: str) -> KeyedTable:
     """The table that ``start_latest_readings`` keeps."""
-    columns = {"meter_key": TEXT, "month": DATE, "shift": TEXT, "line_no": ID, "reading": QUANTITY, "corrected": "boolean"}
+    columns = {name: TABLES["metered"][name] for name in (*READING, "line_no", "reading")} | {"corrected": "boolean"}
     return KeyedTable(spark, f"{location}/readings", columns, READING)
 
 

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={tmp_path_factory.mktemp('database')}",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

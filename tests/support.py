@@ -76,6 +76,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     left, right = (result if isinstance(result, pa.Table) else result.toArrow() for result in (actual, expected))
     columns = [[(field.name, _kind(field.type)) for field in result.schema] for result in (left, right)]
     assert columns[0] == columns[1], f"columns differ: {set(columns[0]) ^ set(columns[1])}"
+    if not any(pa.types.is_nested(field.type) for field in left.schema):
+        order = [(name, "ascending") for name in left.column_names]
+        if left.sort_by(order).columns == right.sort_by(order).columns:
+            return
     found, wanted = _bag(left), _bag(right)
     surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:2]}; {len(lacking)} lacking: {lacking[:2]}"

@@ -1,12 +1,18 @@
 """The command line."""
 
 import shutil
+import uuid
 
 import pytest
 
-from tests.support import assert_same
+from tests.market import header, invoice, node, sources
+from tests.support import assert_same, values_of
 from wattsettle.catalog import QUERIES
 from wattsettle.cli import main
+from wattsettle.jobs.extraction import SPLIT_COLUMNS
+from wattsettle.schemas import TOTAL
+from wattsettle.sinks.database import append_rows
+from wattsettle.sources.database import Database, read_query
 from wattsettle.streaming.billing import gate_report
 
 
@@ -21,6 +27,22 @@ def test_a_query_can_be_saved(spark, small_dir, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "out")), QUERIES["booked_ledger"](spark, small_dir))
 
 
+def test_from_the_database_through_a_run_and_back(spark, tmp_path, monkeypatch):
+    database = Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
+    monkeypatch.setenv("WATTSETTLE_JDBC_URL", database.url)
+    src = sources(spark, billing_headers=[header()], billing_nodes=[node()], invoices=[invoice(amount=88_000)])
+    for name in SPLIT_COLUMNS:
+        append_rows(src.table(name), database, name)
+    assert main(["extract", str(tmp_path / "in"), "--window", "2023-01-01", "2023-02-01"]) == 0
+    assert main(["resettle", str(tmp_path / "in"), str(tmp_path / "out"), "--publish"]) == 0
+
+    def published(table: str, column: str) -> list:
+        return values_of(read_query(spark, database, f"SELECT * FROM {table}", {column: TOTAL}), column)
+
+    assert published("A_resettlement", "definitive_resettlement") == [2652]
+    assert published("A_withdrawals", "definitive_lv_kwh") == [980]
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, small_dir, tmp_path):
     (tmp_path / "billing_uploads").mkdir()
     shutil.copy(f"{small_dir}/billing_uploads.parquet", tmp_path / "billing_uploads")

@@ -44,6 +44,7 @@ _ARGUMENTS = {
     "table": {"help": "name of the database table"},
     "--client": {"action": "append", "dest": "clients", "metavar": "CODE", "help": "only this client; can be repeated"},
     "--debug": {"action": "store_true", "help": "leave the stored tables untouched"},
+    "--publish": {"action": "store_true", "help": "also replace the results in the database in WATTSETTLE_JDBC_URL"},
     "--window": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FROM", "TO"), "help": "the days to cover"},
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "load time from which invoices are new"},
     "--run-no": {"type": int, "required": True, "help": "the number to store with the replaced rows"},
@@ -52,14 +53,30 @@ _ARGUMENTS = {
 }
 
 
+def _database() -> Database:
+    """Connection settings come from the environment, since command lines are visible to other users."""
+    settings = {name: os.environ.get(f"WATTSETTLE_JDBC_{name.upper()}") for name in ("url", "user", "password")}
+    if not (url := settings.pop("url")):
+        raise ValueError("Set WATTSETTLE_JDBC_URL, and if needed WATTSETTLE_JDBC_USER and WATTSETTLE_JDBC_PASSWORD.")
+    return Database(url, {name: value for name, value in settings.items() if value is not None})
+
+
 def _resettle(spark: SparkSession, options: Options) -> DataFrame:
     """Resettle the clients over their windows, store the results and write the workbooks."""
-    return resettlement.run_resettlement(spark, options.input, options.output, options.clients, options.debug)
+    database = _database() if options.publish and not options.debug else None
+    stored = resettlement.run_resettlement(spark, options.input, options.output, options.clients, options.debug)
+    if database:
+        results.publish_run(stored, database)
+    return stored
 
 
 def _history(spark: SparkSession, options: Options) -> DataFrame:
     """Resettle the whole calendar from the older sources and from metering."""
-    return history.run_full_history(spark, options.input, options.output, options.clients)
+    database = _database() if options.publish else None
+    stored = history.run_full_history(spark, options.input, options.output, options.clients)
+    if database:
+        results.publish_run(stored, database)
+    return stored
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
@@ -79,14 +96,6 @@ def _templates(spark: SparkSession, options: Options) -> DataFrame:
     return templates.run_templates(read_sources(spark, options.input).for_clients(options.clients), options.folder)
 
 
-def _database() -> Database:
-    """Connection settings come from the environment, since command lines are visible to other users."""
-    settings = {name: os.environ.get(f"WATTSETTLE_JDBC_{name.upper()}") for name in ("url", "user", "password")}
-    if not (url := settings.pop("url")):
-        raise ValueError("Set WATTSETTLE_JDBC_URL, and if needed WATTSETTLE_JDBC_USER and WATTSETTLE_JDBC_PASSWORD.")
-    return Database(url, {name: value for name, value in settings.items() if value is not None})
-
-
 def _extract(spark: SparkSession, options: Options) -> None:
     """Copy the source tables from the database in WATTSETTLE_JDBC_URL into a folder."""
     extract_sources(spark, _database(), options.output, period=options.window)
@@ -123,8 +132,8 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "extract": (_extract, ["output", "--window"]),
-    "resettle": (_resettle, ["input", "output", "--client", "--debug"]),
-    "history": (_history, ["input", "output", "--client"]),
+    "resettle": (_resettle, ["input", "output", "--client", "--debug", "--publish"]),
+    "history": (_history, ["input", "output", "--client", "--publish"]),
     "refresh": (_refresh, ["input", "output", "--client", "--since", "--run-no"]),
     "withdrawals": (_withdrawals, ["input", "output", "--client", "--window"]),
     "templates": (_templates, ["input", "folder", "--client", "--save"]),

@@ -1,7 +1,5 @@
 """Prices, amounts and shares. A missing input gives a missing result; no factor defaults to 1."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from wattsettle.functions.columns import Expr, as_column
 from wattsettle.functions.decimals import product, wide_price
 from wattsettle.schemas import MONEY, PRICE, QUANTITY
 
-MWH_PER_KWH = Decimal("0.001")
+MWH_PER_KWH = "0.001"
 
 # One digit less than a price, so that an amount times a rate still fits 38 digits exactly.
 _EXCHANGE_RATE = "decimal(17,6)"
@@ -31,7 +29,7 @@ def convert_price(
     if factor is None and not per_mwh:
         return _pesos(usd, fx).try_cast(PRICE)
     scaling = F.lit(1) if factor is None else as_column(factor)
-    return wide_price(_pesos(usd, fx), scaling * MWH_PER_KWH if per_mwh else scaling)
+    return wide_price(_pesos(usd, fx), scaling * as_column(MWH_PER_KWH) if per_mwh else scaling)
 
 
 def implied_price(usd_amount: Expr, fx: Expr, quantity: Expr) -> Column:

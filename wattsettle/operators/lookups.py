@@ -4,16 +4,15 @@ Labels are returned folded. Every result is a subset of ``lookups``, so it is no
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattsettle.codes import ENERGY_CLASS, EXCLUDED_GROUPS, POWER_CLASS
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.text import fold, matches
-from wattsettle.operators.relational import project, summarize, where_known
+from wattsettle.operators.relational import project, summarize
 
 
-def _entries(lookups: DataFrame, kind: str, *required: str) -> DataFrame:
-    return where_known(lookups.where(F.col("kind") == kind), "label", *required)
+def _entries(lookups: DataFrame, kind: str, required: str = "label") -> DataFrame:
+    return lookups.where(f"kind = '{kind}' AND label IS NOT NULL AND {required} IS NOT NULL")
 
 
 def groups(lookups: DataFrame) -> DataFrame:

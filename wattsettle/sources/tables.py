@@ -6,7 +6,7 @@ from datetime import date
 from functools import cache, cached_property, partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsettle.operators.joins import join_lookup
@@ -110,12 +110,13 @@ class Sources:
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """Of rows that were attached to a contract, those that the plan is to cover."""
         if self.windowed:
-            rows = self.in_period(rows).where("month >= period_start AND month <= period_end")
+            rows = rows.where(f"{self._is_in_period} AND month >= period_start AND month <= period_end")
         return self.in_chosen_slices(rows)
 
-    @cached_property
-    def _is_in_period(self) -> Column:
-        return F.expr("month >= DATE'{}' AND month <= DATE'{}'".format(*self.period))
+    @property
+    def _is_in_period(self) -> str:
+        start, end = self.period
+        return f"month >= DATE'{start}' AND month <= DATE'{end}'"
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:

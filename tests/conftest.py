@@ -9,7 +9,9 @@ from tests.damage import write_damaged_copy
 from wattsettle.session import build_session
 
 # Tests run many small plans once each, for which the optimizing compiler only takes time away.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
+)
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("wattsettle-tests", settings)

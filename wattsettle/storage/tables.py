@@ -27,8 +27,8 @@ class StoredTable:
         """The table's rows as of now; later writes do not change the returned frame."""
         return self._scan(*self.log.folders())
 
-    def read_write(self, write_id: str) -> DataFrame:
-        """The rows of one write."""
+    def read_appended(self, write_id: str) -> DataFrame:
+        """The rows that were appended under one ``write_id``."""
         return self._scan(self.log.folder_of(write_id))
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:

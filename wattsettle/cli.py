@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "input": {"help": "folder of source tables"},
     "output": {"help": "location of the results"},
     "folder": {"help": "folder of workbooks"},
-    "store": {"help": "location of the stored billing tables"},
+    "store": {"help": "folder of the billing tables to add to, usually the input folder"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "a name from the 'list' command"},
     "stream": {"choices": STREAMS},
     "arrivals": {"help": "folder with a subfolder of arriving Parquet files for each streamed table"},

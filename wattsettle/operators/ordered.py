@@ -9,8 +9,8 @@ from wattsettle.functions.columns import Expr
 from wattsettle.functions.decimals import add_known, zero_if_null
 from wattsettle.operators.relational import extend, project, summarize
 
-# Positions are 64-bit numbers. Blocks of 2**18 of them are grouped in blocks of 2**23, of which 2**23 exist.
-_BLOCK_BITS = (18, 23)
+# Positions are 64-bit numbers. Blocks of 2**14 of them are grouped in blocks of 2**25, of which 2**25 exist.
+_BLOCK_BITS = (14, 25)
 
 
 def in_report_order(rows: DataFrame, key: Sequence[str], order: Sequence[str | int]) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, summarize
 from wattsettle.schemas import SLICE, TABLES, ddl
-from wattsettle.storage.commits import CommitLog
+from wattsettle.storage.tables import current_paths
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Where a folder holds a table: in ``<name>/`` if the loading jobs keep it, else in ``<name>.parquet``."""
-    return CommitLog(spark, f"{data_dir}/{name}").folders() or [f"{data_dir}/{name}.parquet"]
+    """Where a folder holds a table: in ``<name>.parquet``, and in ``<name>/`` for what jobs have written since."""
+    return current_paths(spark, f"{data_dir}/{name}") or [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

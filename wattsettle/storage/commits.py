@@ -7,7 +7,7 @@ removed, so earlier states stay available for audit. A location takes one writer
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,11 +36,14 @@ class CommitLog:
         """The ids of all writes, oldest first."""
         return [commit.write_id for commit in self._commits()]
 
-    def folders(self) -> list[str]:
-        """The folders that count now: that of the last write that replaced everything, and all later ones."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return [f"{self._data}/{commit.folder}" for commit in commits[start:]]
+    def folders(self, initial: Sequence[str] = ()) -> list[str]:
+        """The folders that count now, oldest first: what the writes so far have made of the ``initial`` ones."""
+        current = list(initial)
+        for commit in self._commits():
+            if commit.kind == _WHOLE:
+                current.clear()
+            current.append(f"{self._data}/{commit.folder}")
+        return current
 
     def folder_of(self, write_id: str) -> str | None:
         """The folder of the write with this id, if it took effect."""

@@ -18,6 +18,10 @@ class Folder:
         """Whether there is a folder at this location."""
         return self._fs.isDirectory(self._path)
 
+    def is_taken(self) -> bool:
+        """Whether there is a folder or a file at this location."""
+        return self._fs.exists(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._path)

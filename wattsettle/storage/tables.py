@@ -10,6 +10,13 @@ from wattsettle.operators.joins import replace_by_key
 from wattsettle.operators.relational import extend, project, stack
 from wattsettle.schemas import Columns, ddl
 from wattsettle.storage.commits import CommitLog
+from wattsettle.storage.folders import Folder
+
+
+def current_paths(spark: SparkSession, location: str) -> list[str]:
+    """The Parquet paths of a table, oldest first. A plain ``<location>.parquet`` is what the table starts from."""
+    plain = f"{location}.parquet"
+    return CommitLog(spark, location).folders([plain] if Folder(spark, plain).is_taken() else [])
 
 
 class StoredTable:
@@ -20,12 +27,13 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, location: str, columns: Columns):
         self.spark = spark
+        self.location = location
         self.columns = columns
         self.log = CommitLog(spark, location)
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the returned frame."""
-        return self._scan(*self.log.folders())
+        return self._scan(*current_paths(self.spark, self.location))
 
     def read_appended(self, write_id: str) -> DataFrame:
         """The rows that were appended under one ``write_id``."""
@@ -64,7 +72,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        folders = self.log.folders()
+        folders = current_paths(self.spark, self.location)
         if len(folders) < 2:
             return self._scan(*folders)
         oldest, *changes = map(self._scan, folders)

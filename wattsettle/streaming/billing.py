@@ -1,12 +1,9 @@
 """Layout 1 billing as it arrives: uploads through the quality gate, and headers paired with their lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsettle.concurrency import all_of
 from wattsettle.functions.decimals import total
 from wattsettle.operators.relational import project, stack, summarize, where_known
 from wattsettle.plans.billing import adjusted_totals, with_factors
@@ -42,11 +39,12 @@ def start_upload_gate(src: Sources, location: str, interval: str | None = None)
     accepted, quarantine = gate_tables(spark, location)
 
     def route(judged: DataFrame, batch_id: int) -> None:
-        all_of(
-            spark,
-            partial(accepted.append, accepted_rows(judged), batch_write_id(batch_id)),
-            partial(quarantine.append, rejected_rows(judged), batch_write_id(batch_id)),
-        )
+        judged.persist()
+        try:
+            accepted.append(accepted_rows(judged), batch_write_id(batch_id))
+            quarantine.append(rejected_rows(judged), batch_write_id(batch_id))
+        finally:
+            judged.unpersist()
 
     return start(spark, with_failures(src.billing_uploads).writeStream.foreachBatch(route), location, interval)
 

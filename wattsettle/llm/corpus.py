@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import materialize
 
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
+TABLES = ("documents", "labels", "benchmark", "pages")
 
 _FOLDS = 5
 
@@ -36,17 +31,12 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     whole_row = F.struct("text", F.struct("*").alias("row"))
     chosen = join_lookup(named, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(whole_row).alias("best"))
     others = join_lookup(named, repeated, "doc_id", "left_anti")
-    return in_column_order(others.unionByName(chosen.select("best.row.*")), docs)
-
-
-def in_column_order(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """The rows with just the columns of ``model``, in its order."""
-    return rows.select(*["`" + name.replace("`", "``") + "`" for name in model.columns])
+    return others.unionByName(chosen.select("best.row.*"))
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among the ``rejected``. While those are few, no text is shuffled."""
-    return in_column_order(join_lookup(docs, materialize(rejected.select("doc_id")), "doc_id", "left_anti"), docs)
+    return join_lookup(docs, materialize(rejected.select("doc_id")), "doc_id", "left_anti")
 
 
 def is_held_out() -> Column:

@@ -1,12 +1,58 @@
 """The corpus operators at their production settings, as functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsettle.llm.corpus import read_corpus_table
+from wattsettle.llm.corpus import is_held_out, read_corpus_table
 from wattsettle.llm.decontamination import find_contamination
+from wattsettle.llm.language_id import identify_languages, page_evidence, train_language_model
 from wattsettle.llm.line_dedup import remove_repeated_lines
+from wattsettle.llm.near_duplicates import find_near_duplicates
+from wattsettle.llm.piece_model import PieceModel, read_piece_model
+from wattsettle.llm.pii import find_personal_data, train_span_classifier
+from wattsettle.llm.quality_classifier import fit_rule_ensemble
 from wattsettle.llm.quality_rules import judge_quality
+from wattsettle.llm.tokenization import encode_texts
+from wattsettle.llm.toxicity import score_toxicity
+from wattsettle.llm.url_filter import filter_urls, hosts_named_with, rule_table
+
+# The crawl's rules, as verdict, host and start of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
+
+def standard_tokenizer(folder: str | None = None) -> PieceModel:
+    """The corpus's SentencePiece model, from the folder or else the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return read_piece_model(Path(folder, TOKENIZER_FILE))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float, explanation: Column) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, explanation)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, by its text, markup and address; the text model learns from the documents."""
+    model = train_language_model(read_corpus_table(spark, data_dir, "documents"))
+    identified = identify_languages(page_evidence(read_corpus_table(spark, data_dir, "pages")), model, key="page_id")
+    return identified.drop("probabilities")
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +67,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the ids of the labelled documents nearest to it."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic"))
+    return _predictions(scored, TOXIC_FROM, F.col("evidence.doc_id").alias("neighbour_ids"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, with a digest of the items that they come from."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -34,3 +86,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and a list of all."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(docs, train_span_classifier(docs)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and whether it is the one that stays."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the crawl's rules, and otherwise unless its host has an unwanted name."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, rule_table(spark, URL_RULES), hosts_named_with(pages))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and how many of the learnt rules it meets."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = fit_rule_ensemble(docs, _training_labels(spark, data_dir, "quality")).score(docs)
+    return _predictions(scored, GOOD_FROM, F.size("rules").alias("n_rules"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them gives its text back."""
+    return encode_texts(read_corpus_table(spark, data_dir, "documents"), standard_tokenizer(), verify=True)

@@ -6,7 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NOT_BLANK = r"[^\x20\x09-\x0D]"
+# In Java's patterns, any character but the space and the ASCII controls from tab to carriage return.
+NOT_BLANK = r"\S"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

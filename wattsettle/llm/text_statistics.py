@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsettle.llm.expressions import NOT_BLANK, bind, covered_count, positions
+from wattsettle.llm.expressions import NOT_BLANK, bind, covered_count
 
 REPEAT_WINDOW = 8
 
@@ -30,10 +30,10 @@ def _repeated_word_count(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(covered_count(_repeated_spans(windows)))
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
-
-    return bind(F.transform(positions(F.size(words) - REPEAT_WINDOW + 1), window_at), count)
+    # A lookahead reads the overlapping windows in compiled code, which is much faster than a lambda per word.
+    window = " ".join([r"\S++"] * REPEAT_WINDOW)
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "))
+    return bind(F.regexp_extract_all(spaced, F.lit(rf" (?=({window}))\S++"), 1), count)
 
 
 def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
         "n_digits": F.regexp_count("text", F.lit("[0-9]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": bind(F.col("words"), _repeated_word_count),
+        "n_repeat_words": _repeated_word_count(F.col("words")),
     }
     return parts.select(*carried, *[count.cast("long").alias(name) for name, count in counts.items()])
 

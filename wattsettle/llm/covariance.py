@@ -19,6 +19,7 @@ from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch
 
 _SHELLS_PER_LOG_UNIT = 32
+_CELLS_PER_NOISE = 4
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
@@ -72,9 +73,20 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
 
 
 def _median_start(rows: DataFrame, noise: Sequence[float], min_rows: int) -> DataFrame:
+    """Medians and quartile ranges, from histograms whose cells are much narrower than the noise."""
     axes = range(len(noise))
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in axes]
-    groups = rows.groupBy("group").agg(F.count("*").alias("group_rows"), *quartiles)
+    cell = F.lit([level / _CELLS_PER_NOISE for level in noise])[F.col("axis")]
+    values = rows.select("group", F.posexplode("vector").alias("axis", "value"))
+    histogram = values.groupBy("group", "axis", (F.rint(F.col("value") / cell) * cell).alias("value")).count()
+    one_axis = Window.partitionBy("group", "axis")
+    reached = F.sum("count").over(one_axis.orderBy("value")) / F.sum("count").over(one_axis)
+
+    def quartiles(axis: int) -> Column:
+        firsts = (f"min(value) FILTER (WHERE axis = {axis} AND reached >= {share})" for share in (0.25, 0.5, 0.75))
+        return F.array(*map(F.expr, firsts)).alias(f"q{axis}")
+
+    size = F.expr("sum(count) FILTER (WHERE axis = 0) AS group_rows")
+    groups = histogram.withColumn("reached", reached).groupBy("group").agg(size, *map(quartiles, axes))
     variances = [f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE_OF_NORMAL}, 2) + {noise[i] ** 2}D" for i in axes]
     diagonal = groups.where(F.col("group_rows") >= min_rows).selectExpr(
         "group",

@@ -121,3 +121,12 @@ def test_wide_arithmetic_equals_exact_fractions(spark, types, shapes, build, exa
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, types, strict=True))
     results = evaluate(spark, schema, rows, build(*map(F.col, names)))
     assert list(map(Fraction, results)) == [half_up(exact(*map(Fraction, row)), places) for row in rows]
+
+
+def test_the_largest_exchange_rates_give_exact_prices(spark):
+    rows = [(1, 10**11, 1), ("0.0001", "999999999999.994999", 1), (10, "999999999999.999999", 10)]
+    schema = f"usd {MONEY}, fx {PRICE}, q {QUANTITY}"
+    exact = [10**11, Decimal("99999999.999999")]
+    assert evaluate(spark, schema, rows, pricing.convert_price("usd", "fx")) == [*exact, None]
+    assert evaluate(spark, schema, rows, pricing.convert_price("usd", "fx", per_mwh=True)) == [10**8, 10**5, 10**10]
+    assert evaluate(spark, schema, rows, pricing.implied_price("usd", "fx", "q")) == [*exact, Decimal(rows[2][1])]

@@ -16,7 +16,7 @@ from wattsettle.functions.columns import Expr, as_column
 from wattsettle.schemas import PRICE, TOTAL
 
 # An operand of this type makes a product too wide to keep more than six places.
-_WIDE = "decimal(38,14)"
+_WIDE = "decimal(38,18)"
 _WHOLE = "decimal(38,0)"
 
 

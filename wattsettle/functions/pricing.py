@@ -9,8 +9,7 @@ from wattsettle.schemas import MONEY, PRICE, QUANTITY
 
 MWH_PER_KWH = "0.001"
 
-# One digit less than a price, so that an amount times a rate still fits 38 digits exactly.
-_EXCHANGE_RATE = "decimal(17,6)"
+_MILLION, _MILLIONTH = "1000000", "0.000001"
 
 
 def line_amount(quantity: Expr, price: Expr) -> Column:
@@ -18,23 +17,20 @@ def line_amount(quantity: Expr, price: Expr) -> Column:
     return product(quantity, price, MONEY)
 
 
-def _pesos(usd: Expr, fx: Expr) -> Column:
-    return as_column(usd) * as_column(fx).try_cast(_EXCHANGE_RATE)
+def _micropesos(usd: Expr, fx: Expr) -> Column:
+    """Dollars in millionths of a peso. With the rate as a whole number, any amount times any rate stays exact."""
+    return as_column(usd) * product(fx, _MILLION, "decimal(18,0)")
 
 
-def convert_price(
-    usd: Expr, fx: Expr, *, per_mwh: bool = False, factor: Expr | None = None
-) -> Column:
+def convert_price(usd: Expr, fx: Expr, *, per_mwh: bool = False, factor: Expr | None = None) -> Column:
     """A dollar price in pesos, per kWh if it was quoted ``per_mwh``, adjusted by ``factor`` before rounding."""
-    if factor is None and not per_mwh:
-        return _pesos(usd, fx).try_cast(PRICE)
-    scaling = F.lit(1) if factor is None else as_column(factor)
-    return wide_price(_pesos(usd, fx), scaling * as_column(MWH_PER_KWH) if per_mwh else scaling)
+    unit = as_column(f"{_MILLIONTH} * {MWH_PER_KWH}" if per_mwh else _MILLIONTH)
+    return wide_price(_micropesos(usd, fx), unit if factor is None else as_column(factor) * unit)
 
 
 def implied_price(usd_amount: Expr, fx: Expr, quantity: Expr) -> Column:
     """The peso price per unit that a dollar amount implies; 0 unless the quantity is positive."""
-    price = F.try_divide(_pesos(usd_amount, fx), as_column(quantity))
+    price = F.try_divide(_micropesos(usd_amount, fx), as_column(quantity) * as_column(_MILLION))
     return F.when(as_column(quantity) > 0, price).otherwise(0).try_cast(PRICE)
 
 

@@ -9,7 +9,8 @@ from tests.market import invoice, lookups, reading, sources
 from tests.support import rows_of, run_sql, table, values_of
 from wattsettle.models import anomalies, forecasts, profiles, queries, suggestions
 from wattsettle.operators.relational import extend
-from wattsettle.sources.tables import read_table
+from wattsettle.plans.slices import slices
+from wattsettle.sources.tables import read_sources, read_table
 
 
 def median_error(rows, guess: str, truth: str) -> float:
@@ -43,6 +44,28 @@ def test_the_billing_forecast_beats_taking_invoices_or_metering_as_final(spark,
     assert median_error(rows, "forecast", "definitive") < median_error(rows, "metered", "definitive")
 
 
+def test_every_slice_gets_a_billing_forecast_for_the_end_of_its_window(spark, small_dir):
+    months = queries.definitive_billing_forecast(spark, small_dir).groupBy("contract_no", "group_id").count()
+    assert values_of(months, "count") == [6] * slices(read_sources(spark, small_dir)).count()
+
+
+def test_steep_growth_counts_if_many_months_show_it_and_mid_month_readings_are_learnt(spark):
+    rows = [
+        reading(month=f"{2020 + step // 12}-{step % 12 + 1:02d}-{1 if step == 53 else 15:02d}", reading=-round(kwh))
+        for step, kwh in enumerate(1000 * 2 ** (np.arange(54) / 12))
+    ]
+    july = min(values_of(forecasts.consumption_forecast(table(spark, "metered", rows)), "forecast_kwh"))
+    assert 0.7 < july / (1000 * 2**4.5) <= 1
+
+
+def test_a_rare_name_is_recognised_among_very_many_tokens(spark):
+    letters = [chr(0x4E00 + code) for code in np.random.default_rng(1).integers(0, 9000, 40_000)]
+    common = [invoice(contract_name="".join(letters), buyer=str(copy)) for copy in range(2)]
+    rare = [invoice(contract_name="Cooperativa Quillay", group_id=group_id) for group_id in (2, None)]
+    src = sources(spark, invoices=[*common, *rare], lookups=lookups({"kind": "group", "label": "SUR", "group_id": 2}))
+    assert values_of(suggestions.invoice_group_suggestions(src), "predicted_group_id") == [2]
+
+
 def test_suggested_classes_agree_with_the_articles(spark, large_dir):
     by_article = {"venta ppa energia": "energy", "venta ppa potencia": "power"}
     rows = queries.concept_class_suggestions(spark, large_dir).collect()
@@ -91,6 +114,16 @@ def test_load_profiles_come_close_to_the_best_possible_division(spark):
     assert spread(shares, clusters) <= 1.2 * best
 
 
+def test_four_nearly_equal_points_get_four_profiles(spark):
+    rows = [
+        reading(point_lv=str(point), shift=shift, reading=-kwh)
+        for point in range(4)
+        for shift, kwh in (("A", 3000 + point), ("B", 7000 - point))
+    ]
+    found = profiles.load_profile_clusters(table(spark, "metered", rows))
+    assert rows_of(found, "cluster", "distance") == [(cluster, 0.0) for cluster in range(4)]
+
+
 @pytest.mark.parametrize("points", [0, 3])
 def test_load_profiles_of_no_or_only_equal_points(spark, points):
     rows = table(spark, "metered", [reading(point_lv=str(point)) for point in range(points)])
@@ -116,3 +149,15 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
     assert len(scores) == len(rows)
     for score, rank in rows_of(scored, "score", "review_rank"):
         assert rank == 1 + sum(other > score for other in scores)
+
+
+def test_a_mistyped_contract_hides_no_anomaly_and_is_itself_unusual(spark):
+    def line(folio: int, **changes) -> dict:
+        return invoice(folio=folio, quantity=900 + folio, unit_price=48 + folio % 5, article="ENERGIA") | changes
+
+    typos = [{"generator_text": "AFL"}, {"source_block": "B!"}, {"article": "ENERGAI"}]
+    wrong = [line(folio, quantity=10**7, unit_price=5000, **typo) for folio, typo in enumerate(typos)]
+    mistyped = [line(folio, **typo) for folio, typo in enumerate(typos, 3)]
+    scored = anomalies.invoice_anomaly_scores(table(spark, "invoices", [*wrong, *mistyped, *map(line, range(6, 200))]))
+    assert values_of(scored.where("review_rank <= 3"), "folio") == [0, 1, 2]
+    assert rows_of(scored.where("review_rank IN (4, 5, 6)"), "folio", "reason") == [(n, "text") for n in (3, 4, 5)]

@@ -1,18 +1,23 @@
 """Invoice lines scored by how unusual they are among their peers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsettle.concurrency import in_parallel
 from wattsettle.functions.decimals import zero_if_null
-from wattsettle.functions.text import fold
-from wattsettle.operators.joins import join_lookup
+from wattsettle.functions.text import lookup_key
+from wattsettle.operators.joins import join_lookup, join_summary
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.invoices import CURRENT, INVOICE_LINE, feed
 from wattsettle.storage.scratch import materialize
 
-# Peers are the lines of one client with the same generator, block and article.
-_PEER_TEXTS = ("generator_text", "source_block", "article")
+# Ever narrower circles of a client's lines that a line is compared with, by the texts they have in common.
+_CIRCLES = {"client": (), "concept": ("concept",), "contract": ("generator_text", "source_block", "article")}
+
+# A circle's own quartiles count half once it has this many lines; the rest comes from the next wider one.
+_TRUSTED_LINES = 10
 
 # What is compared between peers, as a whole number, and the least spread that is assumed for it.
 # Quantities and prices are counted in steps of one percent, and the delay of loading in days.
@@ -21,62 +26,84 @@ _MEASURES = {
     "price": ("int(round(100 * ln(1 + abs(unit_price))))", 10),
     "timing": ("datediff(date(loaded_at), last_day(month))", 15),
 }
-_TEXTS = ("concept", "contract_name", "buyer_name")
+
+# The texts whose spelling is scored, each among the client's lines that agree in some other texts.
+_CONTRACT = ("generator_text", "source_block")
+_TEXTS = dict.fromkeys(_CONTRACT, ()) | dict.fromkeys(("article", "concept", "contract_name", "buyer_name"), _CONTRACT)
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
 
+def _agreeing_in(label: str, texts: Sequence[str]) -> Column:
+    """A key that the lines of one client share if their texts match."""
+    return F.xxhash64("client_code", F.lit(label), *map(lookup_key, texts))
+
+
 def _described(invoices: DataFrame) -> DataFrame:
-    return extend(
-        feed(invoices, CURRENT),
-        peers=F.xxhash64("client_code", *map(fold, _PEER_TEXTS)),
-        **{f"{name}_value": value for name, (value, _) in _MEASURES.items()},
-    )
+    return extend(feed(invoices, CURRENT), **{f"{name}_value": value for name, (value, _) in _MEASURES.items()})
 
 
 def _quartiles(lines: DataFrame) -> DataFrame:
-    """Per peer group, the quartiles of each measure, from histograms that are merged before the shuffle."""
-    values = lines.unpivot("peers", [f"{name}_value" for name in _MEASURES], "measure", "value")
+    """Per circle of ``peers``, each measure's lines and quartiles, from histograms merged before the shuffle."""
+    circles = extend(lines, peers=F.explode(F.array(*[_agreeing_in(*circle) for circle in _CIRCLES.items()])))
+    values = circles.unpivot("peers", [f"{name}_value" for name in _MEASURES], "measure", "value")
     histogram = summarize(where_known(values, "value"), "peers", "measure", "value", lines="count(*)")
     one_measure = Window.partitionBy("peers", "measure")
     reached = F.sum("lines").over(one_measure.orderBy("value")) / F.sum("lines").over(one_measure)
-    quartiles = {
-        f"{name}_q{quarter}": f"min(value) FILTER (WHERE measure = '{name}_value' AND reached >= {quarter / 4})"
-        for name in _MEASURES
-        for quarter in (1, 2, 3)
-    }
-    return summarize(extend(histogram, reached=reached), "peers", **quartiles)
+
+    def norm(name: str) -> str:
+        own = f"measure = '{name}_value'"
+        q1, q2, q3 = (f"min(value) FILTER (WHERE {own} AND reached >= {share})" for share in (0.25, 0.5, 0.75))
+        return f"struct(sum(lines) FILTER (WHERE {own}) AS lines, {q2} AS median, {q3} - {q1} AS span) AS {name}"
+
+    return summarize(extend(histogram, reached=reached), "peers", norms=f"struct({', '.join(map(norm, _MEASURES))})")
 
 
 def _spelling(text: str) -> Column:
-    return F.xxhash64("client_code", F.lit(text), fold(text))
+    return _agreeing_in(text, [*_TEXTS[text], text])
 
 
 def _spelling_scores(lines: DataFrame) -> DataFrame:
-    """For each spelling that a client uses: by how many powers of e it is rarer than a typical line's."""
-    spelled = project(lines, "client_code", **{text: _spelling(text) for text in _TEXTS})
-    spellings = spelled.unpivot("client_code", list(_TEXTS), "field", "spelling")
-    uses = summarize(spellings, "client_code", "field", "spelling", lines="count(*)")
-    typical = summarize(uses, "client_code", "field", typical="sum(lines * ln(lines)) / sum(lines)")
-    return project(uses.join(typical, ["client_code", "field"]), "spelling", rarity="greatest(typical - ln(lines), 0)")
+    """For each spelling in its context: by how many powers of e it is rarer than a typical line's there."""
+    pairs = [
+        F.struct(_agreeing_in(text, context).alias("context"), _spelling(text).alias("spelling"))
+        for text, context in _TEXTS.items()
+    ]
+    uses = summarize(lines.select(F.inline(F.array(*pairs))), "context", "spelling", lines="count(*)")
+    typical = summarize(uses, "context", typical="sum(lines * ln(lines)) / sum(lines)")
+    return project(join_summary(uses, typical, ["context"]), "spelling", rarity="greatest(typical - ln(lines), 0)")
 
 
 def _with_norms(lines: DataFrame) -> DataFrame:
-    """Add the peers' quartiles and the rarity of each text. Both are stored first, so that their size is known."""
+    """Add each circle's quartiles and the rarity of each text. Both are stored first, so that their size is known."""
     quartiles, spellings = in_parallel(lines.sparkSession, materialize, [_quartiles(lines), _spelling_scores(lines)])
-    lines = join_lookup(lines, quartiles, "peers", "left")
+    for circle, texts in _CIRCLES.items():
+        norms = quartiles.withColumnRenamed("norms", f"{circle}_norms")
+        lines = join_lookup(extend(lines, peers=_agreeing_in(circle, texts)), norms, "peers", "left")
     for text in _TEXTS:
         rarity = spellings.withColumnRenamed("rarity", f"{text}_rarity")
         lines = join_lookup(extend(lines, spelling=_spelling(text)), rarity, "spelling", "left")
     return lines
 
 
+def _shrunk(name: str, figure: str) -> str:
+    """A measure's median or span in the narrowest circle, drawn towards the wider ones the fewer lines it has.
+
+    A typing error in generator, block or article leaves a line nearly alone, and must not make it its own norm.
+    """
+    widest, *narrower = (f"{circle}_norms.{name}" for circle in _CIRCLES)
+    value = f"{widest}.{figure}"
+    for norm in narrower:
+        value = f"({norm}.lines * {norm}.{figure} + {_TRUSTED_LINES} * {value}) / ({norm}.lines + {_TRUSTED_LINES})"
+    return value
+
+
 def _deviation(name: str) -> Column:
     """How many robust standard deviations a measure lies from the peers' median."""
     _, least_spread = _MEASURES[name]
-    spread = f"greatest(({name}_q3 - {name}_q1) / {_QUARTILE_SPAN}D, {least_spread})"
-    return F.expr(f"abs({name}_value - {name}_q2) / {spread}")
+    spread = f"greatest({_shrunk(name, 'span')} / {_QUARTILE_SPAN}D, {least_spread})"
+    return F.expr(f"abs({name}_value - {_shrunk(name, 'median')}) / {spread}")
 
 
 def _with_review_rank(scored: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsettle.functions.decimals import minus, total, zero_if_null
+from wattsettle.functions.decimals import minus, zero_if_null
 from wattsettle.operators.alignment import sum_onto
+from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans import billing, invoices, metering
 from wattsettle.plans.settlement import adjusted_amount, invoiced_amount, measures
@@ -17,30 +18,36 @@ from wattsettle.sources.tables import Sources
 # The first month of the half-year that is forecast unless a caller names another.
 FORECAST_FROM = date(2024, 7, 1)
 
-# A point's yearly growth, as a logarithm, is taken to lie within this bound.
-_MAX_GROWTH = 0.5
+# How much a point's consumption usually changes in a year, as a logarithm.
+_USUAL_GROWTH = 0.25
 
 # How far, as a logarithm, a source is taken to miss the definitive amount before it has any record.
 _UNTESTED_ERROR = 0.02
 
-# A slice's points come and go, so only its last months tell how its sources behave now.
-_RECORD_MONTHS = 12
-
 
 def _monthly_series(metered: DataFrame, start: date) -> DataFrame:
-    """Each point's ``kwh`` by ``step``, the months since ``start``. ``level`` is its logarithm, for the past only."""
-    monthly = summarize(metering.withdrawn_per_reading(metered, "point_lv"), "point_lv", "month", kwh=total("kwh"))
-    series = extend(monthly.where("day(month) = 1"), step=F.months_between("month", F.lit(start)).cast("int"))
-    return extend(series, season="pmod(step, 12)", level="if(step < 0 AND kwh > 0, ln(kwh), NULL)")
+    """Each point's ``kwh`` by ``step``, the months since ``start``, and for the past its logarithm, ``level``.
+
+    ``kwh`` is what is booked on the month's first day; the level counts readings dated later in the month as well.
+    """
+    readings = metering.withdrawn_per_reading(metered, "point_lv")
+    stepped = extend(readings, step=F.months_between(F.trunc("month", "month"), F.lit(start)).cast("int"))
+    on_first_day = f"CAST(sum(kwh) FILTER (WHERE day(month) = 1) AS {TOTAL})"
+    series = summarize(stepped, "point_lv", "step", kwh=on_first_day, whole="sum(kwh)")
+    return extend(series, season="pmod(step, 12)", level="if(step < 0 AND whole > 0, ln(whole), NULL)")
 
 
 def _with_growth(series: DataFrame) -> DataFrame:
-    """Add the point's usual change of level from one year to the next; 0 if it has no months a year apart."""
+    """Add the point's usual change of level from one year to the next; 0 if it has no months a year apart.
+
+    It is shrunk towards 0 by its evidence, so a steep growth counts in full only if many months show it.
+    """
     point = Window.partitionBy("point_lv")
     year_before = F.max("level").over(point.orderBy("step").rangeBetween(-12, -12))
     changes = extend(series, change=F.col("level") - year_before)
-    usual = extend(changes, growth=F.median("change").over(point))
-    return extend(usual, growth=f"least(greatest(coalesce(growth, 0), -{_MAX_GROWTH}), {_MAX_GROWTH})")
+    evidence = _USUAL_GROWTH**2 * F.count("change").over(point)
+    doubt = F.median(F.col("change") ** 2).over(point)
+    return extend(changes, growth=zero_if_null(F.median("change").over(point) * evidence / (evidence + doubt)))
 
 
 def consumption_forecast(metered: DataFrame, start: date = FORECAST_FROM, months: int = 6) -> DataFrame:
@@ -76,26 +83,40 @@ def consumption_forecast(metered: DataFrame, start: date = FORECAST_FROM, months
     )
 
 
+def _with_weighted_median(monthly: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the median of a value over the slice's months, each counted by its ``recency``; 0 without any."""
+    own_months = Window.partitionBy(*SLICE)
+    weight = F.expr("if(_value IS NULL, NULL, recency)")
+    reached = F.sum(weight).over(own_months.orderBy("_value")) >= F.sum(weight).over(own_months) / 2
+    upper_half = extend(extend(monthly, _value=value), _value=F.when(reached, F.col("_value")))
+    return upper_half.withColumn(name, zero_if_null(F.min("_value").over(own_months))).drop("_value")
+
+
 def _with_track_record(monthly: DataFrame, source: str) -> DataFrame:
     """Add the slice's usual logarithmic gap from a source to the definitive amount, and the weight it deserves."""
-    own_months = Window.partitionBy(*SLICE)
-    gap = F.expr(f"if(is_recent AND definitive > 0 AND {source} > 0, ln(definitive) - ln({source}), NULL)")
-    monthly = monthly.withColumn(f"{source}_gap", zero_if_null(F.median(gap).over(own_months)))
-    error = zero_if_null(F.median(F.abs(gap - F.col(f"{source}_gap"))).over(own_months))
-    variance = error**2 + _UNTESTED_ERROR**2 / (1 + F.count(gap).over(own_months))
+    gap = F.expr(f"if(age > 0 AND definitive > 0 AND {source} > 0, ln(definitive) - ln({source}), NULL)")
+    monthly = _with_weighted_median(monthly, f"{source}_gap", gap)
+    monthly = _with_weighted_median(monthly, "error", F.abs(gap - F.col(f"{source}_gap")))
+    record = zero_if_null(F.sum(F.when(gap.isNotNull(), F.col("recency"))).over(Window.partitionBy(*SLICE)))
+    variance = F.col("error") ** 2 + _UNTESTED_ERROR**2 / (1 + record)
     return monthly.withColumn(f"{source}_weight", F.when(F.col(source) > 0, 1 / variance).otherwise(0.0))
 
 
-def definitive_billing_forecast(src: Sources, start: date = FORECAST_FROM) -> DataFrame:
-    """Each slice's definitive amount for its window months from ``start``, predicted from invoices and metering.
+def definitive_billing_forecast(src: Sources, months: int = 6, half_life: float = 6.0) -> DataFrame:
+    """Each slice's definitive amount for the last ``months`` of its window, predicted from invoices and metering.
 
     There are two estimates: the ``metered`` quantities at resettled prices, and what was ``billed`` scaled
-    by the change from the prices in force to the resettled ones. From the year before ``start`` a slice
-    learns how far off each usually is and how reliable, and the forecast blends them by that.
+    by the change from the prices in force to the resettled ones. From all its earlier months, inside the
+    window or not, a slice learns how far off each usually is and how reliable, and the forecast blends them
+    by that. Points come and go, so a month counts half for every ``half_life`` months of its age.
     ``provision`` is the resettlement to set aside, and ``definitive`` what the regulator has published
     since, null if nothing.
     """
-    src = src.in_windows
+    first_forecast = f"greatest(add_months(trunc(period_end, 'month'), {1 - months:d}), period_start)"
+    cut_offs = project(src.contracts, "contract_no", cut_off=first_forecast)
+    (calendar_start,) = src.month_terms.select(F.min("month")).first()
+    with_history = extend(src.contracts, period_start=F.least("period_start", F.lit(calendar_start)))
+    src = src.replace(contracts=with_history).in_windows
     monthly = sum_onto(
         window_months(src),
         measures(invoices.issued_invoices(src), billed=invoiced_amount()),
@@ -103,9 +124,9 @@ def definitive_billing_forecast(src: Sources, start: date = FORECAST_FROM) -> Da
         measures(billing.definitive_billing(src), definitive=adjusted_amount()),
     )
     repriced = "double(billed) * if(metered > 0 AND in_force > 0, double(metered) / in_force, 1)"
-    is_recent = F.months_between(F.lit(start), "month").between(1, _RECORD_MONTHS)
-    monthly = extend(monthly, repriced=repriced, is_recent=is_recent)
-    coming = _with_track_record(_with_track_record(monthly, "repriced"), "metered").where(F.col("month") >= start)
+    monthly = extend(join_lookup(monthly, cut_offs, "contract_no"), age="months_between(cut_off, month)")
+    monthly = extend(monthly, repriced=repriced, recency=F.pow(0.5, (F.col("age") - 1) / half_life))
+    coming = _with_track_record(_with_track_record(monthly, "repriced"), "metered").where("month >= cut_off")
     blended = F.try_divide(
         F.expr("repriced_weight * repriced * exp(repriced_gap) + metered_weight * metered * exp(metered_gap)"),
         F.expr("repriced_weight + metered_weight"),

@@ -14,9 +14,9 @@ from wattsettle.storage.scratch import Scratch, materialize
 SHIFTS = {"share_a": "A", "share_b": "B", "share_c": "C"}
 PROFILES = 4
 
-# Points whose shares agree to one part in this many are trained on as one weighted point.
-_GRID = 1000
 _STARTS = 6
+# A start has settled when no centre moves by more than this part of the range of the shares.
+_TOLERANCE = 1e-4
 
 
 def shift_shares(metered: DataFrame) -> DataFrame:
@@ -31,16 +31,16 @@ def _with_features(shares: DataFrame) -> DataFrame:
 
 
 def _with_cluster(shares: DataFrame, profiles: int) -> DataFrame:
-    """Apply the best of several k-means starts, trained on a grid whose size does not grow with the points."""
-    cells = extend(shares, across=f"round(share_a * {_GRID})", down=f"round(share_b * {_GRID})")
-    means = {name: F.avg(name) for name in SHIFTS}
+    """Apply the best of several k-means starts. Points with equal shares are trained on as one weighted point."""
     with Scratch(shares.sparkSession) as scratch:
-        grid = _with_features(scratch.keep(summarize(cells, "across", "down", **means, points="count(*)")))
-        if len(grid.take(2)) < 2:
+        triples = _with_features(scratch.keep(summarize(shares, *SHIFTS, points="count(*)")))
+        (width,) = triples.select(F.greatest(*[F.max(name) - F.min(name) for name in SHIFTS])).first()
+        if not width:
             return extend(shares, cluster="0")
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=profiles, seed=seed, weightCol="points", predictionCol="cluster").fit(grid)
+            settings = {"initSteps": 3, "tol": _TOLERANCE * width, "weightCol": "points", "predictionCol": "cluster"}
+            return KMeans(k=profiles, seed=seed, **settings).fit(triples)
 
         models = in_parallel(shares.sparkSession, fit, range(_STARTS))
     return min(models, key=lambda model: model.summary.trainingCost).transform(_with_features(shares))

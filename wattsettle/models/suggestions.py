@@ -1,24 +1,20 @@
 """Suggested dictionary entries for invoice lines that the hand-kept lookups do not cover."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.codes import ENERGY_CLASS, POWER_CLASS
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.text import fold
-from wattsettle.operators.joins import join_lookup
+from wattsettle.operators.joins import join_lookup, join_summary
 from wattsettle.operators.lookups import concept_classes, groups
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.invoices import CURRENT, INVOICE_LINE, feed
 from wattsettle.sources.tables import Sources
 from wattsettle.storage.scratch import Scratch, materialize
 
-# The most frequent tokens that a model knows, which bounds its size whatever the data.
-VOCABULARY_SIZE = 2**15
+# The count that a class is given of every token, seen in it or not.
+_SMOOTHING = 0.01
 
 _NUMBERS = ("quantity", "unit_price", "amount")
 
@@ -29,27 +25,40 @@ def _trigrams(text: str) -> Column:
     return F.regexp_extract_all(padded, F.lit("(?=(...))"))
 
 
+def _token_likelihoods(training: DataFrame, classes: list[str], scratch: Scratch) -> DataFrame:
+    """Every token of the examples, however rare, with its log ``likelihoods`` in the order of the classes."""
+    uses = project(training, "known", "weight", token="explode(tokens)")
+    by_class = [F.sum(F.when(F.col("known") == name, F.col("weight")).otherwise(0)) + _SMOOTHING for name in classes]
+    counts = scratch.keep(summarize(uses, "token", counts=F.array(*by_class)))
+    sums = counts.select(*[F.sum(F.col("counts")[at]) for at in range(len(classes))]).first()
+    likelihoods = [F.log(F.col("counts")[at] / (whole or 1.0)) for at, whole in enumerate(sums)]
+    return materialize(project(counts, "token", likelihoods=F.array(*likelihoods)))
+
+
 def _classify(examples: DataFrame, rows: DataFrame, fallback: str | None) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to rows with ``tokens``, by naive Bayes; ``fallback`` without examples.
 
     ``examples`` has one row per different case, with its ``tokens``, ``known`` class and ``row_count``.
-    Counts are damped, so that one very common case does not drown out the others.
+    Counts are damped, so that one very common case does not drown out the others. The model is a table
+    with a row per token, so the vocabulary may be of any size.
     """
     with Scratch(rows.sparkSession) as scratch:
         training = scratch.keep(project(examples, "tokens", known="string(known)", weight="1 + ln(row_count)"))
-        if training.isEmpty():
+        priors = dict(sorted(summarize(training, "known", prior="ln(sum(weight))").collect()))
+        if not priors:
             return extend(rows, predicted=F.lit(fallback).cast("string"), confidence=F.lit(0.0))
-        stages = [
-            StringIndexer(inputCol="known", outputCol="class_no", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(labelCol="class_no", weightCol="weight", smoothing=0.01),
-        ]
-        indexer, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
-    return extend(
-        classifier.transform(vectorizer.transform(rows)),
-        predicted=F.lit(indexer.labels)[F.col("prediction").cast("int")],
-        confidence=F.array_max(vector_to_array(F.col("probability"))),
+        model = _token_likelihoods(training, list(priors), scratch)
+    rows = materialize(extend(rows, case_id="xxhash64(tokens)"))
+    tokens = project(rows.select("case_id", "tokens").distinct(), "case_id", token="explode(tokens)")
+    scores = [f"{prior}D + coalesce(sum(likelihoods[{at}]), 0)" for at, prior in enumerate(priors.values())]
+    cases = summarize(join_lookup(tokens, model, "token", "left"), "case_id", scores=f"array({', '.join(scores)})")
+    verdicts = project(
+        cases,
+        "case_id",
+        predicted=F.element_at(F.lit(list(priors)), F.expr("int(array_position(scores, array_max(scores)))")),
+        confidence="1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - array_max(scores)))",
     )
+    return join_summary(rows, verdicts, ["case_id"])
 
 
 def concept_class_suggestions(src: Sources) -> DataFrame:

@@ -130,3 +130,10 @@ def test_nearest_texts_misses_nothing_that_comparing_all_pairs_finds(spark, max_
     probes = frame(spark, "k int, text string", [(1, text) for text in texts])
     found = nearest_texts(probes, candidates, ["k"], max_distance)
     assert rows_of(found) == [(1, text, *nearest(text)) for text in texts]
+
+
+def test_row_numbers_run_on_across_the_partitions_of_a_large_key(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).selectExpr("int(id >= 800) AS k", "id")
+    numbered = ordered.with_row_numbers(rows, ["k"], ["id"], "place")
+    assert rows_of(numbered, "id", "place") == [(number, number % 800 + 1) for number in range(900)]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.market import coded, entry, header, invoice, node, price, reading, sources
 from tests.support import final_plan, values_of
+from wattsettle.audits.invoice_lines import invoice_price_audit
 from wattsettle.catalog import QUERIES
 from wattsettle.operators.joins import join_summary
+from wattsettle.operators.relational import extend
 from wattsettle.plans import settlement
 from wattsettle.plans.invoices import issued_invoices
 from wattsettle.sources.tables import read_sources, read_table
@@ -53,7 +55,7 @@ def test_plans_use_no_python_no_nested_loops_and_no_single_task(spark, small_dir
     ("name", "table"),
     [
         ("folio_gaps", "invoices"),
-        ("invoice_audit_sample", "invoices"),
+        ("withdrawal_reconciliation", "metered"),
         ("top_resettled_points", "metered"),
         ("approx_active_meters", "metered"),
         ("metered_resettlement", "metered"),
@@ -64,6 +66,25 @@ def test_a_large_table_is_scanned_once(spark, small_dir, name, table):
     assert len(scans(final_plan(QUERIES[name](spark, small_dir)), table)) == 1
 
 
+def test_the_audit_sample_works_on_stored_documents_and_never_shuffles_them_by_client(spark, small_dir):
+    plan = final_plan(QUERIES["invoice_audit_sample"](spark, small_dir))
+    assert not scans(plan, "invoices") and re.search(r"BroadcastHashJoin \[client_code#\d+\]", plan)
+
+
+@pytest.mark.parametrize("name", ["definitive_billing", "unmapped_tags", "slice_overlaps"])
+def test_no_growing_table_is_paired_with_every_contract(spark, small_dir, name):
+    assert "_lane" not in final_plan(QUERIES[name](spark, small_dir))
+
+
+def test_very_many_prices_and_lines_on_one_key_form_no_product(spark):
+    src = sources(spark, invoices=[invoice(node="N 220")], prices=[price()])
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(100_000).cast("long")))
+    lines = extend(extend(src.invoices, folio=numbers), unit_price="CAST(folio + 0.5 AS decimal(18,6))")
+    prices = extend(extend(src.prices, number=numbers), energy_price="CAST(number AS decimal(18,6))")
+    mispriced = invoice_price_audit(src.replace(invoices=lines, prices=prices))
+    assert values_of(mispriced, "expected_price") == list(range(1, 50))
+
+
 def test_a_clients_window_reaches_every_scan_and_unused_columns_are_not_read(spark, sample_dir):
     src = read_sources(spark, sample_dir)
     src = src.for_clients(src.client_codes[1:2])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.decimals import add_known, minus, total, zero_if_null
 from wattsettle.operators.graphs import with_roots
-from wattsettle.operators.joins import join_summary
+from wattsettle.operators.joins import join_lookup, join_summary
 from wattsettle.operators.ordered import with_max_before, with_sum_before
 from wattsettle.operators.relational import extend, project, summarize, where_known
 from wattsettle.plans.invoices import CURRENT, DOCUMENT, LEDGER, LEGACY, numbered
@@ -65,11 +65,12 @@ def invoice_audit_sample(invoices: DataFrame, marks: int = SAMPLE_MARKS) -> Data
         return F.expr(f"({2 * marks} * ({weight}) + client_weight) div (2 * nullif(client_weight, 0))")
 
     documents = summarize(numbered(invoices, CURRENT).distinct(), *DOCUMENT, weight=F.abs(total("amount")))
-    clients = summarize(documents, "client_code", client_weight=total("weight"))
+    documents = materialize(documents)
+    clients = materialize(summarize(documents, "client_code", client_weight=total("weight")))
     running = with_sum_before(documents, ["client_code"], "folio", "weight", "before")
     running = extend(running, running_weight=add_known("before", "weight").cast(TOTAL))
     hits = (marks_up_to("running_weight") - marks_up_to("running_weight - weight")).cast("int")
-    with_whole = join_summary(running, clients, ["client_code"])
+    with_whole = join_lookup(running, clients, "client_code")
     return project(with_whole, *DOCUMENT, "weight", "running_weight", hits=hits).where("hits > 0")
 
 

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.codes import ENERGY_CLASS, EXCLUDED_GROUPS, POWER_CLASS
@@ -12,11 +12,13 @@ from wattsettle.functions.text import fold
 from wattsettle.operators.assignment import with_contract
 from wattsettle.operators.joins import join_lookup, join_summary
 from wattsettle.operators.lookups import concept_classes, groups
-from wattsettle.operators.relational import extend, project, summarize, where_known
+from wattsettle.operators.ordered import with_max_before
+from wattsettle.operators.relational import extend, project, stack, summarize, where_known
 from wattsettle.plans.invoices import CURRENT, INVOICE_LINE, LEGACY, feed, issued_invoices
 from wattsettle.plans.prices import NODE_PRICE_KEY, contract_prices
 from wattsettle.schemas import SLICE, TOTAL
 from wattsettle.sources.tables import Sources
+from wattsettle.storage.scratch import materialize
 
 # A unit price may miss the price in force by this share of it.
 PRICE_TOLERANCE = Decimal("0.01")
@@ -67,18 +69,20 @@ def unmapped_invoice_texts(src: Sources) -> DataFrame:
     return summarize(unknown, "client_code", "kind", "label", row_count="sum(row_count)", amount=total("amount"))
 
 
-def _price_ranges(src: Sources, key: list[str]) -> DataFrame:
-    """Each different price in force with its neighbours, halfway to which it is the nearest one."""
-    by_class = contract_prices(src).selectExpr(
-        *NODE_PRICE_KEY,
-        f"stack(2, '{ENERGY_CLASS}', energy_price, '{POWER_CLASS}', power_price) AS (concept_class, expected_price)",
-    )
-    by_price = Window.partitionBy(*key).orderBy("expected_price")
-    return extend(
-        where_known(by_class, "expected_price").distinct(),
-        lower_price=F.lag("expected_price").over(by_price),
-        higher_price=F.lead("expected_price").over(by_price),
-    )
+def _nearest_prices(src: Sources, lines: DataFrame, key: list[str]) -> DataFrame:
+    """For each ``unit_price`` billed under a key: the nearest price in force, the lower on ties.
+
+    Billed prices and prices in force are set on one axis, along which the latter are carried up and down block by
+    block. The work is thus the sum of both, however many a key has.
+    """
+    by_class = f"stack(2, '{ENERGY_CLASS}', energy_price, '{POWER_CLASS}', power_price) AS (concept_class, unit_price)"
+    in_force = extend(contract_prices(src).selectExpr(*NODE_PRICE_KEY, by_class), quoted="unit_price")
+    both = where_known(stack([in_force, project(lines, *key, "unit_price", is_billed="true")]), *key, "unit_price")
+    axis = materialize(summarize(both, *key, "unit_price", quoted="max(quoted)", is_billed="max(is_billed)"))
+    rising = with_max_before(extend(axis, up="bigint(unit_price * 1000000)"), key, "up", "quoted", "below")
+    falling = with_max_before(extend(materialize(rising), down="-up"), key, "down", "-quoted", "minus_above")
+    nearest = "if(below IS NULL OR 2 * unit_price > below - minus_above, -minus_above, below)"
+    return project(falling.where("is_billed"), *key, "unit_price", expected_price=f"coalesce(quoted, {nearest})")
 
 
 def invoice_price_audit(src: Sources) -> DataFrame:
@@ -87,14 +91,11 @@ def invoice_price_audit(src: Sources) -> DataFrame:
     Where a node has several prices the nearest one is expected, which gives the invoice the benefit of the doubt.
     """
     key = [*NODE_PRICE_KEY, "concept_class"]
-    lines = extend(issued_invoices(src), node_key=fold("node"), quantity="coalesce(energy, power)")
-    mispriced = (
-        join_summary(lines, _price_ranges(src, key), key)
-        .where("lower_price IS NULL OR 2 * unit_price > lower_price + expected_price")
-        .where("higher_price IS NULL OR 2 * unit_price <= expected_price + higher_price")
-        .where(f"abs(unit_price - expected_price) > {PRICE_TOLERANCE} * abs(expected_price)")
-    )
     line = (*SLICE, "folio", "line_no", "month", "loaded_at", "concept_class", "node", "quantity", "unit_price")
+    issued = extend(issued_invoices(src), quantity="coalesce(energy, power)")
+    lines = materialize(project(issued, *line, node_key=fold("node")))
+    is_off = f"abs(unit_price - expected_price) > {PRICE_TOLERANCE} * abs(expected_price)"
+    mispriced = join_summary(lines, _nearest_prices(src, lines, key).where(is_off), [*key, "unit_price"])
     overbilled = product("quantity", "unit_price - expected_price", TOTAL)
     return project(mispriced, *line, "expected_price", overbilled=overbilled)
 

@@ -35,7 +35,7 @@ def _known_tags(src: Sources, layout: int) -> DataFrame:
 def _unmapped_usage(src: Sources, layout: int) -> DataFrame:
     rows = src.billing_headers if layout == 1 else billing.definitive_version(src.billing_v2)
     usage = extend(_usage_by_tag(rows, layout), tag=fold(composite_tag(*TAG_PARTS[layout])))
-    concerned = with_mentioned_contract(usage, src.contracts, BLOCK_TEXT[layout], TAG_PARTS[layout])
+    concerned = with_mentioned_contract(usage, src.contracts, BLOCK_TEXT[layout], src.blocks)
     unmapped = join_lookup(concerned, _known_tags(src, layout), ["client_code", "tag"], "left_anti")
     return project(unmapped, "client_code", *usage.columns).distinct()
 

@@ -31,6 +31,11 @@ def parse_compact_date(text: Expr) -> Column:
     return F.when(plausible, dashed.try_cast(DATE))
 
 
+def drop_time(moment: Expr) -> Column:
+    """The day of a timestamp."""
+    return F.to_date(as_column(moment))
+
+
 def month_parts(month: str = "month") -> dict[str, Column]:
     """The ``month_text``, ``year`` and ``month_no`` that billing reports show beside a month."""
     return {"month_text": display_date(month), "year": F.year(month), "month_no": F.month(month)}

@@ -37,6 +37,11 @@ def composite_tag(*parts: Expr) -> Column:
     return F.concat(*[piece for part in parts for piece in (separator, as_column(part))][1:])
 
 
+def id_as_text(identifier: Expr) -> Column:
+    """A numeric id in its decimal digits, to stand in a column that other sources fill with names."""
+    return as_column(identifier).cast("string")
+
+
 def is_blank(text: Expr) -> Column:
     """Whether the text is empty or all Unicode white space; null for null."""
     return ~as_column(text).rlike(r"\P{IsWhite_Space}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import Expr
 from wattsettle.functions.text import fold, lookup_key
-from wattsettle.operators.joins import join_each, join_lookup
+from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.lookups import client_map, settled_groups
 from wattsettle.operators.relational import extend, project
 
@@ -57,20 +57,20 @@ def with_contract(rows: DataFrame, contracts: DataFrame, alias: str, how: str =
     return join_lookup(texts, _candidates(contracts, alias, fold("block")), belongs, how).drop(*_WORKING_COLUMNS)
 
 
-def with_mentioned_contract(
-    rows: DataFrame, contracts: DataFrame, block_text: str, spread_by: Sequence[str] = ("generator_text",)
-) -> DataFrame:
+def with_mentioned_contract(rows: DataFrame, contracts: DataFrame, block_text: str, blocks: Sequence[str]) -> DataFrame:
     """Add ``contract_no`` and the window of each contract that a row of the regulator's mentions.
 
     The column ``block_text`` must contain the block, and ``generator_text`` the generator or the
-    regulator's name for it. Rows with a ``client_code`` are tested against that client's contracts;
-    others are tested against all, shared out by ``spread_by``, and gain the contract's ``client_code``.
+    regulator's name for it. Rows with a ``client_code`` are tested against that client's contracts.
+    Others meet the contracts of each of the lower-case ``blocks`` that they mention, and gain their ``client_code``.
     """
     texts = extend(rows, _seller="lower(generator_text)", _mention=F.lower(block_text))
     candidates = _candidates(contracts, "alias_definitive", F.lower("block"))
     if "client_code" in rows.columns:
         pairs = join_lookup(texts, candidates, F.expr("client_code = _client"))
+        pairs = pairs.where("coalesce(contains(_mention, _block), false)")
     else:
-        pairs = join_each(texts, candidates, spread_by).withColumnRenamed("_client", "client_code")
-    mentioned = pairs.where(f"coalesce(contains(_mention, _block), false) AND {_NAMES_THE_GENERATOR}")
-    return mentioned.drop(*_WORKING_COLUMNS)
+        found = F.array(*[F.when(F.col("_mention").contains(block), block) for block in blocks]).cast("array<string>")
+        pairs = join_lookup(extend(texts, _block=F.explode(found)), candidates, "_block")
+        pairs = pairs.withColumnRenamed("_client", "client_code")
+    return pairs.where(_NAMES_THE_GENERATOR).drop(*_WORKING_COLUMNS)

@@ -26,7 +26,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column
 def join_each(rows: DataFrame, catalog: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Give each row every entry of a short hand-kept list. A filter that follows becomes part of the join.
 
-    This is for the contracts and the calendar, which have no key in common with what they apply to.
+    This makes slices of contracts and groups, and gives them the calendar. It is not for tables that grow.
     Rows are dealt into lanes by ``spread_by`` and the list is repeated per lane, so the rows stay
     where they are while the list can be broadcast, and are shared out evenly when it cannot.
     """

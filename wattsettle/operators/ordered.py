@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import Expr
 from wattsettle.functions.decimals import add_known, zero_if_null
+from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, project, summarize
+from wattsettle.storage.scratch import materialize
 
 # Positions are 64-bit numbers. Blocks of 2**14 of them are grouped in blocks of 2**25, of which 2**25 exist.
 _BLOCK_BITS = (14, 25)
@@ -23,6 +25,24 @@ def in_report_order(rows: DataFrame, key: Sequence[str], order: Sequence[str | i
     return ranges.drop("_tiebreak").sortWithinPartitions(*names)
 
 
+def numbered_as_read(rows: DataFrame, key: Sequence[str], part: Expr, name: str) -> DataFrame:
+    """Number each ``key``'s rows from 1, by ``part`` and within that as they come. The key has no nulls.
+
+    A key's rows of one part must follow one another in one partition. They are stored with their position, and a
+    small table of the parts then turns positions into numbers, so nothing is sorted.
+    """
+    placed = materialize(extend(rows, _part=part, _position=F.monotonically_increasing_id()))
+    parts = summarize(placed, *key, "_part", rows="count(*)", last_position="max(_position)")
+    last_number = F.sum("rows").over(Window.partitionBy(*key).orderBy("_part"))
+    shifts = materialize(project(parts, *key, "_part", _shift=last_number - F.col("last_position")))
+    return project(join_lookup(placed, shifts, [*key, "_part"]), *rows.columns, **{name: "_position + _shift"})
+
+
+def with_row_numbers(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each ``key``'s stored rows from 1 in ``order``. Unlike a window, this spreads a large key over tasks."""
+    return numbered_as_read(in_report_order(rows, key, order), key, F.spark_partition_id(), name)
+
+
 def with_sum_before(rows: DataFrame, key: Sequence[str], position: str, value: Expr, name: str) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same ``key`` with a lower ``position``; 0 for the first.
 

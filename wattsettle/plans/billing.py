@@ -14,7 +14,7 @@ from wattsettle.functions.columns import Expr, null
 from wattsettle.functions.dates import month_parts, wall_time
 from wattsettle.functions.decimals import product
 from wattsettle.functions.pricing import convert_price, implied_price, line_amount
-from wattsettle.functions.text import composite_tag, fold, matches
+from wattsettle.functions.text import composite_tag, fold, id_as_text, matches
 from wattsettle.operators.assignment import with_group, with_mapped_group, with_mentioned_contract
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.lookups import node_names
@@ -55,7 +55,7 @@ def definitive_version(rows: DataFrame) -> DataFrame:
 def assign_by_tag(src: Sources, rows: DataFrame, layout: int) -> DataFrame:
     """Rows of layout 1 or 2, once for each slice they belong to."""
     grouped = with_mapped_group(rows, src.lookups, f"tag_v{layout}", composite_tag(*TAG_PARTS[layout]))
-    return src.in_scope(with_mentioned_contract(grouped, src.contracts, BLOCK_TEXT[layout]))
+    return src.in_scope(with_mentioned_contract(grouped, src.contracts, BLOCK_TEXT[layout], src.blocks))
 
 
 def assigned_headers(src: Sources) -> DataFrame:
@@ -75,16 +75,20 @@ def assigned_v2(src: Sources) -> DataFrame:
 
 def contract_entries(src: Sources) -> DataFrame:
     """Layout 3 dictionary rows, once for each contract they mention."""
-    return src.in_scope(with_mentioned_contract(src.billing_v3_dictionary, src.contracts, BLOCK_TEXT[3], LINK_KEY))
+    return src.in_scope(with_mentioned_contract(src.billing_v3_dictionary, src.contracts, BLOCK_TEXT[3], src.blocks))
+
+
+def matched_entries(src: Sources) -> DataFrame:
+    """What layout 3 needs of ``contract_entries``, without copies, which would multiply those of the billing."""
+    return project(contract_entries(src), *LINK_KEY, "contract_no", *_WITHDRAWAL).distinct()
 
 
 def assigned_v3(src: Sources) -> DataFrame:
     """Definitive layout 3 rows with each of their dictionary entries, once per slice of the pair.
 
-    Both sides grow with the market, so each is cut down to the slices before they meet. The
-    dictionary is made distinct first, or copies on both sides would multiply one another.
+    Both sides grow with the market, so each is cut down to the slices before they meet.
     """
-    entries = project(contract_entries(src), *LINK_KEY, "contract_no", *_WITHDRAWAL).distinct()
+    entries = matched_entries(src) if src.stored_entries is None else src.stored_entries
     facts = with_group(definitive_version(src.in_period(src.billing_v3)), src.lookups)
     # Starting with the point, the most varied part of the key, makes the sort much cheaper.
     return src.in_chosen_slices(facts.join(entries, list(reversed(LINK_KEY))))
@@ -155,7 +159,7 @@ def _lines_v3(src: Sources) -> DataFrame:
         code="point",
         distributor_code="distributor_name",
         supplier_name="generator_text",
-        zone="CAST(zone_id AS string)",
+        zone=id_as_text("zone_id"),
     )
 
 

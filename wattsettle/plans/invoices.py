@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.codes import ENERGY_ARTICLE, ENERGY_CLASS, POWER_ARTICLE, POWER_CLASS, UNASSIGNED_GROUP
+from wattsettle.functions.dates import drop_time
 from wattsettle.functions.text import lookup_key, matches
 from wattsettle.operators.assignment import with_contract, with_group, with_mapped_group
 from wattsettle.operators.joins import join_lookup
@@ -129,5 +130,5 @@ def booked_invoices(src: Sources, articles: Sequence[str] = SALES_ARTICLES) -> D
 
 def booked_ledger(src: Sources) -> DataFrame:
     """Ledger entries of each slice, summed per document and account."""
-    entries = extend(feed(src.invoices, LEDGER), posted_on="to_date(loaded_at)")
+    entries = extend(feed(src.invoices, LEDGER), posted_on=drop_time("loaded_at"))
     return _documents(src, entries, "alias_definitive", "posted_on")

@@ -127,3 +127,11 @@ def metered_energy_lv(src: Sources, prorate: bool = True) -> DataFrame:
     readings = project(assigned_metering(src, ENERGY), *SLICE, *columns, "reading").distinct()
     readings = extend(readings, record_type=F.lit(LOW_VOLTAGE_RECORD))
     return project(readings, *SLICE, "record_type", *columns, **quantities)
+
+
+def energy_at_both_voltages(src: Sources) -> DataFrame:
+    """In one scan, the ``allocated`` energy of ``metered_values`` and the consumption of ``metered_energy_lv``."""
+    priced = with_prices(assigned_metering(src, ENERGY), counted_price_combinations(src, []))
+    reading = (*SLICE, *_LOW_VOLTAGE_COLUMNS, "share", "reading")
+    readings = summarize(priced, *reading, metered_hv_kwh="sum(allocated * coalesce(copies, 1))")
+    return project(readings, *SLICE_MONTH, "metered_hv_kwh", metered_lv_kwh=prorated_withdrawal("reading", "share"))

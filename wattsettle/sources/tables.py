@@ -4,7 +4,7 @@ import dataclasses
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache, cached_property, partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(*table_paths(spark, data_dir, name))
 
 
-def client_windows(contracts: DataFrame) -> dict[str, tuple[date, date]]:
-    """By client code, in order: the first and the last day of the client's settlement windows."""
-    clients = summarize(contracts, "client_code", start="min(period_start)", end="max(period_end)")
-    return {code: (start, end) for code, start, end in sorted(clients.collect())}
+class ClientScope(NamedTuple):
+    """The first and the last day of a client's settlement windows, and the blocks of its contracts in lower case."""
+
+    start: date
+    end: date
+    blocks: list[str]
+
+
+def client_scopes(contracts: DataFrame) -> dict[str, ClientScope]:
+    """What each client's contracts cover, in the order of the client codes."""
+    covered = {"start": "min(period_start)", "end": "max(period_end)", "blocks": "collect_set(lower(block))"}
+    clients = summarize(contracts, "client_code", **covered)
+    return {code: ClientScope(*scope) for code, *scope in sorted(clients.collect())}
 
 
 @dataclasses.dataclass(frozen=True, eq=False)
@@ -38,14 +47,15 @@ class Sources:
     """The source tables, as attributes such as ``src.invoices``, and the part of them that a plan is to cover.
 
     With ``windowed`` a row counts only inside the window of its contract, and with ``chosen_slices``
-    only for those slices.
+    only for those slices. ``stored_entries`` is the layout 3 dictionary already matched to the contracts.
     """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     windowed: bool = False
     chosen_slices: DataFrame | None = None
-    _windows_of: Callable[[DataFrame], dict] = dataclasses.field(default_factory=lambda: cache(client_windows))
+    stored_entries: DataFrame | None = None
+    _scopes_of: Callable[[DataFrame], dict] = dataclasses.field(default_factory=lambda: cache(client_scopes))
 
     @classmethod
     def opened_by(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Self:
@@ -64,13 +74,18 @@ class Sources:
     @property
     def client_codes(self) -> list[str]:
         """The codes of the clients that have a contract, sorted."""
-        return list(self._windows_of(self.contracts))
+        return list(self._scopes_of(self.contracts))
 
     @property
     def period(self) -> tuple[date, date]:
         """The first and the last day that any window has; reversed, and so empty, without contracts."""
-        windows = self._windows_of(self.contracts).values() or [(date.max, date.min)]
-        return min(start for start, _ in windows), max(end for _, end in windows)
+        scopes = self._scopes_of(self.contracts).values() or [ClientScope(date.max, date.min, [])]
+        return min(scope.start for scope in scopes), max(scope.end for scope in scopes)
+
+    @property
+    def blocks(self) -> list[str]:
+        """The different supply blocks of the contracts, in lower case."""
+        return sorted({block for scope in self._scopes_of(self.contracts).values() for block in scope.blocks})
 
     def for_clients(self, codes: Iterable[str] | None) -> Self:
         """These sources with only the given clients' contracts; all for None. Refuses an unknown client."""

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsettle.functions.dates import compact_date, display_date, month_parts, parse_compact_date, wall_time
+from wattsettle.functions.dates import compact_date, display_date, drop_time, month_parts, parse_compact_date, wall_time
 from wattsettle.functions.decimals import zero_if_null
 from wattsettle.functions.pricing import convert_price, implied_price, line_amount, prorated_withdrawal
-from wattsettle.functions.text import composite_tag
+from wattsettle.functions.text import composite_tag, id_as_text
 from wattsettle.operators.relational import project
 from wattsettle.plans import billing
 from wattsettle.plans.invoices import DOCUMENT, INVOICE_LINE
@@ -49,12 +49,13 @@ def upload_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each invoice or ledger row was loaded."""
-    return project(read_table(spark, data_dir, "invoices"), *DOCUMENT, "loaded_at", posted_on="to_date(loaded_at)")
+    return project(read_table(spark, data_dir, "invoices"), *DOCUMENT, "loaded_at", posted_on=drop_time("loaded_at"))
 
 
 def coded_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone of each layout 3 row as the text that the other layouts have."""
-    return project(read_table(spark, data_dir, "billing_v3"), "month", "point_id", "zone_id", zone="string(zone_id)")
+    coded = read_table(spark, data_dir, "billing_v3")
+    return project(coded, "month", "point_id", "zone_id", zone=id_as_text("zone_id"))
 
 
 def stamped_billing(spark: SparkSession, data_dir: str, run_time: datetime = billing.DEFAULT_RUN_TIME) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattsettle.functions.dates import now, wall_time
 from wattsettle.functions.text import fold
 from wattsettle.jobs.loading import BillingStore
-from wattsettle.operators.identifiers import highest_id, with_new_ids
+from wattsettle.operators.identifiers import highest_local_id, with_new_ids
 from wattsettle.operators.relational import extend, project, stack
 from wattsettle.quality.uploads import accepted_rows, with_failures
 from wattsettle.storage.scratch import Scratch
@@ -44,7 +44,7 @@ def merge_corrections(store: BillingStore, uploads: DataFrame) -> DataFrame:
             **{name: f"if(file_name IS NULL, {name}, new_{name})" for name in _QUANTITIES},
         )
         unknown = latest.join(stored.select(*_MERGE_KEY).distinct(), _MERGE_KEY, "left_anti")
-        in_use = highest_id(headers.select("header_id"), store.nodes.read().select("header_id"))
+        in_use = highest_local_id(headers.select("header_id"), store.nodes.read().select("header_id"))
         numbered = with_new_ids(unknown, "header_id", _MERGE_KEY, in_use)
         inserted = project(numbered, *columns, action="'inserted'", created_at=wall_time(now()))
         return store.headers.replace(stack([existing, inserted]))

@@ -46,8 +46,16 @@ def test_a_large_key_spans_files_that_sort_in_reading_order(spark, tmp_path, con
     numbered = read_export(spark, str(tmp_path), rows.schema, ["k"])
     assert rows_of(numbered, "id", "row_no") == [(number, number % 800 + 1) for number in range(900)]
 
-    export_sorted(rows.where("id = 5"), ["k"], ["id"], str(tmp_path))
-    assert rows_of(read_export(spark, str(tmp_path), rows.schema, ["k"])) == [(1, 1, 5)]
+
+def test_a_rerun_replaces_its_own_keys_and_keeps_the_others(spark, tmp_path):
+    rows, location = frame(spark, "k long, id long", [(1, 10), (1, 11), (2, 20), (3, 30)]), str(tmp_path)
+    assert read_export(spark, location, rows.schema, ["k"]).isEmpty()
+    export_sorted(rows, ["k"], ["id"], location)
+    rerun = export_sorted(rows.where("id = 11"), ["k"], ["id"], location, scope=frame(spark, "k long", [(1,), (3,)]))
+    assert rows_of(read_export(spark, location, rows.schema, ["k"])) == [(1, 1, 11), (2, 1, 20)]
+    (index,) = Path(rerun, "index").glob("*.csv")
+    folders = {row["k"]: tmp_path / row["folder"] for row in csv.DictReader(index.read_text().splitlines())}
+    assert list(folders) == ["1", "2"] and folders["1"] == Path(rerun, "k=1") and list(folders["2"].glob("*.csv"))
 
 
 def test_exact_copies_are_shared_out_among_files(spark, tmp_path, configure):
@@ -135,3 +143,10 @@ def test_bound_values_are_only_data(spark):
     src = sources(spark, invoices=[invoice(folio=1), invoice(folio=2, memo=attack)])
     assert rows_of(run_sql(src, "SELECT folio FROM {invoices} WHERE memo = :memo", {"memo": attack})) == [(2,)]
     assert rows_of(run_sql(src, "SELECT folio FROM {invoices} WHERE memo = ? AND folio > ?", [attack, 0])) == [(2,)]
+
+
+def test_only_table_names_in_braces_are_replaced(spark):
+    src = sources(spark, invoices=[invoice(folio=1), invoice(folio=22)])
+    text = "SELECT folio, '{invoices}}' FROM {invoices} WHERE string(folio) RLIKE '^[0-9]{1}$' /* {note} */"
+    assert rows_of(run_sql(src, text)) == [(1, "{invoices}}")]
+    assert rows_of(run_sql(src, "SELECT '{1}'")) == [("{1}",)]

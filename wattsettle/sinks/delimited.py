@@ -3,14 +3,15 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsettle.operators.joins import join_lookup
-from wattsettle.operators.relational import extend, project, summarize
+from wattsettle.operators.ordered import numbered_as_read
+from wattsettle.operators.relational import extend, project, stack
+from wattsettle.schemas import ID, TEXT, ddl, typed
 from wattsettle.storage.commits import CommitLog
-from wattsettle.storage.scratch import STORED_ROW, Scratch, materialize
+from wattsettle.storage.scratch import STORED_ROW, Scratch
 
 # Standard CSV that keeps outer spaces and line breaks. A null is an empty field and empty text is "".
 _FORMAT = {
@@ -23,39 +24,57 @@ _FORMAT = {
 
 # File names hold their task's number in five digits, so they sort in task order up to this many tasks.
 _MAX_FILES = 100_000
+_INDEX = "index"
 
 
-def export_sorted(rows: DataFrame, key: Sequence[str], order: Sequence[str], location: str) -> str:
-    """Write the rows, in ``order`` within each key's folder, and return the folder that holds those.
+def export_index(spark: SparkSession, location: str, key: Sequence[str]) -> DataFrame:
+    """Each exported key with the ``folder``, relative to the location, that holds its current files."""
+    schema = ddl({**typed(ID, *key), "folder": TEXT})
+    return spark.read.csv([f"{run}/{_INDEX}" for run in CommitLog(spark, location).folders()], schema, header=True)
+
+
+def export_sorted(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], location: str, scope: DataFrame | None = None
+) -> str:
+    """Write the rows, in ``order`` within a folder for each ``key`` of ids, and return the folder that holds those.
 
     Rows are split by ranges, so a large key spans several files whose names sort in reading order.
     They are stored first, which spares computing them a second time to find the ranges.
-    The export replaces the location's previous one at the moment it is complete.
+    At the moment it is complete, the export replaces the earlier files of its keys and of those in ``scope``, which
+    may have no rows now. Other keys keep theirs. The CSV file in its ``index`` folder lists all current folders.
     """
     spark, columns = rows.sparkSession, [*key, *order]
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     file_limit = [_MAX_FILES] if any(int(spark.conf.get(name, None) or 0) > _MAX_FILES for name in settings) else []
+
+    def write(run: str) -> None:
+        ranges = extend(stored, _copy=STORED_ROW).repartitionByRange(*file_limit, *columns, "_copy")
+        ranges.drop("_copy").sortWithinPartitions(*columns).write.partitionBy(*key).options(**_FORMAT).csv(run)
+        steps = [F.lit(run.removeprefix(f"{location}/")), *[F.concat(F.lit(f"{name}="), name) for name in key]]
+        fresh = extend(stored.select(*key).distinct(), folder=F.concat_ws("/", *steps))
+        replaced = fresh if scope is None else stack([fresh, scope])
+        others = export_index(spark, location, key).join(replaced, list(key), "left_anti")
+        stack([fresh, others]).repartition(1).sortWithinPartitions(*key).write.csv(f"{run}/{_INDEX}", header=True)
+
     with Scratch(spark) as scratch:
-        ranges = extend(scratch.keep(rows), _copy=STORED_ROW).repartitionByRange(*file_limit, *columns, "_copy")
-        writer = ranges.drop("_copy").sortWithinPartitions(*columns).write.partitionBy(*key).options(**_FORMAT)
-        return CommitLog(spark, location).commit(writer.csv, replaces_all=True)
+        stored = scratch.keep(rows)
+        return CommitLog(spark, location).commit(write, replaces_all=True)
 
 
 def read_export(
     spark: SparkSession, location: str, schema: StructType, key: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The location's current export, with each key's rows numbered from 1 in ``row_no`` as the files hold them.
+    """The current files of all keys, with each key's rows numbered from 1 in ``row_no`` as the files hold them."""
+    by_run: dict[str, list[str]] = {}
+    for (folder,) in export_index(spark, location, key).select("folder").collect():
+        by_run.setdefault(folder.rsplit("/", len(key))[0], []).append(f"{location}/{folder}")
+    columns = [name for name in columns or schema.names if name not in key]
 
-    The text is parsed once, noting each row's position. A small table of the files then turns positions
-    into row numbers, so the rows need no sort.
-    """
-    # Under the default marker for null, which is empty text, the reader would turn "" into null as well.
-    options = {**_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    texts = spark.read.schema(schema).options(**options).csv(CommitLog(spark, location).folders())
-    columns = columns or schema.names
-    rows = project(texts, *key, *columns, _file="_metadata.file_name", _position=F.monotonically_increasing_id())
-    rows = materialize(rows)
-    files = summarize(rows, *key, "_file", rows="count(*)", last_position="max(_position)")
-    last_row_no = F.sum("rows").over(Window.partitionBy(*key).orderBy("_file"))
-    shifts = materialize(project(files, *key, "_file", _shift=last_row_no - F.col("last_position")))
-    return project(join_lookup(rows, shifts, [*key, "_file"]), *key, "row_no", *columns, row_no="_position + _shift")
+    def read(folders: list[str], **base: str) -> DataFrame:
+        # Under the default marker for null, which is empty text, the reader would turn "" into null as well.
+        options = {**_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **base}
+        texts = spark.read.schema(schema).options(**options).csv(folders)
+        return project(texts, *key, *columns, _file="_metadata.file_name")
+
+    rows = stack([read(folders, basePath=f"{location}/{run}") for run, folders in by_run.items()] or [read([])])
+    return project(numbered_as_read(rows, key, "_file", "row_no"), *key, "row_no", *columns)

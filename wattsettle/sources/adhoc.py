@@ -1,11 +1,12 @@
 """A caller's own SQL over the source tables, with its values bound and never pasted into the text."""
 
+import re
 from collections.abc import Mapping, Sequence
-from string import Formatter
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from wattsettle.schemas import TABLES
 from wattsettle.sources.tables import Sources
 
 BILLING_BY_GENERATOR = """
@@ -17,8 +18,16 @@ WHERE lower(rtrim(price_version)) = lower(rtrim(:version)) AND contains(lower(ge
 GROUP BY month
 """
 
+# A quoted text, a word in braces, or a single brace.
+_BRACED = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|\{(\w+)\}|[{}]""", re.DOTALL)
+
 
 def run_sql(src: Sources, text: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-    """Run Spark SQL that names source tables as ``{invoices}`` and takes values as ``:name`` or ``?``."""
-    tables = {name: src.table(name) for _, name, _, _ in Formatter().parse(text) if name}
+    """Run Spark SQL that names source tables as ``{invoices}`` and takes values as ``:name`` or ``?``.
+
+    Any other brace, and any inside quotes, is just a character.
+    """
+    tables = {name: src.table(name) for name in _BRACED.findall(text) if name in TABLES}
+    if tables:
+        text = _BRACED.sub(lambda found: found[0] if found[1] in tables else re.sub("([{}])", r"\1\1", found[0]), text)
     return src.spark.sql(text, dict(values) if isinstance(values, Mapping) else list(values or ()), **tables)

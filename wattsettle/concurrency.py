@@ -23,3 +23,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
 def all_of(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The results of several different actions, run ``in_parallel``."""
     return in_parallel(spark, lambda action: action(), actions)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks to share out files. Their names are so small that adaptive execution would choose one."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -10,8 +10,9 @@ from wattsettle.schemas import TABLES
 from wattsettle.sources.tables import read_sources, read_table
 from wattsettle.storage.scratch import new_location
 
-# The standard checklist for a delivery of tables. Names are compared exactly, so FX is not fx.
-REQUIRED_COLUMNS = {
+# An example of a recipient's checklist, which two of the tables do not meet: names are compared exactly, so FX is
+# not fx, and invoices have no currency. The ``check`` command tests the declared columns instead.
+EXAMPLE_CHECKLIST = {
     "billing_headers": ("header_id", "month", "generator_text"),
     "billing_nodes": ("header_id", "energy_total"),
     "billing_v2": ("month", "price_version", "fx"),
@@ -46,9 +47,9 @@ def validate_uploads(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def check_source_tables(
-    spark: SparkSession, data_dir: str, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
+    spark: SparkSession, data_dir: str, required: Mapping[str, Sequence[str]] = EXAMPLE_CHECKLIST
 ) -> DataFrame:
-    """Whether each source table has rows and its required columns, and how many nulls those hold."""
+    """Whether each source table has rows and the columns of a checklist, and how many nulls those hold."""
     return tables.check_tables(tables.read_as_stored(spark, data_dir, required), required)
 
 

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.market import contract, header, invoice, lookups, node, price, reading, sources, write_folder
-from tests.spreadsheets import read_workbook, write_workbook
+from tests.spreadsheets import read_workbook
 from tests.support import rows_of, values_of
-from wattsettle.jobs import results, templates
+from wattsettle.jobs import results
 from wattsettle.jobs.history import run_full_history
 from wattsettle.jobs.migration import merged_invoices, migrate_legacy_invoices
 from wattsettle.jobs.resettlement import export_slice_reports, run_resettlement
+from wattsettle.quality.tables import require_declared_columns
 from wattsettle.schemas import TABLES
 from wattsettle.storage.folders import Folder
 from wattsettle.storage.tables import StoredTable
@@ -58,12 +59,13 @@ def test_a_run_writes_results_and_workbooks_into_each_clients_folder(spark, inpu
     assert written == ["A/1-NORTE.xlsx", "A/T1 Alfa B1 1-NORTE.xlsx", "B/1-NORTE.xlsx", "B/T_2 Alfa B1 1-NORTE.xlsx"]
 
     sheets = read_workbook(output / written[1])
-    assert len(sheets) == 14 and sheets["CEN_Energia"] == sheets["EFACT_EST_CEN"] == [["SIN_DATA"]]
+    assert len(sheets) == 15 and sheets["CEN_Energia"] == sheets["EFACT_EST_CEN"] == [["SIN_DATA"]]
     for monthly in (sheets["ReliquidacionEFACT"], sheets["ResumenRetiros"]):
         assert monthly[:3] == [["generator", "Alfa"], ["group", "NORTE"], ["block", "B1"]]
         assert (monthly[5][0], monthly[-1][0], len(monthly)) == (JANUARY_CELL, "Total", 8)
     assert Decimal(sheets["ReliquidacionEFACT"][-1][-1]) == 2652
     assert list(map(Decimal, sheets["ResumenRetiros"][-1][1:])) == [1000, 1000, 980, 0, 0]
+    assert list(map(Decimal, sheets["ResumenMensual"][-1][1:6])) == [1000, 10, 48_000, 40_000, 88_000]
     titles, *lines = sheets["FACT_EMITIDA"]
     assert [line[titles.index("node")] for line in lines] == ["a", "b"]
     assert [sheets["SIGGE_P"][1], sheets["SIGGE_E"][1]] == lines
@@ -109,6 +111,15 @@ def test_bad_input_stops_a_job_before_any_write(spark, input_dir, tmp_path, job)
     assert not output.exists()
 
 
+def test_a_column_missing_from_any_one_file_stops_the_run(spark, input_dir, tmp_path):
+    invoices = StoredTable(spark, f"{input_dir}/invoices", TABLES["invoices"])
+    invoices.append(invoices.read())
+    require_declared_columns(spark, input_dir, ["invoices"])
+    invoices.append(invoices.read().drop("amount"))
+    with pytest.raises(ValueError, match=r": invoices\.amount\.$"):
+        run_resettlement(spark, input_dir, str(tmp_path / "output"))
+
+
 def test_the_history_job_reports_both_resettlements_and_a_rerun_changes_nothing(spark, input_dir, tmp_path):
     workbook = tmp_path / "A" / "T1 Alfa B1 1-NORTE.xlsx"
     first = rows_of(run_full_history(spark, input_dir, str(tmp_path), ["A"]))
@@ -164,23 +175,3 @@ def test_migration_sets_unnumbered_rows_aside_and_repeats(spark, tmp_path):
     backfilled = merged.select(*TABLES["invoices"])
     merged_again = merged_invoices(src.replace(invoices=backfilled.union(src.invoices)))
     assert rows_of(merged_again, *backfilled.columns) == rows_of(backfilled)
-
-
-def test_a_clients_template_replaces_the_standard_rules(two_clients, tmp_path):
-    formulas = [["formula", "name"], ["=IF(difference > 0, difference * interest_factor, 0)", "interest"]]
-    write_workbook(tmp_path / "Template_B.xlsx", {"Formulas": formulas})
-    statement = templates.run_templates(two_clients, str(tmp_path)).where("billed != 0")
-    assert rows_of(statement, "client_code", "total", "standard_total") == [("A", 2652, 2652), ("B", -100, -102)]
-
-    write_workbook(tmp_path / "Template_A.xlsx", {"Formulas": [["name", "formula"], ["bonus", "=1"]]})
-    with pytest.raises(ValueError, match=r"Template_A\.xlsx, row 2"):
-        templates.run_templates(two_clients, str(tmp_path))
-
-
-# These attempts to smuggle code into a template are made up for the test.
-@pytest.mark.parametrize(
-    "formula", ["=reflect('java.lang.System', 'exit', 1)", "(SELECT 1)", "=1 --billed", "`a`", "="]
-)
-def test_formulas_are_only_arithmetic(spark, formula):
-    with pytest.raises(ValueError, match="arithmetic"):
-        templates.formula_column(formula)

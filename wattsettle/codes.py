@@ -16,6 +16,9 @@ POWER_CLASS = "Potencia"
 ENERGY_ARTICLE = "VENTA PPA ENERGIA"
 POWER_ARTICLE = "VENTA PPA POTENCIA"
 
+# Types of invoice documents.
+INVOICE, CREDIT_NOTE, DEBIT_NOTE = "FA", "NC", "ND"
+
 
 class Sheets:
     """Sheet names of the reports. A source of amounts is called by the name of its sheet."""
@@ -24,6 +27,7 @@ class Sheets:
     STATEMENT = "ReliquidacionEFACT"
     METERED_STATEMENT = "ReliquidacionCEN"
     WITHDRAWALS = "ResumenRetiros"
+    MONTHLY = "ResumenMensual"
     ISSUED = "FACT_EMITIDA"
     ISSUED_ENERGY = "SIGGE_E"
     ISSUED_POWER = "SIGGE_P"

@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsettle.codes import Sheets
 from wattsettle.concurrency import all_of
 from wattsettle.functions.dates import now, wall_time
-from wattsettle.jobs.reports import write_group_reports, write_slice_reports
+from wattsettle.jobs.reports import rate_sheet, write_group_reports, write_slice_reports
 from wattsettle.jobs.results import NOTHING, RESETTLEMENT_COLUMNS, RUN_COLUMNS, store_run
-from wattsettle.operators.alignment import sum_onto
+from wattsettle.jobs.templates import (
+    Templates,
+    read_templates,
+    report_failed_steps,
+    with_client_rates,
+    with_client_rules,
+)
 from wattsettle.operators.relational import extend, project
-from wattsettle.plans import billing, invoices, metering, settlement, withdrawals
+from wattsettle.plans import billing, invoices, metering, settlement
 from wattsettle.plans.interest import report_missing_terms, with_interest
-from wattsettle.plans.settlement import STATEMENT_COLUMNS, measures
-from wattsettle.plans.slices import SLICE_NAMES, describe_slices, window_months
+from wattsettle.plans.settlement import MONTHLY_COLUMNS, STATEMENT_COLUMNS, measures
+from wattsettle.plans.slices import SLICE_NAMES, describe_slices, slices, window_months
 from wattsettle.plans.withdrawals import WITHDRAWAL_COLUMNS
 from wattsettle.quality.tables import require_declared_columns
 from wattsettle.schemas import SHEET_ROWS, SLICE, SLICE_MONTH
@@ -34,7 +40,7 @@ INPUT_TABLES = (
 
 
 def _settle(
-    src: Sources, scratch: Scratch, run_time: datetime, with_metering: bool
+    src: Sources, scratch: Scratch, run_time: datetime, with_metering: bool, templates: Templates | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The monthly figures of every slice, and the tables of its workbook by sheet name.
 
@@ -47,38 +53,55 @@ def _settle(
             Sheets.DEFINITIVE_LV: partial(billing.definitive_withdrawals_lv, src),
         }
     )
-    sums = sum_onto(
+    sums = settlement.compare_lines(
         window_months(src),
-        measures(details[Sheets.ISSUED], billed=settlement.invoiced_amount(), invoiced_kwh="energy"),
-        measures(details[Sheets.DEFINITIVE], definitive=settlement.adjusted_amount(), definitive_hv_kwh="energy"),
+        details[Sheets.ISSUED],
+        details[Sheets.DEFINITIVE],
         measures(details[Sheets.DEFINITIVE_LV], definitive_lv_kwh="withdrawn_kwh"),
-        *(withdrawals.metered_energy(src) if with_metering else []),
+        *([metering.energy_at_both_voltages(src)] if with_metering else []),
     )
+    sums = extend(sums, invoiced_kwh="billed_kwh", definitive_hv_kwh="definitive_kwh")
     if not with_metering:
         sums = extend(sums, metered_hv_kwh=NOTHING, metered_lv_kwh=NOTHING)
-    monthly = scratch.keep(with_interest(settlement.with_difference(sums), src.month_terms))
+    if templates is None:
+        monthly, own_rates = scratch.keep(with_interest(sums, src.month_terms)), {}
+    else:
+        monthly = scratch.keep(with_client_rules(src, sums, templates))
+        own_rates = {Sheets.RATES: with_client_rates(src, rate_sheet(src), templates).drop("client_code")}
+        report_failed_steps(monthly)
     return monthly, {
         Sheets.STATEMENT: project(monthly, *SLICE, *STATEMENT_COLUMNS),
         Sheets.WITHDRAWALS: project(monthly, *SLICE_MONTH, *WITHDRAWAL_COLUMNS),
+        Sheets.MONTHLY: project(monthly, *SLICE_MONTH, *MONTHLY_COLUMNS),
+        **own_rates,
         **details,
     }
 
 
 def run_resettlement(
-    spark: SparkSession, input_dir: str, output_dir: str, clients: Sequence[str] | None = None, debug: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    clients: Sequence[str] | None = None,
+    debug: bool = False,
+    template_dir: str | None = None,
 ) -> DataFrame:
     """Resettle the given clients, or all, and return one stored row of results per slice.
 
     Each client's folder in ``output_dir`` gets a workbook per slice, a workbook per group and the two
-    result tables. The job reads no metering, so the metered figures are 0. An unknown client or a
-    missing column stops it before any write. With ``debug`` the result tables are left untouched.
+    result tables. The job reads no metering, so the metered figures are 0. A client with a template in
+    ``template_dir`` is settled by its own formulas and rates. An unknown client, a missing column or an
+    invalid formula stops the job before any write. With ``debug`` the result tables are left untouched.
     """
     require_declared_columns(spark, input_dir, INPUT_TABLES)
     src, run_time = read_sources(spark, input_dir).for_clients(clients).in_windows, now()
+    templates = read_templates(src, template_dir) if template_dir else None
+    if templates and templates.invalid:
+        raise ValueError(" ".join(templates.complaints()))
     log.info("Resettling %s from %s to %s into %s.", ", ".join(src.client_codes), *src.period, output_dir)
     report_missing_terms(src)
     with Scratch(spark) as scratch:
-        monthly, tables = _settle(src, scratch, run_time, with_metering=False)
+        monthly, tables = _settle(src, scratch, run_time, with_metering=False, templates=templates)
         sums = settlement.slice_totals(src, monthly, *WITHDRAWAL_COLUMNS, definitive_resettlement="total")
         stamped = extend(describe_slices(src, sums), metered_resettlement=NOTHING, created_at=wall_time(run_time))
         columns = (*SLICE, *SLICE_NAMES, *RESETTLEMENT_COLUMNS, *WITHDRAWAL_COLUMNS, *RUN_COLUMNS)
@@ -105,9 +128,12 @@ def export_group_reports(src: Sources, output_dir: str) -> DataFrame:
 
 
 def export_metered_detail(src: Sources, location: str) -> DataFrame:
-    """Deliver each slice's valued energy metering as sorted text files, and return the rows as read back."""
+    """Deliver each slice's valued energy metering as sorted text files, and return the rows as read back.
+
+    Slices that an earlier export wrote and that ``src`` does not cover keep their files, and are read back too.
+    """
     order = (*metering.REPORT_ORDER, "line_no", "allocated", "v_total", "r_total")
     detail = metering.metered_valued(src, metering.ENERGY)
-    folder = export_sorted(detail, SLICE, order, location)
+    folder = export_sorted(detail, SLICE, order, location, slices(src).select(*SLICE))
     log.info("The metering detail is in %s.", folder)
     return read_export(src.spark, location, detail.schema, SLICE, order)

@@ -55,32 +55,39 @@ def with_difference(monthly: DataFrame) -> DataFrame:
     return extend(monthly, difference=minus("definitive", "billed"))
 
 
-def monthly_resettlement(src: Sources) -> DataFrame:
-    """How much each slice was over- or under-billed in each month of its window."""
+def compare_lines(months: DataFrame, issued: DataFrame, published: DataFrame, *others: DataFrame) -> DataFrame:
+    """``MONTHLY_COLUMNS`` and ``difference`` of each of ``months``, and the sums of any ``others`` beside them."""
     billed = measures(
-        invoices.issued_invoices(src),
+        issued,
         billed_kwh="energy",
         billed_kw="power",
         billed_energy="energy_amount",
         billed_power="power_amount",
     )
     definitive = measures(
-        billing.definitive_billing(src),
+        published,
         definitive_kwh="energy",
         definitive_kw="power",
         definitive_energy="energy_total_adj",
         definitive_power="power_total_adj",
     )
+    sums = sum_onto(months, billed, definitive, *others)
     sides = project(
-        sum_onto(window_months(src), billed, definitive),
+        sums,
         *SLICE_MONTH,
         *MONTHLY_COLUMNS,
+        *sums.columns,
         billed=f"CAST(billed_energy + billed_power AS {TOTAL})",
         definitive=f"CAST(definitive_energy + definitive_power AS {TOTAL})",
     )
     return with_difference(sides)
 
 
+def monthly_resettlement(src: Sources) -> DataFrame:
+    """How much each slice was over- or under-billed in each month of its window."""
+    return compare_lines(window_months(src), invoices.issued_invoices(src), billing.definitive_billing(src))
+
+
 def monthly_differences(src: Sources) -> DataFrame:
     """Only ``billed``, ``definitive`` and ``difference`` of ``monthly_resettlement``, which takes fewer sums."""
     billed = measures(invoices.issued_invoices(src), billed=invoiced_amount())

@@ -119,7 +119,17 @@ def test_an_older_reading_that_arrives_later_overwrites_nothing(spark, tmp_path)
     for number, rows in enumerate(batches):
         pq.write_table(table(spark, "metered", rows).toArrow(), tmp_path / "in" / f"{number}.parquet")
         arriving = sources(spark).replace(metered=read_arrivals(spark, str(tmp_path / "in"), "metered"))
-        metering.start_latest_readings(arriving, str(tmp_path)).awaitTermination()
-    current = rows_of(metering.latest_readings(spark, str(tmp_path)).read(), "shift", "line_no", "reading", "corrected")
+        metering.start_latest_readings(arriving, str(tmp_path), state_partitions=3).awaitTermination()
+    current = rows_of(metering.LatestReadings(spark, str(tmp_path)).read(), "shift", "line_no", "reading", "corrected")
     assert current == [("A", 5, -10, True), ("B", -3, -200, False), ("C", 1, -2, True)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
+
+
+def test_folding_changes_rewrites_only_their_months(spark, tmp_path):
+    readings = metering.LatestReadings(spark, str(tmp_path), fold_after=1)
+    for line_no, month in enumerate(["2023-01-01", *["2023-02-01"] * 4]):
+        changed = table(spark, "metered", [reading(month=month, line_no=line_no)])
+        readings.upsert(project(changed, *readings.columns, corrected="false"))
+    assert rows_of(readings.read(), "line_no") == [(0,), (4,)]
+    assert [len(list(month.glob("data/*"))) for month in sorted(tmp_path.glob("months/*"))] == [1, 2]

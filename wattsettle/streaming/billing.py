@@ -67,7 +67,9 @@ def paired_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(ddl(_PAIRED_LINE)).parquet(f"{location}/lines")
 
 
-def start_line_pairing(src: Sources, location: str, interval: str | None = None, salts: int = 4) -> StreamingQuery:
+def start_line_pairing(
+    src: Sources, location: str, interval: str | None = None, state_partitions: int | None = None, salts: int = 4
+) -> StreamingQuery:
     """Append each node line with its header and adjusted totals, as soon as both have arrived.
 
     Either may wait for the other for any length of time. Streams have no adaptive skew handling, so each
@@ -85,4 +87,4 @@ def start_line_pairing(src: Sources, location: str, interval: str | None = None,
     output = Folder(src.spark, f"{location}/lines")
     output.create()
     writer = project(paired, *_PAIRED_LINE, **adjusted_totals()).writeStream.format("parquet")
-    return start(src.spark, writer.option("path", output.location), location, interval)
+    return start(src.spark, writer.option("path", output.location), location, interval, state_partitions)

@@ -4,6 +4,8 @@ Both jobs run the batch plans on streams. The ``distinct`` in those plans become
 line counts once even if it comes in a much later batch.
 """
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +13,13 @@ from wattsettle.functions.decimals import total, totals
 from wattsettle.operators.alignment import sum_onto
 from wattsettle.operators.relational import stack, summarize
 from wattsettle.plans import settlement
-from wattsettle.plans.billing import OLDER_LAYOUTS, billing_lines
+from wattsettle.plans.billing import OLDER_LAYOUTS, billing_lines, matched_entries
 from wattsettle.plans.invoices import issued_invoices
 from wattsettle.plans.settlement import adjusted_amount, invoiced_amount, measures
 from wattsettle.plans.slices import window_months
 from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TIME, TOTAL, typed
 from wattsettle.sources.tables import Sources
+from wattsettle.storage.scratch import materialize
 from wattsettle.storage.tables import KeyedTable, StoredTable
 from wattsettle.streaming.runner import batch_write_id, start
 
@@ -31,7 +34,9 @@ def billed_totals(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/totals", _MONTH_KEY | figures, SLICE_MONTH)
 
 
-def start_billed_totals(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
+def start_billed_totals(
+    src: Sources, location: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the issued lines, quantities and amount of each slice and month current from a stream of invoices."""
     running = summarize(
         issued_invoices(src),
@@ -47,7 +52,8 @@ def start_billed_totals(src: Sources, location: str, interval: str | None = None
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed)
 
-    return start(src.spark, running.writeStream.outputMode("update").foreachBatch(store), location, interval)
+    writer = running.writeStream.outputMode("update").foreachBatch(store)
+    return start(src.spark, writer, location, interval, state_partitions)
 
 
 def resettlement_results(spark: SparkSession, location: str) -> KeyedTable:
@@ -55,10 +61,13 @@ def resettlement_results(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/results", typed(ID, *SLICE) | typed(TOTAL, *_RESULT_AMOUNTS), SLICE)
 
 
-def start_resettlement(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
+def start_resettlement(
+    src: Sources, location: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep every slice's resettlement current from streams of invoices and of layout 3 billing.
 
     The older layouts no longer change and are summed once, which also gives every slice its first row.
+    The layout 3 dictionary is matched to the contracts once at each start, not for every batch.
     The streams keep running sums per month. After each batch the slices it touched are settled again
     from those sums, so interest is always rounded on a month's full difference.
     """
@@ -77,9 +86,11 @@ def start_resettlement(src: Sources, location: str, interval: str | None = None)
         results.upsert(settled(src.for_slices(touched)), batch_write_id(batch_id))
 
     results.replace(settled(src), _OPENING)
+    prepared = dataclasses.replace(src, stored_entries=materialize(matched_entries(src)))
     amounts = [
         measures(issued_invoices(src), billed=invoiced_amount()),
-        measures(billing_lines(src, [3]), definitive=adjusted_amount()),
+        measures(billing_lines(prepared, [3]), definitive=adjusted_amount()),
     ]
     running = summarize(stack(amounts), *SLICE_MONTH, **totals("billed", "definitive"))
-    return start(spark, running.writeStream.outputMode("update").foreachBatch(store), location, interval)
+    writer = running.writeStream.outputMode("update").foreachBatch(store)
+    return start(spark, writer, location, interval, state_partitions)

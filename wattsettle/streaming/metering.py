@@ -1,14 +1,20 @@
 """Running valuations and current readings, kept up as the grid operator's metering arrives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattsettle.concurrency import in_parallel
 from wattsettle.functions.decimals import totals
+from wattsettle.operators.joins import replace_by_key
 from wattsettle.operators.relational import project, stack, summarize, where_known
 from wattsettle.plans.metering import ENERGY, POWER, READING, measured, metered_values
 from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TABLES, TEXT, TOTAL, typed
 from wattsettle.sources.tables import Sources
+from wattsettle.storage.folders import Folder
+from wattsettle.storage.scratch import Scratch
 from wattsettle.storage.tables import KeyedTable, StoredTable
 from wattsettle.streaming.runner import batch_write_id, start
 
@@ -42,13 +48,45 @@ def start_valuation(src: Sources, location: str, interval: str | None = None) ->
     return start(src.spark, readings.writeStream.foreachBatch(add), location, interval)
 
 
-def latest_readings(spark: SparkSession, location: str) -> KeyedTable:
-    """The table that ``start_latest_readings`` keeps."""
-    columns = {name: TABLES["metered"][name] for name in (*READING, "line_no", "reading")} | {"corrected": "boolean"}
-    return KeyedTable(spark, f"{location}/readings", columns, READING)
+class LatestReadings:
+    """The table that ``start_latest_readings`` keeps: a settled table per month, under the recent changes.
+
+    After ``fold_after`` batches the changes are folded into the months that they touch; all others stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fold_after: int = 16):
+        self.columns = {name: TABLES["metered"][name] for name in (*READING, "line_no", "reading")}
+        self.columns["corrected"] = "boolean"
+        self._spark, self._months, self._fold_after = spark, f"{location}/months", fold_after
+        self._recent = KeyedTable(spark, f"{location}/readings", self.columns, READING)
+
+    def _settled(self, month: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._months}/{month}", self.columns)
+
+    def read(self) -> DataFrame:
+        """The current reading of every meter, month and shift."""
+        settled = [self._settled(month).read() for month in Folder(self._spark, self._months).names()]
+        return replace_by_key(stack(settled), self._recent.read(), READING) if settled else self._recent.read()
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Store changed readings. Folding is repeatable, so a stop at any point loses nothing."""
+        self._recent.append(changed)
+        if len(self._recent.log.folders()) <= self._fold_after:
+            return
+        with Scratch(self._spark) as scratch:
+            recent = scratch.keep(self._recent.read())
+
+            def fold(month: date) -> None:
+                table = self._settled(month.isoformat())
+                table.replace(replace_by_key(table.read(), recent.where(F.col("month") == month), READING))
+
+            in_parallel(self._spark, fold, [month for (month,) in recent.select("month").distinct().collect()])
+            self._recent.replace(recent.limit(0))
 
 
-def start_latest_readings(src: Sources, location: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_readings(
+    src: Sources, location: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the reading with the highest ``line_no`` of each meter, month and shift, and whether it was corrected.
 
     The state is made of minima and maxima, so the order in which rows arrive makes no difference.
@@ -59,10 +97,11 @@ def start_latest_readings(src: Sources, location: str, interval: str | None = No
         latest="max(struct(line_no, -reading AS withdrawn))",
         corrected="min(reading) != max(reading)",
     )
-    table = latest_readings(src.spark, location)
+    table = LatestReadings(src.spark, location)
     current = project(state, *table.columns, line_no="latest.line_no", reading="-latest.withdrawn")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed)
 
-    return start(src.spark, current.writeStream.outputMode("update").foreachBatch(store), location, interval)
+    writer = current.writeStream.outputMode("update").foreachBatch(store)
+    return start(src.spark, writer, location, interval, state_partitions)

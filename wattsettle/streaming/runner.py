@@ -21,21 +21,35 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
-    """Start a job that looks for new rows at each ``interval``; without one it ends once it has caught up."""
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    location: str,
+    interval: str | None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a job that looks for new rows at each ``interval``; without one it ends once it has caught up.
+
+    The first start fixes the number of ``state_partitions`` for good, so choose it for the state of years to come.
+    The default is the session's number of shuffle partitions.
+    """
     writer = writer.option("checkpointLocation", f"{location}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # Adaptive execution does not merge partitions of state, so there is one per core unless the session has chosen.
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
     # A query copies the session's settings as it starts, so they can be put back at once.
     try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def batch_write_id(batch_id: int) -> str:

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsettle.catalog import QUERIES
 from wattsettle.jobs import history, loading, resettlement, results, templates
 from wattsettle.jobs.corrections import merge_corrections
-from wattsettle.jobs.extraction import extract_sources
+from wattsettle.jobs.database_loading import load_into_database
+from wattsettle.jobs.extraction import SPLIT_COLUMNS, extract_client_tables, extract_sources, read_mapping
+from wattsettle.jobs.tag_repair import tag_map_repair
+from wattsettle.quality.tables import check_tables, read_as_stored
+from wattsettle.schemas import TABLES
 from wattsettle.session import build_session
 from wattsettle.sources.database import Database
 from wattsettle.sources.tables import read_sources, read_table
@@ -32,6 +36,7 @@ STREAMS = {
     "upload-gate": (billing.start_upload_gate, ["billing_uploads"]),
     "billing-lines": (billing.start_line_pairing, ["billing_headers", "billing_nodes"]),
 }
+_STATELESS = ("valuation", "upload-gate")
 
 _ARGUMENTS = {
     "input": {"help": "folder of source tables"},
@@ -42,6 +47,10 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "arrivals": {"help": "folder with a subfolder of arriving Parquet files for each streamed table"},
     "table": {"help": "name of the database table"},
+    "mapping": {"help": "JSON file that lists each client's database tables and their column names"},
+    "--table": {"action": "append", "dest": "tables", "choices": SPLIT_COLUMNS, "help": "only this one; repeatable"},
+    "--templates": {"metavar": "FOLDER", "help": "settle by the formulas and rates in the clients' templates"},
+    "--state-partitions": {"type": int, "help": "of a stream with state; fixed for good at its first start"},
     "--client": {"action": "append", "dest": "clients", "metavar": "CODE", "help": "only this client; can be repeated"},
     "--debug": {"action": "store_true", "help": "leave the stored tables untouched"},
     "--publish": {"action": "store_true", "help": "also replace the results in the database in WATTSETTLE_JDBC_URL"},
@@ -64,7 +73,9 @@ def _database() -> Database:
 def _resettle(spark: SparkSession, options: Options) -> DataFrame:
     """Resettle the clients over their windows, store the results and write the workbooks."""
     database = _database() if options.publish and not options.debug else None
-    stored = resettlement.run_resettlement(spark, options.input, options.output, options.clients, options.debug)
+    stored = resettlement.run_resettlement(
+        spark, options.input, options.output, options.clients, options.debug, options.templates
+    )
     if database:
         results.publish_run(stored, database)
     return stored
@@ -98,7 +109,29 @@ def _templates(spark: SparkSession, options: Options) -> DataFrame:
 
 def _extract(spark: SparkSession, options: Options) -> None:
     """Copy the source tables from the database in WATTSETTLE_JDBC_URL into a folder."""
-    extract_sources(spark, _database(), options.output, period=options.window)
+    extract_sources(spark, _database(), options.output, options.tables or SPLIT_COLUMNS, options.window)
+
+
+def _extract_clients(spark: SparkSession, options: Options) -> None:
+    """Gather the clients' own tables from the database in WATTSETTLE_JDBC_URL into the stacked source tables."""
+    mapping = read_mapping(options.mapping)
+    extract_client_tables(spark, _database(), options.output, mapping, options.clients, options.window)
+
+
+def _check(spark: SparkSession, options: Options) -> DataFrame:
+    """Check that every source table has rows and its declared columns, and count their nulls."""
+    declared = {name: list(columns) for name, columns in TABLES.items()}
+    return check_tables(read_as_stored(spark, options.input, TABLES), declared).orderBy("table_passed", "present")
+
+
+def _load_database(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the uploads of the input folder into the billing tables of the database in WATTSETTLE_JDBC_URL."""
+    return load_into_database(_database(), read_table(spark, options.input, "billing_uploads"), options.debug)
+
+
+def _repair_tags(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the lookups with the suggested tags added, and show what each slice recovers."""
+    return tag_map_repair(read_sources(spark, options.input), options.output)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -122,7 +155,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job until it has caught up, or for good with --interval."""
     start, tables = STREAMS[options.stream]
     arriving = {table: read_arrivals(spark, f"{options.arrivals}/{table}", table) for table in tables}
-    start(read_sources(spark, options.input).replace(**arriving), options.output, options.interval).awaitTermination()
+    state = {} if options.stream in _STATELESS else {"state_partitions": options.state_partitions}
+    src = read_sources(spark, options.input).replace(**arriving)
+    start(src, options.output, options.interval, **state).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
@@ -131,16 +166,20 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "extract": (_extract, ["output", "--window"]),
-    "resettle": (_resettle, ["input", "output", "--client", "--debug", "--publish"]),
+    "extract": (_extract, ["output", "--table", "--window"]),
+    "extract-clients": (_extract_clients, ["mapping", "output", "--client", "--window"]),
+    "check": (_check, ["input", "--save"]),
+    "resettle": (_resettle, ["input", "output", "--client", "--debug", "--publish", "--templates"]),
     "history": (_history, ["input", "output", "--client", "--publish"]),
     "refresh": (_refresh, ["input", "output", "--client", "--since", "--run-no"]),
     "withdrawals": (_withdrawals, ["input", "output", "--client", "--window"]),
     "templates": (_templates, ["input", "folder", "--client", "--save"]),
     "publish": (_publish, ["input", "table", "--client"]),
     "load": (_load, ["folder", "store", "--debug", "--save"]),
+    "load-database": (_load_database, ["input", "--debug", "--save"]),
+    "repair-tags": (_repair_tags, ["input", "output", "--save"]),
     "correct": (_correct, ["input", "store"]),
-    "stream": (_stream, ["stream", "input", "arrivals", "output", "--interval"]),
+    "stream": (_stream, ["stream", "input", "arrivals", "output", "--interval", "--state-partitions"]),
     "query": (_query, ["query", "input", "--save"]),
 }
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsettle.jobs import history, migration, resettlement, results
+from wattsettle.jobs import history, migration, resettlement, results, tag_repair
 from wattsettle.operators.relational import project
 from wattsettle.plans.invoices import INVOICE_LINE
 from wattsettle.sources.tables import read_sources
@@ -65,3 +65,8 @@ def legacy_invoice_migration(spark: SparkSession, data_dir: str, output_dir: str
     src = read_sources(spark, data_dir)
     merged = migration.migrate_legacy_invoices(src, output_dir or new_location(spark, "migration"))
     return project(merged, *INVOICE_LINE, "origin", "in_both", "month", "group_id", "loaded_at", "amount")
+
+
+def tag_map_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enter the suggested tags into a copy of the lookups, and show what each slice recovers by them."""
+    return tag_repair.tag_map_repair(read_sources(spark, data_dir), output_dir or new_location(spark, "tag-repair"))

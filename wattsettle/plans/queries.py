@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsettle.codes import ENERGY_CLASS, POWER_CLASS
-from wattsettle.plans import billing, interest, invoices, metering, settlement, slices, summary, withdrawals
+from wattsettle.plans import billing, interest, invoices, metering, notes, settlement, slices, summary, withdrawals
 from wattsettle.sources.tables import read_sources
 
 
@@ -137,3 +137,8 @@ def withdrawal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month by contract matrix of totals for each client and distributor group."""
     return summary.group_summary(read_sources(spark, data_dir))
+
+
+def resettlement_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's resettlement as debit and credit notes against the invoices that it corrects."""
+    return notes.resettlement_notes(read_sources(spark, data_dir))

@@ -14,7 +14,7 @@ from wattsettle.llm.expressions import NOT_BLANK
 from wattsettle.llm.language_id import identify_languages, train_language_model
 from wattsettle.llm.line_dedup import remove_repeated_lines
 from wattsettle.llm.near_duplicates import find_near_duplicates
-from wattsettle.llm.queries import standard_tokenizer
+from wattsettle.llm.piece_model import standard_tokenizer
 from wattsettle.llm.tokenization import encode_texts
 from wattsettle.storage.scratch import Scratch, materialize
 

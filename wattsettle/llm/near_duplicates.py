@@ -108,7 +108,8 @@ def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFra
         F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outer"),
     )
     block = "if(component = largest, -1 - pmod(xxhash64(doc_id), `inner`), pmod(xxhash64(doc_id), `outer`))"
-    dealt = join_lookup(members, scratch.keep(layouts.where("`outer` > 0")), "bucket").withColumn("block", F.expr(block))
+    dealt = join_lookup(members, scratch.keep(layouts.where("`outer` > 0")), "bucket")
+    dealt = dealt.withColumn("block", F.expr(block))
     met = dealt.withColumn("other", F.expr("explode(sequence(if(block < 0, 0L, -`inner`), `outer` - 1))"))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     return met.select(tile, "doc_id", "component", "n_shingles", (F.col("block") >= F.col("other")).alias("probes"))

@@ -24,8 +24,8 @@ def _features() -> list[tuple[Column, float]]:
         (F.log1p("n_distinct_words") / F.log1p("n_words"), 0.02),
         (angle("n_symbols", "word_chars"), 0.03),
         (angle("n_capitals", "word_chars"), 0.05),
-        (angle("n_dup_lines", "n_lines"), 0.15),
-        (angle("n_repeat_words", "n_words"), 0.15),
+        (angle("n_dup_lines", "n_lines"), 0.2),
+        (angle("n_repeat_words", "n_words"), 0.2),
     ]
 
 

@@ -1,8 +1,5 @@
 """The corpus operators at their production settings, as functions of a session and a folder of tables."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from wattsettle.llm.decontamination import find_contamination
 from wattsettle.llm.language_id import identify_languages, page_evidence, train_language_model
 from wattsettle.llm.line_dedup import remove_repeated_lines
 from wattsettle.llm.near_duplicates import find_near_duplicates
-from wattsettle.llm.piece_model import PieceModel, read_piece_model
+from wattsettle.llm.piece_model import standard_tokenizer
 from wattsettle.llm.pii import find_personal_data, train_span_classifier
 from wattsettle.llm.quality_classifier import fit_rule_ensemble
 from wattsettle.llm.quality_rules import judge_quality
@@ -28,19 +25,11 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
-TOKENIZER_FILE = "piece_bpe_32k.model"
-
-
-def standard_tokenizer(folder: str | None = None) -> PieceModel:
-    """The corpus's SentencePiece model, from the folder or else the one that ``TOKENIZER_DIR`` names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    return read_piece_model(Path(folder, TOKENIZER_FILE))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def _predictions(scored: DataFrame, threshold: float, explanation: Column) -> DataFrame:

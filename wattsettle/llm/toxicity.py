@@ -51,7 +51,8 @@ def _count_examples_by_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 def telling_terms(examples: DataFrame, min_g: float, min_odds_ratio: float) -> list[str]:
     """The terms that are more common in toxic examples both clearly, by a G-test, and by a wide margin."""
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-    counts = with_valid_text(examples, "label").mapInArrow(_count_examples_by_term, "term string, toxic long, clean long")
+    texts = with_valid_text(examples, "label")
+    counts = texts.mapInArrow(_count_examples_by_term, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     def spread(*cells: Column) -> Column:
@@ -66,7 +67,7 @@ def telling_terms(examples: DataFrame, min_g: float, min_odds_ratio: float) -> l
 
 
 def term_counts(docs: DataFrame, vocabulary: list[str], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Each text's sorted ``terms``, as places in the vocabulary, and their ``counts``. All others are the next place."""
+    """Each text's sorted ``terms``, as places in the vocabulary or the one after it, and their ``counts``."""
     known, size = pa.array(vocabulary, pa.string()), len(vocabulary) + 1
 
     def count(texts: pa.Array) -> list:

@@ -20,7 +20,7 @@ _LISTS = ("site", "allow", "block")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A few hand-kept rules, each a verdict, a host and the start of a path, as the table that ``filter_urls`` takes."""
+    """Hand-kept rules, each a verdict, a host and the start of a path, as the table that ``filter_urls`` takes."""
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit([*map(list, rules)]).cast("array<array<string>>")))
     return listed.selectExpr("col[0] AS verdict", "col[1] AS host", "col[2] AS path")
 

@@ -50,6 +50,7 @@ def borderline_texts() -> list[str]:
             texts.append(words)
     texts += [prose(9, 400)[start : start + 100] for start in range(0, 300, 12)]
     texts += [prose(10, 80) + prose(20 + number, 20) for number in range(30)]
+    texts += [prose(11, 80) + prose(60 + number, number) for number in range(12, 32)]
     chance.shuffle(texts)
     return [" ".join(words) for words in texts]
 
@@ -68,6 +69,12 @@ def test_small_tiles_find_every_link_of_one_large_bucket(spark):
         assert rows_of(components(links)) == [(row[0], row[2]) for row in classes(dict(enumerate(texts))) if not row[3]]
 
 
+def test_pages_of_one_template_are_not_tiled_against_each_other(spark):
+    members = project(spark.range(5000), bucket="0", doc_id="id", component="id", n_shingles="100", is_loose="true")
+    with Scratch(spark) as scratch:
+        assert near_duplicates._tiles(members, 1000, scratch).count() < 6000
+
+
 def test_the_exact_threshold_and_odd_rows(spark):
     words, long = prose(1, 104), prose(2, 80_000)
     texts = [" ".join(part) for part in (words, words[:79], words[26:], long, long[5:])]

@@ -8,7 +8,8 @@ The pairs of a bucket are never listed. Instead:
 3. In the other buckets a link between two components may still be missing. It needs most of a document's
    shingles to occur in another component, which rules out documents that only have a passage in common.
 4. What is left is compared exactly, in tiles of bounded size that emit only links which join components.
-   Members of a bucket's largest component are not compared with one another.
+   Members of a bucket's largest component never meet one another, and neither do documents that share too
+   little to link with one of their own size, such as the many pages made from one long template.
 
 The classes are therefore those that verifying every pair of every bucket would give.
 """
@@ -26,7 +27,7 @@ from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
 
 # The expected number of shingles on each side of a tile.
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 60_000
 
 # Signatures take a byte per shingle and slot while they are computed, so their batches are small.
 _SKETCH_BYTES = 1 << 20
@@ -87,30 +88,48 @@ def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The documents with enough shingles in other components to reach the threshold, and those ``shingles``."""
+    """The documents with enough shingles in other components to reach the threshold, and those ``shingles``.
+
+    A document ``is_loose`` if they would not do for a partner of its own size. The smaller document of a link
+    is never loose, so no two loose ones are linked.
+    """
     owners = scratch.keep(members.select("doc_id", "component", "n_shingles").distinct())
     entries = join_lookup(sets, owners, "doc_id").select(*owners.columns, F.explode("shingles").alias("shingle"))
     spread = entries.groupBy("shingle").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
     shared = join_lookup(entries, scratch.keep(spread.select("shingle")), "shingle", "left_semi")
     gathered = shared.groupBy("doc_id", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
-    return scratch.keep(gathered.where(f"100L * size(shingles) >= {percent} * n_shingles").drop("n_shingles"))
+    enough = gathered.where(f"100L * size(shingles) >= {percent} * n_shingles")
+    is_loose = f"{100 + percent}L * size(shingles) < {2 * percent} * n_shingles AS is_loose"
+    return scratch.keep(enough.selectExpr("doc_id", "shingles", is_loose))
 
 
 def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
     """Deal the members of each mixed bucket into blocks, and send each block to the tiles that it is a side of.
 
-    Blocks of the largest component have negative numbers and meet only the blocks of the other members.
+    The blocks are numbered in three runs: the ``settled`` ones of the largest component, the ``open`` ones, and those
+    of ``loose`` members. Open blocks meet all blocks; the other two kinds meet all but their own kind.
     """
-    loads = members.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("load"))
-    layouts = loads.groupBy("bucket").agg(
-        F.max_by("component", F.struct("load", "component")).alias("largest"),
-        F.ceil(F.max("load") / block_shingles).alias("inner"),
-        F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outer"),
+    loads = members.groupBy("bucket", "component").agg(
+        F.expr("sum(n_shingles) AS load"), F.expr("sum(if(is_loose, n_shingles, 0)) AS loose")
+    )
+    totals = loads.groupBy("bucket").agg(
+        F.expr("max(struct(load, loose, component)) AS largest"),
+        F.expr("sum(load - loose) AS open"),
+        F.expr("sum(loose) AS loose"),
+    )
+    layouts = totals.where("open + loose > largest.load").selectExpr(
+        "bucket",
+        "largest.component AS largest",
+        f"ceil(largest.load / {block_shingles}) AS settled",
+        f"ceil((open - largest.load + largest.loose) / {block_shingles}) AS open",
+        f"ceil((loose - largest.loose) / {block_shingles}) AS loose",
     )
-    block = "if(component = largest, -1 - pmod(xxhash64(doc_id), `inner`), pmod(xxhash64(doc_id), `outer`))"
-    dealt = join_lookup(members, scratch.keep(layouts.where("`outer` > 0")), "bucket")
-    dealt = dealt.withColumn("block", F.expr(block))
-    met = dealt.withColumn("other", F.expr("explode(sequence(if(block < 0, 0L, -`inner`), `outer` - 1))"))
+    block = """CASE WHEN component = largest THEN pmod(xxhash64(doc_id), settled)
+        WHEN is_loose THEN settled + open + pmod(xxhash64(doc_id), loose)
+        ELSE settled + pmod(xxhash64(doc_id), open) END"""
+    others = "sequence(if(block < settled, settled, 0), settled + open + if(block < settled + open, loose, 0) - 1)"
+    dealt = join_lookup(members, scratch.keep(layouts), "bucket").withColumn("block", F.expr(block))
+    met = dealt.withColumn("other", F.explode(F.expr(others)))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     return met.select(tile, "doc_id", "component", "n_shingles", (F.col("block") >= F.col("other")).alias("probes"))
 
@@ -144,8 +163,8 @@ def _remaining_links(
     """Links between the components of bucket members, other than through the bucket's head."""
     unsettled = _in_mixed_buckets(members.where("doc_id != head"), scratch)
     linkable = _linkable(unsettled, sets, percent, scratch)
-    suspects = join_lookup(unsettled, linkable.select("doc_id"), "doc_id", "left_semi")
-    tiles = _tiles(suspects, block_shingles, scratch).join(linkable, "doc_id")
+    suspects = join_lookup(unsettled, linkable.drop("shingles"), "doc_id")
+    tiles = _tiles(suspects, block_shingles, scratch).join(linkable.drop("is_loose"), "doc_id")
     return scratch.keep(tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, percent), LINKS))
 
 

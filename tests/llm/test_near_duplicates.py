@@ -94,11 +94,12 @@ def test_the_query(spark, sample_dir):
     assert rows_of(near_duplicate_classes(spark, sample_dir)) == classes(texts)
 
 
-def test_stopping_early_changes_no_signature():
+def test_stopping_early_and_signing_in_parts_change_no_signature(monkeypatch):
     """An element alone runs through all ranks, and a set's signature is the minimum over its elements."""
     elements = mix(np.arange(1, 301, dtype=np.uint64))
     alone = signatures(np.arange(301), elements, 64)
     assert (np.sort(alone >> np.uint64(32)) == np.arange(64)).all()
+    monkeypatch.setattr("wattsettle.llm.superminhash._ELEMENTS_AT_ONCE", 200)
     together = signatures(np.array([0, 3, 3, 300]), elements, 64)
     assert (together[0] == alone[:3].min(axis=0)).all() and (together[2] == alone[3:].min(axis=0)).all()
 

@@ -48,6 +48,12 @@ def test_pieces_run_together_get_the_librarys_ids(codec, library, model):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_words_without_a_break_get_the_librarys_ids(codec, library):
+    chance = random.Random(14)
+    texts = ["".join(chance.choices(letters, k=3000)) for letters in ("ACGT", "aeinrst", " ", "=-")]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_any_pieces_decode_as_in_the_library(codec, library):
     chance = random.Random(12)
     lists = [chance.choices([0, 1, 2, 13, 35, *range(259, 300), 31_999], k=chance.randrange(6)) for _ in range(500)]
@@ -73,6 +79,7 @@ def test_a_unigram_model_gets_the_path_of_highest_score(tmp_path):
     pieces = ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "cab", "cd"]
     path = write_unigram_model(tmp_path / "unigram.model", {piece: -chance.uniform(1, 6) for piece in pieces})
     texts = ["".join(chance.choices("aabbccd x", k=chance.randrange(25))) for _ in range(500)]
+    texts.append("".join(chance.choices(["abc", "abcabc"], k=400)) + "d")
     encoded = PieceCodec(read_piece_model(path)).encode(pa.array(texts))
     assert encoded.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
 
@@ -83,7 +90,7 @@ def test_a_model_that_alters_texts_is_refused(tmp_path):
 
 
 def test_odd_rows_make_the_round_trip(spark, model, library):
-    texts = ["twice", "twice", None, "", "  a\x00\n𠜎 ", "word " * 300_000, "ab" * 1000, "a▁b"]
+    texts = ["twice", "twice", None, "", "  a\x00\n𠜎 ", "word " * 300_000, "a" * 300_000, "a▁b"]
     encoded = encode_texts(documents(spark, texts, [None, None, *range(6)]), model, verify=True)
     ids = [tuple(library.encode(text or "")) for text in texts]
     assert [row[1:] for row in rows_of(encoded)] == [(own, len(own), own != ids[-1]) for own in ids]

@@ -29,8 +29,6 @@ from wattsettle.storage.scratch import Scratch, materialize
 # The expected number of shingles on each side of a tile.
 BLOCK_SHINGLES = 60_000
 
-# Signatures take a byte per shingle and slot while they are computed, so their batches are small.
-_SKETCH_BYTES = 1 << 20
 _FINGERPRINT = ["set_a", "set_b"]
 
 
@@ -42,7 +40,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, band_rows: int) -> DataFr
         return [np.diff(offsets), *[part.view(np.int64) for part in set_fingerprints(offsets, shingles)], buckets]
 
     columns = "n_shingles bigint, set_a bigint, set_b bigint, buckets array<bigint>"
-    return map_texts(docs, sketch, columns, max_bytes=_SKETCH_BYTES)
+    return map_texts(docs, sketch, columns)
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:

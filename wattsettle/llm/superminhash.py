@@ -11,6 +11,8 @@ from wattsettle.llm.batches import Words, mix, offsets_of, ranges
 
 # The increment of the SplitMix64 generator; any large odd number would do.
 _STEP = 0x9E3779B97F4A7C15
+# An element takes a byte per slot for its shuffle, so even one very long text is signed in parts.
+_ELEMENTS_AT_ONCE = 1 << 18
 _UNSET = np.iinfo(np.uint64).max
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -51,8 +53,15 @@ def signatures(offsets: np.ndarray, elements: np.ndarray, size: int) -> np.ndarr
     """
     if not 0 < size <= 256:
         raise ValueError("A signature has 1 to 256 values.")
-    sets = len(offsets) - 1
-    minima = np.full((sets, size), _UNSET)
+    minima = np.full((len(offsets) - 1, size), _UNSET)
+    for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
+        part = elements[start : start + _ELEMENTS_AT_ONCE]
+        np.minimum(minima, _minima((offsets - start).clip(0, len(part)), part, size), out=minima)
+    return minima
+
+
+def _minima(offsets: np.ndarray, elements: np.ndarray, size: int) -> np.ndarray:
+    minima = np.full((len(offsets) - 1, size), _UNSET)
     open_sets = np.flatnonzero(np.diff(offsets))
     counts = np.diff(offsets)[open_sets]
     shuffles = np.tile(np.arange(size, dtype=np.uint8), len(elements))

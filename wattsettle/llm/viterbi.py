@@ -9,7 +9,7 @@ themselves, come out as just these two (Berglund and van der Merwe, 2023). So fo
 and minus infinity if not, and the best path is exactly the BPE encoding.
 """
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -22,6 +22,8 @@ _BASE = 0x9E3779B97F4A7C15
 _NOT_AN_ENDING = -2
 _MEMO_BITS = 20
 _DIRECTORY_BITS = 19
+# A step in numpy has a fixed cost, which a few long words of one length cannot share out.
+_LONG_WORD, _FEW_WORDS = 512, 32
 # What the unigram algorithm charges for an unknown character, below the lowest score of a piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -59,8 +61,8 @@ class Segmenter:
         self.lengths = np.array([*map(len, model.pieces), 1])
         self.powers = np.array([pow(_BASE, n, 2**64) for n in range(max(map(len, ids)) + 1)], np.uint64)
         self.is_bpe = model.algorithm == BPE
-        unknown_score = -np.inf if self.is_bpe else min(model.scores[at] for at in ids.values()) - _UNKNOWN_PENALTY
-        self.scores = np.array([*model.scores, unknown_score])
+        self.unknown_step = 0.0 if self.is_bpe else min(model.scores[at] for at in ids.values()) - _UNKNOWN_PENALTY
+        self.scores = np.array([*model.scores, -np.inf])
         if self.is_bpe:
             self._record_merges(model, ids)
 
@@ -147,7 +149,7 @@ class Segmenter:
                 pieces = self._probe(keys)
                 if start == end - 1:
                     unknown = np.flatnonzero(pieces < 0)
-                    best[end, unknown] = best[start, unknown] + (0 if self.is_bpe else self.scores[NO_PIECE])
+                    best[end, unknown] = best[start, unknown] + self.unknown_step
                 hits = np.flatnonzero(pieces >= 0)
                 matched, piece = words.take(hits), pieces.take(hits)
                 score = best[start].take(matched) + self._step_scores(last[start].take(matched), piece)
@@ -160,6 +162,28 @@ class Segmenter:
                 words, keys = words.take(extensible), keys.take(extensible)
         return last
 
+    def _backpointers_of_one(self, characters: np.ndarray) -> list[int]:
+        """The same for a single long word: all positions probe together, and only the maxima go one by one."""
+        digits = (characters.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
+        lattice, keys = np.full((len(digits), len(self.powers) - 1), NO_PIECE, np.int32), np.zeros_like(digits)
+        for back, power in enumerate(self.powers[:-1]):
+            keys[back:] += digits[: len(digits) - back] * power
+            lattice[back:, back] = self._probe(keys[back:])
+
+        @lru_cache(1 << _MEMO_BITS)
+        def step_score(previous: int, piece: int) -> float:
+            return float(self._step_scores(np.array([previous]), np.array([piece]))[0])
+
+        best, last = [0.0], [NO_PIECE]
+        for pieces in map(np.ndarray.tolist, lattice):
+            paths = [(best[-n] + step_score(last[-n], at), n, at) for n, at in enumerate(pieces, 1) if at >= 0]
+            if pieces[0] < 0:
+                paths.append((best[-1] + self.unknown_step, 0, NO_PIECE))
+            score, _, piece = max(paths)
+            best.append(score)
+            last.append(piece)
+        return last
+
     def segment(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segment the words ``points[offsets[i]:offsets[i + 1]]``.
 
@@ -170,7 +194,11 @@ class Segmenter:
         lengths = np.diff(offsets)
         for length in np.unique(lengths[lengths > 0]).tolist():
             starts = offsets[:-1][lengths == length]
-            last = self._backpointers(points[starts + np.arange(length)[:, None]])
+            characters = points[starts + np.arange(length)[:, None]]
+            if length > _LONG_WORD and len(starts) < _FEW_WORDS:
+                last = np.array([self._backpointers_of_one(word) for word in characters.T]).T
+            else:
+                last = self._backpointers(characters)
             words, ends = np.arange(len(starts)), np.full(len(starts), length)
             while len(words):
                 ending_here[starts[words] + ends - 1] = pieces = last[ends, words]

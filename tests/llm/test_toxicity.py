@@ -65,6 +65,9 @@ def test_the_sample_of_examples_is_bounded(spark):
 
 def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
-    score, predicted, toxic = np.array(rows_of(scored.where("held_out"), "score", "predicted", "toxic")).T
-    assert predicted[toxic == 1].mean() > 0.9 and predicted[toxic == 0].mean() < 0.01
+    columns = ("score", "predicted", "toxic", "quality")
+    score, predicted, toxic, good = np.array(rows_of(scored.where("held_out"), *columns)).T
+    assert (predicted == toxic).mean() > 0.98 and predicted[toxic == 0].mean() < 0.01
+    # Some junk is labelled toxic although nothing is left of it but one harmless word, repeated.
+    assert predicted[(toxic == 1) & (good == 1)].mean() > 0.95
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.02)

@@ -48,8 +48,11 @@ def _count_examples_by_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"term": terms.vocabulary, "toxic": toxic, "clean": clean})
 
 
-def telling_terms(examples: DataFrame, min_g: float, min_odds_ratio: float) -> list[str]:
-    """The terms that are more common in toxic examples both clearly, by a G-test, and by a wide margin."""
+def telling_terms(examples: DataFrame, min_odds_ratio: float) -> list[str]:
+    """The terms that are more common in toxic examples both clearly, by a G-test, and by a wide margin.
+
+    More examples bring more terms and more chance findings, so the test's bar rises with their logarithm.
+    """
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
     texts = with_valid_text(examples, "label")
     counts = texts.mapInArrow(_count_examples_by_term, "term string, toxic long, clean long")
@@ -63,7 +66,8 @@ def telling_terms(examples: DataFrame, min_g: float, min_odds_ratio: float) -> l
     margins = spread(toxic + clean, total - toxic - clean, F.lit(sizes[0]), F.lit(sizes[1]))
     g = 2 * (spread(toxic, clean, toxic_without, clean_without, total) - margins)
     odds_ratio = (toxic + 0.5) * (clean_without + 0.5) / ((clean + 0.5) * (toxic_without + 0.5))
-    return sorted(row.term for row in counts.where((g >= min_g) & (odds_ratio >= min_odds_ratio)).collect())
+    is_telling = (g >= 2 * F.log1p(total)) & (odds_ratio >= min_odds_ratio)
+    return sorted(row.term for row in counts.where(is_telling).collect())
 
 
 def term_counts(docs: DataFrame, vocabulary: list[str], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -153,7 +157,6 @@ def score_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     neighbours: int = 10,
-    min_g: float = 15.0,
     min_odds_ratio: float = 8.0,
 ) -> DataFrame:
     """For each row: doc_id, the probability that its text is toxic as ``score``, and the ``evidence`` for it.
@@ -161,7 +164,7 @@ def score_toxicity(
     ``labels`` has doc_id and label, 1 for toxic. The examples are a ``labelled_sample`` of at most
     ``max_examples`` documents, which bounds the vocabulary and the index that every task gets; document
     frequencies cover all of ``docs``. The evidence lists the nearest examples with their cosine and label.
-    ``min_g`` and ``min_odds_ratio`` choose the ``telling_terms``.
+    ``min_odds_ratio`` chooses the ``telling_terms``.
 
     Only the text counts, and all of it, so equal texts get equal scores. A null text or one without letters has
     no neighbours and gets the score of a clean vote, as all do if there are no examples. Ids are only passed
@@ -171,7 +174,7 @@ def score_toxicity(
         sample = labelled_sample(docs, labels, max_examples)
         distinct = sample.groupBy("text", "label").agg(F.min("doc_id").cast("long").alias("doc_id"))
         examples = scratch.keep(distinct)
-        vocabulary = telling_terms(examples, min_g, min_odds_ratio)
+        vocabulary = telling_terms(examples, min_odds_ratio)
         counted = materialize(term_counts(docs, vocabulary))
         idf = _inverse_frequencies(counted, len(vocabulary) + 1)
         jury = _seat_jury(term_counts(examples, vocabulary, ("doc_id", "label")), idf, neighbours)

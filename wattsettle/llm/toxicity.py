@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattsettle.concurrency import task_count
 from wattsettle.llm.batches import Words, as_lists, bounded, from_lists, map_texts, offsets_of, with_valid_text
 from wattsettle.llm.block_max import BlockMaxIndex, Vectors
 from wattsettle.llm.corpus import labelled_sample
@@ -185,4 +186,6 @@ def score_toxicity(
                 part = batch.slice(start, _QUERIES_AT_ONCE)
                 yield pa.record_batch([part["doc_id"], *jury.verdicts(part)], ["doc_id", "score", "evidence"])
 
-    return counted.mapInArrow(judge, f"{counted.select('doc_id').schema.toDDL()}, {_SCORED}")
+    # The counts take so little room that a file's worth of them would be far too much work for one task.
+    spread = counted.repartition(task_count(docs.sparkSession))
+    return spread.mapInArrow(judge, f"{counted.select('doc_id').schema.toDDL()}, {_SCORED}")

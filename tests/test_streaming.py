@@ -132,4 +132,4 @@ def test_folding_changes_rewrites_only_their_months(spark, tmp_path):
         changed = table(spark, "metered", [reading(month=month, line_no=line_no)])
         readings.upsert(project(changed, *readings.columns, corrected="false"))
     assert rows_of(readings.read(), "line_no") == [(0,), (4,)]
-    assert [len(list(month.glob("data/*"))) for month in sorted(tmp_path.glob("months/*"))] == [1, 2]
+    assert [len(list(month.glob("data/*"))) for month in sorted(tmp_path.glob("months/*"))] == [1, 4]

@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that its predecessor kept and the folder of the corpus tables. All but
 the last return just the ``COLUMNS`` of a document, one row per id: rows without an id are left out, and of rows
 that share one a single row stays. No documents give no rows.
+
+Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from wattsettle.llm.line_dedup import remove_repeated_lines
 from wattsettle.llm.near_duplicates import find_near_duplicates
 from wattsettle.llm.piece_model import standard_tokenizer
 from wattsettle.llm.tokenization import encode_texts
+from wattsettle.session import build_session
 from wattsettle.storage.scratch import Scratch, materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new location for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)

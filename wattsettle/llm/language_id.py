@@ -177,6 +177,29 @@ def _tag_likelihoods(confusion: np.ndarray, strength: float) -> np.ndarray:
     return np.vstack((np.ones(size), counts / counts.sum(axis=0)))
 
 
+def _with_posteriors(read: DataFrame, languages: list[str], strength: float) -> DataFrame:
+    """Add the ``posterior`` of each language to rows with ``text_fit``, ``n_letters``, ``declared`` and ``host``."""
+    size = len(languages)
+    votes = F.when(F.col("n_letters") > 0, _normalized(F.transform("text_fit", F.exp))).otherwise(F.lit([0.0] * size))
+    with Scratch(read.sparkSession) as scratch:
+        readings = scratch.keep(read.withColumn("votes", votes))
+        by_tag = dict(_summed(readings, size, "declared").collect())
+        confusion = np.array([by_tag.get(language, [0.0] * size) for language in languages])
+        tag_place = F.array_position(F.lit(languages), F.col("declared")).cast("int")
+        tag_fit = F.element_at(F.lit(_tag_likelihoods(confusion, strength).tolist()), tag_place)
+
+        overall = (confusion.sum(axis=0) + 1) / (confusion.sum() + size)
+        placed = join_lookup(readings, _host_priors(readings, languages, overall, scratch), "host")
+        prior = F.col("prior")
+        for level in ("suffix", "domain", "host"):
+            others = F.zip_with(f"{level}_votes", "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+            prior = _smoothed(others, prior, strength)
+
+        context = F.zip_with(prior, tag_fit, lambda share, fit: share * fit)
+        posterior = _normalized(F.zip_with("text_fit", context, lambda fit, share: F.exp(fit) * share))
+        return materialize(placed.select(*read.columns, posterior.alias("posterior")))
+
+
 def identify_languages(
     rows: DataFrame,
     model: LanguageModel,
@@ -197,7 +220,7 @@ def identify_languages(
     model. Keys are only passed on, so null keys and repeated rows each get their row. Texts of any length are
     read whole. No rows give no rows.
     """
-    languages, size = list(model.languages), len(model.languages)
+    languages = list(model.languages)
     tag = primary_tag(F.col("declared"))
     evidence = rows.select(
         key,
@@ -207,29 +230,12 @@ def identify_languages(
     )
     read = map_texts(evidence, model.read, "n_letters long, text_fit array<double>", (key, "declared", "host"))
     has_letters = F.col("n_letters") > 0
-    votes = F.when(has_letters, _normalized(F.transform("text_fit", F.exp))).otherwise(F.lit([0.0] * size))
-    with Scratch(rows.sparkSession) as scratch:
-        readings = scratch.keep(read.withColumn("votes", votes))
-        by_tag = dict(_summed(readings, size, "declared").collect())
-        confusion = np.array([by_tag.get(language, [0.0] * size) for language in languages])
-        overall = (confusion.sum(axis=0) + 1) / (confusion.sum() + size)
-        placed = join_lookup(readings, _host_priors(readings, languages, overall, scratch), "host")
-        prior = F.col("prior")
-        for level in ("suffix", "domain", "host"):
-            others = F.zip_with(f"{level}_votes", "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
-            prior = _smoothed(others, prior, strength)
-        tag_fit = F.lit(_tag_likelihoods(confusion, strength).tolist())[
-            F.array_position(F.lit(languages), F.col("declared")).cast("int") - 1
-        ]
-        context = F.zip_with(prior, tag_fit, lambda share, fit: share * fit)
-        posterior = _normalized(F.zip_with("text_fit", context, lambda fit, share: F.exp(fit) * share))
-        fused = materialize(placed.select(key, "declared", "n_letters", "text_fit", posterior.alias("posterior")))
 
     def likeliest(scores: str) -> Column:
         place = F.array_position(scores, F.array_max(scores)).cast("int")
         return F.when(has_letters, F.element_at(F.lit(languages), place)).otherwise(UNDETERMINED)
 
-    identified = fused.select(
+    identified = _with_posteriors(read, languages, strength).select(
         key,
         likeliest("posterior").alias("language"),
         F.when(has_letters, F.array_max("posterior")).otherwise(0.0).alias("confidence"),

@@ -89,6 +89,7 @@ def train_span_classifier(docs: DataFrame, prior: float = 0.4) -> SpanClassifier
 
     listed = map_texts(docs, profiles, "profiles array<array<tinyint>>", carried=())
     counted = sorted(listed.select(F.explode("profiles").alias("profile")).groupBy("profile").count().collect())
+    # One imagined span without any vote gives the classifier its prior when the corpus has no others.
     blank = [0] * (1 + len(_profile(Candidate("name", 0, 0, "", "", ""))))
     table = np.array([blank, *(row["profile"] for row in counted)])
     counts = np.array([1, *(row["count"] for row in counted)])

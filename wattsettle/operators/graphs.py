@@ -64,7 +64,6 @@ def smallest_linked(pairs: DataFrame) -> DataFrame:
     ordered = project(pairs.toDF("a", "b").where("a != b"), high="greatest(a, b)", low="least(a, b)")
     with Scratch(pairs.sparkSession) as scratch:
         edges = scratch.keep(ordered)
-        while True:
+        while not _are_stars(edges):
             edges = scratch.keep(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
-            if _are_stars(edges):
-                return materialize(project(edges, node="high", smallest="low"))
+        return materialize(project(edges, node="high", smallest="low"))

@@ -123,3 +123,10 @@ def test_a_forest_names_each_set_by_its_smallest_member():
     for node in range(5000, 0, -1):
         forest.union(node, node + 2)
     assert {forest.find(node) - node % 2 for node in range(1, 5003)} == {0, 2}
+
+
+def test_forests_of_many_tasks_merge_into_whole_components(spark, monkeypatch):
+    monkeypatch.setattr("wattsettle.llm.union_find._LINKS_PER_TASK", 50)
+    monkeypatch.setattr("wattsettle.llm.union_find._MAX_NODES", 10)
+    two_chains = spark.range(200).selectExpr("id AS left", "id + 2 AS right").repartition(4)
+    assert rows_of(components(two_chains)) == [(node, node % 2) for node in range(2, 202)]

@@ -1,5 +1,6 @@
 """Groups of linked documents: union-find within each partition of the links, then merging across partitions."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from wattsettle.operators.graphs import smallest_linked
 
 LINKS = "left bigint, right bigint"
 
+_LINKS_PER_TASK = 100_000
 # A task hands its forest on and starts a new one at this size, which bounds its memory.
 _MAX_NODES = 500_000
 
@@ -52,7 +54,11 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and the ``smallest`` node that it reaches over ``LINKS``, for each node but those smallest ones."""
-    if links.isEmpty():
+    """``node`` and the ``smallest`` node that it reaches over stored ``LINKS``, for all but those smallest ones.
+
+    The more links a task unites, the less is left to merge across tasks, so small partitions are put together.
+    """
+    tasks = math.ceil(links.count() / _LINKS_PER_TASK)
+    if not tasks:
         return links.toDF("node", "smallest")
-    return smallest_linked(links.mapInArrow(_contract, LINKS))
+    return smallest_linked(links.coalesce(tasks).mapInArrow(_contract, LINKS))

@@ -157,8 +157,8 @@ def fit_rule_ensemble(
     The statistics of that ``labelled_sample`` are all that leaves the executors. A greater ``lasso`` keeps fewer
     rules. Without examples every score is 0.5, and with only one class it is close to that class.
     """
-    sample = quality_features(labelled_sample(docs, labels, max_examples), "doc_id", "label")
-    examples = sample.toArrow().sort_by("doc_id")
+    sample = quality_features(labelled_sample(docs, labels, max_examples), "label")
+    examples = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
     values, targets = {name: examples[name].to_numpy() for name in FEATURES}, examples["label"].to_numpy()
     rules = _candidate_rules(values, targets, trees, max_depth)
     met = np.array([_fires(rule, values) for rule in rules]).reshape(len(rules), len(targets)).T

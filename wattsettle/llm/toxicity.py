@@ -133,7 +133,7 @@ def _votes(cosines: np.ndarray, shares: np.ndarray, counts: np.ndarray) -> np.nd
 def _seat_jury(examples: DataFrame, idf: np.ndarray, neighbours: int) -> _Jury:
     """Index the examples, and fit Platt's scaling to the votes that each gets from the others."""
     merged = examples.groupBy("terms", "counts").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
-    table = merged.toArrow().sort_by("doc_id")
+    table = merged.withColumn("tiebreak", F.xxhash64("terms", "counts")).toArrow().sort_by("tiebreak")
     entries = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
     vectors = unit_vectors(entries, idf)
     # Entries with the same first term and a similar weight for it share blocks, which keeps the bounds tight.

@@ -70,7 +70,7 @@ def test_small_tiles_find_every_link_of_one_large_bucket(spark):
 
 
 def test_pages_of_one_template_are_not_tiled_against_each_other(spark):
-    members = project(spark.range(5000), bucket="0", doc_id="id", component="id", n_shingles="100", is_loose="true")
+    members = project(spark.range(5000), head="0", doc_id="id", component="id", n_shingles="100", is_loose="true")
     with Scratch(spark) as scratch:
         assert near_duplicates._tiles(members, 1000, scratch).count() < 6000
 

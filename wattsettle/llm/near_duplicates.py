@@ -27,7 +27,7 @@ from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
 
 # The expected number of shingles on each side of a tile.
-BLOCK_SHINGLES = 60_000
+BLOCK_SHINGLES = 150_000
 
 _FINGERPRINT = ["set_a", "set_b"]
 
@@ -102,21 +102,21 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratc
 
 
 def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Deal the members of each mixed bucket into blocks, and send each block to the tiles that it is a side of.
+    """Deal the documents around each ``head`` into blocks, and send each block to the tiles that it is a side of.
 
     The blocks are numbered in three runs: the ``settled`` ones of the largest component, the ``open`` ones, and those
     of ``loose`` members. Open blocks meet all blocks; the other two kinds meet all but their own kind.
     """
-    loads = members.groupBy("bucket", "component").agg(
+    loads = members.groupBy("head", "component").agg(
         F.expr("sum(n_shingles) AS load"), F.expr("sum(if(is_loose, n_shingles, 0)) AS loose")
     )
-    totals = loads.groupBy("bucket").agg(
+    totals = loads.groupBy("head").agg(
         F.expr("max(struct(load, loose, component)) AS largest"),
         F.expr("sum(load - loose) AS open"),
         F.expr("sum(loose) AS loose"),
     )
     layouts = totals.where("open + loose > largest.load").selectExpr(
-        "bucket",
+        "head",
         "largest.component AS largest",
         f"ceil(largest.load / {block_shingles}) AS settled",
         f"ceil((open - largest.load + largest.loose) / {block_shingles}) AS open",
@@ -126,9 +126,9 @@ def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFra
         WHEN is_loose THEN settled + open + pmod(xxhash64(doc_id), loose)
         ELSE settled + pmod(xxhash64(doc_id), open) END"""
     others = "sequence(if(block < settled, settled, 0), settled + open + if(block < settled + open, loose, 0) - 1)"
-    dealt = join_lookup(members, scratch.keep(layouts), "bucket").withColumn("block", F.expr(block))
+    dealt = join_lookup(members, scratch.keep(layouts), "head").withColumn("block", F.expr(block))
     met = dealt.withColumn("other", F.explode(F.expr(others)))
-    tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+    tile = F.xxhash64("head", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     return met.select(tile, "doc_id", "component", "n_shingles", (F.col("block") >= F.col("other")).alias("probes"))
 
 
@@ -162,7 +162,9 @@ def _remaining_links(
     unsettled = _in_mixed_buckets(members.where("doc_id != head"), scratch)
     linkable = _linkable(unsettled, sets, percent, scratch)
     suspects = join_lookup(unsettled, linkable.drop("shingles"), "doc_id")
-    tiles = _tiles(suspects, block_shingles, scratch).join(linkable.drop("is_loose"), "doc_id")
+    # The buckets of one head hold much the same documents, so they are tiled as one and not once per band.
+    around_heads = scratch.keep(suspects.drop("bucket").distinct())
+    tiles = _tiles(around_heads, block_shingles, scratch).join(linkable.drop("is_loose"), "doc_id")
     return scratch.keep(tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, percent), LINKS))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``max_bytes`` of non-null ``text``. No text is ever cut."""
@@ -24,8 +26,15 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) ->
             yield batch.slice(start, length)
 
 
-def with_valid_text(docs: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns and a ``text`` that is empty for null and has U+FFFD for broken UTF-8."""
+def texts_for_python(docs: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns and a ``text`` that is empty for null and has U+FFFD for broken UTF-8.
+
+    Spark's default batches of documents take some hundred megabytes per task outside the heap, so smaller ones are
+    set for the session unless it has made its own choice.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     return docs.select(*carried, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
 
 
@@ -40,7 +49,7 @@ def map_texts(
 
     ``computed`` declares the latter, as in ``"n bigint, ids array<int>"``.
     """
-    rows = with_valid_text(docs, *carried)
+    rows = texts_for_python(docs, *carried)
     schema = StructType([*rows.select(*carried).schema, *StructType.fromDDL(computed)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsettle.llm.batches import Words, as_lists, bounded, map_texts, mix, offsets_of, with_valid_text
+from wattsettle.llm.batches import Words, as_lists, bounded, map_texts, mix, offsets_of, texts_for_python
 from wattsettle.llm.expressions import bind, url_host
 from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
@@ -103,7 +103,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     The model has a fixed size per language, half a megabyte, however much text there is.
     """
     tagged = labelled.select(primary_tag(F.col("lang")).alias("language"), "text")
-    tagged = with_valid_text(tagged.where(F.col("language") != UNDETERMINED), "language")
+    tagged = texts_for_python(tagged.where(F.col("language") != UNDETERMINED), "language")
     partial = tagged.mapInArrow(_count_trigrams, "language string, bucket long, uses double")
     summed = partial.groupBy("language", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
     languages = [UNDETERMINED, *sorted(pc.unique(summed["language"]).to_pylist())]

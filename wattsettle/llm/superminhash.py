@@ -12,7 +12,7 @@ from wattsettle.llm.batches import Words, mix, offsets_of, ranges
 # The increment of the SplitMix64 generator; any large odd number would do.
 _STEP = 0x9E3779B97F4A7C15
 # An element takes a byte per slot for its shuffle, so even one very long text is signed in parts.
-_ELEMENTS_AT_ONCE = 1 << 18
+_ELEMENTS_AT_ONCE = 1 << 17
 _UNSET = np.iinfo(np.uint64).max
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)

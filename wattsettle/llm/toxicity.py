@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.concurrency import task_count
-from wattsettle.llm.batches import Words, as_lists, bounded, from_lists, map_texts, offsets_of, with_valid_text
+from wattsettle.llm.batches import Words, as_lists, bounded, from_lists, map_texts, offsets_of, texts_for_python
 from wattsettle.llm.block_max import BlockMaxIndex, Vectors
 from wattsettle.llm.corpus import labelled_sample
 from wattsettle.llm.logistic import fit_logistic, sigmoid
@@ -55,7 +55,7 @@ def telling_terms(examples: DataFrame, min_odds_ratio: float) -> list[str]:
     More examples bring more terms and more chance findings, so the test's bar rises with their logarithm.
     """
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-    texts = with_valid_text(examples, "label")
+    texts = texts_for_python(examples, "label")
     counts = texts.mapInArrow(_count_examples_by_term, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
@@ -24,6 +24,8 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) ->
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
+    # The worker lives on between tasks, beside a JVM that may need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_for_python(docs: DataFrame, *carried: str) -> DataFrame:

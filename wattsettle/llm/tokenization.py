@@ -13,8 +13,8 @@ from wattsettle.llm.batches import as_lists, from_lists, map_texts, offsets_of,
 from wattsettle.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from wattsettle.llm.viterbi import NO_PIECE, Segmenter
 
-# Each different word is segmented once per batch, so large batches pay.
-_ENCODE_BYTES = 4 << 20
+# Each different word is segmented once per batch, so larger batches than usual pay.
+_ENCODE_BYTES = 2 << 20
 _MAX_ALPHABET = 1024
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "

@@ -1,0 +1,19 @@
+"""Fixtures that make small corpora take the joins of large ones."""
+
+import pytest
+
+from wattsettle.operators import joins
+
+
+@pytest.fixture
+def no_small_lookups(monkeypatch, configure):
+    """No stored table counts as small enough to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test once as it is and once with ``no_small_lookups``."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_small_lookups")

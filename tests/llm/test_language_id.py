@@ -23,7 +23,7 @@ def identified(spark, model, rows, **settings):
     return identify_languages(with_clashing_columns(frame(spark, ROW, rows)), model, **settings)
 
 
-def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, model):
+def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, model, either_join):
     background = [(0, ENGLISH, None, f"www.site{n}.co.uk") for n in range(30)] + [(0, ENGLISH, None, "a.com")] * 30
     background += [(0, GERMAN, None, "news.zeitung.com")] * 20 + [(0, GERMAN, None, "de.a.com")] * 20
     cases = {

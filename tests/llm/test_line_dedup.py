@@ -45,6 +45,12 @@ def test_overlapping_windows_merge_and_odd_rows_have_defined_results(spark):
     ]
 
 
+def test_a_window_in_most_texts_when_nothing_may_be_broadcast(spark, no_small_lookups):
+    texts = [f"{number}\nhome\nabout\ncontact\n{number % 7}" for number in range(200)]
+    result = remove_repeated_lines(documents(spark, texts))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(deduplicated(texts)))
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 

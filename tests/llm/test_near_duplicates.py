@@ -60,6 +60,12 @@ def test_classes_around_the_threshold(spark):
     assert rows_of(near_duplicates.find_near_duplicates(documents(spark, texts))) == classes(dict(enumerate(texts)))
 
 
+def test_large_groups_of_copies_when_nothing_may_be_broadcast(spark, no_small_lookups):
+    copied = " ".join(prose(99, 100))
+    texts = [*borderline_texts(), *[copied] * 60, *[f"{copied} {number}" for number in range(60)]]
+    assert rows_of(near_duplicates.find_near_duplicates(documents(spark, texts))) == classes(dict(enumerate(texts)))
+
+
 def test_small_tiles_find_every_link_of_one_large_bucket(spark):
     texts = borderline_texts()
     with Scratch(spark) as scratch:

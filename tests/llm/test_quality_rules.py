@@ -57,7 +57,7 @@ def test_estimates_ignore_a_fifth_of_outliers_and_match_exact_concentration(spar
     assert found["a"].log_det == pytest.approx(np.linalg.slogdet(shape)[1])
 
 
-def test_a_text_is_judged_among_its_own_kind(spark):
+def test_a_text_is_judged_among_its_own_kind(spark, either_join):
     def text(seed: int, separator: str = " ") -> str:
         return separator.join(prose(seed, 60 + seed % 40))
 

@@ -1,0 +1,40 @@
+"""The join that splits hot keys against a plain join, and how evenly it loads the tasks."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import rows_of, values_of
+from wattsettle.llm.skew import hot_keys, join_spread
+
+pytestmark = pytest.mark.usefixtures("no_small_lookups")
+
+
+@pytest.fixture
+def rows(spark):
+    return spark.range(0, 6000, 1, 4).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id END AS k")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_rows_are_those_of_a_plain_join(spark, rows, how):
+    lookup = spark.range(4000).selectExpr("nullif(id % 3000, 20) AS k", "id AS value")
+    assert rows_of(join_spread(rows, lookup, ["k"], ["id"], how)) == rows_of(rows.join(lookup, "k", how))
+
+
+def test_a_key_with_a_third_of_the_rows_is_shared_out(spark, configure, rows):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    joined = join_spread(rows, spark.range(6000).toDF("k"), ["k"], ["id"])
+    loads = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads) < 3 * 6000 / 32
+
+
+def test_wrong_counts_and_empty_sides_change_no_result(spark, rows):
+    lookup, counts = spark.range(50).toDF("k"), spark.range(1).selectExpr("11L AS k", "1000 AS count")
+    assert rows_of(join_spread(rows, lookup, ["k"], ["id"], counts=counts)) == rows_of(rows.join(lookup, "k"))
+    assert join_spread(rows.where("id < 0"), lookup, ["k"], ["id"]).isEmpty()
+    assert join_spread(rows, lookup.where("k < 0"), ["k"], ["id"], "left").count() == 6000
+
+
+def test_there_are_fewer_hot_keys_than_lanes(spark):
+    counts = spark.range(1, 2000).selectExpr("id AS k", "1000000 DIV id AS count")
+    lanes = values_of(hot_keys(counts, ["k"], 64), "_lanes")
+    assert 0 < len(lanes) < 64 and sum(lanes) < 2 * 64

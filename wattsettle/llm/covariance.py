@@ -15,6 +15,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattsettle.llm.skew import join_spread
 from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch
 
@@ -102,8 +103,9 @@ def _concentrate(rows: DataFrame, estimates: DataFrame, noise: Sequence[float],
     moments = {f"m{i}": f"vector[{i}]" for i in axes}
     moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _pairs(size)}
     shell = F.floor(F.log1p(squared_distance(size)) * _SHELLS_PER_LOG_UNIT).alias("shell")
+    counts = estimates.selectExpr("group", "group_rows AS count")
     shells = (
-        join_lookup(rows, estimates, "group")
+        join_spread(rows, estimates, ["group"], rows.columns, counts=counts)
         .groupBy("group", "group_rows", shell)
         .agg(F.count("*").alias("n"), *[F.expr(f"sum({product}) AS {name}") for name, product in moments.items()])
     )
@@ -138,7 +140,8 @@ def robust_estimates(
 
     ``rows`` has a non-null ``group`` and a ``vector`` of doubles. The square of each coordinate's positive
     ``noise`` is added to its variance, so a coordinate that is constant in most rows cannot make the matrix
-    singular. The steps end when no group's log determinant moves by more than ``tolerance``.
+    singular. The steps end when no group's log determinant moves by more than ``tolerance``. Any further
+    columns, such as an id, only serve to share out the equal vectors of a large group among tasks.
     """
     if not 0.5 <= support < 1 or min(noise) <= 0:
         raise ValueError("The support must be at least 0.5 and below 1, and all noise levels positive.")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattsettle.llm.corpus import unique_documents
 from wattsettle.llm.expressions import ascii_lower, bind, covered_count, positions
+from wattsettle.llm.skew import join_spread
 from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
 
@@ -20,6 +21,7 @@ _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _MAX_WIDTH = 62
 # Postings are joined per stretch of so many positions, so a text that repeats one word causes no product.
 _STRETCH = 32
+_POSTING = ["doc_id", "position"]
 
 
 def _words_as_written() -> Column:
@@ -55,28 +57,44 @@ def item_phrases(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _ranked_terms(postings: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each word of each phrase with its ``rarity``, 1 for the rarest; not the phrases with a word no text has."""
+    """Each word of each phrase with its ``count`` of postings and its ``rarity``, 1 for the rarest.
+
+    Phrases with a word that no text has are left out.
+    """
     distinct = phrases.select("phrase_id", "terms").distinct()
     words = distinct.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     words = scratch.keep(words)
-    frequencies = scratch.keep(join_lookup(postings, words.select("term"), "term", "left_semi").groupBy("term").count())
+    uses = scratch.keep(words.groupBy("term").count())
+    frequencies = scratch.keep(join_lookup(postings.groupBy("term").count(), uses.select("term"), "term", "left_semi"))
     phrase = Window.partitionBy("phrase_id")
-    ranked = join_lookup(words, frequencies, "term").withColumns(
+    ranked = join_spread(words, frequencies, ["term"], ["phrase_id"], counts=uses).withColumns(
         {"rarity": F.row_number().over(phrase.orderBy("count", "offset")), "known": F.count("*").over(phrase)}
     )
-    return scratch.keep(ranked.where("known = length").drop("count", "known"))
+    return scratch.keep(ranked.where("known = length").drop("known"))
+
+
+def _lists_of(words: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings of the terms of some ``_ranked_terms``. Those are few even where the phrases are many."""
+    terms = scratch.keep(words.select("term", "count").distinct())
+    return join_spread(postings, terms.select("term"), ["term"], _POSTING, "left_semi", counts=terms)
+
+
+def _anchors(rarest: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id``, ``phrase_id`` and ``start`` of each place where a phrase's rarest word would have it begin."""
+    counts = rarest.select("term", "count").distinct()
+    found = join_spread(_lists_of(rarest, postings, scratch), rarest, ["term"], _POSTING, counts=counts)
+    return found.selectExpr("doc_id", "phrase_id", "position - offset AS start")
 
 
-def _intersect(starts: DataFrame, words: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Look for ``words`` of their phrases around the ``starts``.
+def _intersect(wanted: DataFrame, listed: DataFrame, slop: int) -> DataFrame:
+    """Look in the ``listed`` postings for the words that are ``wanted`` around possible starts of their phrases.
 
     Gives the starts at which any was found, with a bit per word in ``near`` if it is at most ``slop`` positions
     from its place, and in ``in_place`` if it is right there.
     """
     expected = F.col("start") + F.col("offset")
     stretches = F.sequence(F.floor((expected - slop) / _STRETCH), F.floor((expected + slop) / _STRETCH))
-    wanted = join_lookup(starts, words, "phrase_id").withColumn("stretch", F.explode(stretches))
-    listed = join_lookup(postings, words.select("term"), "term", "left_semi")
+    wanted = wanted.withColumn("stretch", F.explode(stretches))
     listed = listed.withColumn("stretch", F.floor(F.col("position") / _STRETCH))
     found = wanted.join(listed, ["doc_id", "term", "stretch"]).where(F.abs(F.col("position") - expected) <= slop)
     bit = F.expr("shiftleft(1L, offset)")
@@ -96,12 +114,12 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     place = ["doc_id", "phrase_id", "start"]
     with Scratch(postings.sparkSession) as scratch:
         words = _ranked_terms(postings, phrases, scratch)
-        anchored = join_lookup(postings, words.where("rarity = 1"), "term")
-        anchored = anchored.withColumn("start", F.col("position") - F.col("offset")).select(*place)
-        second = words.where("rarity = least(2, length)")
-        likely = scratch.keep(_intersect(anchored, second, postings, slop).select(*place))
-        suspects = scratch.keep(likely.select("doc_id").distinct())
-        checked = _intersect(likely, words, join_lookup(postings, suspects, "doc_id", "left_semi"), slop)
+        rarest, second = (scratch.keep(words.where(f"rarity = least({rank}, length)")) for rank in (1, 2))
+        wanted = join_spread(_anchors(rarest, postings, scratch), second, ["phrase_id"], place, counts=rarest)
+        likely = scratch.keep(_intersect(wanted, _lists_of(second, postings, scratch), slop).select(*place))
+        of_suspects = join_lookup(postings, scratch.keep(likely.select("doc_id").distinct()), "doc_id", "left_semi")
+        wanted = join_spread(likely, words.drop("count", "rarity"), ["phrase_id"], place)
+        checked = _intersect(wanted, _lists_of(words, of_suspects, scratch), slop)
         every_word = F.expr("shiftleft(1L, length) - 1")
         matches = checked.where(F.col("near") == every_word).select(
             *place, (F.col("start") + F.col("length")).alias("end"), (F.col("in_place") == every_word).alias("exact")
@@ -112,7 +130,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
 def _per_document(matches: DataFrame, phrases: DataFrame) -> DataFrame:
     spans = matches.where("exact").select("doc_id", F.struct("start", "end").alias("span"))
     matched = matches.select("doc_id", "phrase_id", "exact").distinct()
-    items = join_lookup(matched, phrases.select("phrase_id", "item_id"), "phrase_id")
+    items = join_spread(matched, phrases.select("phrase_id", "item_id"), ["phrase_id"], ["doc_id"])
     return (
         spans.unionByName(items, allowMissingColumns=True)
         .groupBy("doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattsettle.llm.batches import Words, as_lists, bounded, map_texts, mix, offsets_of, texts_for_python
 from wattsettle.llm.expressions import bind, url_host
-from wattsettle.operators.joins import join_lookup
+from wattsettle.llm.skew import join_spread
 from wattsettle.storage.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
@@ -164,7 +164,7 @@ def _host_priors(readings: DataFrame, languages: Sequence[str], overall: np.ndar
     )
     is_local = [F.col("suffix").isin(*SUFFIXES.get(language, ())).cast("double") for language in languages]
     leaning = F.array(*[(1 - _TRUST) * float(overall[i]) + _TRUST * local for i, local in enumerate(is_local)])
-    nested = join_lookup(join_lookup(hosts, domains, "domain"), suffixes, "suffix")
+    nested = join_spread(join_spread(hosts, domains, ["domain"], ["host"]), suffixes, ["suffix"], ["host"])
     columns = [F.col("votes").alias("host_votes"), "domain_votes", "suffix_votes", _normalized(leaning).alias("prior")]
     return scratch.keep(nested.select("host", *columns))
 
@@ -189,7 +189,7 @@ def _with_posteriors(read: DataFrame, languages: list[str], strength: float) ->
         tag_fit = F.element_at(F.lit(_tag_likelihoods(confusion, strength).tolist()), tag_place)
 
         overall = (confusion.sum(axis=0) + 1) / (confusion.sum() + size)
-        placed = join_lookup(readings, _host_priors(readings, languages, overall, scratch), "host")
+        placed = join_spread(readings, _host_priors(readings, languages, overall, scratch), ["host"], read.columns)
         prior = F.col("prior")
         for level in ("suffix", "domain", "host"):
             others = F.zip_with(f"{level}_votes", "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattsettle.llm.corpus import unique_documents
 from wattsettle.llm.expressions import bind, positions
+from wattsettle.llm.skew import join_spread
 from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
 
@@ -44,9 +45,10 @@ def _later_occurrences(docs: DataFrame, width: int) -> DataFrame:
     key, place = ["hash_a", "hash_b"], F.struct("doc_id", "start")
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.keep(docs.select("doc_id", F.inline(_windows(F.split("text", "\n"), width))))
-        counted = windows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        repeated = scratch.keep(counted.where("occurrences > 1").drop("occurrences"))
-        later = join_lookup(windows, repeated, key).where(place != F.col("first"))
+        counted = windows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        repeated = scratch.keep(counted.where("count > 1"))
+        occurrences = join_spread(windows, repeated.drop("count"), key, ["doc_id", "start"], counts=repeated)
+        later = occurrences.where(place != F.col("first"))
         spans = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         return materialize(spans.select("doc_id", bind(F.col("spans"), _merged).alias("removed_spans")))
 

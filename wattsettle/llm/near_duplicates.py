@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wattsettle.llm.batches import as_lists, from_lists, map_texts, offsets_of, ranges
 from wattsettle.llm.corpus import unique_documents
+from wattsettle.llm.skew import join_spread
 from wattsettle.llm.superminhash import band_keys, set_fingerprints, shingle_sets, signatures
 from wattsettle.llm.union_find import LINKS, Forest, components
 from wattsettle.operators.joins import join_lookup
@@ -51,38 +52,48 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, shingle, "shingles array<bigint>")
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join rows of documents to the stored summary of their ``groups``, whose ``count`` tells which to split."""
+    return join_spread(rows, groups.drop("count"), key, ["doc_id"], how, counts=groups)
+
+
 def _with_originals(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``original`` of each document: the first that has the same non-empty set."""
     classes = sketches.where("n_shingles > 0").groupBy(*_FINGERPRINT)
-    copied = classes.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    marked = join_lookup(sketches, scratch.keep(copied), _FINGERPRINT, "left")
+    copied = classes.agg(F.min("doc_id").alias("original"), F.count("*").alias("count")).where("count > 1")
+    marked = _join_groups(sketches, scratch.keep(copied), _FINGERPRINT, "left")
     return marked.withColumn("original", F.coalesce("original", "doc_id"))
 
 
 def _bucket_members(originals: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``doc_id``, ``n_shingles`` and the bucket's first member, its ``head``, where it has several."""
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    heads = entries.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("members"))
-    return scratch.keep(join_lookup(entries, scratch.keep(heads.where("members > 1").drop("members")), "bucket"))
+    heads = entries.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("count"))
+    return scratch.keep(_join_groups(entries, scratch.keep(heads.where("count > 1")), ["bucket"]))
 
 
-def _links_to_heads(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = members.where("doc_id != head").selectExpr("doc_id AS left", "head AS right").distinct()
-    both = pairs.join(sets.toDF("right", "right_set"), "right").join(sets.toDF("left", "left_set"), "left")
-    common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    sizes = F.size("left_set").cast("long") + F.size("right_set")
-    return both.where((100 + percent) * common >= percent * sizes).select("left", "right")
+def _links_to_heads(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Verify each member against its heads. A head's set travels once per lane of members, not once per member."""
+    pairs = scratch.keep(members.where("doc_id != head").select("doc_id", "head").distinct())
+    followers = scratch.keep(pairs.groupBy("head").count())
+    head_sets = join_lookup(sets.toDF("head", "head_shingles"), followers, "head", "left_semi")
+    both = join_spread(join_lookup(sets, pairs, "doc_id"), head_sets, ["head"], ["doc_id"], counts=followers)
+    common = F.size(F.array_intersect("shingles", "head_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("head_shingles")
+    linked = both.where((100 + percent) * common >= percent * sizes)
+    return scratch.keep(linked.selectExpr("doc_id AS left", "head AS right"))
 
 
 def _relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows with their ``component`` exchanged for the smallest one that ``groups`` links it to."""
-    merged = join_lookup(rows, groups.withColumnRenamed("node", "component"), "component", "left")
+    merged = join_spread(rows, groups.withColumnRenamed("node", "component"), ["component"], ["doc_id"], "left")
     return merged.withColumn("component", F.coalesce("smallest", "component")).drop("smallest")
 
 
-def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    mixed = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    return join_lookup(members, scratch.keep(mixed.select("bucket")), "bucket", "left_semi")
+def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose ``key`` also occurs in another component."""
+    groups = rows.groupBy(key).agg(F.expr("min(component) != max(component) AS mixed"), F.expr("count(*) AS count"))
+    return _join_groups(rows, scratch.keep(groups.where("mixed").drop("mixed")), [key], "left_semi")
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -93,8 +104,7 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratc
     """
     owners = scratch.keep(members.select("doc_id", "component", "n_shingles").distinct())
     entries = join_lookup(sets, owners, "doc_id").select(*owners.columns, F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    shared = join_lookup(entries, scratch.keep(spread.select("shingle")), "shingle", "left_semi")
+    shared = _across_components(entries, "shingle", scratch)
     gathered = shared.groupBy("doc_id", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
     enough = gathered.where(f"100L * size(shingles) >= {percent} * n_shingles")
     is_loose = f"{100 + percent}L * size(shingles) < {2 * percent} * n_shingles AS is_loose"
@@ -126,7 +136,7 @@ def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFra
         WHEN is_loose THEN settled + open + pmod(xxhash64(doc_id), loose)
         ELSE settled + pmod(xxhash64(doc_id), open) END"""
     others = "sequence(if(block < settled, settled, 0), settled + open + if(block < settled + open, loose, 0) - 1)"
-    dealt = join_lookup(members, scratch.keep(layouts), "head").withColumn("block", F.expr(block))
+    dealt = join_spread(members, scratch.keep(layouts), ["head"], ["doc_id"]).withColumn("block", F.expr(block))
     met = dealt.withColumn("other", F.explode(F.expr(others)))
     tile = F.xxhash64("head", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     return met.select(tile, "doc_id", "component", "n_shingles", (F.col("block") >= F.col("other")).alias("probes"))
@@ -159,7 +169,7 @@ def _remaining_links(
     members: DataFrame, sets: DataFrame, percent: int, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """Links between the components of bucket members, other than through the bucket's head."""
-    unsettled = _in_mixed_buckets(members.where("doc_id != head"), scratch)
+    unsettled = _across_components(members.where("doc_id != head"), "bucket", scratch)
     linkable = _linkable(unsettled, sets, percent, scratch)
     suspects = join_lookup(unsettled, linkable.drop("shingles"), "doc_id")
     # The buckets of one head hold much the same documents, so they are tiled as one and not once per band.
@@ -194,7 +204,7 @@ def find_near_duplicates(
         members = _bucket_members(sketches.where("n_shingles > 0 AND doc_id = original"), scratch)
         candidates = join_lookup(docs, scratch.keep(members.select("doc_id").distinct()), "doc_id", "left_semi")
         sets = scratch.keep(_full_sets(candidates, width))
-        by_heads = components(scratch.keep(_links_to_heads(members, sets, min_percent)))
+        by_heads = components(_links_to_heads(members, sets, min_percent, scratch))
         members = _relabelled(members.withColumn("component", F.col("doc_id")), by_heads)
         by_tiles = components(_remaining_links(members, sets, min_percent, block_shingles, scratch))
         classes = sketches.select("doc_id", "n_shingles", F.col("original").alias("component"))

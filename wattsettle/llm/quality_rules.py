@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsettle.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
+from wattsettle.llm.skew import join_spread
 from wattsettle.llm.text_statistics import share, text_statistics
-from wattsettle.operators.joins import join_lookup
 from wattsettle.storage.scratch import Scratch, materialize
 
 # The groups that a text can be compared with, narrowest first.
@@ -39,8 +39,8 @@ def _narrowest_estimates(statistics: DataFrame, estimates: DataFrame) -> DataFra
     around = statistics.select("lang", "source").distinct()
     around = around.select(groups[0].alias("own_group"), F.posexplode(groups).alias("level", "group"))
     estimate = F.struct(F.lit(list(_PEERS))[F.col("level")].alias("peers"), "center", "precision")
-    chosen = join_lookup(around, estimates, "group").groupBy("own_group").agg(F.min_by(estimate, "level").alias("best"))
-    return chosen.select("own_group", "best.*")
+    offered = join_spread(around, estimates, ["group"], ["own_group"])
+    return offered.groupBy("own_group").agg(F.min_by(estimate, "level").alias("best")).select("own_group", "best.*")
 
 
 def judge_quality(
@@ -69,11 +69,13 @@ def judge_quality(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     statistics = materialize(text_statistics(docs, "doc_id", "lang", "source").withColumn("base_failed", failed))
     vectors = statistics.withColumn("vector", F.when(~F.col("base_failed"), F.array(*features)))
-    members = vectors.where("NOT base_failed").select("vector", F.explode(F.array(*map(_group, _PEERS))).alias("group"))
+    every_group = F.explode(F.array(*map(_group, _PEERS))).alias("group")
+    members = vectors.where("NOT base_failed").select("doc_id", "vector", every_group)
     with Scratch(docs.sparkSession) as scratch:
         estimates = robust_estimates(members, scratch, noise, support, min_peers)
         narrowest = materialize(_narrowest_estimates(statistics, estimates))
-    measured = join_lookup(vectors.withColumn("own_group", _group("source")), narrowest, "own_group", "left")
+    grouped = vectors.withColumn("own_group", _group("source"))
+    measured = join_spread(grouped, narrowest, ["own_group"], statistics.columns, "left")
     measured = measured.select(*statistics.columns, "peers", F.sqrt(squared_distance(len(noise))).alias("distance"))
     is_usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(noise)) ** 0.5, F.lit(True))
     return measured.withColumn("kept", ~F.col("base_failed") & is_usual)

@@ -1,0 +1,52 @@
+"""A join for keys of which one may hold a large share of all rows, such as a host, a common word or a copied text."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattsettle.concurrency import task_count
+from wattsettle.operators.joins import is_small
+from wattsettle.storage.scratch import Scratch, materialize
+
+_LANES_PER_TASK = 4
+
+
+def hot_keys(counts: DataFrame, key: Sequence[str], lanes: int) -> DataFrame:
+    """The keys whose ``count`` overfills one of so many equal ``lanes``, with the ``_lanes`` that each needs.
+
+    There are fewer such keys than lanes, however large the data, so the result can always be broadcast.
+    """
+    (total,) = counts.agg(F.sum("count")).first()
+    room = math.ceil((total or 1) / lanes)
+    return counts.where(F.col("count") > room).select(*key, F.ceil(F.col("count") / room).alias("_lanes"))
+
+
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a stored ``lookup`` in which no task gets all rows of a hot ``key``.
+
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt into lanes by a hash of ``spread_by``,
+    which a task that runs again repeats, and the key's lookup rows are copied to each lane. ``counts`` has the
+    ``count`` of rows per key and spares a pass over them; it steers only the split, never the result.
+    """
+    spark, key = rows.sparkSession, list(key)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    with Scratch(spark) as scratch:
+        counts = scratch.keep(rows.groupBy(*key).count()) if counts is None else counts
+        hot = materialize(hot_keys(counts, key, _LANES_PER_TASK * task_count(spark)))
+    if hot.isEmpty():
+        return rows.join(lookup, key, how)
+    rows, lookup = (side.join(F.broadcast(hot), key, "left") for side in (rows, lookup))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes)).drop("_lanes")
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
+    return dealt.join(repeated, [*key, "_lane"], how).drop("_lane")

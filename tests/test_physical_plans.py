@@ -56,6 +56,8 @@ def test_plans_use_no_python_no_nested_loops_and_no_single_task(spark, small_dir
     [
         ("folio_gaps", "invoices"),
         ("withdrawal_reconciliation", "metered"),
+        ("withdrawal_reconciliation", "billing_headers"),
+        ("withdrawal_reconciliation", "billing_v2"),
         ("top_resettled_points", "metered"),
         ("approx_active_meters", "metered"),
         ("metered_resettlement", "metered"),

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from wattsettle.codes import DEFINITIVE_VERSION
 from wattsettle.functions.columns import Expr, null
 from wattsettle.functions.dates import month_parts, wall_time
-from wattsettle.functions.decimals import product
+from wattsettle.functions.decimals import product, total
 from wattsettle.functions.pricing import convert_price, implied_price, line_amount
 from wattsettle.functions.text import composite_tag, fold, id_as_text, matches
 from wattsettle.operators.assignment import with_group, with_mapped_group, with_mentioned_contract
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.lookups import node_names
-from wattsettle.operators.relational import extend, project, stack
+from wattsettle.operators.relational import extend, project, stack, summarize
 from wattsettle.plans.prices import NODE_PRICE_KEY, node_quotes
 from wattsettle.schemas import HEADER_TEXTS, ID, LINK_KEY, MONEY, PRICE, SLICE, SLICE_MONTH, TEXT
 from wattsettle.sources.tables import Sources
@@ -45,6 +45,7 @@ LINE_COLUMNS = (
     "power_price", "power_price_adj", "power_total", "power_total_adj",
 )
 _WITHDRAWAL = ("distributor_name", "generator_text", "contract_code", "point", "withdrawn_kwh", "withdrawn_kw")
+_FLAT_WITHDRAWAL = (*SLICE_MONTH, "distributor_code", "zone", *_WITHDRAWAL)
 
 
 def definitive_version(rows: DataFrame) -> DataFrame:
@@ -192,10 +193,24 @@ def definitive_withdrawals_lv(src: Sources) -> DataFrame:
 
     A withdrawal is repeated on each of its node lines, so it is taken at header level here.
     """
-    flat = project(assigned_v2(src), *SLICE_MONTH, "distributor_code", "zone", *_WITHDRAWAL).distinct()
+    flat = project(assigned_v2(src), *_FLAT_WITHDRAWAL).distinct()
     return project(stack([assigned_headers(src), with_flat_header(flat)]), *SLICE, *HEADER_COLUMNS, **month_parts())
 
 
+def energy_at_both_voltages(src: Sources) -> DataFrame:
+    """Partial sums of ``definitive_hv_kwh`` and ``definitive_lv_kwh`` by slice and month, from one scan per table.
+
+    Node lines are summed up to their withdrawal, whose low-voltage energy then counts once. Layout 3 has none.
+    """
+    by_header = summarize(src.billing_nodes, "header_id", energy=total("energy"))
+    layouts = [
+        assigned_headers(src).join(by_header, "header_id", "left"),
+        summarize(_lines_v2(src), *_FLAT_WITHDRAWAL, energy=total("energy")),
+        project(_lines_v3(src), *SLICE_MONTH, "energy"),
+    ]
+    return project(stack(layouts), *SLICE_MONTH, definitive_hv_kwh="energy", definitive_lv_kwh="withdrawn_kwh")
+
+
 def quoted_lines(src: Sources) -> DataFrame:
     """Each slice's layout 1 lines, once per different quote at their node; once without prices if there is none."""
     lines = extend(assigned_v1(src).drop("energy_price", "power_price"), node_key=fold("node"))

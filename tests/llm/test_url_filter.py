@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import stated_in_sql, with_clashing_columns
-from tests.support import assert_same, final_plan, frame, rows_of
+from tests.support import assert_same, final_plan, frame, rows_of, values_of
+from wattsettle.llm import url_filter
 from wattsettle.llm.bloom_cascade import build_cascade
 from wattsettle.llm.queries import URL_RULES, url_verdicts
 from wattsettle.llm.url_filter import filter_urls, hosts_named_with, rule_table
@@ -79,3 +80,17 @@ def test_no_rules_incomplete_rules_and_no_pages(spark):
 
 def test_the_query_returns_what_its_sql_states(spark, sample_dir):
     assert_same(url_verdicts(spark, sample_dir), stated_in_sql(sample_dir, "url_verdicts"))
+
+
+def test_a_varied_list_adds_no_keys_that_a_url_is_too_short_for(spark, monkeypatch):
+    universes = []
+
+    def watched(listed, universe, max_bytes):
+        universes.append(values_of(universe, "key"))
+        return build_cascade(listed, universe, max_bytes)
+
+    monkeypatch.setattr(url_filter, "build_cascade", watched)
+    rules = [("block", "a." * labels + "org", "/" + "x" * length) for labels in range(4) for length in range(1, 60)]
+    result = filter_urls(pages(spark, ["http://a.org/xxy"]), rule_table(spark, rules))
+    assert rows_of(result, "rule", "verdict") == [("a.org/xx", "block")]
+    assert universes == [[f"block {host}{path}" for host in ("a.org", "org") for path in ("/x", "/xx", "/xxy")]]

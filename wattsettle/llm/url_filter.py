@@ -4,13 +4,14 @@ A URL can only be meant by a few keys: each suffix of its host with each start o
 are the universe that the cascade is built over, so its answers for those pages are exact.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsettle.llm.bloom_cascade import MAX_BYTES, build_cascade
-from wattsettle.llm.expressions import ascii_lower, url_host, url_path
+from wattsettle.llm.expressions import ascii_lower, bind, url_host, url_path
 
 # Parts of a host name that mark gambling, pornography, drug sellers, advertising and link farms.
 UNWANTED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -43,10 +44,16 @@ def _entries(rules: DataFrame, blocked_sites: DataFrame | None) -> DataFrame:
     return entries.where(can_fit).withColumn("host", ascii_lower(F.col("host")))
 
 
+def _extent() -> tuple[Column, Column]:
+    """The number of labels in the column ``host`` and the length of ``path``."""
+    return F.size(F.split("host", r"\.")), F.length("path")
+
+
 def _candidates(shapes: Sequence[tuple[str, int, int]]) -> Column:
     """What could be listed about the columns ``host`` and ``path``, as structs that sort by precedence.
 
-    A shape is a list with a number of host labels and a path length that some entry of it has.
+    A shape is a list with a number of host labels and a path length that some entry of it has. Long lists have
+    thousands of shapes, so those with more labels or a longer path than the URL are passed over.
     """
 
     def candidate(shape: Column) -> Column:
@@ -63,7 +70,13 @@ def _candidates(shapes: Sequence[tuple[str, int, int]]) -> Column:
         )
 
     numbered = [[_LISTS.index(name), labels, length] for name, labels, length in sorted(shapes)]
-    return F.transform(F.lit(numbered).cast("array<array<int>>"), candidate)
+    # One string reaches the JVM in one call; a literal of nested lists takes a call for each number.
+    known = F.from_json(F.lit(json.dumps(numbered)), "array<array<int>>")
+
+    def fitting(own: Column) -> Column:
+        return F.filter(known, lambda shape: (shape[1] <= own[0]) & (shape[2] <= own[1]))
+
+    return F.transform(bind(F.array(*_extent()), fitting), candidate)
 
 
 def filter_urls(
@@ -78,10 +91,11 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. A rule without a host fits
     nothing, and one without a path every path. Ids are only passed on, so null ids and repeated rows each get their
-    row. The work per URL depends on the lists, not on its length. No pages give no rows.
+    row. A URL is looked up only under keys that both it and the lists allow for, so neither a very long URL nor
+    a very varied list multiplies the work. No pages give no rows.
     """
     entries = _entries(rules, blocked_sites)
-    shapes = entries.select("list", F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
+    shapes = entries.select("list", *_extent()).distinct().collect()
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("candidates", _candidates(shapes))
     cascade = build_cascade(

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.market import coded, entry, header, invoice, node, price, reading, sources
-from tests.support import final_plan, values_of
+from tests.support import final_plan, rows_of, values_of
 from wattsettle.audits.invoice_lines import invoice_price_audit
 from wattsettle.catalog import QUERIES
+from wattsettle.operators import joins
 from wattsettle.operators.joins import join_summary
+from wattsettle.operators.lookups import concept_classes, node_names, settled_groups
 from wattsettle.operators.relational import extend
 from wattsettle.plans import settlement
 from wattsettle.plans.invoices import issued_invoices
@@ -68,6 +70,16 @@ def test_a_large_table_is_scanned_once(spark, small_dir, name, table):
     assert len(scans(final_plan(QUERIES[name](spark, small_dir)), table)) == 1
 
 
+@pytest.mark.parametrize("dictionary", [settled_groups, node_names, concept_classes])
+def test_a_dictionary_is_shuffled_only_if_it_is_too_large_to_broadcast(spark, small_dir, monkeypatch, dictionary):
+    lookups = read_table(spark, small_dir, "lookups")
+    small = dictionary(lookups)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    large = dictionary(lookups)
+    assert "Exchange" not in final_plan(small) and "Coalesce" not in final_plan(large)
+    assert rows_of(small) == rows_of(large) != []
+
+
 def test_the_audit_sample_works_on_stored_documents_and_never_shuffles_them_by_client(spark, small_dir):
     plan = final_plan(QUERIES["invoice_audit_sample"](spark, small_dir))
     assert not scans(plan, "invoices") and re.search(r"BroadcastHashJoin \[client_code#\d+\]", plan)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from wattsettle.codes import ENERGY_CLASS, EXCLUDED_GROUPS, POWER_CLASS
 from wattsettle.functions.columns import first_that_applies
 from wattsettle.functions.text import fold, matches
+from wattsettle.operators.joins import is_small
 from wattsettle.operators.relational import project, summarize
 
 
 def _entries(lookups: DataFrame, kind: str, required: str = "label") -> DataFrame:
-    return lookups.where(f"kind = '{kind}' AND label IS NOT NULL AND {required} IS NOT NULL")
+    """One dictionary's rows. While the table is small enough to broadcast, grouping them takes no shuffle."""
+    entries = lookups.where(f"kind = '{kind}' AND label IS NOT NULL AND {required} IS NOT NULL")
+    return entries.coalesce(1) if is_small(lookups) else entries
 
 
 def groups(lookups: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from wattsettle.llm.queries import personal_data
 
 # Every name, address, number and key below is made up for the tests.
 CARD = "4111 1111 1111 1111"
+KEY = "0123456789abcdef0123456789abcdef01234567"
 
 
 def passes_luhn(digits: list[int]) -> bool:
@@ -68,6 +69,41 @@ def test_votes_add_personal_spans_and_spare_impersonal_ones(spark):
     assert [row[2] for row in found(spark, list(cases) * 5)] == list(cases.values()) * 5
 
 
+@pytest.mark.parametrize("copies", [5, 200, 100_000])
+def test_a_secret_is_found_however_often_it_occurs(spark, copies):
+    result = found(spark, [f'token = "{KEY}"'] * copies + [f'commit = "{KEY}"', KEY])
+    assert [[span[:3] for span in spans] for _, spans, _ in result] == [[("secret", 9, 49)]] * copies + [[], []]
+
+
+def test_a_single_secret_is_found_among_many_other_candidates(spark):
+    others = ["Blue Sky, " * 1000] * 200
+    assert [row[2] for row in found(spark, [f'token = "{KEY}"', *others])] == ['token = "[SECRET]"', *others]
+
+
+def test_a_secret_is_found_although_its_cue_is_outvoted_elsewhere(spark):
+    others = [f"/commit/key/{KEY}/"] * 2000
+    assert [row[2] for row in found(spark, [f'token = "{KEY}"', *others])] == ['token = "[SECRET]"', *others]
+
+
+@pytest.mark.parametrize("prior", [0.005, 0.1, 0.4, 0.8])
+def test_unopposed_votes_outweigh_any_prior(prior):
+    votes = np.array([[1, 0], [0, -1]])
+    _, positive = estimate_reliabilities(votes, np.full(2, 10**9), np.zeros(2, bool), prior)
+    assert positive[0] > 0.5 > positive[1]
+
+
+def test_the_query_lists_every_secret_of_a_large_corpus(spark, large_dir):
+    docs = read_corpus_table(spark, large_dir, "documents").where("contains(lower(text), 'token = ')")
+    expected = [
+        (doc_id, f"secret:{match.start(1)}:{match.end(1)}")
+        for doc_id, text in rows_of(docs, "doc_id", "text")
+        for match in re.finditer('token = "([0-9a-f]{40})"', text, re.IGNORECASE)
+    ]
+    spans = personal_data(spark, large_dir).selectExpr("doc_id", "explode(split(spans, ',')) AS span")
+    assert len(expected) == 166
+    assert rows_of(spans.where("startswith(span, 'secret')")) == sorted(expected)
+
+
 def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(8), np.array([0.95, 0.85, 0.75, 0.6])
     classes = np.where(chance.random((20_000, 1)) < 0.4, 1, -1)

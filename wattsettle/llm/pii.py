@@ -23,6 +23,8 @@ from wattsettle.llm.pii_candidates import KINDS, LABELERS, Candidate, candidates
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20
 # A labeler is written to be better than chance; without that bound the two classes could swap names.
 _RELIABILITY_RANGE = (0.55, 0.99)
+# However often a labeler is outvoted elsewhere, it is taken to be right at least this often where none opposes it.
+_UNOPPOSED_PRECISION = 0.6
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, certain: boolean, probability: double>>"
 
 
@@ -40,24 +42,35 @@ def _profile(span: Candidate) -> list[int]:
     return [*(labeler(span) for labeler in LABELERS), *traits(span)]
 
 
+def _logit(probability: float | np.ndarray) -> float | np.ndarray:
+    return np.log(probability / (1 - probability))
+
+
 def estimate_reliabilities(
     votes: np.ndarray, counts: np.ndarray, known_positive: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler is right when it votes, and the probability that each row of votes is positive.
 
     A row of ``votes`` has 1, -1 or 0 per labeler and was seen ``counts`` times. ``prior`` is the probability of a
-    span on which all abstain.
+    span on which all abstain. Votes that no labeler opposes always outweigh it, however often they were seen.
     """
+    prior_log_odds = _logit(prior)
+
+    def probabilities(weights: np.ndarray) -> np.ndarray:
+        return np.where(known_positive, 1.0, sigmoid(prior_log_odds + votes @ weights))
+
+    # A lone vote could only be compared with itself, and each repeat of it would wear its labeler's estimate down.
+    compared = counts * (known_positive | (np.count_nonzero(votes, axis=1) > 1))
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(500):
-        log_odds = np.log(prior / (1 - prior)) + votes @ np.log(reliabilities / (1 - reliabilities))
-        positive = np.where(known_positive, 1.0, sigmoid(log_odds))
-        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        positive = probabilities(_logit(reliabilities))
+        right = (compared * positive) @ (votes > 0) + (compared * (1 - positive)) @ (votes < 0)
+        estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (compared @ (votes != 0) + _PRIOR_VOTES)
         before, reliabilities = reliabilities, estimate.clip(*_RELIABILITY_RANGE)
         if np.abs(reliabilities - before).max() < 1e-7:
             break
-    return reliabilities, positive
+    least_weight = abs(prior_log_odds) + _logit(_UNOPPOSED_PRECISION)
+    return reliabilities, probabilities(np.maximum(_logit(reliabilities), least_weight))
 
 
 @dataclass(frozen=True)
@@ -95,8 +108,9 @@ def train_span_classifier(docs: DataFrame, prior: float = 0.4) -> SpanClassifier
     counts = np.array([1, *(row["count"] for row in counted)])
     certain, features = table[:, 0] == 1, table[:, 1:]
     reliabilities, positive = estimate_reliabilities(features[:, : len(LABELERS)], counts, certain, prior)
-    # The classifier is asked only about the uncertain spans, so it learns from those.
-    intercept, weights = fit_logistic(features[~certain], positive[~certain], counts[~certain], ridge=1e-4)
+    # The classifier is asked only about the uncertain spans, so it learns from those. Each profile counts once:
+    # weighted by its share of a large corpus, a rare one would be lost to the ridge penalty.
+    intercept, weights = fit_logistic(features[~certain], positive[~certain], ridge=1e-4)
     named = {labeler.__name__: float(value) for labeler, value in zip(LABELERS, reliabilities, strict=True)}
     return SpanClassifier(named, intercept, weights)
 

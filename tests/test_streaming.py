@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.market import reading, sources
-from tests.support import assert_same, rows_of, table
+from tests.support import assert_same, final_plan, rows_of, table
 from wattsettle.functions.decimals import total, totals
 from wattsettle.operators.relational import extend, project, stack, summarize
 from wattsettle.plans import settlement
@@ -133,3 +133,14 @@ def test_folding_changes_rewrites_only_their_months(spark, tmp_path):
         readings.upsert(project(changed, *readings.columns, corrected="false"))
     assert rows_of(readings.read(), "line_no") == [(0,), (4,)]
     assert [len(list(month.glob("data/*"))) for month in sorted(tmp_path.glob("months/*"))] == [1, 4]
+
+
+def test_settled_months_are_read_in_one_scan(spark, tmp_path):
+    scans = []
+    for count in (1, 6):
+        readings = metering.LatestReadings(spark, str(tmp_path / str(count)), fold_after=0)
+        changed = table(spark, "metered", [reading(month=f"2023-0{no + 1}-01", line_no=no) for no in range(count)])
+        readings.upsert(project(changed, *readings.columns, corrected="false"))
+        assert rows_of(readings.read(), "line_no") == [(no,) for no in range(count)]
+        scans.append(final_plan(readings.read()).count("FileScan parquet"))
+    assert scans[0] == scans[1] > 0

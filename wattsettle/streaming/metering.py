@@ -11,7 +11,7 @@ from wattsettle.functions.decimals import totals
 from wattsettle.operators.joins import replace_by_key
 from wattsettle.operators.relational import project, stack, summarize, where_known
 from wattsettle.plans.metering import ENERGY, POWER, READING, measured, metered_values
-from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TABLES, TEXT, TOTAL, typed
+from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TABLES, TEXT, TOTAL, ddl, typed
 from wattsettle.sources.tables import Sources
 from wattsettle.storage.folders import Folder
 from wattsettle.storage.scratch import Scratch
@@ -65,8 +65,12 @@ class LatestReadings:
 
     def read(self) -> DataFrame:
         """The current reading of every meter, month and shift."""
-        settled = [self._settled(month).read() for month in Folder(self._spark, self._months).names()]
-        return replace_by_key(stack(settled), self._recent.read(), READING) if settled else self._recent.read()
+        months = Folder(self._spark, self._months).names()
+        folders = [folder for month in months for folder in self._settled(month).log.folders()]
+        if not folders:
+            return self._recent.read()
+        settled = self._spark.read.schema(ddl(self.columns)).parquet(*folders)
+        return replace_by_key(settled, self._recent.read(), READING)
 
     def upsert(self, changed: DataFrame) -> None:
         """Store changed readings. Folding is repeatable, so a stop at any point loses nothing."""

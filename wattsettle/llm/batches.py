@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -17,13 +18,16 @@ BATCH_BYTES = 1 << 20
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
+def cuts_by_size(sizes: np.ndarray, room: int) -> list[int]:
+    """Where to cut a row of items so that each part exceeds ``room`` by less than its first item, with both ends."""
+    return [*np.flatnonzero(np.diff(np.cumsum(sizes) // room, prepend=-1)).tolist(), len(sizes)]
+
+
 def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``max_bytes`` of non-null ``text``. No text is ever cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes
-        starts = np.flatnonzero(np.diff(filled, prepend=-1))
-        for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
-            yield batch.slice(start, length)
+        for start, end in pairwise(cuts_by_size(pc.binary_length(batch["text"]).to_numpy(), max_bytes)):
+            yield batch[start:end]
     # The worker lives on between tasks, beside a JVM that may need the memory.
     pa.default_memory_pool().release_unused()
 
@@ -83,6 +87,14 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
 
 
+def byte_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the flat bytes of a column of non-null strings or binaries, without a copy of the bytes."""
+    texts = texts.cast(pa.large_binary())
+    _, starts, data = texts.buffers()
+    offsets = np.frombuffer(starts, np.int64, len(texts) + 1, 8 * texts.offset)
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of the SplitMix64 generator."""
     values = values ^ (values >> np.uint64(30))
@@ -131,6 +143,15 @@ class Words:
         codes = parts.codes[ranges(parts.offsets[self.codes], lengths)]
         return type(self)(offsets_of(lengths)[self.offsets], codes, parts.vocabulary)
 
+    def counted(self, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Offsets, ascending codes and counts of each text's different words.
+
+        ``places`` has another code for each vocabulary entry, or -1 to leave the word out.
+        """
+        codes = self.codes if places is None else places[self.codes]
+        cells, counts = np.unique((self.owners << 32 | codes)[codes >= 0], return_counts=True)
+        return np.searchsorted(cells, np.arange(len(self.offsets)) << 32), cells & 0xFFFFFFFF, counts
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words of each text."""

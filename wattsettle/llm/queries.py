@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from wattsettle.llm.corpus import is_held_out, read_corpus_table
 from wattsettle.llm.decontamination import find_contamination
 from wattsettle.llm.language_id import identify_languages, page_evidence, train_language_model
+from wattsettle.llm.lexical_search import rank_documents
 from wattsettle.llm.line_dedup import remove_repeated_lines
 from wattsettle.llm.near_duplicates import find_near_duplicates
+from wattsettle.llm.passage_dedup import remove_repeated_passages
 from wattsettle.llm.piece_model import standard_tokenizer
 from wattsettle.llm.pii import find_personal_data, train_span_classifier
 from wattsettle.llm.quality_classifier import fit_rule_ensemble
@@ -117,3 +119,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
     return encode_texts(read_corpus_table(spark, data_dir, "documents"), standard_tokenizer(), verify=True)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one has, with a digest of what is left."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -27,6 +27,15 @@ LINK_KEY = ("billing_id", "month", "distributor_id", "generator_id", "contract_i
 # The cells of one node entry in an uploaded billing row.
 ENTRY_FIELDS = ("node", "energy", "energy_price", "power", "power_price")
 
+# The tables in which every row belongs to one client, each with the column that names the row's source.
+CLIENT_TABLES = {"invoices": "feed", "metered": "measure", "prices": "price_set"}
+
+# The folders in which the large source tables are laid out, so that jobs touch only their own clients and months.
+FOLDER_COLUMNS = {
+    **{name: ("client_code", source, "month") for name, source in CLIENT_TABLES.items()},
+    **dict.fromkeys(("billing_headers", "billing_v2", "billing_v3", "billing_v3_dictionary"), ("month",)),
+}
+
 # The most rows that a sheet of a workbook can have.
 SHEET_ROWS = 1_048_576
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, summarize
-from wattsettle.schemas import SLICE, TABLES, ddl
+from wattsettle.schemas import CLIENT_TABLES, SLICE, TABLES, ddl
+from wattsettle.storage.parts import scan_parts
 from wattsettle.storage.tables import current_paths
 
 
@@ -24,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table of a folder, read with its declared schema. Any other name is refused."""
     if name not in TABLES:
         raise ValueError(f"{name!r} is not a source table.")
-    return spark.read.schema(ddl(TABLES[name])).parquet(*table_paths(spark, data_dir, name))
+    columns = TABLES[name]
+    return scan_parts(spark, table_paths(spark, data_dir, name), columns, spark.read.schema(ddl(columns)).parquet)
 
 
 class ClientScope(NamedTuple):
@@ -88,14 +90,19 @@ class Sources:
         return sorted({block for scope in self._scopes_of(self.contracts).values() for block in scope.blocks})
 
     def for_clients(self, codes: Iterable[str] | None) -> Self:
-        """These sources with only the given clients' contracts; all for None. Refuses an unknown client."""
+        """These sources with only the given clients' contracts and rows; all for None. Refuses an unknown client."""
         if codes is None:
             return self
         codes = list(codes)
         unknown = sorted(set(codes) - set(self.client_codes))
         if unknown or not codes:
             raise ValueError(f"Unknown clients: {unknown}." if unknown else "Name at least one client.")
-        return self.replace(contracts=self.contracts.where(F.col("client_code").isin(codes)))
+
+        def own_rows(name: str) -> DataFrame:
+            rows = self.table(name)
+            return rows.where(F.col("client_code").isin(codes)) if name in ("contracts", *CLIENT_TABLES) else rows
+
+        return dataclasses.replace(self, table=cache(own_rows))
 
     def for_slices(self, slices: DataFrame) -> Self:
         """These sources for plans that compute only the slices in the given frame."""

@@ -50,7 +50,9 @@ class CommitLog:
         folders = (f"{self._data}/{commit.folder}" for commit in self._commits() if commit.write_id == write_id)
         return next(folders, None)
 
-    def commit(self, write: Callable[[str], None], replaces_all: bool, write_id: str | None = None) -> str:
+    def commit(
+        self, write: Callable[[str], None], replaces_all: bool, write_id: str | None = None, prefix: str = ""
+    ) -> str:
         """Let ``write`` fill a new folder, make it count and return it. A known ``write_id`` is not written again."""
         if write_id is not None:
             if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
@@ -58,7 +60,7 @@ class CommitLog:
             if earlier := self.folder_of(write_id):
                 return earlier
         number = f"{max((int(commit.number) for commit in self._commits()), default=0) + 1:010d}"
-        folder = f"{number}-{uuid.uuid4().hex}"
+        folder = f"{prefix}{number}-{uuid.uuid4().hex}"
         write(f"{self._data}/{folder}")
         marker = _Commit(number, _WHOLE if replaces_all else _ADDED, write_id or folder, folder)
         self._markers.touch(".".join(marker))

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so that any location Spark can write will do."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,4 +39,14 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Add an empty file, which appears in one step on every kind of storage."""
-        self._fs.create(self._new_path(self._path, name), False).close()
+        self.write(name, "")
+
+    def write(self, name: str, text: str) -> None:
+        """Add a short text file under a name that is not taken."""
+        with closing(self._fs.create(self._new_path(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a short file."""
+        with closing(self._fs.open(self._new_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()

@@ -1,6 +1,7 @@
 """Parquet tables that jobs keep up to date, and that a stop or a retry cannot leave half changed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wattsettle.operators.relational import extend, project, stack
 from wattsettle.schemas import Columns, ddl
 from wattsettle.storage.commits import CommitLog
 from wattsettle.storage.folders import Folder
+from wattsettle.storage.parts import WRITE_PREFIX, Part, in_any, scan_parts, write_parts
 
 
 def current_paths(spark: SparkSession, location: str) -> list[str]:
@@ -20,7 +22,7 @@ def current_paths(spark: SparkSession, location: str) -> list[str]:
 
 
 class StoredTable:
-    """A table that grows by appends and can be replaced as a whole.
+    """A table that grows by appends and can be replaced as a whole or in parts.
 
     Rows may have further columns, such as where they came from; ``read`` returns the declared ones.
     """
@@ -33,7 +35,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the returned frame."""
-        return self._scan(*current_paths(self.spark, self.location))
+        return scan_parts(self.spark, current_paths(self.spark, self.location), self.columns, self._scan)
 
     def read_appended(self, write_id: str) -> DataFrame:
         """The rows that were appended under one ``write_id``."""
@@ -43,6 +45,18 @@ class StoredTable:
         """Make ``rows`` the whole table and return them as stored. A known ``write_id`` changes nothing."""
         return self._write(rows, True, write_id)
 
+    def replace_parts(self, rows: DataFrame, parts: Sequence[Part], folder_columns: Sequence[str] = ()) -> None:
+        """Put ``rows``, which all lie in the given parts, in place of what those held, in one step.
+
+        With ``folder_columns`` no other row is read or written. Without, all are written anew, as suits a small table.
+        """
+        is_whole = Part() in parts
+        if folder_columns:
+            write = partial(write_parts, rows, parts, folder_columns, self.log.folders())
+            self.log.commit(write, is_whole, prefix=WRITE_PREFIX)
+        else:
+            self.replace(rows if is_whole else stack([rows, self.read().where(~in_any(parts))]))
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. A known ``write_id`` adds nothing."""
         return self._write(rows, False, write_id)

@@ -20,15 +20,16 @@ from tests.market import (
     reading,
     sources,
     terms,
+    write_folder,
 )
 from tests.support import rows_of, table
 from wattsettle.analytics import activity, prices, resettlement
 from wattsettle.audits import billing, documents, invoice_lines, metering, tags
-from wattsettle.jobs.tag_repair import tag_map_repair
+from wattsettle.jobs.tag_repair import added_tags, tag_map_repair
 from wattsettle.plans import invoices, settlement
 from wattsettle.plans.notes import resettlement_notes
 from wattsettle.quality.statements import months_without_interest
-from wattsettle.sources.tables import read_table
+from wattsettle.sources.tables import read_sources, read_table
 
 JAN, FEB, MAR, APR, MAY, JUN = (date(2023, month, 1) for month in range(1, 7))
 PUBLISHED = {"billing_headers": [header()], "billing_nodes": [node()]}
@@ -315,3 +316,15 @@ def test_a_repaired_tag_recovers_its_billing_and_a_retry_adds_nothing(spark, tmp
     assert rows_of(report) == [(1, 1, 1, 1, 2, 92_412, 184_824, 92_412), (1, 2, 0, 0, 0, 0, 0, 0)]
     added = read_table(spark, str(tmp_path), "lookups").exceptAll(src.lookups)
     assert rows_of(added) == [("tag_v1", "A", TAG_V1.replace("D1", "D!").lower(), 1, None, None, None)]
+
+
+def test_a_repair_in_place_takes_no_tag_from_its_own_guesses(spark, tmp_path):
+    headers = [header(header_id=number, distributor_code=code) for number, code in enumerate(("D1", "D1xx", "D1xxxx"))]
+    lines = [node(node_id=number, header_id=number) for number in range(3)]
+    folder = write_folder(sources(spark, billing_headers=headers, billing_nodes=lines), tmp_path)
+    for _ in range(2):
+        report = tag_map_repair(read_sources(spark, folder), folder)
+        assert rows_of(report) == [(1, 1, 1, 1, 2, 92_412, 184_824, 92_412)]
+        listed = rows_of(added_tags(spark, folder).read(), "label", "known_tag", "distance")
+        assert listed == [(TAG_V1.replace("D1", "D1xx").lower(), TAG_V1.lower(), 2)]
+        assert read_table(spark, folder, "lookups").count() == len(lookups()) + 1

@@ -2,50 +2,66 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattsettle.audits.tags import tag_suggestions
 from wattsettle.concurrency import all_of
 from wattsettle.functions.decimals import minus, total
 from wattsettle.operators.alignment import sum_onto
+from wattsettle.operators.joins import join_lookup
 from wattsettle.operators.relational import extend, project, stack, summarize, where_known
 from wattsettle.plans import settlement
 from wattsettle.plans.billing import definitive_billing
 from wattsettle.plans.invoices import issued_invoices
 from wattsettle.plans.slices import slices, window_months
-from wattsettle.schemas import SLICE, SLICE_MONTH, TABLES
+from wattsettle.schemas import SLICE, SLICE_MONTH, TABLES, TEXT
 from wattsettle.sources.tables import Sources
 from wattsettle.storage.scratch import materialize
 from wattsettle.storage.tables import StoredTable
 
+_ENTRY = ["kind", "client_code", "label", "group_id"]
+
+
+def added_tags(spark: SparkSession, location: str) -> StoredTable:
+    """The entries that repairs have added, each with the ``known_tag`` it was taken from and its ``distance``."""
+    entry = {name: TABLES["lookups"][name] for name in _ENTRY}
+    return StoredTable(spark, f"{location}/added_tags", {**entry, "known_tag": TEXT, "distance": "int"})
+
 
 def repair_tag_maps(src: Sources, location: str) -> tuple[DataFrame, DataFrame]:
     """Store the lookups with an entry for every tag that has a suggested group; return them and the added entries.
 
-    ``location`` gets a table ``lookups`` that a run can read, so it may be the input folder itself, and a table
-    ``added_tags`` with the ``known_tag`` behind each entry. Both are replaced whole, so a retry adds nothing twice.
+    ``location`` gets a table ``lookups`` that a run can read, so it may be the input folder itself, and the list
+    ``added_tags``. Entries of earlier repairs stay on that list for as long as the lookups have them. They are
+    guesses, so no further tag is taken from them, and repairing again adds nothing.
     """
-    suggested = where_known(tag_suggestions(src), "group_id")
-    entry = {"kind": "concat('tag_v', layout)", "label": "tag"}
-    added = project(suggested, "client_code", "group_id", "known_tag", "distance", **entry)
-    added = StoredTable(src.spark, f"{location}/added_tags", dict(added.dtypes)).replace(added)
-    repaired = project(stack([src.lookups, added]), *TABLES["lookups"])
+    listed, own = added_tags(src.spark, location), _without_additions(src, location)
+    earlier = listed.read().join(src.lookups, _ENTRY, "left_semi")
+    suggested = where_known(tag_suggestions(own), "group_id")
+    entries = project(suggested, *listed.columns, kind="concat('tag_v', layout)", label="tag", distance="int(distance)")
+    added = listed.replace(stack([earlier, entries.join(earlier, ["kind", "client_code", "label"], "left_anti")]))
+    repaired = project(stack([src.lookups, added.join(src.lookups, _ENTRY, "left_anti")]), *TABLES["lookups"])
     return StoredTable(src.spark, f"{location}/lookups", TABLES["lookups"]).replace(repaired), added
 
 
+def _without_additions(src: Sources, location: str) -> Sources:
+    by_hand = join_lookup(src.lookups, added_tags(src.spark, location).read(), _ENTRY, "left_anti")
+    return src.replace(lookups=project(by_hand, *TABLES["lookups"]))
+
+
 def _definitive_by_month(src: Sources) -> DataFrame:
     amount = total(settlement.adjusted_amount())
     return materialize(summarize(definitive_billing(src), *SLICE_MONTH, lines="count(*)", definitive=amount))
 
 
 def tag_map_repair(src: Sources, location: str) -> DataFrame:
-    """``repair_tag_maps``, and each slice's billing lines and statement total before and after it."""
+    """``repair_tag_maps``, and each slice's billing lines and statement total without and with the added entries."""
     invoiced = summarize(issued_invoices(src), *SLICE_MONTH, billed=total(settlement.invoiced_amount()))
     (repaired, added), billed, before = all_of(
         src.spark,
         partial(repair_tag_maps, src, location),
         partial(materialize, invoiced),
-        partial(_definitive_by_month, src),
+        partial(_definitive_by_month, _without_additions(src, location)),
     )
     published = {"before": before, "after": _definitive_by_month(src.replace(lookups=repaired))}
 

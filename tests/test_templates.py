@@ -49,7 +49,35 @@ def test_the_notation(spark):
         "x^0.5 > 0": None,
     }
     values = spark.range(1).select(*[formula_column(text, {"x": F.lit(-3)}) for text in cases]).first()
-    assert list(values) == pytest.approx(list(cases.values()))
+    assert [value and float(value) for value in values] == pytest.approx(list(cases.values()))
+
+
+def test_sums_and_rounding_are_exact(spark):
+    names = {"definitive": F.lit(Decimal("12000000000000.0009")), "billed": F.lit(Decimal("12000000000000.0001"))}
+    cases = {
+        "ROUND(0.4999996, 0)": "0",
+        "ROUND(0.4999996 * 1, 0)": "0",
+        "ROUND(1.005 * 100, 0)": "101",
+        "ROUND(-2.5, 0) + ROUND(0.125, 99) + ROUND(7, -99)": "-2.875",
+        "definitive - billed": "0.0008",
+        "MAX(definitive, 1) - ABS(-billed) + IF(definitive > billed, ROUND(definitive, 3) - billed, 0)": "0.0017",
+        "0.1 + 0.2 = 0.3": "1",
+        "1e-30 * 1e30 + 0e99999999999999999999": "1",
+        "(" * 64 + "-" * 5001 + "1" + ")" * 64: "-1",
+        "ROUND(" * 20 + "1.5" + ", 0)" * 20 + "+1" * 44: "46",
+        "ROUND(1, 1/0)": None,
+        "ROUND(1/0, 1)": None,
+        "1e308 * 10": None,
+        "9e19 + 9e19": None,
+    }
+    values = spark.range(1).select(*[formula_column(text, names).alias("value") for text in cases]).first()
+    assert list(values) == [value and Decimal(value) for value in cases.values()]
+
+
+@pytest.mark.parametrize("formula", ["(" * 200 + "1" + ")" * 200, "1+" * 5000 + "1", "1" + "%" * 200], ids=len)
+def test_a_formula_that_is_too_deep_is_invalid(spark, formula):
+    with pytest.raises(ValueError, match="within one another"):
+        formula_column(formula, {})
 
 
 # These attempts to smuggle code into a template are made up for the test.
@@ -66,11 +94,11 @@ def test_failing_formulas_are_reported_by_client_and_step(src, tmp_path, caplog)
     write_template(tmp_path, "A", [["difference", "=definitive / billed"], ["note", "see annex"], ["interest", " "]])
     write_template(tmp_path, "B", [["interest", "=total"]])
     statement = templates.run_templates(src, str(tmp_path))
-    assert rows_of(statement, "client_code", "billed", "difference", "standard_total", "failed_steps") == [
-        ("A", 0, 0, 0, "difference"),
-        ("A", 88_000, Decimal("1.0295"), 2652, ""),
-        ("B", 0, 0, 0, "interest"),
-        ("B", 100, -100, -102, "interest"),
+    assert rows_of(statement, "client_code", "billed", "difference", "total", "standard_total", "failed_step") == [
+        ("A", 0, None, None, 0, "difference"),
+        ("A", 88_000, Decimal("1.0295"), Decimal("1.0501"), 2652, None),
+        ("B", 0, 0, None, 0, "interest"),
+        ("B", 100, -100, None, -102, "interest"),
     ]
     assert "The interest formula of B is invalid" in caplog.text
 
@@ -86,6 +114,6 @@ def test_a_template_drives_the_stored_results_and_the_workbooks(spark, src, tmp_
     stored = run_resettlement(spark, input_dir, str(output), template_dir=str(tmp_path))
     assert rows_of(stored, "client_code", "definitive_resettlement") == [("A", 2730), ("B", -102)]
     sheets = read_workbook(output / "A" / "T1 Alfa B1 1-NORTE.xlsx")
-    assert Decimal(sheets["ReliquidacionEFACT"][-1][-1]) == 2730
+    assert Decimal(sheets["ReliquidacionEFACT"][-1][-2]) == 2730
     assert Decimal(sheets["INTERESES"][1][-1]) == Decimal("0.001")
     assert read_workbook(output / "A" / "1-NORTE.xlsx")["Resumen"][-1] == ["Total", "2730.0000"]

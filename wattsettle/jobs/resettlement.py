@@ -10,19 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsettle.codes import Sheets
 from wattsettle.concurrency import all_of
 from wattsettle.functions.dates import now, wall_time
-from wattsettle.jobs.reports import rate_sheet, write_group_reports, write_slice_reports
-from wattsettle.jobs.results import NOTHING, RESETTLEMENT_COLUMNS, RUN_COLUMNS, store_run
-from wattsettle.jobs.templates import (
-    Templates,
-    read_templates,
-    report_failed_steps,
-    with_client_rates,
-    with_client_rules,
-)
+from wattsettle.jobs.reports import rate_sheet, statement_sheet, write_group_reports, write_slice_reports
+from wattsettle.jobs.results import FAILED_MONTHS, NOTHING, RESETTLEMENT_COLUMNS, RUN_COLUMNS, store_run
+from wattsettle.jobs.templates import read_templates
 from wattsettle.operators.relational import extend, project
-from wattsettle.plans import billing, invoices, metering, settlement
+from wattsettle.plans import billing, invoices, metering, rules, settlement
 from wattsettle.plans.interest import report_missing_terms, with_interest
-from wattsettle.plans.settlement import MONTHLY_COLUMNS, STATEMENT_COLUMNS, measures
+from wattsettle.plans.rules import Templates
+from wattsettle.plans.settlement import MONTHLY_COLUMNS, measures
 from wattsettle.plans.slices import SLICE_NAMES, describe_slices, slices, window_months
 from wattsettle.plans.withdrawals import WITHDRAWAL_COLUMNS
 from wattsettle.quality.tables import require_declared_columns
@@ -64,16 +59,15 @@ def _settle(
     if not with_metering:
         sums = extend(sums, metered_hv_kwh=NOTHING, metered_lv_kwh=NOTHING)
     if templates is None:
-        monthly, own_rates = scratch.keep(with_interest(sums, src.month_terms)), {}
+        monthly = scratch.keep(with_interest(sums, src.month_terms))
     else:
-        monthly = scratch.keep(with_client_rules(src, sums, templates))
-        own_rates = {Sheets.RATES: with_client_rates(src, rate_sheet(src), templates).drop("client_code")}
-        report_failed_steps(monthly)
+        monthly = scratch.keep(rules.as_statement(rules.with_client_rules(src, sums, templates)))
+        rules.report_failed_steps(monthly)
     return monthly, {
-        Sheets.STATEMENT: project(monthly, *SLICE, *STATEMENT_COLUMNS),
+        Sheets.STATEMENT: statement_sheet(monthly),
         Sheets.WITHDRAWALS: project(monthly, *SLICE_MONTH, *WITHDRAWAL_COLUMNS),
         Sheets.MONTHLY: project(monthly, *SLICE_MONTH, *MONTHLY_COLUMNS),
-        **own_rates,
+        Sheets.RATES: rate_sheet(src, templates),
         **details,
     }
 
@@ -90,28 +84,30 @@ def run_resettlement(
 
     Each client's folder in ``output_dir`` gets a workbook per slice, a workbook per group and the two
     result tables. The job reads no metering, so the metered figures are 0. A client with a template in
-    ``template_dir`` is settled by its own formulas and rates. An unknown client, a missing column or an
-    invalid formula stops the job before any write. With ``debug`` the result tables are left untouched.
+    ``template_dir`` is settled by its own formulas and rates, and ``failed_months`` counts those in which they
+    gave no total. An unknown client, a missing column or an invalid formula stops the job before any write.
+    With ``debug`` the result tables are left untouched.
     """
     require_declared_columns(spark, input_dir, INPUT_TABLES)
     src, run_time = read_sources(spark, input_dir).for_clients(clients).in_windows, now()
     templates = read_templates(src, template_dir) if template_dir else None
-    if templates and templates.invalid:
-        raise ValueError(" ".join(templates.complaints()))
+    if templates and (complaints := rules.complaints(templates)):
+        raise ValueError(" ".join(complaints))
     log.info("Resettling %s from %s to %s into %s.", ", ".join(src.client_codes), *src.period, output_dir)
     report_missing_terms(src)
     with Scratch(spark) as scratch:
         monthly, tables = _settle(src, scratch, run_time, with_metering=False, templates=templates)
-        sums = settlement.slice_totals(src, monthly, *WITHDRAWAL_COLUMNS, definitive_resettlement="total")
+        failures = FAILED_MONTHS if templates else {}
+        sums = settlement.slice_totals(src, monthly, *WITHDRAWAL_COLUMNS, definitive_resettlement="total", **failures)
         stamped = extend(describe_slices(src, sums), metered_resettlement=NOTHING, created_at=wall_time(run_time))
-        columns = (*SLICE, *SLICE_NAMES, *RESETTLEMENT_COLUMNS, *WITHDRAWAL_COLUMNS, *RUN_COLUMNS)
+        columns = (*SLICE, *SLICE_NAMES, *RESETTLEMENT_COLUMNS, *WITHDRAWAL_COLUMNS, *RUN_COLUMNS, *failures)
         results, _, _ = all_of(
             spark,
             partial(materialize, project(stamped, *columns)),
             partial(write_slice_reports, src, tables, output_dir),
             partial(write_group_reports, src, tables[Sheets.STATEMENT], output_dir),
         )
-    return results if debug else store_run(src, results, output_dir)
+    return results if debug else store_run(src, results, output_dir, templates)
 
 
 def export_slice_reports(src: Sources, output_dir: str, max_rows: int = SHEET_ROWS) -> DataFrame:

@@ -28,6 +28,8 @@ MONTHLY_COLUMNS = (
     "billed_kwh", "billed_kw", "billed_energy", "billed_power", "billed",
     "definitive_kwh", "definitive_kw", "definitive_energy", "definitive_power", "definitive",
 )
+_PARTS = ("kwh", "kw", "energy", "power")
+SIDE_PARTS = tuple(f"{side}_{part}" for side in ("billed", "definitive") for part in _PARTS)
 
 
 def measures(rows: DataFrame, **columns: Expr) -> DataFrame:
@@ -55,32 +57,29 @@ def with_difference(monthly: DataFrame) -> DataFrame:
     return extend(monthly, difference=minus("definitive", "billed"))
 
 
+def _parts(rows: DataFrame, side: str, *values: Expr) -> DataFrame:
+    return measures(rows, **{f"{side}_{part}": value for part, value in zip(_PARTS, values, strict=True)})
+
+
+def invoiced_parts(issued: DataFrame, side: str = "billed") -> DataFrame:
+    """Issued invoice lines as the quantities and amounts of one side."""
+    return _parts(issued, side, "energy", "power", "energy_amount", "power_amount")
+
+
+def published_parts(lines: DataFrame, side: str = "definitive") -> DataFrame:
+    """Definitive or estimated billing lines as the quantities and amounts of one side."""
+    return _parts(lines, side, "energy", "power", "energy_total_adj", "power_total_adj")
+
+
+def with_both_sides(sums: DataFrame) -> DataFrame:
+    """Complete monthly sums of the ``SIDE_PARTS`` to ``MONTHLY_COLUMNS`` and ``difference``."""
+    sides = {side: f"CAST({side}_energy + {side}_power AS {TOTAL})" for side in ("billed", "definitive")}
+    return with_difference(project(sums, *SLICE_MONTH, *MONTHLY_COLUMNS, *sums.columns, **sides))
+
+
 def compare_lines(months: DataFrame, issued: DataFrame, published: DataFrame, *others: DataFrame) -> DataFrame:
     """``MONTHLY_COLUMNS`` and ``difference`` of each of ``months``, and the sums of any ``others`` beside them."""
-    billed = measures(
-        issued,
-        billed_kwh="energy",
-        billed_kw="power",
-        billed_energy="energy_amount",
-        billed_power="power_amount",
-    )
-    definitive = measures(
-        published,
-        definitive_kwh="energy",
-        definitive_kw="power",
-        definitive_energy="energy_total_adj",
-        definitive_power="power_total_adj",
-    )
-    sums = sum_onto(months, billed, definitive, *others)
-    sides = project(
-        sums,
-        *SLICE_MONTH,
-        *MONTHLY_COLUMNS,
-        *sums.columns,
-        billed=f"CAST(billed_energy + billed_power AS {TOTAL})",
-        definitive=f"CAST(definitive_energy + definitive_power AS {TOTAL})",
-    )
-    return with_difference(sides)
+    return with_both_sides(sum_onto(months, invoiced_parts(issued), published_parts(published), *others))
 
 
 def monthly_resettlement(src: Sources) -> DataFrame:
@@ -129,6 +128,22 @@ def compare_history(months: DataFrame, issued: DataFrame, estimated: DataFrame,
     return with_difference(project(sums, *SLICE_MONTH, "definitive", **billed))
 
 
+def compare_history_in_parts(
+    months: DataFrame, issued: DataFrame, estimated: DataFrame, definitive: DataFrame
+) -> DataFrame:
+    """``compare_history`` with all ``MONTHLY_COLUMNS``. A side's quantities come from the rows behind its amount."""
+    sums = sum_onto(
+        months,
+        extend(invoiced_parts(issued, "issued"), issued_rows="1"),
+        extend(published_parts(estimated, "estimated"), estimated_rows="1"),
+        published_parts(definitive),
+    )
+    billed = {f"billed_{part}": f"if(issued_rows > 0, issued_{part}, estimated_{part})" for part in _PARTS}
+    has_rows = {Sheets.ISSUED: "issued_rows > 0", Sheets.ESTIMATED: "estimated_rows > 0"}
+    source = first_that_applies(has_rows, Sheets.NO_DATA)
+    return with_both_sides(project(sums, *SLICE_MONTH, *SIDE_PARTS, **billed, billed_source=source))
+
+
 def history_resettlement(src: Sources) -> DataFrame:
     """The resettlement of every calendar month from legacy invoices and the two older billing layouts."""
     monthly = compare_history(
@@ -145,6 +160,16 @@ def compare_metering(months: DataFrame, valued: DataFrame, **counts: Expr) -> Da
     return with_difference(sum_onto(months, measures(valued, billed="v_total", definitive="r_total", **counts)))
 
 
+def compare_metering_in_parts(months: DataFrame, valued: DataFrame) -> DataFrame:
+    """``compare_metering`` with all ``MONTHLY_COLUMNS``, by the rows' ``measure``. Both sides share the quantities."""
+    values = {}
+    for measure, unit in ((metering.ENERGY, "kwh"), (metering.POWER, "kw")):
+        for side, amount in (("billed", "v_total"), ("definitive", "r_total")):
+            values[f"{side}_{unit}"] = f"if(measure = '{measure}', allocated, NULL)"
+            values[f"{side}_{measure}"] = f"if(measure = '{measure}', {amount}, NULL)"
+    return with_both_sides(sum_onto(months, measures(valued, **values)))
+
+
 def metered_resettlement(src: Sources) -> DataFrame:
     """A second resettlement of every calendar month, from the grid operator's metering alone."""
     monthly = compare_metering(

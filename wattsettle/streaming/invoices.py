@@ -5,6 +5,7 @@ line counts once even if it comes in a much later batch.
 """
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wattsettle.functions.decimals import total, totals
 from wattsettle.operators.alignment import sum_onto
 from wattsettle.operators.relational import stack, summarize
-from wattsettle.plans import settlement
+from wattsettle.plans import rules, settlement
 from wattsettle.plans.billing import OLDER_LAYOUTS, billing_lines, matched_entries
 from wattsettle.plans.invoices import issued_invoices
+from wattsettle.plans.rules import Templates
 from wattsettle.plans.settlement import adjusted_amount, invoiced_amount, measures
 from wattsettle.plans.slices import window_months
-from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TIME, TOTAL, typed
+from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TEXT, TIME, TOTAL, typed
 from wattsettle.sources.tables import Sources
+from wattsettle.storage.folders import Folder
 from wattsettle.storage.scratch import materialize
 from wattsettle.storage.tables import KeyedTable, StoredTable
 from wattsettle.streaming.runner import batch_write_id, start
@@ -61,8 +64,23 @@ def resettlement_results(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/results", typed(ID, *SLICE) | typed(TOTAL, *_RESULT_AMOUNTS), SLICE)
 
 
+def _templates_in_force(spark: SparkSession, location: str, given: Templates | None) -> Templates:
+    """The templates of the first start, which stay with the location."""
+    kept = StoredTable(spark, f"{location}/templates", {"client_code": TEXT, **rules.TEMPLATE_COLUMNS})
+    if given and not Folder(spark, f"{location}/older_layouts").exists():
+        kept.replace(rules.template_table(spark, given))
+    templates = rules.templates_of(kept.read()) if kept.log.folders() else {}
+    if given is not None and given != templates:
+        raise ValueError(f"The stream at {location} was started with other templates.")
+    return templates
+
+
 def start_resettlement(
-    src: Sources, location: str, interval: str | None = None, state_partitions: int | None = None
+    src: Sources,
+    location: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+    templates: Templates | None = None,
 ) -> StreamingQuery:
     """Keep every slice's resettlement current from streams of invoices and of layout 3 billing.
 
@@ -70,27 +88,39 @@ def start_resettlement(
     The layout 3 dictionary is matched to the contracts once at each start, not for every batch.
     The streams keep running sums per month. After each batch the slices it touched are settled again
     from those sums, so interest is always rounded on a month's full difference.
+
+    The ``templates`` of the first start are stored and hold for all later ones, which refuse any others.
     """
     spark, src = src.spark, src.in_windows
-    older = summarize(billing_lines(src, OLDER_LAYOUTS), *SLICE_MONTH, definitive=total(adjusted_amount()))
+    templates = _templates_in_force(spark, location, templates)
+    # Formulas may name each side's quantities and amounts, whereas the standard rule takes just two sums.
+    summed = settlement.SIDE_PARTS if templates else ("billed", "definitive")
+
+    def published(scope: Sources, layouts: Sequence[int]) -> DataFrame:
+        lines = billing_lines(scope, layouts)
+        return settlement.published_parts(lines) if templates else measures(lines, definitive=adjusted_amount())
+
+    older = published(src, OLDER_LAYOUTS)
+    older = summarize(older, *SLICE_MONTH, **totals(*older.drop(*SLICE_MONTH).columns))
     older = StoredTable(spark, f"{location}/older_layouts", dict(older.dtypes)).replace(older, _OPENING)
-    months = KeyedTable(spark, f"{location}/months", _MONTH_KEY | typed(TOTAL, "billed", "definitive"), SLICE_MONTH)
+    months = KeyedTable(spark, f"{location}/months", _MONTH_KEY | typed(TOTAL, *summed), SLICE_MONTH)
     results = resettlement_results(spark, location)
 
     def settled(scope: Sources) -> DataFrame:
-        monthly = settlement.with_difference(sum_onto(window_months(scope), months.read(), older))
-        return settlement.slice_totals(scope, settlement.statement_of(scope, monthly), *_RESULT_AMOUNTS)
+        sums = sum_onto(window_months(scope), months.read(), older)
+        if templates:
+            statement = rules.as_statement(rules.with_client_rules(scope, settlement.with_both_sides(sums), templates))
+        else:
+            statement = settlement.statement_of(scope, settlement.with_difference(sums))
+        return settlement.slice_totals(scope, statement, *_RESULT_AMOUNTS)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         touched = months.upsert(changed)
         results.upsert(settled(src.for_slices(touched)), batch_write_id(batch_id))
 
     results.replace(settled(src), _OPENING)
-    prepared = dataclasses.replace(src, stored_entries=materialize(matched_entries(src)))
-    amounts = [
-        measures(issued_invoices(src), billed=invoiced_amount()),
-        measures(billing_lines(prepared, [3]), definitive=adjusted_amount()),
-    ]
-    running = summarize(stack(amounts), *SLICE_MONTH, **totals("billed", "definitive"))
+    prepared, issued = dataclasses.replace(src, stored_entries=materialize(matched_entries(src))), issued_invoices(src)
+    billed = settlement.invoiced_parts(issued) if templates else measures(issued, billed=invoiced_amount())
+    running = summarize(stack([billed, published(prepared, [3])]), *SLICE_MONTH, **totals(*summed))
     writer = running.writeStream.outputMode("update").foreachBatch(store)
     return start(spark, writer, location, interval, state_partitions)

@@ -9,17 +9,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsettle.catalog import QUERIES
-from wattsettle.jobs import history, loading, resettlement, results, templates
+from wattsettle.jobs import extraction, history, loading, resettlement, results, templates
 from wattsettle.jobs.corrections import merge_corrections
 from wattsettle.jobs.database_loading import load_into_database
 from wattsettle.jobs.extraction import SPLIT_COLUMNS, extract_client_tables, extract_sources, read_mapping
+from wattsettle.jobs.metering_repair import metering_repair
 from wattsettle.jobs.tag_repair import tag_map_repair
+from wattsettle.plans.rules import TEMPLATE_COLUMNS, Templates
 from wattsettle.quality.tables import check_tables, read_as_stored
 from wattsettle.schemas import TABLES
 from wattsettle.session import build_session
 from wattsettle.sources.database import Database
-from wattsettle.sources.tables import read_sources, read_table
+from wattsettle.sources.tables import Sources, read_sources, read_table
 from wattsettle.streaming import billing, invoices, metering
+from wattsettle.streaming.results import RunningResults
 from wattsettle.streaming.runner import read_arrivals
 
 log = logging.getLogger(__name__)
@@ -70,6 +73,10 @@ def _database() -> Database:
     return Database(url, {name: value for name, value in settings.items() if value is not None})
 
 
+def _given_templates(src: Sources, options: Options) -> Templates | None:
+    return templates.read_templates(src, options.templates) if options.templates else None
+
+
 def _resettle(spark: SparkSession, options: Options) -> DataFrame:
     """Resettle the clients over their windows, store the results and write the workbooks."""
     database = _database() if options.publish and not options.debug else None
@@ -84,18 +91,47 @@ def _resettle(spark: SparkSession, options: Options) -> DataFrame:
 def _history(spark: SparkSession, options: Options) -> DataFrame:
     """Resettle the whole calendar from the older sources and from metering."""
     database = _database() if options.publish else None
-    stored = history.run_full_history(spark, options.input, options.output, options.clients)
+    stored = history.run_full_history(spark, options.input, options.output, options.clients, options.templates)
     if database:
         results.publish_run(stored, database)
     return stored
 
 
+def _template_history(spark: SparkSession, options: Options) -> DataFrame:
+    """Resettle the whole calendar by the clients' templates, without the supporting detail."""
+    return history.run_template_history(spark, options.input, options.folder, options.output, options.clients)
+
+
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
-    """Resettle the slices that received invoices since a given time."""
+    """Resettle the slices that received invoices since a given time, by the templates stored with them."""
     src = read_sources(spark, options.input).for_clients(options.clients)
     return results.refresh_late_slices(src, options.output, options.since, options.run_no)
 
 
+def _follow(spark: SparkSession, options: Options) -> DataFrame:
+    """Resettle all slices at the first start, and from then on those that arriving invoices touch."""
+    src = read_sources(spark, options.input)
+    running = RunningResults(src, options.output)
+    if not running.is_open:
+        running.open(_given_templates(src, options))
+    arriving = read_arrivals(spark, f"{options.arrivals}/invoices", "invoices")
+    running.start(arriving, options.interval, options.state_partitions).awaitTermination()
+    return running.read()
+
+
+def _revise(spark: SparkSession, options: Options) -> DataFrame:
+    """Resettle the clients whose revised templates are in a folder, and no others."""
+    src = read_sources(spark, options.input).for_clients(options.clients)
+    revised = templates.read_templates(src, options.folder, required=bool(options.clients))
+    if not revised:
+        raise ValueError(f"The folder {options.folder} has no client's template.")
+    running = RunningResults(src, options.output)
+    if not running.is_open:
+        return results.revise_templates(src, options.output, revised)
+    running.revise(revised)
+    return running.read()
+
+
 def _withdrawals(spark: SparkSession, options: Options) -> DataFrame:
     """Store each slice's energy totals from all five sources."""
     src = read_sources(spark, options.input)
@@ -118,6 +154,11 @@ def _extract_clients(spark: SparkSession, options: Options) -> None:
     extract_client_tables(spark, _database(), options.output, mapping, options.clients, options.window)
 
 
+def _lay_out(spark: SparkSession, options: Options) -> DataFrame:
+    """Lay out the large tables of the input folder by client and month, as an extract does."""
+    return extraction.lay_out_sources(read_sources(spark, options.input), options.input)
+
+
 def _check(spark: SparkSession, options: Options) -> DataFrame:
     """Check that every source table has rows and its declared columns, and count their nulls."""
     declared = {name: list(columns) for name, columns in TABLES.items()}
@@ -134,10 +175,15 @@ def _repair_tags(spark: SparkSession, options: Options) -> DataFrame:
     return tag_map_repair(read_sources(spark, options.input), options.output)
 
 
+def _repair_metering(spark: SparkSession, options: Options) -> DataFrame:
+    """Store metering and prices without the rows that count twice, and show how each slice's total changes."""
+    return metering_repair(read_sources(spark, options.input), options.output)
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish each slice's total to a table of the database in WATTSETTLE_JDBC_URL."""
     src = read_sources(spark, options.input).for_clients(options.clients)
-    results.publish_resettlement(src, _database(), options.table)
+    results.publish_resettlement(src, _database(), options.table, _given_templates(src, options))
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
@@ -157,7 +203,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
     arriving = {table: read_arrivals(spark, f"{options.arrivals}/{table}", table) for table in tables}
     state = {} if options.stream in _STATELESS else {"state_partitions": options.state_partitions}
     src = read_sources(spark, options.input).replace(**arriving)
-    start(src, options.output, options.interval, **state).awaitTermination()
+    if options.templates and options.stream != "resettlement":
+        raise ValueError("Only the resettlement stream takes templates.")
+    rules = {"templates": _given_templates(src, options)} if options.templates else {}
+    start(src, options.output, options.interval, **state, **rules).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
@@ -168,18 +217,23 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "extract": (_extract, ["output", "--table", "--window"]),
     "extract-clients": (_extract_clients, ["mapping", "output", "--client", "--window"]),
+    "lay-out": (_lay_out, ["input", "--save"]),
     "check": (_check, ["input", "--save"]),
     "resettle": (_resettle, ["input", "output", "--client", "--debug", "--publish", "--templates"]),
-    "history": (_history, ["input", "output", "--client", "--publish"]),
+    "history": (_history, ["input", "output", "--client", "--publish", "--templates"]),
+    "template-history": (_template_history, ["input", "folder", "output", "--client", "--save"]),
     "refresh": (_refresh, ["input", "output", "--client", "--since", "--run-no"]),
+    "follow": (_follow, ["input", "arrivals", "output", "--templates", "--interval", "--state-partitions"]),
+    "revise": (_revise, ["input", "folder", "output", "--client"]),
     "withdrawals": (_withdrawals, ["input", "output", "--client", "--window"]),
     "templates": (_templates, ["input", "folder", "--client", "--save"]),
-    "publish": (_publish, ["input", "table", "--client"]),
+    "publish": (_publish, ["input", "table", "--client", "--templates"]),
     "load": (_load, ["folder", "store", "--debug", "--save"]),
     "load-database": (_load_database, ["input", "--debug", "--save"]),
     "repair-tags": (_repair_tags, ["input", "output", "--save"]),
+    "repair-metering": (_repair_metering, ["input", "output", "--save"]),
     "correct": (_correct, ["input", "store"]),
-    "stream": (_stream, ["stream", "input", "arrivals", "output", "--interval", "--state-partitions"]),
+    "stream": (_stream, ["stream", "input", "arrivals", "output", "--interval", "--state-partitions", "--templates"]),
     "query": (_query, ["query", "input", "--save"]),
 }
 
@@ -214,5 +268,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.save:
         result.write.parquet(options.save)
     elif result is not None:
-        result.show(truncate=False)
+        result.drop(*TEMPLATE_COLUMNS).show(truncate=False)
     return 0

@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsettle.jobs import history, migration, resettlement, results, tag_repair
+from wattsettle.jobs import extraction, history, migration, resettlement, results, tag_repair
+from wattsettle.jobs import metering_repair as repair
 from wattsettle.operators.relational import project
 from wattsettle.plans.invoices import INVOICE_LINE
 from wattsettle.sources.tables import read_sources
@@ -70,3 +71,14 @@ def legacy_invoice_migration(spark: SparkSession, data_dir: str, output_dir: str
 def tag_map_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enter the suggested tags into a copy of the lookups, and show what each slice recovers by them."""
     return tag_repair.tag_map_repair(read_sources(spark, data_dir), output_dir or new_location(spark, "tag-repair"))
+
+
+def metering_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clear copies of metering and prices of rows that count twice, and show how each slice's total changes."""
+    src = read_sources(spark, data_dir)
+    return repair.metering_repair(src, output_dir or new_location(spark, "metering-repair"))
+
+
+def source_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay out copies of the large tables by client and month, and count the rows of each folder."""
+    return extraction.lay_out_sources(read_sources(spark, data_dir), output_dir or new_location(spark, "laid-out"))

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark's default batches of long texts for Python take some hundred megabytes per task outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
+
 SETTINGS = {
+    **_SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,3 +27,10 @@ SETTINGS = {
 def build_session(app_name: str = "wattsettle", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the batch size of ``SETTINGS``, unless it has made its own choice."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

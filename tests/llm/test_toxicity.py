@@ -1,5 +1,10 @@
 """The block-max index against scoring every row, and toxicity scores on texts that were not labelled."""
 
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
@@ -7,7 +12,8 @@ from tests.llm.support import documents, labels, prose
 from tests.support import rows_of
 from wattsettle.llm.batches import offsets_of
 from wattsettle.llm.block_max import BlockMaxIndex, Vectors
-from wattsettle.llm.corpus import labelled_sample
+from wattsettle.llm.corpus import labelled_sample, read_corpus_table
+from wattsettle.llm.logistic import fit_logistic, sigmoid
 from wattsettle.llm.queries import toxicity_scores
 from wattsettle.llm.toxicity import score_toxicity
 
@@ -17,11 +23,12 @@ def sparse(dense: np.ndarray) -> Vectors:
     return Vectors(offsets_of(np.count_nonzero(dense, axis=1)), terms, dense[rows, terms])
 
 
+@pytest.mark.parametrize("dense_terms", [0, 9, 100])
 @pytest.mark.parametrize("block_size", [1, 7, 64])
-def test_the_index_finds_exactly_the_best_rows_and_breaks_ties_by_order(block_size):
+def test_the_index_finds_exactly_the_best_rows_and_breaks_ties_by_order(block_size, dense_terms):
     chance = np.random.default_rng(6)
     rows, queries = np.split(chance.integers(1, 4, (380, 30)) * (chance.random((380, 30)) < 0.08) / 4, [300])
-    found, cosines = BlockMaxIndex(sparse(rows), block_size).nearest(sparse(queries), 5)
+    found, cosines = BlockMaxIndex(sparse(rows), block_size, dense_terms).nearest(sparse(queries), 5)
     scores = queries @ rows.T
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
     expected = np.take_along_axis(scores, best, 1)
@@ -34,6 +41,57 @@ def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
     assert index.nearest(sparse(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]] and len(visits) == 1
 
 
+def plain_cosines(texts: dict, known: dict) -> tuple[dict, list, np.ndarray]:
+    """Each text's cosine with every example over all terms, and the examples' ids and toxic shares."""
+    words = {doc_id: re.findall(r"[^\W\d_]+", text.lower()) for doc_id, text in texts.items()}
+    bags, alike = {doc_id: Counter(own + [word[:5] + "-" for word in own]) for doc_id, own in words.items()}, {}
+    for doc_id in filter(bags.get, sorted(known)):
+        alike.setdefault(frozenset(bags[doc_id].items()), []).append(doc_id)
+    shares = {ids[0]: np.mean([known[doc_id] for doc_id in ids]) for ids in alike.values()}
+    holders, toxic, clean = Counter(term for bag in bags.values() for term in bag), Counter(), Counter()
+    for doc_id, share in shares.items():
+        toxic.update(dict.fromkeys(bags[doc_id], share))
+        clean.update(dict.fromkeys(bags[doc_id], 1 - share))
+    usual = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+
+    def weight(term: str) -> float:
+        odds = 1e-4 * (0.9 / usual) ** toxic[term] * (0.1 / (1 - usual)) ** clean[term]
+        rarity = 1 + math.log((1 + len(texts)) / (1 + (holders[term] if term in toxic else 1)))
+        return rarity * (1 + 29 * odds / (1 + odds))
+
+    weights, postings = {term: weight(term) for term in holders}, defaultdict(lambda: np.zeros(len(shares)))
+    vectors = {doc_id: {t: (1 + math.log(n)) * weights[t] for t, n in bag.items()} for doc_id, bag in bags.items()}
+    lengths = {doc_id: math.hypot(*vector.values()) or 1 for doc_id, vector in vectors.items()}
+    for place, doc_id in enumerate(shares):
+        for term, value in vectors[doc_id].items():
+            postings[term][place] = value / lengths[doc_id]
+    cosines = {}
+    for doc_id, vector in vectors.items():
+        products = (value * postings[term] for term, value in vector.items() if term in postings)
+        cosines[doc_id] = sum(products, np.zeros(len(shares))) / lengths[doc_id]
+    return cosines, list(shares), np.array(list(shares.values()))
+
+
+def test_the_query_equals_comparing_every_text_with_every_example(spark, sample_dir):
+    texts = dict(rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    labelled = rows_of(read_corpus_table(spark, sample_dir, "labels"), "doc_id", "toxic")
+    cosines, ids, shares = plain_cosines(texts, {key: toxic for key, toxic in labelled if zlib.crc32(b"%d" % key) % 5})
+
+    def vote(doc_id: int, skipped: int = 0) -> float:
+        nearest = [place for place in np.argsort(-cosines[doc_id])[skipped : 10 + skipped] if cosines[doc_id][place]]
+        return np.average(shares[nearest], weights=(1.05 - cosines[doc_id][nearest]) ** -2) if nearest else 0
+
+    by_others = np.array([*(vote(doc_id, 1) for doc_id in ids), 0, 1])
+    intercept, (slope,) = fit_logistic(by_others[:, None], np.r_[shares, 0.05, 0.95])
+    rows = rows_of(toxicity_scores(spark, sample_dir), "doc_id", "score", "neighbour_ids")
+    for doc_id, score, neighbours in rows:
+        best = sorted(filter(None, cosines[doc_id]), reverse=True)[:10]
+        assert [cosines[doc_id][ids.index(other)] for other in neighbours] == pytest.approx(best, abs=1e-6)
+        assert score == pytest.approx(sigmoid(intercept + slope * vote(doc_id)), abs=1e-4)
+        assert doc_id not in ids or neighbours[0] == doc_id
+    assert len(rows) == len(texts) and len({row[2] for row in rows}) > 0.8 * len(texts)
+
+
 def test_scores_evidence_and_odd_rows(spark):
     insults = ["dolt", "nitwit", "dunce"]
 

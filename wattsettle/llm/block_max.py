@@ -1,11 +1,16 @@
 """Exact top-k cosine search over sparse unit vectors with a block-max inverted index (Ding and Suel, 2011)."""
 
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from wattsettle.llm.batches import offsets_of, ranges
 
+BLOCK_SIZE = 256
+
+_DENSE_TERMS = 1024
+
 
 class Vectors(NamedTuple):
     """Sparse rows: row ``i`` has the positive ``weights`` of the ``terms`` from ``offsets[i]`` to the next offset."""
@@ -30,40 +35,71 @@ class Vectors(NamedTuple):
         entries = ranges(self.offsets[rows], lengths)
         return type(self)(offsets_of(lengths), self.terms[entries], self.weights[entries])
 
+    def split(self, chosen: np.ndarray) -> tuple[np.ndarray, Self]:
+        """The weights of the ``chosen`` terms as a matrix with a column for each, and the rows without those."""
+        columns = np.full(max(self.terms.max(initial=0), chosen.max(initial=0)) + 1, -1, np.int32)
+        columns[chosen] = np.arange(len(chosen))
+        columns, matrix = columns[self.terms], np.zeros((self.size, len(chosen)))
+        stays = columns < 0
+        matrix[self.owners[~stays], columns[~stays]] = self.weights[~stays]
+        return matrix, type(self)(offsets_of(stays)[self.offsets], self.terms[stays], self.weights[stays])
+
+
+def similar_together(rows: Vectors, block_size: int = BLOCK_SIZE) -> np.ndarray:
+    """An order in which each block holds similar rows, which keeps its bounds low for queries of another kind.
+
+    The rows are halved again and again, along the direction in which their common terms vary most.
+    """
+    points = rows.split(_commonest(rows, _DENSE_TERMS))[0].astype(np.float32)
+
+    def ordered(members: np.ndarray) -> np.ndarray:
+        if len(members) <= block_size:
+            return members
+        centered = points[members] - points[members].mean(axis=0)
+        places = centered @ centered[0]
+        for _ in range(10):
+            places = centered @ (places @ centered) / (np.abs(places).max() or 1)
+        middle = -(-len(members) // block_size) // 2 * block_size
+        halves = np.split(members[np.argsort(places, kind="stable")], [middle])
+        return np.concatenate([ordered(half) for half in halves])
+
+    return ordered(np.arange(rows.size))
+
+
+def _commonest(rows: Vectors, count: int) -> np.ndarray:
+    return np.argsort(-np.bincount(rows.terms), kind="stable")[:count]
+
 
 class BlockMaxIndex:
     """Postings of each term, cut into blocks of consecutive rows that each know their greatest weight.
 
-    The maxima bound what a query can score in a block. It visits blocks by falling bound and stops at the first
-    that cannot reach its k-th best, so the answer equals that of scoring every row.
+    The maxima bound what a query can score in a block. It visits its most promising block first, and then skips every
+    one that cannot reach its k-th best, so the answer equals that of scoring every row. The long lists of the
+    ``dense_terms`` commonest terms have a place for every row, so that a matrix product scores them.
     """
 
-    def __init__(self, rows: Vectors, block_size: int = 64):
+    def __init__(self, rows: Vectors, block_size: int = BLOCK_SIZE, dense_terms: int = _DENSE_TERMS):
         self.block_size, self.blocks = block_size, -(-rows.size // block_size)
-        cells = rows.terms.astype(np.int64) * self.blocks + rows.owners // block_size
-        order = np.argsort(cells, kind="stable")
-        self.slots, self.weights = rows.owners[order] % block_size, rows.weights[order]
-        self.cells, starts = np.unique(cells[order], return_index=True)
-        self.maxima = np.maximum.reduceat(self.weights, starts)
-        self.offsets = np.append(starts, len(cells))
-
-    def _bounds(self, queries: Vectors) -> np.ndarray:
-        first = np.searchsorted(self.cells, queries.terms.astype(np.int64) * self.blocks)
-        counts = np.searchsorted(self.cells, (queries.terms.astype(np.int64) + 1) * self.blocks) - first
-        cells = ranges(first, counts)
-        places = np.repeat(queries.owners * self.blocks, counts) + self.cells[cells] % max(self.blocks, 1)
-        products = np.repeat(queries.weights, counts) * self.maxima[cells]
-        return np.bincount(places, products, queries.size * self.blocks).reshape(queries.size, self.blocks)
-
-    def _scores(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """The cosine of each query with every row of its one block."""
-        wanted = queries.terms.astype(np.int64) * self.blocks + blocks[queries.owners]
-        first = self.offsets[np.searchsorted(self.cells, wanted)]
-        counts = self.offsets[np.searchsorted(self.cells, wanted, "right")] - first
-        postings = ranges(first, counts)
-        places = np.repeat(queries.owners * self.block_size, counts) + self.slots[postings]
-        products = np.repeat(queries.weights, counts) * self.weights[postings]
-        return np.bincount(places, products, queries.size * self.block_size).reshape(-1, self.block_size)
+        self.common, self.terms = _commonest(rows, dense_terms), rows.terms.max(initial=-1) + 1
+        self.maxima = np.zeros((self.blocks, self.terms + 1), rows.weights.dtype)
+        self.dense, self.sparse = [], []
+        for block, maxima in enumerate(self.maxima):
+            own = rows.take(np.arange(block * block_size, min((block + 1) * block_size, rows.size)))
+            np.maximum.at(maxima, own.terms, own.weights)
+            dense, rest = own.split(self.common)
+            order, offsets = np.argsort(rest.terms), offsets_of(np.bincount(rest.terms, minlength=self.terms + 1))
+            self.dense.append(dense.T.astype(rows.weights.dtype))
+            self.sparse.append((offsets.astype(np.int32), rest.owners[order].astype(np.int32), rest.weights[order]))
+
+    def _scores(self, dense: np.ndarray, rest: Vectors, block: int) -> np.ndarray:
+        """The cosine of each query with every row of one block."""
+        (offsets, slots, weights), scores = self.sparse[block], dense @ self.dense[block].astype(np.float64)
+        counts = offsets[rest.terms + 1] - offsets[rest.terms]
+        met = np.flatnonzero(counts)
+        postings = ranges(offsets[rest.terms[met]], counts[met])
+        places = np.repeat(rest.owners[met] * scores.shape[1], counts[met]) + slots[postings]
+        products = np.repeat(rest.weights[met].astype(np.float64), counts[met]) * weights[postings]
+        return scores + np.bincount(places, products, scores.size).reshape(scores.shape)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of each query's ``k`` best matches, best first and the earlier row on ties.
@@ -71,19 +107,23 @@ class BlockMaxIndex:
         Rows that share no term with the query are no match; unfilled places have row -1 and cosine 0.
         """
         rows, cosines = np.full((queries.size, k), -1), np.zeros((queries.size, k))
-        bounds = self._bounds(queries)
-        visits, active = np.argsort(-bounds, axis=1), np.arange(queries.size)
-        for turn in range(self.blocks):
-            bound = bounds[active, visits[active, turn]]
-            active = active[(bound > 0) & (bound >= cosines[active, -1])]
+        if not self.blocks:
+            return rows, cosines
+        # One term beyond those of the rows has empty lists, and stands for all that they lack.
+        queries = queries._replace(terms=np.minimum(queries.terms, self.terms))
+        (dense, rest), owners, weights = queries.split(self.common), queries.owners, queries.weights.astype(np.float64)
+        bounds = np.array([np.bincount(owners, weights * most[queries.terms], queries.size) for most in self.maxima])
+        for is_first_visit, block in product((True, False), range(self.blocks)):
+            is_due = (bounds.argmax(axis=0) == block) == is_first_visit
+            active = np.flatnonzero(is_due & (bounds[block] > 0) & (bounds[block] >= cosines[:, -1]))
             if not len(active):
-                break
-            blocks = visits[active, turn]
-            scores = self._scores(queries.take(active), blocks)
-            gains = scores.max(axis=1) >= cosines[active, -1]
-            improved = active[gains]
-            met = np.hstack((rows[improved], blocks[gains, None] * self.block_size + np.arange(self.block_size)))
-            scores = np.hstack((cosines[improved], scores[gains]))
-            best = np.lexsort((met, -scores))[:, :k]
-            rows[improved], cosines[improved] = np.take_along_axis(met, best, 1), np.take_along_axis(scores, best, 1)
+                continue
+            scores = self._scores(dense[active], rest.take(active), block)
+            gainers, slots = np.nonzero((scores >= cosines[active, -1:]) & (scores > 0))
+            whose = np.concatenate((np.repeat(active, k), active[gainers]))
+            met = np.concatenate((rows[active].ravel(), block * self.block_size + slots))
+            scores = np.concatenate((cosines[active].ravel(), scores[gainers, slots]))
+            order = np.lexsort((met, -scores, whose))
+            best = order[np.searchsorted(whose[order], active)[:, None] + np.arange(k)]
+            rows[active], cosines[active] = met[best], scores[best]
         return rows, cosines

@@ -1,31 +1,39 @@
 """Toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
-A few words make a text toxic, and over all words two texts are similar mostly by language and subject. The
-vector space therefore has a dimension for each term that the examples show to go with toxicity, and one more
-for all other terms together, so that it matters how much of a text the former are. Terms are lower-case words
-and their first five letters, which lets inflections of a word stand in for each other.
+Terms are lower-case words and their first five letters, which lets inflections of a word stand in for each other. Every
+term is a dimension of its own, and none is left out. A few words make a text toxic, though, and over all words two
+texts are similar mostly by language and subject. Each term's weight is therefore raised by an emphasis of 1 or more,
+which grows smoothly with the evidence in the examples that the term goes with toxicity.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsettle.concurrency import task_count
-from wattsettle.llm.batches import Words, as_lists, bounded, from_lists, map_texts, offsets_of, texts_for_python
-from wattsettle.llm.block_max import BlockMaxIndex, Vectors
+from wattsettle.llm.batches import Words, as_lists, bounded, cuts_by_size, map_texts, offsets_of, texts_for_python
+from wattsettle.llm.block_max import BlockMaxIndex, Vectors, similar_together
 from wattsettle.llm.corpus import labelled_sample
 from wattsettle.llm.logistic import fit_logistic, sigmoid
-from wattsettle.storage.scratch import Scratch, materialize
+from wattsettle.storage.scratch import Scratch
+
+# Every task gets the index, so examples with more postings between them are refused.
+MAX_POSTINGS = 8_000_000
+
+# Beforehand, one term in so many is taken to mark toxicity. Of the texts with such a term, this share is toxic.
+MARKER_ODDS, MARKER_PURITY = 1e-4, 0.9
 
 _STEM_LETTERS = 5
 # Added to a neighbour's cosine distance, so that an identical one does not have an infinite vote.
 _NEAREST_DISTANCE = 0.05
-_QUERIES_AT_ONCE = 1000
+# Unit vectors are rounded to multiples of this, so that their products add up exactly, in whatever order.
+_GRAIN = 2.0**-24
+_TERMS_AT_ONCE = 200_000
 _SCORED = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 
 
@@ -38,74 +46,72 @@ def _terms(texts: pa.Array) -> Words:
     return words.replaced(Words(2 * np.arange(len(stems) + 1), paired, forms.dictionary))
 
 
-def _count_examples_by_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
-        terms = _terms(batch["text"])
-        size = len(terms.vocabulary)
-        cells = np.sort(terms.owners * size + terms.codes)
-        owners, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], max(size, 1))
-        is_toxic = batch["label"].to_numpy()[owners] == 1
-        toxic, clean = (np.bincount(codes[side], minlength=size) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": terms.vocabulary, "toxic": toxic, "clean": clean})
+def _places(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The place of each of some different terms in the vocabulary. Those that it lacks get new places beyond it."""
+    found, places = pc.index_in(vocabulary, terms), len(vocabulary) + np.arange(len(terms))
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return places
 
 
-def telling_terms(examples: DataFrame, min_odds_ratio: float) -> list[str]:
-    """The terms that are more common in toxic examples both clearly, by a G-test, and by a wide margin.
+def _unit_vectors(offsets: np.ndarray, terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray) -> Vectors:
+    """Logarithmic counts times the ``term_weights``, of which the last holds for every further term, at length 1."""
+    raw = Vectors(offsets, terms, (1 + np.log(counts)) * term_weights.take(terms, mode="clip"))
+    lengths = np.repeat(np.sqrt(np.bincount(raw.owners, raw.weights**2, raw.size)), np.diff(offsets))
+    return raw._replace(weights=(np.rint(raw.weights / lengths / _GRAIN).clip(1) * _GRAIN).astype(np.float32))
 
-    More examples bring more terms and more chance findings, so the test's bar rises with their logarithm.
-    """
-    sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-    texts = texts_for_python(examples, "label")
-    counts = texts.mapInArrow(_count_examples_by_term, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
-    def spread(*cells: Column) -> Column:
-        return sum(cell * F.log(F.greatest(cell, F.lit(1))) for cell in cells)
+def _example_bags(sample: DataFrame) -> pa.Table:
+    """``doc_id``, toxic ``share`` and ``bag`` of terms with their counts, in an order that only the texts decide.
 
-    toxic, clean, total = F.col("toxic"), F.col("clean"), F.lit(sizes[0] + sizes[1])
-    toxic_without, clean_without = sizes[1] - toxic, sizes[0] - clean
-    margins = spread(toxic + clean, total - toxic - clean, F.lit(sizes[0]), F.lit(sizes[1]))
-    g = 2 * (spread(toxic, clean, toxic_without, clean_without, total) - margins)
-    odds_ratio = (toxic + 0.5) * (clean_without + 0.5) / ((clean + 0.5) * (toxic_without + 0.5))
-    is_telling = (g >= 2 * F.log1p(total)) & (odds_ratio >= min_odds_ratio)
-    return sorted(row.term for row in counts.where(is_telling).collect())
+    Examples with equal bags are one entry, so that copies cannot fill a neighbourhood.
+    """
 
+    def bags(texts: pa.Array) -> list:
+        terms = _terms(texts)
+        offsets, codes, counts = terms.counted()
+        return [as_lists(offsets, pa.StructArray.from_arrays([terms.vocabulary.take(codes), counts], ["term", "uses"]))]
 
-def term_counts(docs: DataFrame, vocabulary: list[str], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Each text's sorted ``terms``, as places in the vocabulary or the one after it, and their ``counts``."""
-    known, size = pa.array(vocabulary, pa.string()), len(vocabulary) + 1
+    counted = map_texts(sample, bags, "bag array<struct<term: string, uses: bigint>>", ("doc_id", "label"))
+    alike = counted.where("size(bag) > 0").groupBy(F.sort_array("bag").alias("bag"))
+    with Scratch(sample.sparkSession) as scratch:
+        merged = scratch.keep(alike.agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("label").alias("share")))
+        if (merged.agg(F.sum(F.size("bag"))).first()[0] or 0) > MAX_POSTINGS:
+            raise ValueError(f"The examples have more than {MAX_POSTINGS} postings. Lower max_examples.")
+        return merged.withColumn("place", F.xxhash64("bag")).toArrow().sort_by("place")
 
-    def count(texts: pa.Array) -> list:
-        terms = _terms(texts)
-        places = pc.index_in(terms.vocabulary, known).fill_null(size - 1).to_numpy()
-        cells, counts = np.unique(terms.owners * size + places[terms.codes], return_counts=True)
-        offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * size)
-        return [as_lists(offsets, values.astype(np.int32)) for values in (cells % size, counts)]
 
-    return map_texts(docs, count, "terms array<int>, counts array<int>", carried)
+def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The smoothed inverse frequency of each term over all documents, and then that of a term that only one has."""
+    size = len(vocabulary)
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(size + 1, np.int64)
+        for batch in bounded(batches):
+            terms = _terms(batch["text"])
+            holders[:size] += np.bincount(terms.counted(_places(terms.vocabulary, vocabulary))[1], None, size)[:size]
+            holders[size] += len(batch)
+        yield pa.record_batch({"place": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-def _inverse_frequencies(counted: DataFrame, size: int) -> np.ndarray:
-    """The smoothed inverse document frequencies over all documents, which the term -1 counts."""
-    frequencies = np.zeros(size + 1)
-    every_term = F.explode(F.array_append("terms", -1)).alias("term")
-    for term, count in counted.select(every_term).groupBy("term").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    summed = texts_for_python(docs).mapInArrow(count, "place long, holders long").groupBy("place").sum("holders")
+    places, counts = (column.to_numpy() for column in summed.toArrow().columns)
+    *holders, documents = np.bincount(places, counts, size + 1)
+    return 1 + np.log((1 + documents) / (1 + np.array([*holders, 1])))
 
 
-def unit_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> Vectors:
-    """The TF-IDF vectors of ``term_counts``, with logarithmic term frequencies and length 1."""
-    (offsets, terms), (_, counts) = from_lists(counted["terms"]), from_lists(counted["counts"])
-    raw = Vectors(offsets, terms, (1 + np.log(counts)) * idf[terms])
-    return raw._replace(weights=raw.weights / np.sqrt(np.bincount(raw.owners, raw.weights**2))[raw.owners])
+def emphases(toxic: np.ndarray, clean: np.ndarray, max_emphasis: float) -> np.ndarray:
+    """From 1 to ``max_emphasis``, by the probability that a term in so many toxic and clean examples is a marker."""
+    usual = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    purity = max(MARKER_PURITY, (1 + usual) / 2)
+    log_odds = np.log(MARKER_ODDS) + toxic * np.log(purity / usual) + clean * np.log((1 - purity) / (1 - usual))
+    return 1 + (max_emphasis - 1) * sigmoid(log_odds)
 
 
 @dataclass(frozen=True)
 class _Jury:
-    """The indexed examples. Those with equal vectors are one entry, so that copies cannot fill a neighbourhood."""
+    """The indexed examples, with all their terms and the weights of those."""
 
-    idf: np.ndarray
+    vocabulary: pa.Array
+    term_weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic_shares: np.ndarray
@@ -113,12 +119,14 @@ class _Jury:
     intercept: float = 0.0
     slope: float = 0.0
 
-    def verdicts(self, counted: pa.RecordBatch) -> list[pa.Array]:
-        """The columns ``_SCORED`` for a batch of ``term_counts``."""
-        rows, cosines = self.index.nearest(unit_vectors(counted, self.idf), self.neighbours)
+    def verdicts(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns ``_SCORED`` for a batch of texts."""
+        terms = _terms(texts)
+        vectors = _unit_vectors(*terms.counted(_places(terms.vocabulary, self.vocabulary)), self.term_weights)
+        rows, cosines = self.index.nearest(vectors, self.neighbours)
         found, shares = rows >= 0, np.append(self.toxic_shares, 0)[rows]
         evidence = pa.StructArray.from_arrays(
-            [self.doc_ids[rows[found]], cosines[found], shares[found]], ["doc_id", "cosine", "toxic_share"]
+            [self.doc_ids[rows[found]], cosines[found].clip(0, 1), shares[found]], ["doc_id", "cosine", "toxic_share"]
         )
         scores = sigmoid(self.intercept + self.slope * _votes(cosines, shares, found))
         return [pa.array(scores), as_lists(offsets_of(found.sum(axis=1)), evidence)]
@@ -130,22 +138,21 @@ def _votes(cosines: np.ndarray, shares: np.ndarray, counts: np.ndarray) -> np.nd
     return (weights * shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
 
 
-def _seat_jury(examples: DataFrame, idf: np.ndarray, neighbours: int) -> _Jury:
+def _seat_jury(docs: DataFrame, examples: pa.Table, neighbours: int, max_emphasis: float) -> _Jury:
     """Index the examples, and fit Platt's scaling to the votes that each gets from the others."""
-    merged = examples.groupBy("terms", "counts").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
-    table = merged.withColumn("tiebreak", F.xxhash64("terms", "counts")).toArrow().sort_by("tiebreak")
-    entries = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
-    vectors = unit_vectors(entries, idf)
-    # Entries with the same first term and a similar weight for it share blocks, which keeps the bounds tight.
-    filled = np.flatnonzero(np.diff(vectors.offsets))
-    firsts = vectors.offsets[filled]
-    order = filled[np.lexsort((vectors.weights[firsts], vectors.terms[firsts]))]
-    vectors, shares = vectors.take(order), entries["share"].to_numpy()[order]
-    jury = _Jury(idf, BlockMaxIndex(vectors), entries["doc_id"].to_numpy()[order], shares, neighbours)
+    bags, shares = examples["bag"].combine_chunks(), examples["share"].to_numpy()
+    lengths, terms = pc.list_value_length(bags).to_numpy(), pc.dictionary_encode(bags.flatten().field("term"))
+    codes, size = terms.indices.to_numpy(), len(terms.dictionary) + 1
+    toxic, clean = (np.bincount(codes, np.repeat(side, lengths), size) for side in (shares, 1 - shares))
+    term_weights = _inverse_frequencies(docs, terms.dictionary) * emphases(toxic, clean, max_emphasis)
+    vectors = _unit_vectors(offsets_of(lengths), codes, bags.flatten().field("uses").to_numpy(), term_weights)
+    order = similar_together(vectors)
+    vectors, doc_ids, shares = vectors.take(order), examples["doc_id"].to_numpy()[order], shares[order]
+    jury = _Jury(terms.dictionary, term_weights, BlockMaxIndex(vectors), doc_ids, shares, neighbours)
 
     votes = np.zeros(vectors.size)
-    for start in range(0, vectors.size, _QUERIES_AT_ONCE):
-        own = np.arange(start, min(start + _QUERIES_AT_ONCE, vectors.size))
+    for first, end in pairwise(cuts_by_size(np.diff(vectors.offsets), _TERMS_AT_ONCE)):
+        own = np.arange(first, end)
         rows, cosines = jury.index.nearest(vectors.take(own), neighbours + 1)
         votes[own] = _votes(cosines, shares[rows], (rows >= 0) & (rows != own[:, None]))
     # One imagined example at each end keeps the fit finite, and gives it a direction if there are few real ones.
@@ -154,38 +161,22 @@ def _seat_jury(examples: DataFrame, idf: np.ndarray, neighbours: int) -> _Jury:
 
 
 def score_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    neighbours: int = 10,
-    min_odds_ratio: float = 8.0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, neighbours: int = 10, max_emphasis: float = 30.0
 ) -> DataFrame:
     """For each row: doc_id, the probability that its text is toxic as ``score``, and the ``evidence`` for it.
 
-    ``labels`` has doc_id and label, 1 for toxic. The examples are a ``labelled_sample`` of at most
-    ``max_examples`` documents, which bounds the vocabulary and the index that every task gets; document
-    frequencies cover all of ``docs``. The evidence lists the nearest examples with their cosine and label.
-    ``min_odds_ratio`` chooses the ``telling_terms``.
+    ``labels`` has doc_id and label, 1 for toxic. The examples are a ``labelled_sample`` of at most ``max_examples``
+    documents. That bounds the index that every task gets, and the time per document grows in proportion to it. The
+    evidence lists the nearest examples with their cosine and label. Document frequencies cover all of ``docs``. A term
+    that no example has cannot change who is nearest, and counts in a text's length as a term of that text alone.
+    With a ``max_emphasis`` of 1 the weights are plain TF-IDF.
 
-    Only the text counts, and all of it, so equal texts get equal scores. A null text or one without letters has
-    no neighbours and gets the score of a clean vote, as all do if there are no examples. Ids are only passed
-    on, so null ids and repeated rows each get their row. No rows give no rows.
+    Only the text counts, and all of it however long, so equal texts get equal scores. Ties between examples are
+    settled by their texts, never by their ids. A null text or one without letters has no neighbours and gets the score
+    of a clean vote, as all do if there are no examples. Ids are only passed on, so null ids and repeated rows each get
+    their row. Further columns are ignored, whatever their names. No rows give no rows.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        sample = labelled_sample(docs, labels, max_examples)
-        distinct = sample.groupBy("text", "label").agg(F.min("doc_id").cast("long").alias("doc_id"))
-        examples = scratch.keep(distinct)
-        vocabulary = telling_terms(examples, min_odds_ratio)
-        counted = materialize(term_counts(docs, vocabulary))
-        idf = _inverse_frequencies(counted, len(vocabulary) + 1)
-        jury = _seat_jury(term_counts(examples, vocabulary, ("doc_id", "label")), idf, neighbours)
-
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                part = batch.slice(start, _QUERIES_AT_ONCE)
-                yield pa.record_batch([part["doc_id"], *jury.verdicts(part)], ["doc_id", "score", "evidence"])
-
-    # The counts take so little room that a file's worth of them would be far too much work for one task.
-    spread = counted.repartition(task_count(docs.sparkSession))
-    return spread.mapInArrow(judge, f"{counted.select('doc_id').schema.toDDL()}, {_SCORED}")
+    if max_emphasis < 1:
+        raise ValueError("An emphasis is at least 1.")
+    jury = _seat_jury(docs, _example_bags(labelled_sample(docs, labels, max_examples)), neighbours, max_emphasis)
+    return map_texts(docs, jury.verdicts, _SCORED)

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import DOCUMENT, documents, prose, stated_in_sql, with_clashing_columns
 from tests.support import assert_same, frame, rows_of
-from wattsettle.llm.covariance import chi_square_quantile, robust_estimates
+from wattsettle.llm.covariance import chi_square_cdf, chi_square_quantile, robust_estimates
 from wattsettle.llm.quality_rules import judge_quality
 from wattsettle.llm.queries import quality_outliers
 from wattsettle.llm.text_statistics import text_statistics
@@ -41,14 +41,18 @@ def test_chi_square_quantiles_match_the_published_table():
     assert found == pytest.approx([3.841, 1.386, 24.322], abs=1e-3)
 
 
-def test_estimates_ignore_a_fifth_of_outliers_and_match_exact_concentration(spark):
+def test_estimates_ignore_a_fifth_of_outliers_and_match_exact_concentration(spark, caplog):
     chance, truth = np.random.default_rng(2), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     points = np.vstack([chance.multivariate_normal([1, 2, 3], truth, 1600), chance.normal([5, -3, 3], 0.2, (400, 3))])
     rows = [("a", point) for point in points.tolist()] + [("flat", [1.0, 1.0, 1.0])] * 9 + [("few", [0.0] * 3)]
     with Scratch(spark) as scratch:
         vectors = frame(spark, "group string, vector array<double>", rows)
-        found = {row.group: row for row in robust_estimates(vectors, scratch, [0.01] * 3, min_rows=5).collect()}
-    assert set(found) == {"a", "flat"} and found["flat"].precision[0] == pytest.approx(1e4)
+        vectors = vectors.selectExpr("*", "string(NULL) AS parent", "1D AS weight")
+        found = {row.group: row for row in robust_estimates(vectors, scratch, [0.01] * 3).collect()}
+        assert "still moving" not in caplog.text
+        robust_estimates(vectors, scratch, [0.01] * 3, max_steps=1)
+        assert "still moving after 1 steps" in caplog.text
+    assert found["few"].precision[0] == pytest.approx(2e4) and 1e4 < found["flat"].precision[0] < 2e4
     center, precision = np.array(found["a"].center), np.reshape(found["a"].precision, (3, 3))
     nearest = np.argsort(((points - center) @ precision * (points - center)).sum(axis=1))[:1500]
     assert nearest.max() < 1600 and center == pytest.approx(points[nearest].mean(axis=0), abs=0.02)
@@ -67,23 +71,79 @@ def test_a_text_is_judged_among_its_own_kind(spark, either_join):
     probes = [(table, "en", None), (table, "en", "tables"), (table, "en", "rare"), (text(8), None, "rare")]
     probes += [(None, "en", None), ("", "en", None), ("spam " * 50, "en", None)]
     rows += [(number, *probe, None) for number, probe in enumerate(probes, 1)] + [(None, text(9), "en", None, None)] * 2
-    judged = rows_of(judge_quality(with_clashing_columns(frame(spark, DOCUMENT, rows))), "doc_id", "peers", "kept")
-    assert judged == [(None, "source", True)] * 2 + [(0, "source", True)] * 190 + [
-        (1, "source", False),
-        (2, "source", True),
-        (3, "language", False),
-        (4, "corpus", True),
-        *[(number, "source", False) for number in (5, 6, 7)],
-    ]
-
-
-def test_in_a_tiny_or_empty_corpus_the_base_rules_decide(spark):
+    judged = rows_of(judge_quality(with_clashing_columns(frame(spark, DOCUMENT, rows))), "doc_id", "kept")
+    assert judged == [(None, True)] * 2 + [(0, True)] * 190 + [(number, number in (2, 4)) for number in range(1, 8)]
+
+
+def test_junk_is_rejected_alike_in_corpora_of_nearly_the_same_size(spark):
+    texts = [" # ".join(prose(0, 60)).upper(), *(" ".join(prose(seed, 60 + seed)) for seed in range(34))]
+    fewer, more = (rows_of(judge_quality(documents(spark, texts[:n])), "doc_id", "kept", "distance") for n in (34, 35))
+    assert [row[1] for row in fewer + more] == [False, *[True] * 33, False, *[True] * 34]
+    assert fewer[0][2] == pytest.approx(more[0][2], rel=0.05)
+
+
+def test_a_text_that_only_breaks_a_correlation_is_rejected(spark):
+    def text(seed: int, long_words: float, capitals: float) -> str:
+        words = [word + "xxxx" * (at < 400 * long_words) for at, word in enumerate(prose(seed, 400))]
+        return " ".join(word.title() if at < 400 * capitals else word for at, word in enumerate(words))
+
+    chance, levels = random.Random(2), np.linspace(0.2, 0.8, 200).tolist()
+    usual = [text(seed, level, level + chance.uniform(-0.03, 0.03)) for seed, level in enumerate(levels)]
+    judged = judge_quality(documents(spark, [text(0, 0.35, 0.65), *usual]))
+    assert rows_of(judged.where("NOT kept"), "doc_id") == [(0,)]
+
+
+def plain_distances(counts, groups: list[tuple]) -> np.ndarray:
+    """Concentration steps for every language and source, every language and the corpus, with all rows at hand."""
+    shares = [("n_symbols", "word_chars"), ("n_capitals", "word_chars"), ("n_dup_lines", "n_lines")]
+    angles = [np.arcsin(np.sqrt(counts[a] / counts[b])) for a, b in [*shares, ("n_repeat_words", "n_words")]]
+    words, noise = counts.n_words.to_numpy(), np.array([0.08, 0.5, 0.02, 0.03, 0.05, 0.2, 0.2])
+    lengths = np.log(counts.word_chars / words), np.log(words / counts.n_lines)
+    points = np.column_stack([*lengths, np.log1p(counts.n_distinct_words) / np.log1p(words), *angles])
+    names = {group[:depth] for group in groups for depth in range(3)}
+    members = {name: np.flatnonzero([group[: len(name)] == name for group in groups]) for name in names}
+    weights, consistency = words / (words + 100), 0.75 / chi_square_cdf(chi_square_quantile(0.75, 7), 9)
+
+    def squared(rows, center, shape):
+        return weights[rows] * ((points[rows] - center) @ np.linalg.inv(shape) * (points[rows] - center)).sum(axis=-1)
+
+    def step(name: tuple, rows: np.ndarray) -> tuple:
+        shells = np.floor(32 * np.log1p(squared(rows, *fits[name])))[:, None]
+        taken = ((0.75 * len(rows) - (shells.T < shells).sum(axis=1)) / (shells.T == shells).sum(axis=1)).clip(0, 1)
+        center = np.average(points[rows], 0, taken * weights[rows])
+        spread = consistency * (points[rows] - center).T * (taken * weights[rows]) @ (points[rows] - center)
+        own = 1 / (1 + ((50 / len(rows)) ** 2 if name else 1 / len(rows)))
+        around, outer = fits[name[:-1]] if name else (center, np.diag(noise**2))
+        inner = spread / taken.sum() + np.diag(floors[name]) + (1 - own) * np.outer(around - center, around - center)
+        return own * center + (1 - own) * around, own * inner + (1 - own) * outer
+
+    fits, floors = {}, {}
+    for name, rows in members.items():
+        cells = np.rint(points[rows] / (noise / 16)) * noise / 16
+        low, middle, high = np.quantile(cells, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+        ties = np.array([max(Counter(axis).values()) - 1 for axis in cells.T]) / len(rows)
+        fits[name], floors[name] = (middle, np.diag(((high - low) / 1.349) ** 2 + noise**2)), noise**2 * ties**4
+    for _ in range(20):
+        before, fits = fits, {name: step(name, rows) for name, rows in members.items()}
+        if all(abs(np.log(np.linalg.det(fits[name][1]) / np.linalg.det(before[name][1]))) <= 0.02 for name in names):
+            break
+    return np.sqrt([squared(row, *fits[group]) for row, group in enumerate(groups)])
+
+
+def test_distances_and_verdicts_equal_numpy(spark, sample_dir):
+    judged = judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("NOT base_failed").toPandas()
+    expected = plain_distances(judged, list(zip(judged.lang, judged.source, strict=True)))
+    assert judged.distance.to_numpy() == pytest.approx(expected, rel=1e-6) and (judged.own_share > 0).all()
+    assert (judged.kept == (expected**2 <= chi_square_quantile(0.9999, 7))).all()
+
+
+def test_the_base_rules_in_a_tiny_or_empty_corpus(spark):
     repeated = prose(1, 9)
     at_the_limit = [*repeated, *prose(2, 42), *repeated]
     over_it = [*repeated, *prose(2, 41), *repeated]
     texts = [" ".join(words) for words in (prose(3, 19), prose(3, 20), at_the_limit, over_it)]
-    judged = rows_of(judge_quality(documents(spark, texts)), "doc_id", "distance", "kept")
-    assert judged == [(0, None, False), (1, None, True), (2, None, True), (3, None, False)]
+    judged = rows_of(judge_quality(documents(spark, texts)).selectExpr("doc_id", "distance >= 0", "kept"))
+    assert judged == [(0, None, False), (1, True, True), (2, True, True), (3, None, False)]
     assert judge_quality(documents(spark, [])).isEmpty()
 
 

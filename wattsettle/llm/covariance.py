@@ -4,12 +4,16 @@ The estimator looks for the ``support`` share of a group whose covariance has th
 starts from the coordinate-wise median and takes the concentration steps of Rousseeuw and Van Driessen
 (1999): keep the rows nearest to the current estimate, and estimate again from them.
 
+Groups lie within one another. After each step a group's estimate is mixed with its parent's, in a share that grows
+smoothly with its rows, so a small group leans on its surroundings and a large one stands by itself.
+
 No group is ever sorted or gathered. A step sums moments per group and narrow shell of distance, map-side
 first, and then takes whole shells from the inside out, the last one in part.
 """
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +21,15 @@ from pyspark.sql import functions as F
 
 from wattsettle.llm.skew import join_spread
 from wattsettle.operators.joins import join_lookup
+from wattsettle.operators.relational import extend, project
 from wattsettle.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 _SHELLS_PER_LOG_UNIT = 32
-_CELLS_PER_NOISE = 4
+_CELLS_PER_NOISE = 16
 _QUARTILE_RANGE_OF_NORMAL = 1.349
+_FIXED = ("group", "parent", "group_rows", "own_share", "floors")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -45,16 +53,16 @@ def _pairs(size: int) -> list[tuple[int, int]]:
 
 
 def squared_distance(size: int) -> Column:
-    """The squared Mahalanobis distance of the column ``vector`` under the columns ``center`` and ``precision``."""
+    """The squared Mahalanobis distance of ``vector`` under ``center`` and ``precision``, times ``weight``."""
     terms = (
         f"{1 + (i != j)} * precision[{i * size + j}] * (vector[{i}] - center[{i}]) * (vector[{j}] - center[{j}])"
         for i, j in _pairs(size)
     )
-    return F.expr(f"abs({' + '.join(terms)})")
+    return F.expr(f"weight * abs({' + '.join(terms)})")
 
 
 def _inverted(estimates: DataFrame, size: int) -> DataFrame:
-    """Exchange the row-major ``covariance`` for its inverse and log determinant, by sweeping each pivot in turn."""
+    """Add the inverse and the log determinant of the row-major ``covariance``, by sweeping each pivot in turn."""
 
     def sweep(state: Column, k: Column) -> Column:
         cells = state["cells"]
@@ -70,42 +78,52 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
     start = F.struct(F.col("covariance").alias("cells"), F.lit(0.0).alias("log_det"))
     done = estimates.withColumn("swept", F.aggregate(F.lit(list(range(size))), start, sweep))
     precision = F.transform("swept.cells", lambda cell: -cell).alias("precision")
-    return done.select("group", "group_rows", "center", precision, "swept.log_det")
+    return done.select(*_FIXED, "center", "covariance", precision, "swept.log_det")
+
+
+def _array(cells: Iterable[str]) -> str:
+    return f"array({', '.join(cells)})"
 
 
-def _median_start(rows: DataFrame, noise: Sequence[float], min_rows: int) -> DataFrame:
-    """Medians and quartile ranges, from histograms whose cells are much narrower than the noise."""
+def _diagonal(values: Sequence[str]) -> str:
+    return _array(value if i == j else "0D" for i, value in enumerate(values) for j in range(len(values)))
+
+
+def _median_start(rows: DataFrame, noise: Sequence[float], half_rows: float) -> DataFrame:
+    """Medians, quartile ranges and ties, from histograms whose cells are much narrower than the noise."""
     axes = range(len(noise))
     cell = F.lit([level / _CELLS_PER_NOISE for level in noise])[F.col("axis")]
-    values = rows.select("group", F.posexplode("vector").alias("axis", "value"))
-    histogram = values.groupBy("group", "axis", (F.rint(F.col("value") / cell) * cell).alias("value")).count()
+    values = rows.select("group", "parent", F.posexplode("vector").alias("axis", "value"))
+    histogram = values.groupBy("group", "parent", "axis", (F.rint(F.col("value") / cell) * cell).alias("value")).count()
     one_axis = Window.partitionBy("group", "axis")
     reached = F.sum("count").over(one_axis.orderBy("value")) / F.sum("count").over(one_axis)
 
-    def quartiles(axis: int) -> Column:
-        firsts = (f"min(value) FILTER (WHERE axis = {axis} AND reached >= {share})" for share in (0.25, 0.5, 0.75))
-        return F.array(*map(F.expr, firsts)).alias(f"q{axis}")
+    def quartiles_and_ties(axis: int) -> Column:
+        firsts = [f"min(value) FILTER (WHERE axis = {axis} AND reached >= {share})" for share in (0.25, 0.5, 0.75)]
+        return F.expr(_array([*firsts, f"max(count - 1) FILTER (WHERE axis = {axis})"])).alias(f"q{axis}")
 
     size = F.expr("sum(count) FILTER (WHERE axis = 0) AS group_rows")
-    groups = histogram.withColumn("reached", reached).groupBy("group").agg(size, *map(quartiles, axes))
+    groups = histogram.withColumn("reached", reached).groupBy("group", "parent")
     variances = [f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE_OF_NORMAL}, 2) + {noise[i] ** 2}D" for i in axes]
-    diagonal = groups.where(F.col("group_rows") >= min_rows).selectExpr(
-        "group",
-        "group_rows",
-        f"array({', '.join(f'q{i}[1]' for i in axes)}) AS center",
-        f"array({', '.join(variances[i] if i == j else '0D' for i in axes for j in axes)}) AS covariance",
+    diagonal = extend(
+        groups.agg(size, *map(quartiles_and_ties, axes)),
+        own_share=f"1 / (1 + if(parent IS NULL, 1 / group_rows, pow({float(half_rows)}D / group_rows, 2)))",
+        floors=_array(f"{noise[i] ** 2}D * pow(q{i}[3] / group_rows, 4)" for i in axes),
+        center=_array(f"q{i}[1]" for i in axes),
+        covariance=_diagonal(variances),
     )
     return _inverted(diagonal, len(noise))
 
 
-def _concentrate(rows: DataFrame, estimates: DataFrame, noise: Sequence[float], support: float) -> DataFrame:
-    size, axes = len(noise), range(len(noise))
-    moments = {f"m{i}": f"vector[{i}]" for i in axes}
-    moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _pairs(size)}
+def _concentrate(rows: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
+    """The ``own_center`` and ``own_covariance`` of the rows of each group that lie nearest to its estimate."""
+    axes = range(size)
+    moments = {"w": "weight"} | {f"m{i}": f"weight * vector[{i}]" for i in axes}
+    moments |= {f"m{i}_{j}": f"weight * vector[{i}] * vector[{j}]" for i, j in _pairs(size)}
     shell = F.floor(F.log1p(squared_distance(size)) * _SHELLS_PER_LOG_UNIT).alias("shell")
-    counts = estimates.selectExpr("group", "group_rows AS count")
+    current = estimates.select("group", "group_rows", "center", "precision")
     shells = (
-        join_spread(rows, estimates, ["group"], rows.columns, counts=counts)
+        join_spread(rows, current, ["group"], rows.columns, counts=project(current, "group", count="group_rows"))
         .groupBy("group", "group_rows", shell)
         .agg(F.count("*").alias("n"), *[F.expr(f"sum({product}) AS {name}") for name, product in moments.items()])
     )
@@ -113,18 +131,34 @@ def _concentrate(rows: DataFrame, estimates: DataFrame, noise: Sequence[float],
     taken = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (support * F.col("group_rows") - further_in) / F.col("n")))
     means = (
         shells.withColumn("taken", taken)
-        .groupBy("group", "group_rows")
+        .groupBy("group")
         .agg(*[F.expr(f"sum(taken * {name}) / sum(taken * n) AS {name}") for name in moments])
     )
     # The central part of a normal sample is narrower than the whole; this factor undoes that.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    cells = (
-        f"{consistency}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {noise[i] ** 2 if i == j else 0}D"
-        for i in axes
-        for j in axes
+    cells = (f"{consistency}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j} / w)" for i in axes for j in axes)
+    return project(means, "group", own_center=_array(f"m{i} / w" for i in axes), own_covariance=_array(cells))
+
+
+def _shrunk(own: DataFrame, before: DataFrame, noise: Sequence[float]) -> DataFrame:
+    """The moments of a mixture of each group's ``own`` estimate and that which its parent had ``before``."""
+    size = len(noise)
+    parents = project(before, parent="group", outer_center="center", outer_covariance="covariance")
+    nested = join_spread(before.select(*_FIXED), parents, ["parent"], ["group"], "left")
+    both = extend(
+        own.join(nested, "group"),
+        gap="zip_with(coalesce(outer_center, own_center), own_center, (around, own) -> around - own)",
+        outer_covariance=f"coalesce(outer_covariance, {_diagonal([f'{level ** 2}D' for level in noise])})",
     )
-    center = f"array({', '.join(f'm{i}' for i in axes)}) AS center"
-    return _inverted(means.selectExpr("group", "group_rows", center, f"array({', '.join(cells)}) AS covariance"), size)
+    i, j = f"int(k / {size})", f"k % {size}"
+    own_part = f"cell + if({i} = {j}, floors[{j}], 0) + (1 - own_share) * gap[{i}] * gap[{j}]"
+    mixed = extend(
+        both,
+        center="transform(own_center, (own, k) -> own + (1 - own_share) * gap[k])",
+        covariance=f"""transform(
+            own_covariance, (cell, k) -> own_share * ({own_part}) + (1 - own_share) * outer_covariance[k])""",
+    )
+    return _inverted(mixed, size)
 
 
 def robust_estimates(
@@ -132,23 +166,29 @@ def robust_estimates(
     scratch: Scratch,
     noise: Sequence[float],
     support: float = 0.75,
-    min_rows: int = 1,
+    half_rows: float = 50,
     tolerance: float = 0.02,
     max_steps: int = 20,
 ) -> DataFrame:
-    """``center``, ``precision``, ``log_det`` and ``group_rows`` of each ``group`` that has ``min_rows`` or more.
+    """``center``, ``covariance``, ``precision``, ``log_det``, ``group_rows`` and ``own_share`` of each ``group``.
+
+    ``rows`` has a non-null ``group``, its ``parent`` group or null, a ``vector`` of doubles, and a positive ``weight``
+    by which that row's variance is divided. Any further columns, such as an id, only serve to share out the equal
+    vectors of a large group among tasks.
 
-    ``rows`` has a non-null ``group`` and a ``vector`` of doubles. The square of each coordinate's positive
-    ``noise`` is added to its variance, so a coordinate that is constant in most rows cannot make the matrix
-    singular. The steps end when no group's log determinant moves by more than ``tolerance``. Any further
-    columns, such as an id, only serve to share out the equal vectors of a large group among tasks.
+    A group of ``half_rows`` owes half of its estimate to its parent. One without a parent is mixed with a single
+    imagined row that scatters by each coordinate's positive ``noise``. Apart from that, the noise only widens a
+    coordinate as far as the group's rows tie in it, which would else make the matrix singular. The steps end when no
+    log determinant moves by more than ``tolerance``, or with a logged warning after ``max_steps``.
     """
-    if not 0.5 <= support < 1 or min(noise) <= 0:
-        raise ValueError("The support must be at least 0.5 and below 1, and all noise levels positive.")
-    estimates = scratch.keep(_median_start(rows, noise, min_rows))
+    if not 0.5 <= support < 1 or min(*noise, half_rows) <= 0:
+        raise ValueError("The support must be at least 0.5 and below 1, and the noise levels and half_rows positive.")
+    estimates = scratch.keep(_median_start(rows, noise, half_rows))
     for _ in range(max_steps):
         before = estimates.select("group", F.col("log_det").alias("before"))
-        estimates = scratch.keep(_concentrate(rows, estimates, noise, support))
+        estimates = scratch.keep(_shrunk(_concentrate(rows, estimates, len(noise), support), estimates, noise))
         if join_lookup(estimates, before, "group").where(f"abs(log_det - before) > {tolerance}").isEmpty():
             break
+    else:
+        log.warning("The robust estimates were still moving after %d steps.", max_steps)
     return estimates

@@ -1,5 +1,7 @@
 """Quality rules: reject texts whose statistics lie far from what is usual for their language and source."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,14 @@ from wattsettle.llm.skew import join_spread
 from wattsettle.llm.text_statistics import share, text_statistics
 from wattsettle.storage.scratch import Scratch, materialize
 
-# The groups that a text can be compared with, narrowest first.
+# The groups that a text belongs to, each within the next.
 _PEERS = {"source": ("lang", "source"), "language": ("lang",), "corpus": ()}
+# In a text of so many words, the statistics vary as much by chance as they do between long texts.
+CHANCE_WORDS = 100
 
 
 def _features() -> list[tuple[Column, float]]:
-    """Statistics transformed to be roughly normal, each with the difference in it that means nothing."""
+    """Statistics transformed to be roughly normal, each with the spread to assume where texts tie in it."""
 
     def angle(part: str, whole: str) -> Column:
         return F.asin(F.sqrt(share(part, whole)))
@@ -33,49 +37,41 @@ def _group(peers: str) -> Column:
     return F.to_json(F.struct(F.lit(peers).alias("peers"), *_PEERS[peers]))
 
 
-def _narrowest_estimates(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each language and source, the estimate of the narrowest group around it that has one."""
-    groups = F.array(*map(_group, _PEERS))
-    around = statistics.select("lang", "source").distinct()
-    around = around.select(groups[0].alias("own_group"), F.posexplode(groups).alias("level", "group"))
-    estimate = F.struct(F.lit(list(_PEERS))[F.col("level")].alias("peers"), "center", "precision")
-    offered = join_spread(around, estimates, ["group"], ["own_group"])
-    return offered.groupBy("own_group").agg(F.min_by(estimate, "level").alias("best")).select("own_group", "best.*")
-
-
 def judge_quality(
     docs: DataFrame,
     min_words: int = 20,
     max_repeat_percent: int = 30,
     support: float = 0.75,
     confidence: float = 0.9999,
-    min_peers: int = 35,
+    half_rows: float = 50,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text, lang, source): its ``text_statistics`` and whether it is ``kept``.
 
     A text has ``base_failed`` with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them
     in repeated runs. All other texts shape a robust estimate for their language and source, and one is kept
-    unless its Mahalanobis ``distance`` is beyond the ``confidence`` quantile of a normal population.
-    ``peers`` tells what it was compared with: a group of under ``min_peers`` texts gives way to the language,
-    and that to the corpus. If even the corpus is that small, the distance is null and the base rules decide.
+    unless its Mahalanobis ``distance`` is beyond the ``confidence`` quantile of a normal population. The distance
+    allows for the chance variation of short texts. The estimate is shrunk towards the language's, and that towards the
+    corpus's; ``own_share`` is the part that comes from the language and source itself, a half at ``half_rows`` texts.
 
-    A null or empty text has no words and fails. A null language or source is a value like any other. Ids are
-    only passed on, so null ids and repeated rows each get their row, and equal texts of a group get equal
-    verdicts. Texts of any length are counted whole. No rows give no rows.
+    A null or empty text has no words and fails, and only failed texts lack a distance. A null language or source is a
+    value like any other. Ids are only passed on, so null ids and repeated rows each get their row, and equal texts of
+    a group get equal verdicts. Texts of any length are counted whole. Further columns are ignored, whatever their
+    names. No rows give no rows.
     """
     if min_words < 1:
         raise ValueError("A text needs at least one word to have statistics.")
     features, noise = zip(*_features(), strict=True)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     statistics = materialize(text_statistics(docs, "doc_id", "lang", "source").withColumn("base_failed", failed))
-    vectors = statistics.withColumn("vector", F.when(~F.col("base_failed"), F.array(*features)))
-    every_group = F.explode(F.array(*map(_group, _PEERS))).alias("group")
-    members = vectors.where("NOT base_failed").select("doc_id", "vector", every_group)
+    weight = F.col("n_words") / (F.col("n_words") + CHANCE_WORDS)
+    vectors = statistics.withColumns({"vector": F.when(~F.col("base_failed"), F.array(*features)), "weight": weight})
+    groups = [*map(_group, _PEERS), F.lit(None).cast("string")]
+    nesting = F.array(*[F.struct(inner.alias("group"), outer.alias("parent")) for inner, outer in pairwise(groups)])
+    members = vectors.where("NOT base_failed").select("doc_id", "vector", "weight", F.inline(nesting))
     with Scratch(docs.sparkSession) as scratch:
-        estimates = robust_estimates(members, scratch, noise, support, min_peers)
-        narrowest = materialize(_narrowest_estimates(statistics, estimates))
-    grouped = vectors.withColumn("own_group", _group("source"))
-    measured = join_spread(grouped, narrowest, ["own_group"], statistics.columns, "left")
-    measured = measured.select(*statistics.columns, "peers", F.sqrt(squared_distance(len(noise))).alias("distance"))
-    is_usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(noise)) ** 0.5, F.lit(True))
+        estimates = robust_estimates(members, scratch, noise, support, half_rows)
+        estimates = materialize(estimates.select("group", "own_share", "center", "precision"))
+    measured = join_spread(vectors.withColumn("group", groups[0]), estimates, ["group"], statistics.columns, "left")
+    measured = measured.select(*statistics.columns, "own_share", F.sqrt(squared_distance(len(noise))).alias("distance"))
+    is_usual = F.col("distance") <= chi_square_quantile(confidence, len(noise)) ** 0.5
     return measured.withColumn("kept", ~F.col("base_failed") & is_usual)

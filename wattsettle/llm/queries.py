@@ -1,4 +1,7 @@
-"""The corpus operators at their production settings, as functions of a session and a folder of tables."""
+"""The corpus operators at their production settings, as functions of a session and a folder of tables.
+
+Unlike the operators, these also set the session's batch size if it has none (``session.use_small_batches``).
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from wattsettle.llm.quality_rules import judge_quality
 from wattsettle.llm.tokenization import encode_texts
 from wattsettle.llm.toxicity import score_toxicity
 from wattsettle.llm.url_filter import filter_urls, hosts_named_with, rule_table
+from wattsettle.session import use_small_batches
 
 # The crawl's rules, as verdict, host and start of the path.
 URL_RULES = (
@@ -29,6 +33,11 @@ URL_RULES = (
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus_table(spark, data_dir, "documents")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
@@ -41,32 +50,32 @@ def _predictions(scored: DataFrame, threshold: float, explanation: Column) -> Da
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each web page, by its text, markup and address; the text model learns from the documents."""
-    model = train_language_model(read_corpus_table(spark, data_dir, "documents"))
+    model = train_language_model(_documents(spark, data_dir))
     identified = identify_languages(page_evidence(read_corpus_table(spark, data_dir, "pages")), model, key="page_id")
     return identified.drop("probabilities")
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether it is usual for its language and source."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    judged = judge_quality(_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "peers", "distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "own_share", "distance")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line runs that stand earlier in the corpus."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return remove_repeated_lines(_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and the ids of the labelled documents nearest to it."""
-    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic"))
+    scored = score_toxicity(_documents(spark, data_dir), _training_labels(spark, data_dir, "toxic"))
     return _predictions(scored, TOXIC_FROM, F.col("evidence.doc_id").alias("neighbour_ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, with a digest of the items that they come from."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -81,7 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the certain spans, and a list of all."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:
@@ -95,12 +104,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, and whether it is the one that stays."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return find_near_duplicates(_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,24 +121,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, and how many of the learnt rules it meets."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     scored = fit_rule_ensemble(docs, _training_labels(spark, data_dir, "quality")).score(docs)
     return _predictions(scored, GOOD_FROM, F.size("rules").alias("n_rules"))
 
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
-    return encode_texts(read_corpus_table(spark, data_dir, "documents"), standard_tokenizer(), verify=True)
+    return encode_texts(_documents(spark, data_dir), standard_tokenizer(), verify=True)
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
-    return rank_documents(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return rank_documents(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings that an earlier one has, with a digest of what is left."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",

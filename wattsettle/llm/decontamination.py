@@ -23,22 +23,29 @@ _MAX_WIDTH = 62
 _STRETCH = 32
 _POSTING = ["doc_id", "position"]
 
+# The term that follows the last word of every document. Its position is thus the number of words.
+END = ""
+
 
 def _words_as_written() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
-    """The index of ``docs``: ``term``, ``doc_id`` and ``position`` of every word. Store it to search it often.
-
-    A document without words has a single row with a null term, so that the index knows all documents.
-    """
+    """The index of ``docs``: ``term``, ``doc_id`` and ``position`` of every word and ``END``. Store it to search it."""
     placed = unique_documents(docs.select("doc_id", "text")).select(
-        "doc_id", F.posexplode_outer(_words_as_written()).alias("position", "word")
+        "doc_id", F.posexplode(F.array_append(_words_as_written(), END)).alias("position", "word")
     )
     return placed.select(ascii_lower(F.col("word")).alias("term"), "doc_id", "position")
 
 
+def _cut_to(postings: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
+    """The only lists that a search for these phrases reads. Terms that are common in them are so in the corpus too."""
+    terms = phrases.select(F.explode(F.array_append("terms", END)).alias("term"))
+    uses = scratch.keep(terms.union(phrases.sparkSession.range(1).select(F.lit(END))).groupBy("term").count())
+    return join_spread(postings, uses.select("term"), ["term"], _POSTING, "left_semi", counts=uses)
+
+
 def item_phrases(benchmark: DataFrame, width: int) -> DataFrame:
     """``item_id``, ``phrase_id`` and ``terms`` of every ``width`` consecutive words; a shorter item is one phrase."""
     if not 1 <= width <= _MAX_WIDTH:
@@ -52,7 +59,7 @@ def item_phrases(benchmark: DataFrame, width: int) -> DataFrame:
         )
 
     all_terms = F.transform(_words_as_written(), ascii_lower)
-    phrases = benchmark.where("text IS NOT NULL").select("item_id", F.explode(bind(all_terms, windows)).alias("terms"))
+    phrases = benchmark.select("item_id", F.explode(bind(all_terms, windows)).alias("terms"))
     return phrases.where(F.size("terms") > 0).select("item_id", F.xxhash64("terms").alias("phrase_id"), "terms")
 
 
@@ -79,35 +86,47 @@ def _lists_of(words: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFr
     return join_spread(postings, terms.select("term"), ["term"], _POSTING, "left_semi", counts=terms)
 
 
-def _anchors(rarest: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+def _anchors(rarest: DataFrame, postings: DataFrame) -> DataFrame:
     """``doc_id``, ``phrase_id`` and ``start`` of each place where a phrase's rarest word would have it begin."""
     counts = rarest.select("term", "count").distinct()
-    found = join_spread(_lists_of(rarest, postings, scratch), rarest, ["term"], _POSTING, counts=counts)
+    found = join_spread(postings, rarest, ["term"], _POSTING, counts=counts)
     return found.selectExpr("doc_id", "phrase_id", "position - offset AS start")
 
 
 def _intersect(wanted: DataFrame, listed: DataFrame, slop: int) -> DataFrame:
     """Look in the ``listed`` postings for the words that are ``wanted`` around possible starts of their phrases.
 
-    Gives the starts at which any was found, with a bit per word in ``near`` if it is at most ``slop`` positions
-    from its place, and in ``in_place`` if it is right there.
+    Gives the starts at which any was found. ``shifted`` has a mask for each shift from ``-slop`` to ``slop``, with a
+    bit for every word that stands so many positions after its place.
     """
     expected = F.col("start") + F.col("offset")
     stretches = F.sequence(F.floor((expected - slop) / _STRETCH), F.floor((expected + slop) / _STRETCH))
     wanted = wanted.withColumn("stretch", F.explode(stretches))
     listed = listed.withColumn("stretch", F.floor(F.col("position") / _STRETCH))
-    found = wanted.join(listed, ["doc_id", "term", "stretch"]).where(F.abs(F.col("position") - expected) <= slop)
-    bit = F.expr("shiftleft(1L, offset)")
-    return found.groupBy("doc_id", "phrase_id", "start", "length").agg(
-        F.bit_or(bit).alias("near"), F.bit_or(F.when(F.col("position") == expected, bit).otherwise(0)).alias("in_place")
-    )
+    shift, bit = F.col("position") - expected, F.expr("shiftleft(1L, offset)")
+    found = wanted.join(listed, ["doc_id", "term", "stretch"]).where(F.abs(shift) <= slop)
+    masks = [F.bit_or(F.when(shift == by, bit).otherwise(0)) for by in range(-slop, slop + 1)]
+    return found.groupBy("doc_id", "phrase_id", "start", "length").agg(F.array(*masks).alias("shifted"))
+
+
+def _in_order(checked: DataFrame, slop: int) -> DataFrame:
+    """The true starts near each possible one, with the fewest other words, or ``gaps``, that let all follow in order.
+
+    The words in place are the lowest bits of a mask. Each gap lets the run go on in the mask of the next shift.
+    """
+    tried = checked.withColumn("first", F.explode(F.lit(list(range(slop + 1))))).where("shifted[first] & 1 = 1")
+    reached = f"""transform(sequence(1, {slop + 1}), masks -> aggregate(
+        slice(shifted, first + 1, masks), 0L, (run, mask) -> (run | mask) & ~((run | mask) + 1)))"""
+    gaps = f"int(array_position({reached}, shiftleft(1L, length) - 1)) - 1 AS gaps"
+    found = tried.selectExpr("doc_id", "phrase_id", f"start + first - {slop} AS start", "length", gaps)
+    return found.where("gaps >= 0").distinct()
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of ``phrases`` in stored ``postings``: doc_id, phrase_id, start, end and ``exact``.
 
-    In a proximity match each word is at most ``slop`` positions from where the phrase's rarest word puts it.
-    In an exact one all are in place. ``start`` and the exclusive ``end`` are those places, in words from 0.
+    The phrase's words occur in their order, with at most ``slop`` other words among them in all, and with none in an
+    exact match. Each ``start`` has one row, with the earliest exclusive ``end``; both count words from 0.
     """
     if slop < 0:
         raise ValueError("The slop cannot be negative.")
@@ -115,16 +134,13 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     with Scratch(postings.sparkSession) as scratch:
         words = _ranked_terms(postings, phrases, scratch)
         rarest, second = (scratch.keep(words.where(f"rarity = least({rank}, length)")) for rank in (1, 2))
-        wanted = join_spread(_anchors(rarest, postings, scratch), second, ["phrase_id"], place, counts=rarest)
-        likely = scratch.keep(_intersect(wanted, _lists_of(second, postings, scratch), slop).select(*place))
+        short_lists = scratch.keep(_lists_of(words.where("rarity <= 2"), postings, scratch))
+        wanted = join_spread(_anchors(rarest, short_lists), second, ["phrase_id"], place, counts=rarest)
+        likely = scratch.keep(_intersect(wanted, short_lists, slop).select(*place))
         of_suspects = join_lookup(postings, scratch.keep(likely.select("doc_id").distinct()), "doc_id", "left_semi")
         wanted = join_spread(likely, words.drop("count", "rarity"), ["phrase_id"], place)
-        checked = _intersect(wanted, _lists_of(words, of_suspects, scratch), slop)
-        every_word = F.expr("shiftleft(1L, length) - 1")
-        matches = checked.where(F.col("near") == every_word).select(
-            *place, (F.col("start") + F.col("length")).alias("end"), (F.col("in_place") == every_word).alias("exact")
-        )
-        return materialize(matches)
+        matches = _in_order(_intersect(wanted, of_suspects, slop), slop)
+        return materialize(matches.selectExpr(*place, "start + length + gaps AS end", "gaps = 0 AS exact"))
 
 
 def _per_document(matches: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -150,17 +166,18 @@ def find_contamination(
     Case of A to Z and ASCII punctuation are ignored. ``hit_spans`` are the exact occurrences of ``item_phrases``,
     ``n_hit`` of the ``n_words`` lie inside them, and ``item_ids`` are the items they come from. A document with
     hits is ``contaminated`` if they make up ``min_hit_percent`` of it. ``near_item_ids`` adds the items that
-    match within ``slop``, as after small edits; they are for review and do not count as hits.
+    match with up to ``slop`` words put in; they are for review and do not count as hits.
 
     Null and empty texts have no words, on either side. An item without an id causes hits but is not listed,
     and a repeated item counts once. Documents without an id are left out, and rows that share one count as
-    one (``unique_documents``). Texts of any length are indexed whole. An empty benchmark leaves all clean.
+    one (``unique_documents``). Texts of any length are indexed whole. Further columns are ignored, whatever their
+    names. An empty benchmark leaves all clean.
     """
     with Scratch(docs.sparkSession) as scratch:
         phrases = scratch.keep(item_phrases(benchmark, width).distinct())
-        postings = scratch.keep(postings_of(docs))
+        postings = scratch.keep(_cut_to(postings_of(docs), phrases, scratch))
         found = materialize(_per_document(find_phrases(postings, phrases, slop), phrases))
-        lengths = materialize(postings.groupBy("doc_id").agg(F.count("position").alias("n_words")))
+        lengths = materialize(postings.where(F.col("term") == END).selectExpr("doc_id", "bigint(position) AS n_words"))
     lists = {name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids", "near_item_ids")}
     report = join_lookup(lengths, found, "doc_id", "left").withColumns(lists)
     report = report.withColumn("n_hit", covered_count(F.col("hit_spans")))

@@ -81,6 +81,44 @@ def test_pages_of_one_template_are_not_tiled_against_each_other(spark):
         assert near_duplicates._tiles(members, 1000, scratch).count() < 6000
 
 
+def edited_pages(count: int) -> list[str]:
+    """Pages of 400 words that each have 20 of their own, and so a similarity of about 0.62. Every 50th has a twin."""
+    chance, template, vocabulary, pages = random.Random(6), prose(0, 400), prose(1, 5000), []
+    for number in range(count):
+        words = list(pages[-1] if number % 50 == 1 else template)
+        for place in chance.sample(range(400), 2 if number % 50 == 1 else 20):
+            words[place] = chance.choice(vocabulary)
+        pages.append(words)
+    return [" ".join(words) for words in pages]
+
+
+def test_the_pairs_verified_in_one_family_of_edited_pages_grow_linearly(spark, monkeypatch):
+    work = Counter()
+
+    def counting(step):
+        def counted(*arguments):
+            rows = step(*arguments)
+            work[step.__name__] = rows.count()
+            return rows
+
+        return counted
+
+    for name in ("_pairs_by_prefix", "_tiles"):
+        monkeypatch.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
+    assert [row[0] for row in classes(dict(enumerate(edited_pages(150)))) if not row[3]] == [1, 51, 101]
+    for count in (2000, 16_000):
+        found = near_duplicates.find_near_duplicates(documents(spark, edited_pages(count)))
+        assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(n, n - 1) for n in range(1, count, 50)]
+        assert work["_pairs_by_prefix"] < count / 25 and work["_tiles"] < count / 25
+
+
+def test_an_earlier_text_links_a_document_too(spark):
+    first, second, third = (" ".join(prose(seed, 50)) for seed in range(3))
+    docs = documents(spark, [first, second, third, f"{second} more", "rest", None])
+    earlier = documents(spark, [f"{first} more", f"{third} more", third], [1, 2, 4])
+    assert rows_of(near_duplicates.later_copies(docs, earlier)) == [(1,), (3,), (4,)]
+
+
 def test_the_exact_threshold_and_odd_rows(spark):
     words, long = prose(1, 104), prose(2, 80_000)
     texts = [" ".join(part) for part in (words, words[:79], words[26:], long, long[5:])]

@@ -84,3 +84,16 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3, carried: tuple[str, .
         F.size(removed).cast("long").alias("n_removed_lines"),
         spans.alias("removed_spans"),
     )
+
+
+def before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``originals`` of which the document with the same id has only some lines left."""
+
+    def outline(rows: DataFrame, name: str) -> DataFrame:
+        lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        return rows.select("doc_id", lines.alias(name))
+
+    originals = unique_documents(originals.select("doc_id", "text"))
+    compared = outline(docs, "now").join(outline(originals, "before"), "doc_id")
+    shortened = compared.where("array_size(now) < array_size(before) AND array_size(array_except(now, before)) = 0")
+    return join_lookup(originals, materialize(shortened.select("doc_id")), "doc_id", "left_semi")

@@ -7,11 +7,13 @@ The pairs of a bucket are never listed. Instead:
    and settles every bucket whose members all end up connected, however many near copies it holds.
 3. In the other buckets a link between two components may still be missing. It needs most of a document's
    shingles to occur in another component, which rules out documents that only have a passage in common.
-4. What is left is compared exactly, in tiles of bounded size that emit only links which join components.
-   Members of a bucket's largest component never meet one another, and neither do documents that share too
-   little to link with one of their own size, such as the many pages made from one long template.
+4. Of the documents left, two that share a rare shingle are found by a prefix filter (Xiao et al., 2008): with the
+   rarest shingles first, the first that they share must come early in both. Each such pair is verified once.
+5. Any other link must be made of common shingles alone. That rules out pages made from one text by edits of their own.
+   The rest is compared exactly, in tiles of bounded size that emit only links which join components. Members of a
+   bucket's largest component never meet one another, nor do those that can only link with a smaller document.
 
-The classes are therefore those that verifying every pair of every bucket would give.
+The classes therefore have every link that verifying all pairs of every bucket would give.
 """
 
 import numpy as np
@@ -29,6 +31,8 @@ from wattsettle.storage.scratch import Scratch, materialize
 
 # The expected number of shingles on each side of a tile.
 BLOCK_SHINGLES = 150_000
+# A shingle is rare if so many documents have it at most. That bounds the pairs it gives, and changes no result.
+RARE_HOLDERS = 16
 
 _FINGERPRINT = ["set_a", "set_b"]
 
@@ -91,24 +95,60 @@ def _relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """The rows whose ``key`` also occurs in another component."""
+    """The rows whose ``key`` also occurs in another component, with the number of its ``holders``."""
     groups = rows.groupBy(key).agg(F.expr("min(component) != max(component) AS mixed"), F.expr("count(*) AS count"))
-    return _join_groups(rows, scratch.keep(groups.where("mixed").drop("mixed")), [key], "left_semi")
+    mixed = scratch.keep(groups.where("mixed").drop("mixed"))
+    return _join_groups(rows, mixed.withColumn("holders", F.col("count")), [key])
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The documents with enough shingles in other components to reach the threshold, and those ``shingles``.
+    """The documents with enough shingles in other components to reach the threshold.
 
-    A document ``is_loose`` if they would not do for a partner of its own size. The smaller document of a link
-    is never loose, so no two loose ones are linked.
+    Those ``shingles`` are listed rarest first, and the last ``n_common`` of them are not rare.
     """
     owners = scratch.keep(members.select("doc_id", "component", "n_shingles").distinct())
     entries = join_lookup(sets, owners, "doc_id").select(*owners.columns, F.explode("shingles").alias("shingle"))
-    shared = _across_components(entries, "shingle", scratch)
-    gathered = shared.groupBy("doc_id", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
-    enough = gathered.where(f"100L * size(shingles) >= {percent} * n_shingles")
-    is_loose = f"{100 + percent}L * size(shingles) < {2 * percent} * n_shingles AS is_loose"
-    return scratch.keep(enough.selectExpr("doc_id", "shingles", is_loose))
+    gathered = _across_components(entries, "shingle", scratch).groupBy(*owners.columns).agg(
+        F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS shingles"),
+        F.expr(f"int(count_if(holders > {RARE_HOLDERS})) AS n_common"),
+    )
+    return scratch.keep(gathered.where(f"100L * size(shingles) >= {percent} * n_shingles"))
+
+
+def _pairs_by_prefix(linkable: DataFrame, percent: int) -> DataFrame:
+    """The pairs of documents that share a rare shingle with enough others after it, on both sides, for a link."""
+    prefix = f"slice(shingles, 1, size(shingles) - greatest(n_common, int(({percent} * n_shingles - 1) div 100)))"
+    entries = linkable.selectExpr("*", "size(shingles) AS shared").selectExpr("*", f"posexplode({prefix})")
+    holder = "struct(doc_id, component, n_shingles, shared - pos AS rest)"
+    lists = entries.groupBy("col").agg(F.expr(f"collect_list({holder}) AS holders"))
+    may_link = f"{100 + percent}L * least(a.rest, b.rest) >= {percent}L * (a.n_shingles + b.n_shingles)"
+    partners = f"explode(filter(holders, b -> a.component < b.component AND {may_link}).doc_id) AS partner"
+    return lists.selectExpr("holders", "explode(holders) AS a").selectExpr("a.doc_id", partners).distinct()
+
+
+def _verified(pairs: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
+    """The ``LINKS`` between the components of those stored pairs that reach the threshold."""
+    partners = linkable.selectExpr("doc_id AS partner", "struct(component, n_shingles, shingles) AS other")
+    both = join_lookup(linkable, pairs, "doc_id").join(partners, "partner")
+    common, sizes = "size(array_intersect(shingles, other.shingles))", "(n_shingles + other.n_shingles)"
+    linked = both.where(f"{100 + percent}L * {common} >= {percent}L * {sizes}")
+    return linked.selectExpr("component AS left", "other.component AS right")
+
+
+def _around_heads(members: DataFrame, linkable: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The members whose common shingles would do for a link with some other document around their ``head``.
+
+    One ``is_loose`` if they would not do for a partner of its own size. The smaller document of a link is never loose.
+    The buckets of one head hold much the same documents, so they count as one and not once per band.
+    """
+    sized = linkable.where(f"100L * n_common >= {percent} * n_shingles").select("doc_id", "n_common")
+    suspects = join_lookup(members, sized, "doc_id").select("head", "doc_id", "component", "n_shingles", "n_common")
+    is_loose = F.expr(f"{100 + percent}L * n_common < {2 * percent} * n_shingles")
+    suspects = scratch.keep(suspects.distinct().withColumn("is_loose", is_loose))
+    least = F.expr("min(n_shingles) FILTER (WHERE NOT is_loose) AS least_partner")
+    heads = scratch.keep(suspects.groupBy("head").agg(least, F.expr("count(*) AS count")))
+    has_partner = f"{100 + percent}L * n_common >= {percent} * (n_shingles + least_partner)"
+    return _join_groups(suspects, heads, ["head"]).where(has_partner)
 
 
 def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
@@ -142,26 +182,37 @@ def _tiles(members: DataFrame, block_shingles: int, scratch: Scratch) -> DataFra
     return met.select(tile, "doc_id", "component", "n_shingles", (F.col("block") >= F.col("other")).alias("probes"))
 
 
+def _deviations(owners: np.ndarray, codes: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where documents differ from the majority: the shingles that most have are listed for those that lack them.
+
+    Two documents differ from each other in just as many of these as of their shingles, and the lists are far shorter.
+    """
+    is_usual = 2 * np.bincount(codes) > documents
+    lacks, usual = np.ones((documents, is_usual.sum()), bool), is_usual[codes]
+    lacks[owners[usual], (np.cumsum(is_usual) - 1)[codes[usual]]] = False
+    lacking, columns = np.nonzero(lacks)
+    return np.concatenate((owners[~usual], lacking)), np.concatenate((codes[~usual], np.flatnonzero(is_usual)[columns]))
+
+
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Compare each probing document with the documents of all components that it has not joined yet."""
     offsets, shingles = from_lists(tile["shingles"].combine_chunks())
-    distinct, codes = np.unique(shingles, return_inverse=True)
     lengths, sizes = np.diff(offsets), tile["n_shingles"].to_numpy()
+    encoded = pa.array(shingles).dictionary_encode().indices.to_numpy()
+    owners, codes = _deviations(np.repeat(np.arange(len(tile)), lengths), encoded, len(tile))
+    by_owner, per_owner = codes[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(tile))
+    by_code, per_code = owners[np.argsort(codes)], np.bincount(codes)
+    owner_starts, code_starts = offsets_of(per_owner), offsets_of(per_code)
     labels, forest = tile["component"].to_numpy().copy(), Forest()
     for probe in np.flatnonzero(tile["probes"].to_numpy()):
-        needed = percent * (sizes + sizes[probe])
-        possible = (100 + percent) * np.minimum(lengths, lengths[probe]) >= needed
-        others = np.flatnonzero(possible & (labels != labels[probe]))
-        if not len(others):
-            continue
-        is_own = np.zeros(len(distinct), bool)
-        is_own[codes[offsets[probe] : offsets[probe + 1]]] = True
-        hits = is_own[codes[ranges(offsets[others], lengths[others])]]
-        common = np.add.reduceat(hits, offsets_of(lengths[others])[:-1], dtype=np.int64)
-        joined = np.unique(labels[others[(100 + percent) * common >= needed[others]]])
-        for label in joined.tolist():
-            forest.union(label, int(labels[probe]))
-        labels[np.isin(labels, joined)] = labels[probe]
+        own = by_owner[owner_starts[probe] : owner_starts[probe + 1]]
+        alike = np.bincount(by_code[ranges(code_starts[own], per_code[own])], minlength=len(tile))
+        common = (lengths + lengths[probe] - per_owner - len(own)) // 2 + alike
+        is_linked = ((100 + percent) * common >= percent * (sizes + sizes[probe])) & (labels != labels[probe])
+        if joined := np.unique(labels[is_linked]).tolist():
+            for label in joined:
+                forest.union(label, int(labels[probe]))
+            labels[np.isin(labels, joined)] = labels[probe]
     return pa.Table.from_batches([forest.links()])
 
 
@@ -171,11 +222,11 @@ def _remaining_links(
     """Links between the components of bucket members, other than through the bucket's head."""
     unsettled = _across_components(members.where("doc_id != head"), "bucket", scratch)
     linkable = _linkable(unsettled, sets, percent, scratch)
-    suspects = join_lookup(unsettled, linkable.drop("shingles"), "doc_id")
-    # The buckets of one head hold much the same documents, so they are tiled as one and not once per band.
-    around_heads = scratch.keep(suspects.drop("bucket").distinct())
-    tiles = _tiles(around_heads, block_shingles, scratch).join(linkable.drop("is_loose"), "doc_id")
-    return scratch.keep(tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, percent), LINKS))
+    by_prefix = _verified(scratch.keep(_pairs_by_prefix(linkable, percent)), linkable, percent)
+    common = linkable.selectExpr("doc_id", "slice(shingles, size(shingles) - n_common + 1, n_common) AS shingles")
+    tiles = _tiles(_around_heads(unsettled, linkable, percent, scratch), block_shingles, scratch).join(common, "doc_id")
+    by_tiles = tiles.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, percent), LINKS)
+    return scratch.keep(by_prefix.union(by_tiles))
 
 
 def find_near_duplicates(
@@ -194,7 +245,8 @@ def find_near_duplicates(
 
     A null or blank text has no shingles and is a class of its own. A text with fewer words than ``width`` is one
     shingle. Rows without an id are left out, and rows that share one count as one document
-    (``unique_documents``). Texts of any length are compared whole. No rows give no rows.
+    (``unique_documents``). Texts of any length are compared whole. Further columns are ignored, whatever their
+    names. No rows give no rows.
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles have at least one word, and the similarity is 1 to 100 percent.")
@@ -212,3 +264,21 @@ def find_near_duplicates(
         return materialize(
             classes.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept")
         )
+
+
+def later_copies(docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``doc_id`` of all but the first of each class, where some documents also have an ``earlier`` text.
+
+    Two documents are linked if any text of one is a near duplicate of any text of the other, so cleaning that has
+    changed copies in different ways does not part them. Both frames have each doc_id once.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        versions = scratch.keep(earlier.selectExpr("xxhash64(doc_id) AS version", "bigint(doc_id) AS owner", "text"))
+        owners = scratch.keep(versions.drop("text"))
+        classes = find_near_duplicates(docs.select("doc_id", "text").union(versions.select("version", "text")))
+        links = classes.where("NOT kept").selectExpr("doc_id", "doc_id AS left", "component_id AS right")
+        for end in ("left", "right"):
+            named = join_spread(links, owners.withColumnRenamed("version", end), [end], ["doc_id"], "left")
+            links = named.withColumn(end, F.coalesce("owner", end)).drop("owner")
+        between_documents = scratch.keep(links.where(F.col("left") != F.col("right")).select("left", "right"))
+        return materialize(components(between_documents).selectExpr("node AS doc_id"))

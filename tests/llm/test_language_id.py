@@ -1,5 +1,9 @@
 """Language identification: what each kind of evidence contributes, and accuracy on unseen documents."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import with_clashing_columns
@@ -67,10 +71,43 @@ def test_pages_give_their_visible_text_tag_and_host(spark):
     html = """<HTML xml:lang='fr-CA'><style>p{}</style><script>x="</p>"</script><!-- <b> -->a&amp;b < c<p>d<!-- open"""
     pages = [(1, "http://u@A.Example.:80/x", html), (2, None, None)]
     first, second = rows_of(page_evidence(frame(spark, "page_id long, url string, html string", pages)))
-    assert (first[1].split(), *first[2:]) == (["a", "b", "<", "c", "d"], "fr-CA", "a.example")
+    assert (first[1].split(), *first[2:]) == (["a&b", "<", "c", "d"], "fr-CA", "a.example")
     assert second == (2, None, None, "")
 
 
+def test_letters_written_as_entities_are_read(spark):
+    html = f"&eacute;t&eacute; gr&#246;&#223;er &#x434;&#1072; &lt;p&gt; &unknown; &#{'9' * 5000};"
+    (text,) = page_evidence(frame(spark, "page_id long, url string, html string", [(1, "", html)])).first()[1:2]
+    assert text.split()[:5] == ["été", "größer", "да", "<p>", "&unknown;"]
+
+
+def test_posteriors_equal_plain_fusion_and_gain_on_single_words_with_wrong_tags(spark, sample_dir):
+    docs, chance = read_corpus_table(spark, sample_dir, "documents"), random.Random(3)
+    model, truths, rows = train_language_model(docs), [], []
+    for number, (text, lang) in enumerate(rows_of(docs, "text", "lang")):
+        if words := [word for word in text.split() if word.isalpha()]:
+            tag, site = (lang if chance.random() < 0.7 else chance.choice(model.languages) for _ in range(2))
+            truths.append(lang)
+            rows.append((number, chance.choice(words), tag, f"h{number % 3}.{site}.{('com', 'fr')[number % 2]}"))
+    fits = np.exp(model.read(pa.array([row[1] for row in rows]))[1].to_pylist())
+    votes, size = fits / fits.sum(axis=1, keepdims=True), len(model.languages)
+    tags, hosts = np.array([model.languages.index(row[2]) for row in rows]), np.array([row[3] for row in rows])
+    by_tag = np.array([votes[tags == tag].sum(axis=0) for tag in range(size)]) + 9 * np.eye(size) + 1 / size
+    expected = []
+    for fit, own, tag, host in zip(fits, votes, tags, hosts, strict=True):
+        prior = 0.1 * (votes.sum(axis=0) + 1) / (len(rows) + size) + 0.9 * (np.array(model.languages) == host[-2:])
+        for level in (2, 1, 0):
+            prior = 10 * prior / prior.sum() + votes[np.char.endswith(hosts, host.split(".", level)[-1])].sum(0) - own
+        joint = fit * prior * (by_tag[tag] / by_tag[1:].sum(axis=0) if tag else 1)
+        expected.append(joint / joint.sum())
+    found = sorted(identified(spark, model, rows).collect())
+    assert np.array([[row.probabilities[name] for name in model.languages] for row in found]) == pytest.approx(
+        np.array(expected), abs=1e-9
+    )
+    fused, alone = (np.mean(np.array([row[name] for row in found]) == truths) for name in ("language", "text_language"))
+    assert fused > alone + 0.03
+
+
 def test_held_out_documents_are_identified_from_their_text(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
     unseen = docs.where(is_held_out()).selectExpr("lang", "text", "'' AS declared", "source AS host")

@@ -7,6 +7,8 @@ being identified, by summing what the texts alone suggest: per declared tag, and
 domain, that towards its address suffix, and that towards the whole corpus.
 """
 
+import html
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,6 +45,7 @@ _BUCKET_BITS = 16
 _UNSEEN_SHARE = 0.01
 # How often a declared tag or a country suffix is taken to be right until the corpus shows otherwise.
 _TRUST = 0.9
+_ENTITY = re.compile(r"&#?\w{1,32};")
 
 
 def _trigrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,14 +118,22 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(languages), np.log(shares))
 
 
+def _with_entities_decoded(texts: pa.Array) -> pa.Array:
+    has_entities = pc.match_substring(texts, "&").fill_null(False)
+    escaped = texts.filter(has_entities).to_pylist()
+    decoded = [_ENTITY.sub(lambda entity: html.unescape(entity[0]), text) for text in escaped]
+    return pc.replace_with_mask(texts, has_entities, pa.array(decoded, texts.type))
+
+
 def page_evidence(pages: DataFrame) -> DataFrame:
     """What web pages (page_id, url, html) offer: the visible ``text``, the ``declared`` tag and the ``host``."""
     # Unclosed comments, scripts and tags run to the end of the page, so no pattern has to turn back.
-    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[a-z/!?][^>]*>?|&#?\w{1,32};"
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[a-z/!?][^>]*>?"
+    visible = F.make_valid_utf8(F.regexp_replace("html", hidden, " "))
     root_tag = F.regexp_extract("html", r"(?i)<html\b[^>]*", 0)
     return pages.select(
         "page_id",
-        F.regexp_replace("html", hidden, " ").alias("text"),
+        F.arrow_udf(_with_entities_decoded, "string")(visible).alias("text"),
         F.regexp_extract(root_tag, r"""(?i)[\s:]lang\s*=\s*["']?([\w-]+)""", 1).alias("declared"),
         F.regexp_replace(url_host(F.col("url")), r"^.*@|\.?(:[0-9]*)?$", "").alias("host"),
     )
@@ -218,7 +229,7 @@ def identify_languages(
     A null text, one without letters and one that fits no known language is ``UNDETERMINED`` and not kept. A null or
     unknown tag is no evidence, and rows without a host share the empty one. Ties go to the first language in the
     model. Keys are only passed on, so null keys and repeated rows each get their row. Texts of any length are
-    read whole. No rows give no rows.
+    read whole. Further columns are ignored, whatever their names. No rows give no rows.
     """
     languages = list(model.languages)
     tag = primary_tag(F.col("declared"))

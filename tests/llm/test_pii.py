@@ -104,6 +104,28 @@ def test_the_query_lists_every_secret_of_a_large_corpus(spark, large_dir):
     assert rows_of(spans.where("startswith(span, 'secret')")) == sorted(expected)
 
 
+def test_the_corpus_rates_the_labelers_of_its_secrets(spark, large_dir):
+    learnt = train_span_classifier(read_corpus_table(spark, large_dir, "documents")).reliabilities
+    assert learnt["cue_before"] > 0.95 and learnt["quoted_key"] > 0.95
+
+
+def test_planted_names_are_found_and_names_of_things_left_alone(spark):
+    people = ["Olivia Thompson", "Zadie Okonkwo", "Ingrid Larsen", "Pablo Quiroga", "Tamsin Patel", "Nuria Benítez"]
+    things = ["Charles Bridge", "Annual Report", "Victoria Station", "Green Energy", "Hudson Bay", "Second Season"]
+    about_people = ["Dear {}, hello", "then {} said so", "a letter from {}.", "{}, who left"]
+    about_things = ["near the {}.", "file name {}", "see {} for more", "in this {}"]
+    cases = [(frame, name) for frame in about_people for name in people]
+    texts = [frame.format(name) for frame, name in cases] + [f.format(name) for f in about_things for name in things]
+    redacted = [row[2] for row in found(spark, texts)]
+    hits = sum(text == frame.format("[NAME]") for text, (frame, _) in zip(redacted, cases, strict=False))
+    assert hits >= 0.9 * len(cases) and hits >= 0.9 * sum("[NAME]" in text for text in redacted)
+    assert {"near the Charles Bridge.", "file name Annual Report"} <= set(redacted) and "Thompson" not in str(redacted)
+
+
+def test_of_two_overlapping_spans_that_tie_the_first_wins(spark):
+    assert found(spark, ["to Maria Laura Quintel."])[0][2] == "to [NAME] Quintel."
+
+
 def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(8), np.array([0.95, 0.85, 0.75, 0.6])
     classes = np.where(chance.random((20_000, 1)) < 0.4, 1, -1)
@@ -130,5 +152,6 @@ def test_the_query_digests_the_certain_spans(spark, sample_dir):
         spans = plain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN)
+        assert row.n_spans == row.spans.count(":") // 2
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == listed

@@ -133,8 +133,10 @@ def find_personal_data(
     addresses, card numbers and international phone numbers that pass their checks, are ``certain`` and always
     listed; the classifier adds the others. With ``redact``, ``redacted`` is the text with a tag for each span.
 
+    Of overlapping spans that tie in probability, the one of the earlier kind wins, and then the one that starts first.
     A null text counts as empty and has no spans. Ids are only passed on, so null ids and repeated rows each get
-    their row. Texts of any length are searched whole, in linear time. No rows give no rows.
+    their row. Texts of any length are searched whole, in linear time. Further columns are ignored, whatever their
+    names. No rows give no rows.
     """
     order = {kind: place for place, kind in enumerate(KINDS)}
 

@@ -4,7 +4,9 @@ Every pattern runs in time linear in the text. Where a failed match would be tri
 of the same run, a second alternative outside group 1 consumes the run instead.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -115,20 +117,46 @@ KINDS = {
     ),
 }
 
-# Gazetteers: common given names, capitalised words that are no names, and how issued numbers and keys begin.
+# Gazetteers: common given and family names, capitalised words that are no names, and how issued numbers and keys begin.
 GIVEN_NAMES = frozenset(
-    """ahmed alice ana anna antonio carlos carmen charles claire daniel david elena elizabeth emma françois hans
-    isabel james javier jean jennifer john josé juan julia klaus laura linda lucía luis maria marie mary maría
-    michael miguel patricia paul pedro peter pierre richard robert sarah sophie susan thomas william""".split()
+    """aaron abigail adam ahmed aisha alain albert alberto alejandro alexander ali alice amanda amelia amy ana andrea
+    andreas andrew andré angela anna anne anthony antoine antonio arthur ashley ava barbara benjamin bernard betty brian
+    camila camille carlos carmen carol catherine charles charlotte chloe christian christine christopher claire claudia
+    cristina daniel david deborah diego dieter dolores donald donna edward elena elizabeth emily emma eric ethan eva
+    fatima felix fernando francisco frank françois gabriel george grace hannah hans helen henry hiroshi hugo isabel
+    isabella isabelle ivan jack jacob jacques james jane jason javier jean jeffrey jennifer jessica john jonathan jorge
+    joseph joshua josé juan julia julie jürgen karen karl katherine kenneth kevin klaus laura laurent lena liam linda
+    lisa louis lucas lucía luis lukas manuel marc marco margaret maria marie mark marta martin mary maría mateo matthew
+    mei melissa mia michael michel michelle miguel mohammed monika nancy nathalie nicholas nicolas nicole noah olga
+    oliver olivia omar pablo patricia patrick paul paula pedro peter petra philippe pierre pilar priya rachel rafael
+    rahul rebecca richard robert ronald rosa ruth ryan sabine samuel sandra sara sarah sebastian sergio sofia sophia
+    sophie stefan stephanie stephen steven susan sylvie teresa thomas timothy ursula valentina victoria wei william
+    wolfgang yuki""".split()
+)
+FAMILY_NAMES = frozenset(
+    """adams allen alonso baker bauer becker bernard bonnet braun brown campbell carter castro chen clark collins cruz
+    davies davis dubois dupont durand díaz edwards evans fischer flores fournier garcia garcía girard harris hughes
+    jones kelly khan kim klein koch kumar lambert laurent lee lefebvre leroy lewis liu martin meyer michel miller
+    mitchell moore morales moreau morel moreno morgan morris murphy muñoz müller navarro nguyen ortiz parker patel petit
+    phillips ramos reyes richter rivera roberts rogers rojas romero rossi roux ruiz santos sato schmidt schneider schulz
+    schäfer scott silva simon singh smith stewart tanaka taylor torres turner wagner walker wang weber williams wright
+    zhang""".split()
 )
 COMMON_WORDS = frozenset(
-    """airport avenue city college commons company county foundation general hospital institute license new north
-    park public river saint school software south states street the united university version""".split()
+    """academy act airport annual avenue award bank bay beach bridge building castle center centre church city club
+    college commons company county court day edition foundation gallery garden general group hospital hotel house
+    institute island lake library license market mount museum national new news north page palace park policy prize
+    project public report review river road saint school service software south square stadium states station street
+    system the theatre tower united university valley version""".split()
 )
 ISSUED_PREFIXES = {"card": ("34", "37", "4", "51", "52", "53", "54", "55"), "secret": ("AKIA", "ghp_", "sk-", "xoxb-")}
 
 # Words that announce a number or code which is about a thing and not about a person.
 _COUNTER_CUES = "build|checksum|commit|doi|hash|invoice|isbn|md5|order|revision|serial|sha|sha1|sha256|sku|version"
+# What stands before the name of a thing, and what follows that of a person.
+_BEFORE_THINGS = r"\b(?:an?|das|der|die|el|la|le|the|this|(?:brand|company|domain|file|product|project) name)\W+$"
+_AFTER_PEOPLE = r",? (?:asked|dijo|explained|replied|sagte|said|says|told|was born|who|writes|wrote)\b"
+_FAMILY_ENDINGS = ("berg", "escu", "ez", "mann", "ov", "ova", "sen", "ski", "son", "stein")
 _USUAL_FORMATS = {
     "email": r"[^.@][^@]*@.+\.[A-Za-z]{2,}",
     "card": r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
@@ -173,6 +201,31 @@ def placeholder(span: Candidate) -> int:
     return AGAINST if len(set(re.sub(r"[\W_]", "", span.value))) <= 2 else ABSTAIN
 
 
+def quoted_key(span: Candidate) -> int:
+    """Pattern: a string literal that holds just 128, 160 or 256 bits in hexadecimal, as generated keys do."""
+    is_quoted = span.kind == "secret" and span.before[-1:] == span.after[:1] and span.after[:1] in ("'", '"')
+    is_hexadecimal = len(span.value) in (32, 40, 64) and re.fullmatch("[0-9a-fA-F]+", span.value)
+    return FOR if is_quoted and is_hexadecimal else ABSTAIN
+
+
+def entropy(span: Candidate) -> int:
+    """Pattern: a supposed secret with more bits per character than a hexadecimal digest can have, or with very few."""
+    if span.kind != "secret":
+        return ABSTAIN
+    bits = sum(count * math.log2(len(span.value) / count) for count in Counter(span.value).values()) / len(span.value)
+    return FOR if bits > 4.4 else AGAINST if bits < 2.5 else ABSTAIN
+
+
+def family_ending(span: Candidate) -> int:
+    """Pattern: ends as many family names do."""
+    return FOR if span.kind == "name" and span.value.endswith(_FAMILY_ENDINGS) else ABSTAIN
+
+
+def family_name(span: Candidate) -> int:
+    """Gazetteer: ends in a known family name."""
+    return FOR if span.kind == "name" and span.value.rpartition(" ")[2].lower() in FAMILY_NAMES else ABSTAIN
+
+
 def given_name(span: Candidate) -> int:
     """Gazetteer: starts with a known given name."""
     return FOR if span.kind in ("name", "email") and re.match(r"\w*", span.value)[0].lower() in GIVEN_NAMES else ABSTAIN
@@ -190,8 +243,19 @@ def issued_prefix(span: Candidate) -> int:
 
 
 def cue_before(span: Candidate) -> int:
-    """Context: follows a word that announces its kind."""
-    return FOR if _is_announced_by(KINDS[span.kind].cues, span) else ABSTAIN
+    """Context: follows a word that announces its kind. A supposed secret may be assigned to another name instead."""
+    if _is_announced_by(KINDS[span.kind].cues, span):
+        return FOR
+    return AGAINST if span.kind == "secret" and span.before.rstrip("'\" ").endswith((":", "=")) else ABSTAIN
+
+
+def spoken_of(span: Candidate) -> int:
+    """Context: a supposed name that is used as that of a thing, or as that of a person."""
+    if span.kind != "name":
+        return ABSTAIN
+    if re.search(_BEFORE_THINGS, span.before.lower()):
+        return AGAINST
+    return FOR if re.match(_AFTER_PEOPLE, span.after) else ABSTAIN
 
 
 def counter_cue_before(span: Candidate) -> int:
@@ -208,10 +272,15 @@ LABELERS = (
     usual_format,
     passes_check,
     placeholder,
+    quoted_key,
+    entropy,
+    family_ending,
+    family_name,
     given_name,
     common_word,
     issued_prefix,
     cue_before,
+    spoken_of,
     counter_cue_before,
     inside_path,
 )

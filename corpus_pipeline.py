@@ -2,12 +2,14 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the corpus tables. All but
 the last return just the ``COLUMNS`` of a document, one row per id: rows without an id are left out, and of rows
-that share one a single row stays. No documents give no rows.
+that share one a single row stays. Every stage reads texts of any length whole and ignores further columns, whatever
+their names. No documents give no rows. A session without a batch size gets one (``session.use_small_batches``).
 
 Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +17,16 @@ from pyspark.sql import functions as F
 from wattsettle.llm.corpus import read_corpus_table, unique_documents, without_documents
 from wattsettle.llm.decontamination import find_contamination
 from wattsettle.llm.expressions import NOT_BLANK
-from wattsettle.llm.language_id import identify_languages, train_language_model
-from wattsettle.llm.line_dedup import remove_repeated_lines
-from wattsettle.llm.near_duplicates import find_near_duplicates
+from wattsettle.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from wattsettle.llm.line_dedup import before_line_removal, remove_repeated_lines
+from wattsettle.llm.near_duplicates import later_copies
 from wattsettle.llm.piece_model import standard_tokenizer
 from wattsettle.llm.tokenization import encode_texts
-from wattsettle.session import build_session
+from wattsettle.session import build_session, use_small_batches
 from wattsettle.storage.scratch import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -30,10 +34,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents whose language cannot be told, among them null texts and those without letters.
 
     The text model learns from the folder's documents. ``lang`` serves as the declared language and ``source`` as
-    the host; either may be null.
+    the host; either may be null. If no document there has a language, none can be learnt: the stage then logs a
+    warning and passes all documents on.
     """
+    use_small_batches(spark)
     docs = unique_documents(docs.select(*COLUMNS))
     model = train_language_model(read_corpus_table(spark, sf_dir, "documents"))
+    if model.languages == (UNDETERMINED,):
+        log.warning("No document in %s has a language tag to learn from, so none is dropped for its language.", sf_dir)
+        return docs
     identified = identify_languages(docs.selectExpr("doc_id", "text", "lang AS declared", "source AS host"), model)
     return without_documents(docs, identified.where("NOT kept"))
 
@@ -50,9 +59,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies. Texts without words all stay."""
+    """Keep the document with the smallest id of each class of near copies. Texts without words all stay.
+
+    Line removal leaves of a near copy mostly the lines in which it differs. A document that has lost lines is therefore
+    compared both as it is and as the folder has it.
+    """
+    use_small_batches(spark)
     docs = unique_documents(docs.select(*COLUMNS))
-    return without_documents(docs, find_near_duplicates(docs).where("NOT kept"))
+    earlier = before_line_removal(docs, read_corpus_table(spark, sf_dir, "documents"))
+    return without_documents(docs, later_copies(docs, earlier))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +79,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, token_ids, n_tokens and whether the ids decode to the text. A null text has no tokens."""
+    use_small_batches(spark)
     return encode_texts(docs, standard_tokenizer(), verify=True)
 
 

@@ -66,7 +66,7 @@ def test_random_texts_with_many_ties_equal_the_plain_ranking_in_any_blocks(spark
 
 
 def test_odd_rows(spark):
-    texts = {1: None, 2: "", 3: "?! -", 4: "Ünï_code, ÜNÏ b2b", 5: "x " * 300_000 + "end", 6: "same", 7: "same", 8: "zz"}
+    texts = {1: None, 2: "", 3: "?!", 4: "Ünï_code, ÜNÏ b2b", 5: "x " * 300_000 + "end", 6: "same", 7: "same", 8: "zz"}
     docs = documents(spark, [*texts.values(), "same", "aa", "end"], [*texts, 7, 8, None])
     asked = {None: "ZZ", "a": None, "b": "", "c": "Ünï B2B b2b", "d": "end " * 40_000, "e": "unknown aa", "f": "same"}
     ranked = rank_documents(docs, items(spark, [*asked.items(), ("f", "same"), ("f", "end")], "string"))

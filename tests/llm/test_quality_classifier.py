@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import documents, labels, prose
+from tests.llm.test_quality_rules import counted
 from tests.support import final_plan, rows_of
 from wattsettle.llm.logistic import fit_logistic, sigmoid
 from wattsettle.llm.quality_classifier import fit_rule_ensemble
@@ -50,6 +51,40 @@ def test_no_examples_or_only_one_class(spark, known, low, high):
     assert all(low <= score <= high for _, score, _ in rows_of(scored))
 
 
+def plain_features(text: str) -> dict[str, float]:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = counted(text)
+    words, chars, lines = max(n_words, 1), max(word_chars, 1), max(sum(map(bool, map(str.split, text.split("\n")))), 1)
+    return {
+        "words": n_words,
+        "word_length": word_chars / words,
+        "line_length": n_words / lines,
+        "distinct_words": len(set(text.split())) / words,
+        "symbols": n_symbols / chars,
+        "capitals": sum(map(str.isupper, text)) / chars,
+        "digits": len(re.findall("[0-9]", text)) / chars,
+        "repeated_lines": n_dup_lines / lines,
+        "repeated_words": n_repeat_words / words,
+    }
+
+
+def test_the_compiled_expression_equals_plain_evaluation_of_the_rules(spark, sample_dir):
+    docs, known = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_rule_ensemble(docs, known.selectExpr("doc_id", "quality AS label"))
+    assert len(model.rules) > 1
+    for (_, text), (_, score, listed) in zip(rows_of(docs, "doc_id", "text"), rows_of(model.score(docs)), strict=True):
+        values = plain_features(text)
+        met = [rule for rule in model.rules if all((values[name] > limit) == above for name, above, limit in rule)]
+        assert score == pytest.approx(sigmoid(model.intercept + sum(map(model.rules.get, met))))
+        assert len(listed) == len(met)
+
+
+def test_of_splits_that_tie_the_first_feature_wins_in_any_order_of_examples(spark):
+    texts, known = ["a b", "a b c d"] * 4, [(number, number % 2) for number in range(8)]
+    model = fit_rule_ensemble(documents(spark, texts), labels(spark, known))
+    assert {part.feature for rule in model.rules for part in rule} == {"words"}
+    assert fit_rule_ensemble(documents(spark, texts[::-1]), labels(spark, [(n, 1 - y) for n, y in known])) == model
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = quality_scores(spark, large_dir).where("held_out")
     labelled = scored.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")

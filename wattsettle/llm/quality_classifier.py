@@ -83,7 +83,8 @@ class RuleEnsemble:
         """For each row: doc_id, the probability of good quality as ``score``, and the ``rules`` that it meets.
 
         Only the text counts, and all of it; a null text is scored as an empty one. Ids are only passed on, so
-        null ids and repeated rows each get their row. No rows give no rows.
+        null ids and repeated rows each get their row. Further columns are ignored, whatever their names. No rows give
+        no rows.
         """
         features = quality_features(docs, "doc_id")
         met = [F.when(_fires(rule, features), " and ".join(map(str, rule))) for rule in self.rules]
@@ -155,7 +156,9 @@ def fit_rule_ensemble(
     """Learn from ``labels`` (doc_id, label; 1 for good) of at most ``max_examples`` documents.
 
     The statistics of that ``labelled_sample`` are all that leaves the executors. A greater ``lasso`` keeps fewer
-    rules. Without examples every score is 0.5, and with only one class it is close to that class.
+    rules. Without examples every score is 0.5, and with only one class it is close to that class. Examples with equal
+    values are never parted, and of splits that tie the first feature's and then the lowest wins, so neither the order
+    nor the ids of the examples matter.
     """
     sample = quality_features(labelled_sample(docs, labels, max_examples), "label")
     examples = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])

@@ -83,9 +83,11 @@ def test_junk_is_rejected_alike_in_corpora_of_nearly_the_same_size(spark):
 
 
 def test_a_text_that_only_breaks_a_correlation_is_rejected(spark):
-    def text(seed: int, long_words: float, capitals: float) -> str:
-        words = [word + "xxxx" * (at < 400 * long_words) for at, word in enumerate(prose(seed, 400))]
-        return " ".join(word.title() if at < 400 * capitals else word for at, word in enumerate(words))
+    def text(seed: int, length: float, capitals: float) -> str:
+        """Both levels, from 0 to 1, are linear in the transformed statistics."""
+        words = [word + "xxxx" * (at < 400 * (2**length - 1)) for at, word in enumerate(prose(seed, 400))]
+        titled = len("".join(words)) * np.sin(0.1 + 0.2 * capitals) ** 2
+        return " ".join(word.title() if at < titled else word for at, word in enumerate(words))
 
     chance, levels = random.Random(2), np.linspace(0.2, 0.8, 200).tolist()
     usual = [text(seed, level, level + chance.uniform(-0.03, 0.03)) for seed, level in enumerate(levels)]

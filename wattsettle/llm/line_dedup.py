@@ -63,7 +63,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3, carried: tuple[str, .
 
     A null text stays null and has no lines. A text with fewer lines than a window stays as it is, and a later
     copy of a longer one becomes empty. Rows without an id are left out, and rows that share one count as one
-    document (``unique_documents``). Texts of any length are read whole. No rows give no rows.
+    document (``unique_documents``). Texts of any length are read whole. Further columns are ignored, whatever their
+    names. No rows give no rows.
     """
     if width < 1:
         raise ValueError("A window has at least one line.")

@@ -126,7 +126,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
     a text that holds the space mark U+2581 itself, or an unknown character under a model without byte pieces.
 
     A null text counts as empty and has no tokens. Of unigram paths with equal scores, the one with the longer last
-    piece wins. Ids are only passed on, so null ids and repeated rows each get their row. No rows give no rows.
+    piece wins. Ids are only passed on, so null ids and repeated rows each get their row. Texts and words of any
+    length are encoded whole. Further columns are ignored, whatever their names. No rows give no rows.
     """
     codec = PieceCodec(model)
 

@@ -29,8 +29,8 @@ BLOCK_BYTES = 4 << 20
 
 _SHARD_POSTINGS = 1 << 20
 _QUERY_TERMS_AT_ONCE = 2048
-# Documents times query terms that keep a task busy for a minute or two.
-_WORK_PER_TASK = 1 << 31
+# Documents times query terms that keep a task busy for a few seconds.
+_WORK_PER_TASK = 1 << 26
 # Every byte as itself, as the lower case of A to Z, or as a space if it is ASCII but neither letter nor digit.
 _TERM_BYTES = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 

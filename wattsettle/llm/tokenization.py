@@ -119,11 +119,12 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False, max_bytes: int = _ENCODE_BYTES) -> DataFrame:
     """For each row: doc_id, the ``token_ids`` of its whole text and ``n_tokens``; no start or end piece is added.
 
     With ``verify``, the ids are decoded again and ``round_trip`` tells whether that gives the text. It does not for
     a text that holds the space mark U+2581 itself, or an unknown character under a model without byte pieces.
+    A task takes about ``max_bytes`` of texts at a time; less saves memory, costs time and changes no result.
 
     A null text counts as empty and has no tokens. Of unigram paths with equal scores, the one with the longer last
     piece wins. Ids are only passed on, so null ids and repeated rows each get their row. Texts and words of any
@@ -137,7 +138,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
         return [*columns, pc.equal(codec.decode(ids), texts)] if verify else columns
 
     columns = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    return map_texts(docs, encode, columns, max_bytes=_ENCODE_BYTES)
+    return map_texts(docs, encode, columns, max_bytes=max_bytes)
 
 
 def decode_tokens(encoded: DataFrame, model: PieceModel) -> DataFrame:

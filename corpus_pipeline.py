@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsettle.llm.batches import BATCH_BYTES
 from wattsettle.llm.corpus import read_corpus_table, unique_documents, without_documents
 from wattsettle.llm.decontamination import find_contamination
 from wattsettle.llm.expressions import NOT_BLANK
@@ -80,7 +81,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, token_ids, n_tokens and whether the ids decode to the text. A null text has no tokens."""
     use_small_batches(spark)
-    return encode_texts(docs, standard_tokenizer(), verify=True)
+    # By now the executors' heaps have grown to their limit, which leaves less room for Python beside them.
+    return encode_texts(docs, standard_tokenizer(), verify=True, max_bytes=BATCH_BYTES)
 
 
 STAGES = [

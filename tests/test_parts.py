@@ -6,9 +6,11 @@ from datetime import date
 
 import pytest
 
-from tests.market import contract, header, invoice, node, sources, write_folder
+from tests.market import contract, header, invoice, node, sources, upload, write_folder
 from tests.support import assert_same, final_plan, frame, rows_of
+from wattsettle.jobs.corrections import merge_corrections
 from wattsettle.jobs.extraction import lay_out_sources
+from wattsettle.jobs.loading import BillingStore
 from wattsettle.plans.settlement import contract_statement
 from wattsettle.quality.tables import read_as_stored, require_declared_columns
 from wattsettle.schemas import DATE, ID, TABLES, TEXT, ddl
@@ -95,7 +97,7 @@ def test_a_run_reads_only_the_folders_of_its_clients_sources_and_months(spark, t
     billing = {"billing_headers": [header(), header(header_id=2, month="2022-12-01")], "billing_nodes": [node()]}
     plain = sources(spark, contracts=[contract(), contract(contract_no=2, client_code="B")], invoices=lines, **billing)
     folder = write_folder(plain, tmp_path)
-    assert lay_out_sources(read_sources(spark, folder), folder).count() == 6
+    assert lay_out_sources(read_sources(spark, folder), folder).count() == 7
     require_declared_columns(spark, folder, TABLES)
     assert_same(read_as_stored(spark, folder, ["invoices"])["invoices"], plain.invoices)
     for unwanted in ("client_code=B", "feed=ledger", "month=2023-03-01", "month=2022-12-01"):
@@ -106,3 +108,31 @@ def test_a_run_reads_only_the_folders_of_its_clients_sources_and_months(spark, t
     assert_same(statement, contract_statement(plain).where("contract_no = 1"))
     filters = re.findall(r"PartitionFilters: (.*?), PushedFilters", final_plan(statement))
     assert any(all(word in found for word in ("client_code", "current", ">= 2023-01-01")) for found in filters)
+
+
+def test_corrections_write_only_their_months_and_keep_the_layout(spark, tmp_path):
+    headers = [header(), header(header_id=2, point="P2"), header(header_id=3, month="2023-03-01")]
+    src = sources(spark, billing_headers=[*headers, header(header_id=4, month=None)], billing_uploads=[upload()])
+    lay_out_sources(src, str(tmp_path), ["billing_headers"])
+    store, before = BillingStore(spark, str(tmp_path)), set(tmp_path.rglob("*.parquet"))
+    assert rows_of(merge_corrections(store, src.billing_uploads.limit(0)), "action") == [("kept",)] * 4
+    assert len(store.headers.log.write_ids()) == 1
+    merged = merge_corrections(store, src.billing_uploads)
+    assert rows_of(merged, "header_id", "action") == [(1, "updated"), (2, "kept"), (3, "kept"), (4, "kept")]
+    assert_same(store.headers.read(), merged.drop("action", "file_name"))
+    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - before} == {"month=2023-01-01"}
+    for file in before:
+        # Damage made up for the test, which only a reader of these files would notice.
+        file.write_bytes(b"no longer Parquet")
+    assert rows_of(store.headers.read().where("month = '2023-01-01'"), "withdrawn_kwh") == [(10,), (980,)]
+
+
+def test_a_computed_folder_column_also_replaces_rows_of_plain_files(spark, tmp_path):
+    columns = {"header_id": ID, "value": ID}
+    lines = StoredTable(spark, str(tmp_path / "lines"), columns)
+    frame(spark, ddl(columns), [(1, 0), (2**32, 0), (2**20, 0), (-1, 0), (None, 0)]).write.parquet(
+        f"{lines.location}.parquet"
+    )
+    fresh = frame(spark, ddl(columns), [(2, 1), (None, 1)])
+    lines.replace_parts(fresh, [Part.of(fresh, "header_block")], ["header_block"])
+    assert rows_of(lines.read()) == [(None, 1), (-1, 0), (2, 1), (2**20, 0)]

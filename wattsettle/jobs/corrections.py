@@ -9,7 +9,9 @@ from wattsettle.jobs.loading import BillingStore
 from wattsettle.operators.identifiers import highest_local_id, with_new_ids
 from wattsettle.operators.relational import extend, project, stack
 from wattsettle.quality.uploads import accepted_rows, with_failures
-from wattsettle.storage.scratch import Scratch
+from wattsettle.schemas import FOLDER_COLUMNS
+from wattsettle.storage.parts import Part
+from wattsettle.storage.scratch import Scratch, materialize
 
 _MERGE_KEY = ["month", "contract_key", "point_key"]
 _QUANTITIES = ("withdrawn_kwh", "withdrawn_kw")
@@ -29,13 +31,16 @@ def merge_corrections(store: BillingStore, uploads: DataFrame) -> DataFrame:
     """Merge accepted uploads into the headers by month, contract and point, the latest upload winning.
 
     An upload sets the quantities of every header with its key, or becomes a new header if there is none.
-    The merged table replaces the old one in a single step, and is returned with each header's ``action``
-    (updated, inserted or kept) and the ``file_name`` of the winning upload.
+    Only the months that the uploads name are joined and written, each into its folder and all in a single step. The
+    whole table is returned, with each header's ``action`` (updated, inserted or kept) and the ``file_name`` of the
+    winning upload.
     """
     headers = store.headers.read()
     columns = (*headers.columns, "action", "file_name")
     with Scratch(store.spark) as scratch:
-        latest, stored = scratch.keep(_latest_uploads(uploads)), _keyed(headers)
+        latest = scratch.keep(_latest_uploads(uploads))
+        named = Part.of(latest, "month")
+        stored = _keyed(headers.where(named.holds()))
         corrections = project(latest, *_MERGE_KEY, "file_name", **{f"new_{name}": name for name in _QUANTITIES})
         existing = project(
             stored.join(corrections, _MERGE_KEY, "left"),
@@ -47,4 +52,7 @@ def merge_corrections(store: BillingStore, uploads: DataFrame) -> DataFrame:
         in_use = highest_local_id(headers.select("header_id"), store.nodes.read().select("header_id"))
         numbered = with_new_ids(unknown, "header_id", _MERGE_KEY, in_use)
         inserted = project(numbered, *columns, action="'inserted'", created_at=wall_time(now()))
-        return store.headers.replace(stack([existing, inserted]))
+        merged = materialize(stack([existing, inserted]))
+    if named.values["month"]:
+        store.headers.replace_parts(project(merged, *headers.columns), [named], FOLDER_COLUMNS["billing_headers"])
+    return stack([merged, extend(headers.where(~named.holds()), action="'kept'")])

@@ -34,7 +34,11 @@ CLIENT_TABLES = {"invoices": "feed", "metered": "measure", "prices": "price_set"
 FOLDER_COLUMNS = {
     **{name: ("client_code", source, "month") for name, source in CLIENT_TABLES.items()},
     **dict.fromkeys(("billing_headers", "billing_v2", "billing_v3", "billing_v3_dictionary"), ("month",)),
+    "billing_nodes": ("header_block",),
 }
+# Node lines have no month. They go by runs of about a million header ids, of which a month has few if the database
+# hands ids out in order. Whatever the ids, there are at most 4,096 such folders.
+COMPUTED_FOLDERS = {"header_block": "shiftright(header_id, 20) & 4095"}
 
 # The most rows that a sheet of a workbook can have.
 SHEET_ROWS = 1_048_576

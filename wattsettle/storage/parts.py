@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsettle.operators.relational import extend, project, stack
-from wattsettle.schemas import TEXT, Columns, ddl
+from wattsettle.schemas import COMPUTED_FOLDERS, ID, TEXT, Columns, ddl, typed
 from wattsettle.storage.folders import Folder
 
 # With this in front, the name of a write's folder is one more folder column. Later writes have greater names.
@@ -25,6 +25,10 @@ WRITE_PREFIX = "write="
 _NOTE = "_parts.json"
 
 
+def _with_computed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return extend(rows, **{name: COMPUTED_FOLDERS[name] for name in names if name in COMPUTED_FOLDERS})
+
+
 @dataclass(frozen=True)
 class Part:
     """The rows that have one of the listed ``values`` in each named column, and a ``month`` within ``period``.
@@ -35,6 +39,12 @@ class Part:
     values: Mapping[str, Sequence[str | None]] = field(default_factory=dict)
     period: Sequence[date] | None = None
 
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> "Part":
+        """The folders of one folder column that the rows lie in."""
+        values = _with_computed(rows, [name]).selectExpr(f"string({name})").distinct().collect()
+        return cls({name: sorted((value for (value,) in values), key=str)})
+
     def holds(self) -> Column:
         """Whether a row lies in this part; never null."""
         holds = F.col("month").between(*self.period) if self.period else F.lit(True)
@@ -80,6 +90,7 @@ def write_parts(
     in_force = [(write, old) for write, old in in_force if not any(part.covers(old) for part in parts)]
     if in_force and laid_out_by != list(folder_columns):
         raise ValueError(f"The table is laid out by {', '.join(laid_out_by)}.")
+    rows = _with_computed(rows, folder_columns)
     # Spark would read the folder of an empty text back as null, so that gets a leading underscore.
     codes = [name for name, kind in rows.dtypes if name in folder_columns and kind == TEXT]
     named = extend(rows, **{name: f"if(left({name}, 1) IN ('', '_'), '_' || {name}, {name})" for name in codes})
@@ -93,10 +104,15 @@ def write_parts(
 def scan_parts(
     spark: SparkSession, paths: Sequence[str], columns: Columns, scan_plain: Callable[..., DataFrame]
 ) -> DataFrame:
-    """The rows of a table's paths, oldest first, that no later one replaces. ``scan_plain`` reads ordinary paths."""
+    """The rows of a table's paths, oldest first, that no later one replaces. ``scan_plain`` reads ordinary paths.
+
+    ``columns`` may name one of the ``COMPUTED_FOLDERS``, so that a filter on it skips folders.
+    """
     folder_columns, in_force = _newest_note(spark, paths)
     if not in_force:
-        return scan_plain(*paths)
+        return _with_computed(scan_plain(*paths), columns)
+    unasked = [name for name in folder_columns if name not in columns]
+    columns = {**columns, **typed(ID, *unasked)}
 
     def is_current(write: Column) -> Column:
         return ~F.greatest(F.lit(False), *[(write < later) & part.holds() for later, part in in_force])
@@ -110,5 +126,5 @@ def scan_parts(
         if has_folders:
             last_write = max(map(_write_name, run))
         else:
-            frames.append(scan_plain(*run).where(is_current(F.lit(last_write))))
-    return stack(frames)
+            frames.append(_with_computed(scan_plain(*run), columns).where(is_current(F.lit(last_write))))
+    return stack(frames).drop(*unasked)

@@ -102,7 +102,13 @@ class Sources:
             rows = self.table(name)
             return rows.where(F.col("client_code").isin(codes)) if name in ("contracts", *CLIENT_TABLES) else rows
 
-        return dataclasses.replace(self, table=cache(own_rows))
+        def own_scopes(contracts: DataFrame) -> dict[str, ClientScope]:
+            if contracts is not narrowed.contracts:
+                return self._scopes_of(contracts)
+            return {code: scope for code, scope in self._scopes_of(self.contracts).items() if code in codes}
+
+        narrowed = dataclasses.replace(self, table=cache(own_rows), _scopes_of=own_scopes)
+        return narrowed
 
     def for_slices(self, slices: DataFrame) -> Self:
         """These sources for plans that compute only the slices in the given frame."""

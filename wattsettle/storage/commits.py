@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from wattsettle.storage.folders import Folder
 
+# The number of the write that a scanned row comes from, as sortable text. It is empty for a file outside the log.
+WRITE_NUMBER = "regexp_extract(_metadata.file_path, '/([0-9]{10})-[0-9a-f]{32}/[^/]+$', 1)"
+
 _WHOLE = "whole"
 _ADDED = "added"
 

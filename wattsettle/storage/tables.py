@@ -1,16 +1,16 @@
 """Parquet tables that jobs keep up to date, and that a stop or a retry cannot leave half changed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsettle.functions.columns import null
-from wattsettle.operators.joins import replace_by_key
+from wattsettle.operators.joins import is_small, replace_by_key
 from wattsettle.operators.relational import extend, project, stack
 from wattsettle.schemas import Columns, ddl
-from wattsettle.storage.commits import CommitLog
+from wattsettle.storage.commits import WRITE_NUMBER, CommitLog
 from wattsettle.storage.folders import Folder
 from wattsettle.storage.parts import WRITE_PREFIX, Part, in_any, scan_parts, write_parts
 
@@ -21,6 +21,33 @@ def current_paths(spark: SparkSession, location: str) -> list[str]:
     return CommitLog(spark, location).folders([plain] if Folder(spark, plain).is_taken() else [])
 
 
+def _scan(spark: SparkSession, columns: Columns, *folders: str) -> DataFrame:
+    if not folders:
+        return project(spark.range(0), **{name: null(kind) for name, kind in columns.items()})
+    return spark.read.schema(ddl(columns)).parquet(*folders)
+
+
+def _newest(written: DataFrame, key: Sequence[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_write_no")))
+    numbered = project(written, *written.columns, _write_no=WRITE_NUMBER)
+    return extend(numbered, _place=place).where("_place = 1").drop("_place", "_write_no")
+
+
+def read_newest(spark: SparkSession, locations: Iterable[str], columns: Columns, key: Sequence[str]) -> DataFrame:
+    """The current rows of several ``KeyedTable`` locations, no two of which share a ``key``.
+
+    The plan is the same however many tables and writes there are. Small tables are merged in one pass; of large ones
+    only the changes are, and those are then laid over the rest.
+    """
+    scan, tables = partial(_scan, spark, columns), [current_paths(spark, location) for location in locations]
+    oldest, changes = [paths[0] for paths in tables if paths], [path for paths in tables for path in paths[1:]]
+    if not changes:
+        return scan(*oldest)
+    if is_small(everything := scan(*oldest, *changes)):
+        return _newest(everything, key)
+    return replace_by_key(scan(*oldest), _newest(scan(*changes), key), key)
+
+
 class StoredTable:
     """A table that grows by appends and can be replaced as a whole or in parts.
 
@@ -65,9 +92,7 @@ class StoredTable:
         return self.spark.read.schema(rows.schema).parquet(self.log.commit(rows.write.parquet, replaces_all, write_id))
 
     def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
-            return project(self.spark.range(0), **{name: null(kind) for name, kind in self.columns.items()})
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+        return _scan(self.spark, self.columns, *folders)
 
 
 class KeyedTable(StoredTable):
@@ -86,11 +111,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        folders = current_paths(self.spark, self.location)
-        if len(folders) < 2:
-            return self._scan(*folders)
-        oldest, *changes = map(self._scan, folders)
-        return replace_by_key(oldest, self._newest(changes), self.key)
+        return read_newest(self.spark, [self.location], self.columns, self.key)
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Store ``rows``, which hold each key once, in place of their keys' old rows, and return them as stored."""
@@ -98,10 +119,3 @@ class KeyedTable(StoredTable):
         if len(self.log.folders()) > self.compact_after:
             self.replace(self.read())
         return stored
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = stack(extend(change, _write_no=F.lit(number)) for number, change in enumerate(changes))
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write_no")))
-        return extend(numbered, _place=place).where("_place = 1").drop("_place", "_write_no")

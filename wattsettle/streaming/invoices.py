@@ -107,7 +107,7 @@ def start_resettlement(
     results = resettlement_results(spark, location)
 
     def settled(scope: Sources) -> DataFrame:
-        sums = sum_onto(window_months(scope), months.read(), older)
+        sums = sum_onto(window_months(scope), scope.in_chosen_slices(stack([months.read(), older])))
         if templates:
             statement = rules.as_statement(rules.with_client_rules(scope, settlement.with_both_sides(sums), templates))
         else:

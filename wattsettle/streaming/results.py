@@ -5,21 +5,18 @@ batch adds its new lines to the sums and settles the slices that they belong to,
 client's slices. Neither reads the billing or earlier invoices again.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsettle.concurrency import all_of
 from wattsettle.functions.dates import wall_time
 from wattsettle.jobs import results
 from wattsettle.operators.alignment import sum_onto
-from wattsettle.operators.relational import project, summarize
+from wattsettle.operators.relational import project
 from wattsettle.plans import settlement
 from wattsettle.plans.billing import definitive_billing
 from wattsettle.plans.invoices import issued_invoices
-from wattsettle.plans.rules import Templates
+from wattsettle.plans.rules import Templates, templates_in
 from wattsettle.plans.settlement import SIDE_PARTS, invoiced_parts
 from wattsettle.plans.slices import window_months
 from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TIME, TOTAL, typed
@@ -104,13 +101,9 @@ class RunningResults:
         src, write_id = self._src, batch_write_id(batch_id)
         with Scratch(src.spark) as scratch:
             added = invoiced_parts(self._not_in_first_run(scratch.keep(arrived)))
-            summed = sum_onto(added.select(*SLICE_MONTH), self._sums.read(), added)
-            touched, templates = all_of(
-                src.spark,
-                partial(self._sums.upsert, summed, write_id),
-                partial(results.stored_templates, src, self._location),
-            )
-        concerned = src.contracts.join(touched, "contract_no", "left_semi")
-        if codes := summarize(concerned, codes="collect_set(client_code)").first().codes:
-            scope = src.for_clients(codes).for_slices(touched)
-            results.settle_again(scope, self._location, templates, self._monthly(scope), write_id=write_id)
+            touched = self._sums.upsert(sum_onto(added.select(*SLICE_MONTH), self._sums.read(), added), write_id)
+        # Every slice has a stored row, so one pass finds both the clients concerned and their templates.
+        concerned = src.for_slices(touched)
+        if clients := results.newest_templates(concerned.in_chosen_slices(self.read())).collect():
+            scope = concerned.for_clients(sorted(row.client_code for row in clients))
+            results.settle_again(scope, self._location, templates_in(clients), self._monthly(scope), write_id=write_id)

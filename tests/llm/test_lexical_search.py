@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import documents, prose, stated_in_sql, with_clashing_columns
 from tests.support import assert_same, frame, rows_of
-from wattsettle.llm import queries
+from wattsettle.llm import lexical_search, queries
 from wattsettle.llm.lexical_search import rank_documents
 from wattsettle.llm.range_max import SHARD_DOCUMENTS, Leaders, Queries, Shard
 
@@ -65,6 +65,25 @@ def test_random_texts_with_many_ties_equal_the_plain_ranking_in_any_blocks(spark
     assert rows_of(ranked) == plain_ranking(texts, asked, 5)
 
 
+def test_later_waves_start_from_the_earlier_leaders_and_lose_no_tie(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(lexical_search, "_WAVE_GROWTH", 3)
+    monkeypatch.setattr(lexical_search, "_WORK_PER_TASK", 1000)
+    waves, dealt = [], lexical_search._waves
+    monkeypatch.setattr(lexical_search, "_waves", lambda *work: waves.extend(dealt(*work)) or waves)
+    texts = {doc_id: " ".join(prose(doc_id % 12, 5 + doc_id % 12, 30)) for doc_id in range(-20, 380)} | {999: "rare"}
+    asked = {item_id: " ".join(prose(item_id, 1 + item_id, 30)) for item_id in range(6)} | {6: "rare", 7: "absent"}
+    docs = documents(spark, list(texts.values()), list(texts))
+    assert rows_of(rank_documents(docs, items(spark, list(asked.items())), k=4)) == plain_ranking(texts, asked, 4)
+    assert len(waves) >= 3
+
+
+def test_a_bar_that_no_document_reaches_spares_all_scoring():
+    shard, leaders = Shard(np.arange(100), np.zeros(100, int), np.arange(100), np.full(100, 7)), Leaders(1, 3)
+    leaders.set_bars(np.array([0]), np.array([7]), np.array([-1]))
+    assert shard.search(Queries(np.array([0, 1]), np.array([0]), np.array([1])), np.array([0]), leaders) == 0
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: "?!", 4: "Ünï_code, ÜNÏ b2b", 5: "x " * 300_000 + "end", 6: "same", 7: "same", 8: "zz"}
     docs = documents(spark, [*texts.values(), "same", "aa", "end"], [*texts, 7, 8, None])

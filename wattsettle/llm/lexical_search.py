@@ -3,12 +3,16 @@
 The index is partitioned by document, so a term that most documents have is a short list in every shard and no hot
 key. Queries are taken in blocks of bounded size. For a block, Spark counts its terms in every text, sums the
 statistics of the whole corpus, has each task search its shards (``range_max``), and merges the tasks' leaders.
+
+Tasks run in waves of growing size. Each wave starts from the k-th best documents of all before it, so the larger the
+corpus, the more of each shard is dropped unseen, and a wave reports only a few times k documents per query.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +35,7 @@ _SHARD_POSTINGS = 1 << 20
 _QUERY_TERMS_AT_ONCE = 2048
 # Documents times query terms that keep a task busy for a few seconds.
 _WORK_PER_TASK = 1 << 26
+_WAVE_GROWTH = 8
 # Every byte as itself, as the lower case of A to Z, or as a space if it is ASCII but neither letter nor digit.
 _TERM_BYTES = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 
@@ -101,8 +106,20 @@ def _shards(batches: Iterable[pa.RecordBatch], corpus: _Corpus) -> Iterator[Shar
                 yield corpus.shard(part[first:end])
 
 
-def _search_block(counted: DataFrame, corpus: _Corpus, items: pa.Table, asked: Words, k: int, schema: str) -> DataFrame:
-    """Each task's ``k`` best documents for every query of a block."""
+def _waves(counted: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """All documents, dealt by id into so many tasks or one per core. The first wave has a task for each core."""
+    first, end = 0, counted.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(tasks / end), 1) * end
+    while first < tasks:
+        is_due = F.pmod(F.xxhash64("doc_id"), tasks).between(first, end - 1)
+        yield counted.where(is_due).repartition(end - first, "doc_id")
+        first, end = end, min(end * _WAVE_GROWTH, tasks)
+
+
+def _search_block(
+    counted: DataFrame, corpus: _Corpus, items: pa.Table, asked: Words, k: int, id_type: str, scratch: Scratch
+) -> DataFrame:
+    """The ``k`` best documents for every query of a block, with their ``rank``."""
     frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     weights = np.zeros(len(asked.vocabulary), np.int64)
     weights[frequencies["term"].to_numpy()] = [corpus.weight(count) for count in frequencies["count"].to_pylist()]
@@ -111,18 +128,30 @@ def _search_block(counted: DataFrame, corpus: _Corpus, items: pa.Table, asked: W
     queries = Queries(np.unique(offsets), terms, repeats * weights[terms])
     item_ids = items["item_id"].combine_chunks().filter(has_terms)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(bars: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task's leaders carry over from shard to shard, so ever more intervals are dropped unseen.
-        leaders = Leaders(len(item_ids), k)
+        leaders, earlier = Leaders(len(item_ids), k), Leaders(len(item_ids), 1)
+        for places in (leaders, earlier):
+            places.set_bars(*bars)
         for shard in _shards(batches, corpus):
             for first, end in pairwise(cuts_by_size(np.diff(queries.offsets), _QUERY_TERMS_AT_ONCE)):
                 shard.search(queries, np.arange(first, end), leaders)
-        found = leaders.scores > 0
-        columns = [item_ids.take(np.nonzero(found)[0]), leaders.doc_ids[found], leaders.scores[found]]
-        yield pa.record_batch(columns, ["item_id", "doc_id", "score"])
-
-    tasks = max(counted.sparkSession.sparkContext.defaultParallelism, corpus.documents * len(terms) // _WORK_PER_TASK)
-    return counted.where("size(terms) > 0").repartition(tasks, "doc_id").mapInArrow(search, schema)
+        is_new = earlier.would_admit(np.arange(len(item_ids))[:, None], leaders.scores, leaders.doc_ids)
+        owners = np.nonzero(is_new)[0]
+        columns = [owners, item_ids.take(owners), leaders.doc_ids[is_new], leaders.scores[is_new]]
+        yield pa.record_batch(columns, ["query", "item_id", "doc_id", "score"])
+
+    schema = f"query bigint, item_id {id_type}, doc_id bigint, score bigint"
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    best, bars = None, [np.zeros(0, np.int64)] * 3
+    for wave in _waves(counted.where("size(terms) > 0"), corpus.documents * len(terms) // _WORK_PER_TASK):
+        if best is not None:
+            last = best.where(F.col("rank") == k).select("query", "score", "doc_id").toArrow()
+            bars = [column.to_numpy() for column in last.columns]
+        found = wave.mapInArrow(partial(search, bars), schema)
+        rivals = found if best is None else stack([found, best])
+        best = scratch.keep(rivals.withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("item_id", "rank", "doc_id", "score")
 
 
 def rank_documents(
@@ -147,14 +176,12 @@ def rank_documents(
     if k < 1 or k1_tenths < 1 or not 0 <= b_percent < 100:
         raise ValueError("Both k and k1 must be positive, and b at least 0 and below 100 percent.")
     docs = unique_documents(docs.select(F.col("doc_id").cast("long"), "text"))
-    schema = f"item_id {queries.schema['item_id'].dataType.simpleString()}, doc_id bigint, score bigint"
+    id_type = queries.schema["item_id"].dataType.simpleString()
     with Scratch(docs.sparkSession) as scratch:
         leaders = []
         for items in _query_blocks(queries, block_bytes, scratch):
             asked = _terms(items["text"].combine_chunks())
             counted = scratch.keep(_term_counts(docs, asked.vocabulary))
             corpus = _Corpus(*counted.selectExpr("count_if(length > 0)", "sum(length)").first(), k1_tenths, b_percent)
-            leaders.append(scratch.keep(_search_block(counted, corpus, items, asked, k, schema)))
-        rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-        ranked = stack(leaders).select("item_id", rank.alias("rank"), "doc_id", "score")
-        return materialize(ranked.where(F.col("rank") <= k))
+            leaders.append(_search_block(counted, corpus, items, asked, k, id_type, scratch))
+        return materialize(stack(leaders))

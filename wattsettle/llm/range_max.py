@@ -39,6 +39,10 @@ class Leaders:
         self.scores = np.zeros((queries, k), np.int64)
         self.doc_ids = np.full((queries, k), np.iinfo(np.int64).min)
 
+    def set_bars(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
+        """Fill all places of these queries with their k-th best from elsewhere, which a document must then beat."""
+        self.scores[queries], self.doc_ids[queries] = scores[:, None], doc_ids[:, None]
+
     def would_admit(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Whether a document with that score and id would come before the last leader of that query."""
         last = self.scores[queries, -1]

@@ -42,7 +42,15 @@ def test_nested_and_overlapping_runs(texts, min_words, min_repeats):
     assert_plain(spelled, min_words, min_repeats)
 
 
-def test_texts_that_are_rich_in_runs_or_in_left_words():
+def test_long_runs_of_one_word_whose_places_interleave():
+    text = " ".join("a " * 20_000 + f"b{number}" for number in range(5))
+    found = runs_of(Words.between_blanks(pa.array([text])), 6, 4)
+    assert found.T.tolist() == [[0, 20_001 * number, 20_000, 1] for number in range(5)]
+
+
+@pytest.mark.parametrize("block_places", [1, 512])
+def test_texts_that_are_rich_in_runs_or_in_left_words(block_places, monkeypatch):
+    monkeypatch.setattr("wattsettle.llm.maximal_pairs._BLOCK_PLACES", block_places)
     chance, shorter, fibonacci = random.Random(2), "a", "ab"
     while len(fibonacci) < 2000:
         shorter, fibonacci = fibonacci, fibonacci + shorter

@@ -7,6 +7,7 @@ of the second copy has that distance as a period and can be extended to neither
 
 from bisect import bisect, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -14,9 +15,42 @@ from wattsettle.llm.batches import Words
 
 # So many left words of an interval tree get lists of their own. All others share one, which bounds a merge's work.
 _OWN_LISTS = 4
+_BLOCK_PLACES = 512
 
-# The places below a node of the tree, ascending, by the class of the word to their left.
-_ClassLists = dict[int, list[int]]
+
+class _Places:
+    """Ascending places, in blocks so that an insertion moves few of them however long the list is."""
+
+    __slots__ = ("_blocks", "_bounds")
+
+    def __init__(self, *places: int):
+        # The bounds are the first places of all blocks but the first.
+        self._blocks, self._bounds = [list(places)], []
+
+    def __iter__(self) -> Iterator[int]:
+        return chain.from_iterable(self._blocks)
+
+    def add(self, place: int) -> None:
+        number = bisect(self._bounds, place)
+        insort(block := self._blocks[number], place)
+        if len(block) > 2 * _BLOCK_PLACES:
+            self._blocks[number : number + 1] = block[:_BLOCK_PLACES], block[_BLOCK_PLACES:]
+            self._bounds.insert(number, block[_BLOCK_PLACES])
+
+    def pairs_around(self, place: int) -> Iterator[tuple[int, int]]:
+        """A place from outside the list with the one before it and with the one after it, the smaller first."""
+        number = bisect(self._bounds, place)
+        after = bisect(block := self._blocks[number], place)
+        if after:
+            yield block[after - 1], place
+        if after < len(block):
+            yield place, block[after]
+        elif number < len(self._bounds):
+            yield place, self._bounds[number]
+
+
+# The places below a node of the tree, by the class of the word to their left.
+_ClassLists = dict[int, _Places]
 
 
 def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -59,11 +93,7 @@ def _neighbours(few: _ClassLists, many: _ClassLists) -> Iterator[tuple[int, int]
         for other_class, others in many.items():
             if left_class != other_class or left_class == _OWN_LISTS:
                 for place in places:
-                    after = bisect(others, place)
-                    if after:
-                        yield others[after - 1], place
-                    if after < len(others):
-                        yield place, others[after]
+                    yield from others.pairs_around(place)
 
 
 def _close_pairs(left_words: dict[int, int], prefixes: list[int], repeats: int) -> Iterator[tuple[int, int, int]]:
@@ -74,7 +104,7 @@ def _close_pairs(left_words: dict[int, int], prefixes: list[int], repeats: int)
     open_intervals: list[tuple[int, int, _ClassLists]] = []
     classes: dict[int, int] = {}
     for (place, left_word), next_prefix in zip(left_words.items(), prefixes, strict=True):
-        size, lists = 1, {classes.setdefault(left_word, min(len(classes), _OWN_LISTS)): [place]}
+        size, lists = 1, {classes.setdefault(left_word, min(len(classes), _OWN_LISTS)): _Places(place)}
         while open_intervals and open_intervals[-1][0] >= next_prefix:
             length, other_size, others = open_intervals.pop()
             few, lists = (lists, others) if size < other_size else (others, lists)
@@ -82,8 +112,9 @@ def _close_pairs(left_words: dict[int, int], prefixes: list[int], repeats: int)
                 if (repeats - 1) * (second - first) <= length and left_words[first] != left_words[second]:
                     yield first, second, length
             for left_class, places in few.items():
-                for moved in places:
-                    insort(lists.setdefault(left_class, []), moved)
+                if (merged := lists.setdefault(left_class, places)) is not places:
+                    for moved in places:
+                        merged.add(moved)
             size += other_size
         if next_prefix:
             open_intervals.append((next_prefix, size, lists))

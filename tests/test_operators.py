@@ -80,7 +80,7 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
     assert rows_of(identifiers.with_new_ids(rows.repartition(5), "id", ["row"], 70)) == rows_of(numbered)
 
 
-def test_roots_of_a_long_chain_and_a_wide_tree(spark):
+def test_roots_of_a_long_chain_and_a_wide_tree(spark, either_join):
     parents = {("chain", node): node - 1 for node in range(1, 150)}
     parents |= {("tree", node): node // 7 for node in range(1, 150)}
 
@@ -92,7 +92,7 @@ def test_roots_of_a_long_chain_and_a_wide_tree(spark):
     assert found == sorted((*child, *follow(*child)) for child in parents)
 
 
-def test_components_of_a_shuffled_path_a_hub_and_random_links(spark):
+def test_components_of_a_shuffled_path_a_hub_and_random_links(spark, either_join):
     chance = random.Random(3)
     path = chance.sample(range(120), 120)
     pairs = [*zip(path, path[1:], strict=False), *[(399, leaf) for leaf in range(200, 300)], (7, 7), (900, 900)]
@@ -105,6 +105,19 @@ def test_components_of_a_shuffled_path_a_hub_and_random_links(spark):
     assert rows_of(found) == sorted((node, low) for node, low in smallest.items() if node != low)
 
 
+def test_no_links_give_no_roots_and_no_components(spark):
+    links = frame(spark, "k string, node long, parent long", [])
+    assert graphs.with_roots(links, ["k"]).isEmpty() and graphs.smallest_linked(links.drop("k")).isEmpty()
+
+
+def test_the_children_of_a_large_root_are_shared_out(spark, configure, no_small_lookups):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    links = spark.range(1, 6001, 1, 4).selectExpr("'k' AS k", "id AS node", "if(id % 3 = 0, 0, -id) AS parent")
+    paths = links.selectExpr("*", "parent AS root", "1 AS depth", "false AS done")
+    loads = values_of(graphs._jump(paths, paths, ["k"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 6000 and max(loads) < 3 * 6000 / 32
+
+
 def edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
     for row, letter in enumerate(left, 1):

@@ -1,23 +1,23 @@
 """Following links to their end. Both algorithms need a number of passes that grows with the logarithm of a chain.
 
 Each pass is written to the shared scratch folder, which keeps plans short and survives lost executors.
-Neighbours are never gathered into a list, so a node with very many links is no special case.
+Neighbours are never gathered into a list, and the links of a node that has very many are shared out among tasks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wattsettle.operators.joins import join_summary
-from wattsettle.operators.relational import extend, project, summarize
+from wattsettle.operators.relational import extend, project, stack, summarize
+from wattsettle.operators.skew import join_spread
 from wattsettle.storage.scratch import Scratch, materialize
 
 
-def _jump(paths: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Extend every path by the path of the node it has reached, which doubles its length."""
+def _jump(unfinished: DataFrame, paths: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Extend every unfinished path by the path of the node it has reached, which doubles its length."""
     onward = project(paths, *key, root="node", next_root="root", next_depth="depth", next_done="done")
     return project(
-        paths.join(onward, [*key, "root"], "left"),
+        join_spread(unfinished, onward, [*key, "root"], ["node"], "left"),
         *key,
         "node",
         "parent",
@@ -30,22 +30,25 @@ def _jump(paths: DataFrame, key: Sequence[str]) -> DataFrame:
 def with_roots(links: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``root`` and ``depth`` to the links of a forest, given per ``key`` as one ``parent`` per ``node``.
 
-    The links must not form a cycle.
+    The links must not form a cycle. A pass writes only the paths that are still open, so a few long chains do not
+    have all the short ones written again and again.
     """
     with Scratch(links.sparkSession) as scratch:
-        paths = scratch.keep(extend(links, root="parent", depth="1", done="false"))
-        while not paths.where("NOT done").isEmpty():
-            paths = scratch.keep(_jump(_jump(paths, key), key))
-        return materialize(paths.drop("done"))
+        latest, finished = scratch.keep(extend(links, root="parent", depth="1", done="false")), []
+        while not (unfinished := latest.where("NOT done")).isEmpty():
+            extended = scratch.keep(_jump(unfinished, stack([*finished, latest]), key))
+            latest, finished = extended, [*finished, latest.where("done")]
+        return materialize(project(stack([*finished, latest]), *key, "node", "parent", "root", "depth"))
 
 
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     lowest = summarize(edges, "high", lowest="min(low)").withColumnRenamed("high", "low")
-    return project(join_summary(edges, lowest, ["low"], "left"), "high", low="coalesce(lowest, low)")
+    hooked = join_spread(edges, lowest, ["low"], ["high"], "left")
+    return project(hooked, "high", low="coalesce(lowest, low)").distinct()
 
 
 def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    hooked = join_summary(edges, summarize(edges, "high", lowest="min(low)"), ["high"])
+    hooked = join_spread(edges, summarize(edges, "high", lowest="min(low)"), ["high"], ["low"])
     return project(hooked, high="if(low = lowest, high, low)", low="lowest").distinct()
 
 
@@ -63,7 +66,8 @@ def smallest_linked(pairs: DataFrame) -> DataFrame:
     """
     ordered = project(pairs.toDF("a", "b").where("a != b"), high="greatest(a, b)", low="least(a, b)")
     with Scratch(pairs.sparkSession) as scratch:
-        edges = scratch.keep(ordered)
+        # A node's links are shared out by their other end, so repeats of one link must not pile up.
+        edges = scratch.keep(ordered.distinct())
         while not _are_stars(edges):
-            edges = scratch.keep(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
+            edges = scratch.keep(_hook_smaller_neighbours(scratch.keep(_hook_larger_neighbours(edges))))
         return materialize(project(edges, node="high", smallest="low"))

@@ -16,7 +16,7 @@ from wattsettle.operators.relational import project
 from wattsettle.plans import settlement
 from wattsettle.plans.billing import definitive_billing
 from wattsettle.plans.invoices import issued_invoices
-from wattsettle.plans.rules import Templates, templates_in
+from wattsettle.plans.rules import TEMPLATE_COLUMNS, Templates, templates_in
 from wattsettle.plans.settlement import SIDE_PARTS, invoiced_parts
 from wattsettle.plans.slices import window_months
 from wattsettle.schemas import DATE, ID, SLICE, SLICE_MONTH, TIME, TOTAL, typed
@@ -84,7 +84,13 @@ class RunningResults:
     def revise(self, templates: Templates) -> None:
         """Settle the clients that handed in these templates again. Later batches go by the new ones."""
         src = self._src.for_clients(templates)
-        results.settle_again(src, self._location, templates, self._monthly(src))
+        stored = self.tables.read(src.client_codes).drop(*TEMPLATE_COLUMNS)
+        self._settle(src, results.with_templates(stored, templates), templates)
+
+    def _settle(self, scope: Sources, stored: DataFrame, templates: Templates, write_id: str | None = None) -> None:
+        with Scratch(scope.spark) as scratch:
+            settled = scratch.keep(results.next_run(scope, stored, self._monthly(scope), templates))
+            self.tables.replace(settled, scope.client_codes, write_id)
 
     def _monthly(self, scope: Sources) -> DataFrame:
         return settlement.with_both_sides(scope.in_chosen_slices(self._sums.read()))
@@ -104,6 +110,7 @@ class RunningResults:
             touched = self._sums.upsert(sum_onto(added.select(*SLICE_MONTH), self._sums.read(), added), write_id)
         # Every slice has a stored row, so one pass finds both the clients concerned and their templates.
         concerned = src.for_slices(touched)
-        if clients := results.newest_templates(concerned.in_chosen_slices(self.read())).collect():
+        stored = concerned.in_chosen_slices(self.read())
+        if clients := results.newest_templates(stored).collect():
             scope = concerned.for_clients(sorted(row.client_code for row in clients))
-            results.settle_again(scope, self._location, templates_in(clients), self._monthly(scope), write_id=write_id)
+            self._settle(scope, stored, templates_in(clients), write_id)

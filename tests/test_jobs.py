@@ -2,20 +2,25 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.damage import AWKWARD_TEXTS
 from tests.market import contract, header, invoice, lookups, node, price, reading, sources, write_folder
 from tests.spreadsheets import read_workbook
 from tests.support import rows_of, values_of
 from wattsettle.jobs import results
 from wattsettle.jobs.history import run_full_history
 from wattsettle.jobs.migration import merged_invoices, migrate_legacy_invoices
+from wattsettle.jobs.reports import write_slice_reports
 from wattsettle.jobs.resettlement import export_slice_reports, run_resettlement
+from wattsettle.plans import metering
 from wattsettle.quality.tables import require_declared_columns
 from wattsettle.schemas import TABLES
 from wattsettle.storage.folders import Folder
+from wattsettle.storage.scratch import materialize
 from wattsettle.storage.tables import StoredTable
 
 JANUARY_CELL = str((date(2023, 1, 1) - date(1899, 12, 30)).days)
@@ -132,6 +137,27 @@ def test_the_history_job_reports_both_resettlements_and_a_rerun_changes_nothing(
     assert read_workbook(workbook) == sheets
 
 
+def test_the_history_job_pairs_the_prices_once_and_shows_every_cell_of_them(spark, tmp_path, monkeypatch):
+    # The awkward decrees are made up for the test.
+    quotes = [price(decree=text, indexation="0.00000001", fx=0) for text in (None, "null", '\\"]\x00', *AWKWARD_TEXTS)]
+    src = sources(
+        spark,
+        metered=[reading(measure=measure, node_hv=name) for measure in ("energy", "power") for name in "XYZ"],
+        prices=[*(quote | {"node_hv": "X"} for quote in quotes), price(node_hv="Y", price_set="resettled")],
+    )
+    plain = {"CEN_Energia": "energy", "CEN_Potencia": "power"}
+    details = {sheet: materialize(metering.metered_valued(src, measure)) for sheet, measure in plain.items()}
+    write_slice_reports(src, details, str(tmp_path / "plain"))
+
+    monkeypatch.setattr(metering, "price_combinations", pairing := Mock(wraps=metering.price_combinations))
+    run_full_history(spark, write_folder(src, tmp_path / "input"), str(tmp_path / "job"))
+    expected, found = (read_workbook(tmp_path / run / "A" / "T1 Alfa B1 1-NORTE.xlsx") for run in ("plain", "job"))
+    for sheet, rows in details.items():
+        assert found[sheet][0] == rows.columns[2:] and len(found[sheet]) == 1 + len(quotes) + 2
+        assert sorted(found[sheet], key=repr) == sorted(expected[sheet], key=repr)
+    assert pairing.call_count == 1
+
+
 def test_slices_with_the_same_file_name_do_not_overwrite_each_other(spark, tmp_path):
     twins = [contract(client_code="../X", tender="T/"), contract(client_code="../X", tender="t?", contract_no=2)]
     export_slice_reports(sources(spark, contracts=twins), str(tmp_path))

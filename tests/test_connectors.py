@@ -3,16 +3,19 @@
 import csv
 import uuid
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.damage import AWKWARD_TEXTS
-from tests.market import header, invoice, sources
+from tests.market import header, invoice, price, sources
 from tests.support import assert_same, final_plan, frame, rows_of, table, values_of
 from wattsettle.jobs.extraction import extract_sources
+from wattsettle.plans.prices import SUBSTATION_JOIN_KEY, substation_prices
 from wattsettle.schemas import TABLES
 from wattsettle.sinks.database import append_rows, replace_rows, run_transaction
 from wattsettle.sinks.delimited import export_sorted, read_export
@@ -65,6 +68,31 @@ def test_exact_copies_are_shared_out_among_files(spark, tmp_path, configure):
     assert values_of(read_export(spark, str(tmp_path), rows.schema, ["k"]), "row_no") == list(range(1, 901))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimals_are_exported_exactly_in_order_and_without_padding(spark, tmp_path, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    texts = ["-9999999999.9999999999", "-100", "0", "0.0000000001", "9.05", "10", "100.5"]
+    rows = frame(spark, "k long, x decimal(20,10), whole decimal(5,0)", [(1, text, 100) for text in [*texts, None]])
+    files = sorted(Path(export_sorted(rows, ["k"], ["x"], str(tmp_path)), "k=1").glob("*.csv"))
+    lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+    assert lines == [f"{text},100" for text in ["", *texts]]
+    assert_same(read_export(spark, str(tmp_path), rows.schema, ["k"]).drop("row_no"), rows)
+
+
+def test_an_export_stores_no_second_copy_of_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    rows = spark.range(50).selectExpr("1 AS k", "CAST(50 - id AS decimal(9,2)) AS x")
+    files = sorted(Path(export_sorted(rows, ["k"], ["x"], str(tmp_path)), "k=1").glob("*.csv"))
+    assert [float(line) for file in files for line in file.read_text().splitlines()[1:]] == list(range(1, 51))
+
+
+def test_a_contracts_prices_of_one_month_are_neighbours_in_the_join(spark):
+    quotes = [price(month=f"2023-0{month}-01", node_hv=f"SE{number}") for number in range(20) for month in (1, 2, 3)]
+    in_join_order = substation_prices(sources(spark, prices=quotes)).orderBy(*SUBSTATION_JOIN_KEY).collect()
+    assert len(list(groupby(row.month for row in in_join_order))) == 3
+    assert len({row.key_hash for row in in_join_order}) == len(quotes)
+
+
 def test_an_extract_loses_and_changes_nothing(spark, database):
     ids = [-(2**63), None, 2**63 - 1, *range(len(AWKWARD_TEXTS))]
     texts = [None, "é" * 40_000, "x  ", *AWKWARD_TEXTS]

@@ -23,7 +23,12 @@ PREFIXES = {IN_FORCE: "v_", RESETTLED: "r_"}
 SUBSTATION_TEXTS = {"generator_text": "generator_key", "source_block": "block_key", "node_hv": "substation_key"}
 SUBSTATION_PRICE_KEY = ["client_code", "month", *SUBSTATION_TEXTS.values()]
 
-# Joins lead with a hash of that key, so that sorting seldom has to compare its texts.
+# Joins lead with a hash of that key, so that sorting seldom has to compare its texts. The substation fills only its
+# lower half: a contract's prices of one month have most terms in common, and compress far better next to each other.
+_KEY_HASH = (
+    "shiftleft(bigint(hash(client_code, month, generator_key, block_key)), 32)"
+    " | shiftrightunsigned(xxhash64(substation_key), 32)"
+)
 SUBSTATION_JOIN_KEY = ["key_hash", *SUBSTATION_PRICE_KEY]
 
 # Billing and invoices know no substation; they are priced at the national node.
@@ -38,7 +43,7 @@ def price_set(prices: DataFrame, name: str) -> DataFrame:
 def with_substation_keys(rows: DataFrame) -> DataFrame:
     """Add the columns of ``SUBSTATION_JOIN_KEY`` to price or metered rows."""
     keyed = extend(rows, **{key: fold(text) for text, key in SUBSTATION_TEXTS.items()})
-    return extend(keyed, key_hash=f"hash({', '.join(SUBSTATION_PRICE_KEY)})")
+    return extend(keyed, key_hash=_KEY_HASH)
 
 
 def substation_prices(src: Sources) -> DataFrame:

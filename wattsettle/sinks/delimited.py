@@ -5,13 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from wattsettle.operators.ordered import numbered_as_read
 from wattsettle.operators.relational import extend, project, stack
 from wattsettle.schemas import ID, TEXT, ddl, typed
 from wattsettle.storage.commits import CommitLog
-from wattsettle.storage.scratch import STORED_ROW, Scratch
 
 # Standard CSV that keeps outer spaces and line breaks. A null is an empty field and empty text is "".
 _FORMAT = {
@@ -33,13 +32,23 @@ def export_index(spark: SparkSession, location: str, key: Sequence[str]) -> Data
     return spark.read.csv([f"{run}/{_INDEX}" for run in CommitLog(spark, location).folders()], schema, header=True)
 
 
+def _without_padding(rows: DataFrame) -> DataFrame:
+    """The rows with each decimal as its shortest exact text. Unlike a cast, ``try_cast`` never gives an exponent."""
+    padded = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType) and field.dataType.scale]
+    # The lambda keeps this out of whole-stage code, which for a wide table is too long for the JVM to compile.
+    trimmed = "text -> trim(TRAILING '.' FROM trim(TRAILING '0' FROM text))"
+    shortest = {name: f"transform(array(try_cast(`{name}` AS string)), {trimmed})[0]" for name in padded}
+    return extend(rows, **shortest)
+
+
 def export_sorted(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], location: str, scope: DataFrame | None = None
 ) -> str:
     """Write the rows, in ``order`` within a folder for each ``key`` of ids, and return the folder that holds those.
 
     Rows are split by ranges, so a large key spans several files whose names sort in reading order.
-    They are stored first, which spares computing them a second time to find the ranges.
+    No copy of them is stored, so they must be the same whenever they are computed, in whatever order.
+    Decimals are written without the zeros that merely fill their scale.
     At the moment it is complete, the export replaces the earlier files of its keys and of those in ``scope``, which
     may have no rows now. Other keys keep theirs. The CSV file in its ``index`` folder lists all current folders.
     """
@@ -48,17 +57,18 @@ def export_sorted(
     file_limit = [_MAX_FILES] if any(int(spark.conf.get(name, None) or 0) > _MAX_FILES for name in settings) else []
 
     def write(run: str) -> None:
-        ranges = extend(stored, _copy=STORED_ROW).repartitionByRange(*file_limit, *columns, "_copy")
-        ranges.drop("_copy").sortWithinPartitions(*columns).write.partitionBy(*key).options(**_FORMAT).csv(run)
+        # Sorted rows compress well in the shuffle, and a task that is run again gives them the same numbers.
+        presorted = rows.sortWithinPartitions(*columns, *[f"`{name}`" for name in rows.columns if name not in columns])
+        numbered = extend(presorted, _copy=F.monotonically_increasing_id())
+        ranges = numbered.repartitionByRange(*file_limit, *columns, "_copy").drop("_copy")
+        _without_padding(ranges.sortWithinPartitions(*columns)).write.partitionBy(*key).options(**_FORMAT).csv(run)
         steps = [F.lit(run.removeprefix(f"{location}/")), *[F.concat(F.lit(f"{name}="), name) for name in key]]
-        fresh = extend(stored.select(*key).distinct(), folder=F.concat_ws("/", *steps))
+        fresh = extend(rows.select(*key).distinct(), folder=F.concat_ws("/", *steps))
         replaced = fresh if scope is None else stack([fresh, scope])
         others = export_index(spark, location, key).join(replaced, list(key), "left_anti")
         stack([fresh, others]).repartition(1).sortWithinPartitions(*key).write.csv(f"{run}/{_INDEX}", header=True)
 
-    with Scratch(spark) as scratch:
-        stored = scratch.keep(rows)
-        return CommitLog(spark, location).commit(write, replaces_all=True)
+    return CommitLog(spark, location).commit(write, replaces_all=True)
 
 
 def read_export(
